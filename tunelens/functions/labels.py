@@ -24,8 +24,14 @@ def sum_seconds(c: Column | str = "duration") -> Column:
     return F.sum(exact_duration(c))
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
+def minutes_of(exact_seconds: Column) -> Column:
+    """An exact sum of seconds as double minutes (the division is in double)."""
+    return exact_seconds.cast("double") / F.lit(60.0)
+
+
+def mean_of(exact_sum: Column, n: Column) -> Column:
+    """Mean from an exact sum and a count, as a double; NULL when ``n`` is 0."""
+    return exact_sum.cast("double") / n.cast("double")
 
 
 def rounded_label(value: Column, divisor: float, suffix: str) -> Column:

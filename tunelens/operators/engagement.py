@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.labels import percent_label, rounded_label, sum_seconds
+from tunelens.functions.labels import mean_of, minutes_of, percent_label, rounded_label, sum_seconds
 from tunelens.operators.scope import in_scope, with_scopes
 from tunelens.schema import CLEAN_COLUMNS, NATIONWIDE
 
@@ -62,7 +62,7 @@ def listening_kpis(listens: DataFrame) -> DataFrame:
     )
     out = totals.select(
         _users_with_null(F.col("distinct_users"), F.col("null_user")).alias("total_users"),
-        (F.col("sum_duration") / F.col("n_durations")).cast("double").alias("avg_duration"),
+        mean_of(F.col("sum_duration"), F.col("n_durations")).alias("avg_duration"),
         F.col("paid_sum").cast("double").alias("paid_duration"),
     )
     return kpi_labels(out)
@@ -78,7 +78,7 @@ def listening_kpis_by_state(listens: DataFrame) -> DataFrame:
     per_user = with_scopes(listens, ["userId"], _kpi_aggs())
     return per_user.groupBy("scope").agg(
         _users_with_null(F.count("userId"), F.max(F.col("userId").isNull().cast("int"))).alias("total_users"),
-        (F.sum("sum_duration") / F.sum("n_durations")).cast("double").alias("avg_duration"),
+        mean_of(F.sum("sum_duration"), F.sum("n_durations")).alias("avg_duration"),
         F.sum("paid_sum").cast("double").alias("paid_duration"),
     )
 
@@ -140,7 +140,7 @@ def monthly_listening(listens: DataFrame, state: str | None = None) -> DataFrame
     partial = in_scope(partial, state)
     return (
         partial.groupBy(*keys, "subscription")
-        .agg((F.sum("s") / F.lit(60)).cast("double").alias("total_duration"))
+        .agg(minutes_of(F.sum("s")).alias("total_duration"))
         .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"), F.asc_nulls_first("subscription"))
     )
 
@@ -150,7 +150,7 @@ def monthly_listening_by_scope(listens: DataFrame) -> DataFrame:
     keys = ["year", "month", "month_name"]
     partial = _relabelled_partials(listens, [*keys, "state"], {"s": sum_seconds("duration")})
     return with_scopes(
-        partial, [*keys, "subscription"], {"total_duration": (F.sum("s") / F.lit(60)).cast("double")}
+        partial, [*keys, "subscription"], {"total_duration": minutes_of(F.sum("s"))}
     ).select("scope", *keys, "subscription", "total_duration")
 
 

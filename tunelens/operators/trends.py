@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.labels import sum_seconds
+from tunelens.functions.labels import minutes_of, sum_seconds
 from tunelens.functions.time import timestamp_to_ms, utc_hour, utc_iso_weekday
 from tunelens.operators.engagement import is_paid
 
@@ -41,7 +41,7 @@ def listening_heatmap(listens: DataFrame) -> DataFrame:
         .groupBy(utc_iso_weekday(ms).alias("day_of_week"), utc_hour(ms).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("plays"),
-            (sum_seconds("duration") / F.lit(60)).cast("double").alias("minutes"),
+            minutes_of(sum_seconds("duration")).alias("minutes"),
         )
         .orderBy("day_of_week", "hour")
     )

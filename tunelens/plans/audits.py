@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import cleaning, quality
-from tunelens.plans.tables import listens, log_lines, raw_plays, state_codes
+from tunelens.plans.tables import LISTENS_CTE_SQL, listens, log_lines, raw_plays, repair_map_sql, state_codes
+from tunelens.schema import RAW_COLUMNS
 
 
 def clean_listens(spark: SparkSession, root: str) -> DataFrame:
@@ -51,3 +52,53 @@ def log_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def repeated_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Delivered line texts seen more than once, with the files holding them."""
     return quality.repeated_lines(log_lines(spark, root))
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs whose result a statement can state.
+
+_W = "WITH " + LISTENS_CTE_SQL
+_RAW = ", ".join(RAW_COLUMNS)
+
+CLEAN_LISTENS_SQL = f"{_W} SELECT * FROM listens"
+
+REPAIR_ENCODING_SQL = f"""
+WITH artist_map AS ({repair_map_sql('artist')}),
+song_map AS ({repair_map_sql('song')}),
+artist_counts AS (SELECT artist AS raw, count(*) AS plays FROM listen_events WHERE artist IS NOT NULL GROUP BY artist),
+song_counts AS (SELECT song AS raw, count(*) AS plays FROM listen_events WHERE song IS NOT NULL GROUP BY song)
+SELECT 'artist' AS "column", c.raw, m.repaired, c.plays FROM artist_counts c JOIN artist_map m ON c.raw = m.raw
+UNION ALL
+SELECT 'song' AS "column", c.raw, m.repaired, c.plays FROM song_counts c JOIN song_map m ON c.raw = m.raw"""
+
+ARTIST_SPELLING_VARIANTS_SQL = f"""
+WITH artist_map AS ({repair_map_sql('artist')}),
+counts AS (SELECT artist AS raw, count(*) AS plays FROM listen_events WHERE artist IS NOT NULL GROUP BY artist)
+SELECT m.repaired AS artist, count(*) AS spellings, CAST(sum(c.plays) AS BIGINT) AS plays,
+       list_sort(list(c.raw)) AS raw_spellings
+FROM counts c JOIN artist_map m ON c.raw = m.raw
+GROUP BY m.repaired HAVING count(*) >= 2 ORDER BY plays DESC, artist"""
+
+LISTEN_EVENTS_VALIDATION_SQL = f"""
+WITH checked AS (
+  SELECT {_RAW}, list_filter([
+    CASE WHEN duration IS NULL OR duration <= 0 THEN 'duration_invalid' END,
+    CASE WHEN artist IS NULL OR song IS NULL THEN 'name_missing' END,
+    CASE WHEN state IS NULL OR state NOT IN (SELECT state FROM state_codes) THEN 'state_unknown' END,
+    CASE WHEN level IS NULL OR level NOT IN ('free', 'paid') THEN 'tier_unknown' END,
+    CASE WHEN ts IS NULL THEN 'time_missing' END,
+    CASE WHEN userId IS NULL THEN 'user_missing' END], lambda r: r IS NOT NULL) AS rules
+  FROM listen_events)
+SELECT * FROM checked WHERE len(rules) > 0"""
+
+EXACT_DUPLICATE_PLAYS_SQL = f"""
+SELECT {_RAW}, count(*) AS copies FROM listen_events GROUP BY ALL HAVING count(*) >= 2"""
+
+LOG_LINE_QUARANTINE_SQL = r"""
+SELECT file_name, line_no, line FROM listen_log_lines
+WHERE NOT regexp_full_match(line, '\s*') AND coalesce(try(json_type(line)), '') <> 'OBJECT'"""
+
+REPEATED_LOG_LINES_SQL = r"""
+SELECT line, count(*) AS copies, list_sort(list(DISTINCT file_name)) AS file_names
+FROM listen_log_lines WHERE NOT regexp_full_match(line, '\s*')
+GROUP BY line HAVING count(*) >= 2"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import sketches, trends
-from tunelens.plans.tables import listens
+from tunelens.plans.tables import LISTENS_CTE_SQL, listens
 
 
 def approx_total_users(spark: SparkSession, root: str) -> DataFrame:
@@ -51,3 +51,27 @@ def listening_heatmap(spark: SparkSession, root: str) -> DataFrame:
 def artist_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each artist's plays, listeners and rank per month."""
     return trends.artist_monthly_trend(listens(spark, root))
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the exact trend jobs.  The estimates have error
+# bounds instead; their tests check those bounds against exact counts.
+
+_W = "WITH " + LISTENS_CTE_SQL
+
+MONTHLY_ACTIVE_USERS_SQL = f"""{_W}
+SELECT year, month, count(DISTINCT userId) AS listeners,
+       count(DISTINCT CASE WHEN subscription = 'paid' THEN userId END) AS paid_listeners,
+       count(*) AS plays
+FROM listens WHERE ts IS NOT NULL GROUP BY year, month ORDER BY year, month"""
+
+LISTENING_HEATMAP_SQL = f"""{_W}
+SELECT CAST(isodow(ts) AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS plays,
+       CAST(sum(CAST(duration AS DECIMAL(18,5))) AS DOUBLE) / 60.0 AS minutes
+FROM listens WHERE ts IS NOT NULL GROUP BY ALL ORDER BY day_of_week, hour"""
+
+ARTIST_MONTHLY_TREND_SQL = f"""{_W},
+per_artist AS (
+  SELECT artist, year, month, count(*) AS plays, count(DISTINCT userId) AS listeners
+  FROM listens WHERE ts IS NOT NULL AND artist IS NOT NULL GROUP BY artist, year, month)
+SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY plays DESC) AS INTEGER) AS rank FROM per_artist"""

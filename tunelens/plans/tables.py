@@ -26,3 +26,50 @@ def state_codes(spark: SparkSession, root: str) -> DataFrame:
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
     """``listen_log_lines``: delivered JSON lines with their file and line number."""
     return spark.read.parquet(table_path(root, "listen_log_lines")).select("file_name", "line_no", "line")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the same stored tables registered as
+# views by name.  The queries' tests compare each job with its statement.
+
+
+def _peel_layer_sql(x: str) -> str:
+    # One repair layer: code points as bytes, decoded as UTF-8; NULL on failure.
+    return (
+        rf"(CASE WHEN NOT regexp_matches({x}, '[^\x00-\x7F]') THEN {x} "
+        rf"WHEN regexp_matches({x}, '[^\x00-\x{{FF}}]') THEN NULL "
+        rf"ELSE try(decode(unhex(array_to_string(list_transform(string_split({x}, ''), "
+        rf"lambda c: printf('%02X', unicode(c))), '')))) END)"
+    )
+
+
+def _repaired_sql(x: str, once: str) -> str:
+    return f"(CASE WHEN {once} IS NULL THEN {x} ELSE coalesce({_peel_layer_sql(once)}, {once}) END)"
+
+
+# The cleaned listens as common table expressions ending in ``listens``.
+LISTENS_CTE_SQL = f"""
+peeled AS (
+  SELECT *, {_peel_layer_sql('artist')} AS artist_once, {_peel_layer_sql('song')} AS song_once
+  FROM listen_events
+),
+listens AS (
+  SELECT userId, lastName, firstName, gender,
+         {_repaired_sql('song', 'song_once')} AS song,
+         {_repaired_sql('artist', 'artist_once')} AS artist,
+         duration, sessionId, itemInSession, auth, level AS subscription,
+         city, state, zip, lat, lon, registration, userAgent,
+         make_timestamp(ts * 1000) AS ts,
+         CAST(year(epoch_ms(ts)) AS INTEGER) AS year,
+         CAST(month(epoch_ms(ts)) AS INTEGER) AS month,
+         monthname(epoch_ms(ts)) AS month_name
+  FROM peeled
+)"""
+
+def repair_map_sql(column: str) -> str:
+    """Repair of one text column as a distinct-value table: ``raw, repaired``."""
+    once = _peel_layer_sql("raw")
+    return (
+        f"SELECT raw, {_repaired_sql('raw', 'once')} AS repaired FROM "
+        f"(SELECT raw, {once} AS once FROM (SELECT DISTINCT {column} AS raw FROM listen_events))"
+    )
