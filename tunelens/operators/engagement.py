@@ -173,7 +173,7 @@ def relabel_impact_by_state(listens: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- shares
 
 
-def _with_share(counts: DataFrame, group: list[str]) -> DataFrame:
+def with_share(counts: DataFrame, group: list[str]) -> DataFrame:
     total = F.sum("count").over(Window.partitionBy(*group)) if group else F.sum("count").over(Window.partitionBy())
     pct = (F.col("count") / total * F.lit(100)).cast("double")
     return counts.withColumn("percentage", pct).withColumn("label", percent_label(F.col("percentage")))
@@ -186,13 +186,13 @@ def subscription_share(listens: DataFrame, state: str | None = None) -> DataFram
     partition is tiny whatever the number of plays.
     """
     counts = in_scope(listens, state).groupBy("subscription").agg(F.count(F.lit(1)).alias("count"))
-    return _with_share(counts, []).orderBy(F.desc("count"), F.asc_nulls_first("subscription"))
+    return with_share(counts, []).orderBy(F.desc("count"), F.asc_nulls_first("subscription"))
 
 
 def subscription_share_by_scope(listens: DataFrame) -> DataFrame:
     """Tier shares for the nation and each non-NULL state in one job."""
     counts = with_scopes(listens, ["subscription"], {"count": F.count(F.lit(1))})
-    return _with_share(counts, ["scope"]).select("scope", "subscription", "count", "percentage", "label")
+    return with_share(counts, ["scope"]).select("scope", "subscription", "count", "percentage", "label")
 
 
 def clean_columns(df: DataFrame) -> DataFrame:
