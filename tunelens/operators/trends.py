@@ -47,6 +47,15 @@ def listening_heatmap(listens: DataFrame) -> DataFrame:
     )
 
 
+def artist_month_users(listens: DataFrame) -> DataFrame:
+    """Plays per (artist, year, month, userId), for timed plays of named artists."""
+    return (
+        listens.where(F.col("ts").isNotNull() & F.col("artist").isNotNull())
+        .groupBy("artist", "year", "month", "userId")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+
+
 def artist_monthly_trend(listens: DataFrame) -> DataFrame:
     """Each artist's plays, listeners and rank per month, tied artists sharing a rank.
 
@@ -56,12 +65,7 @@ def artist_monthly_trend(listens: DataFrame) -> DataFrame:
     distinct-aggregate expansion; the rank window runs per month over one row
     per artist.
     """
-    per_user = (
-        listens.where(F.col("ts").isNotNull() & F.col("artist").isNotNull())
-        .groupBy("artist", "year", "month", "userId")
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
-    per_artist = per_user.groupBy("artist", "year", "month").agg(
+    per_artist = artist_month_users(listens).groupBy("artist", "year", "month").agg(
         F.sum("plays").cast("long").alias("plays"),
         F.count("userId").alias("listeners"),
     )
