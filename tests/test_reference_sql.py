@@ -51,6 +51,7 @@ CASES = [
     (estimates.monthly_active_users, estimates.MONTHLY_ACTIVE_USERS_SQL),
     (estimates.listening_heatmap, estimates.LISTENING_HEATMAP_SQL),
     (estimates.artist_monthly_trend, estimates.ARTIST_MONTHLY_TREND_SQL),
+    (estimates.listening_sessions_batch, estimates.LISTENING_SESSIONS_SQL),
 ]
 
 

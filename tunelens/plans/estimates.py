@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.operators import sketches, trends
+from tunelens.operators import sessions, sketches, trends
 from tunelens.plans.tables import LISTENS_CTE_SQL, listens
 
 
@@ -75,3 +75,23 @@ per_artist AS (
   SELECT artist, year, month, count(*) AS plays, count(DISTINCT userId) AS listeners
   FROM listens WHERE ts IS NOT NULL AND artist IS NOT NULL GROUP BY artist, year, month)
 SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY plays DESC) AS INTEGER) AS rank FROM per_artist"""
+
+
+def listening_sessions_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Activity sessions of every listener computed in one batch job.
+
+    The same sessions the streaming job keeps, rebuilt from the stored plays:
+    for a first load, or to restore the streaming result after its state is
+    lost.
+    """
+    return sessions.listening_sessions(listens(spark, root))
+
+LISTENING_SESSIONS_SQL = f"""{_W},
+timed AS (SELECT userId, epoch_ms(ts) AS ms, duration FROM listens WHERE userId IS NOT NULL AND ts IS NOT NULL),
+marked AS (SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY userId ORDER BY ms) <= 1800000 THEN 0 ELSE 1 END
+           AS opens FROM timed),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY userId ORDER BY ms ROWS UNBOUNDED PRECEDING) AS session
+             FROM marked)
+SELECT userId, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(ms) * 1000) AS session_end,
+       count(*) AS plays, CAST(sum(CAST(duration AS DECIMAL(18,5))) AS DOUBLE) / 60.0 AS minutes
+FROM numbered GROUP BY userId, session"""

@@ -22,6 +22,7 @@ from tunelens.functions.labels import minutes_of, sum_seconds
 from tunelens.functions.time import timestamp_to_ms, utc_hour_start
 from tunelens.operators.engagement import is_paid, kpi_labels, with_share
 from tunelens.operators.rankings import top_n
+from tunelens.plans.tables import LISTENS_CTE_SQL
 from tunelens.streaming.sinks import append_version, write_snapshot
 
 
@@ -185,3 +186,25 @@ def start_paid_users_upsert(listens: DataFrame, out: str, checkpoint: str, **tri
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The current result of a snapshot-style stream."""
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of the keyed streams, over all
+# plays.  The snapshot streams equal their batch panels' statements.
+
+_W = "WITH " + LISTENS_CTE_SQL
+_MINUTES = "CAST(sum(CAST(duration AS DECIMAL(18,5))) AS DOUBLE) / 60.0"
+
+MONTHLY_LISTENING_STREAM_SQL = f"""{_W}
+SELECT year, month, subscription, count(*) AS plays, {_MINUTES} AS total_duration
+FROM listens GROUP BY year, month, subscription"""
+
+HOURLY_PLAYS_BY_STATE_SQL = f"""{_W}
+SELECT date_trunc('hour', ts) AS window_start, state, count(*) AS plays, {_MINUTES} AS minutes
+FROM listens WHERE ts IS NOT NULL GROUP BY ALL"""
+
+PAID_USERS_UPSERT_SQL = f"""{_W}
+SELECT userId, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS plays,
+       coalesce(bool_or(subscription = 'paid'), false) AS ever_paid,
+       min(ts) FILTER (WHERE subscription = 'paid') AS first_paid
+FROM listens WHERE userId IS NOT NULL GROUP BY userId"""
