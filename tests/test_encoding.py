@@ -114,3 +114,25 @@ def test_real_names_match_models(spark, scale):
     for r in rows:
         assert r.d == default_model(r.x), r.x
         assert r.l == legacy_model(r.x), r.x
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_damage_counts_match_models(spark, scale):
+    from collections import Counter
+
+    from tunelens.operators.cleaning import encoding_damage_counts
+
+    raw = spark.read.parquet(str(data_root() / scale / "listen_events.parquet"))
+    got = {r.column: r for r in encoding_damage_counts(raw).collect()}
+    for column in ("artist", "song"):
+        values = Counter(r[0] for r in raw.select(column).collect() if r[0] is not None)
+        expected = Counter()
+        for x, n in values.items():
+            d, legacy = default_model(x), legacy_model(x)
+            expected["values"] += n
+            expected["changed_default"] += n * (d != x)
+            expected["changed_legacy"] += n * (legacy != x)
+            expected["modes_disagree"] += n * (d != legacy)
+            expected["replacement_char"] += n * ("�" in legacy and "�" not in x)
+        row = got[column]
+        assert {k: row[k] for k in expected} == dict(expected)

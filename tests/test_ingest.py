@@ -120,3 +120,20 @@ def test_incremental_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert stored.count() == 3 + 3 + 1 + 1
     assert norm_rows(stored.collect()) == norm_rows(expected.collect())
     assert stored.where(F.col("month") == 12).count() == 3
+
+
+def test_routing_splits_every_play_once(spark, scratch_dir):
+    from conftest import data_root
+    from tunelens.operators.quality import failing_plays
+    from tunelens.plans import audits
+    from tunelens.plans.tables import raw_plays, state_codes
+
+    root = str(data_root() / "odd")
+    quarantined = audits.route_plays(spark, root, scratch_dir)
+    passed = audits.passed_plays(spark, scratch_dir)
+    raw = raw_plays(spark, root)
+    assert quarantined.count() + passed.count() == raw.count()
+    assert norm_rows(quarantined.collect()) == norm_rows(failing_plays(raw, state_codes(spark, root)).collect())
+    assert norm_rows(passed.union(quarantined.drop("rules")).collect()) == norm_rows(raw.collect())
+    counts = {r.rule: r.rows for r in spark.read.parquet(f"{scratch_dir}/rule_counts").collect()}
+    assert sum(counts.values()) == quarantined.selectExpr("sum(size(rules))").collect()[0][0]

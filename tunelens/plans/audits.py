@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelens.operators import cleaning, quality
 from tunelens.plans.tables import LISTENS_CTE_SQL, listens, log_lines, raw_plays, repair_map_sql, state_codes
@@ -54,6 +55,40 @@ def repeated_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_lines(log_lines(spark, root))
 
 
+def route_plays(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Check raw plays against the rules and store them by outcome; return the quarantine.
+
+    One pass over the plays writes ``<out>/checked`` partitioned by
+    ``outcome`` ('quarantined' rows with the rules they break, 'passed' rows
+    unchanged), then ``<out>/rule_counts`` from the quarantined partition
+    only.  Readers of ``passed_plays`` get the 19 raw columns.
+    """
+    checked = quality.with_broken_rules(raw_plays(spark, root), state_codes(spark, root))
+    outcome = F.when(F.size("rules") > 0, F.lit("quarantined")).otherwise(F.lit("passed"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
+    quarantined = quarantined_plays(spark, out)
+    quality.rule_counts(quarantined).write.mode("overwrite").parquet(f"{out}/rule_counts")
+    return quarantined
+
+
+def quarantined_plays(spark: SparkSession, out: str) -> DataFrame:
+    """Stored plays that broke at least one rule, with ``rules``."""
+    stored = spark.read.parquet(f"{out}/checked")
+    return stored.where(F.col("outcome") == "quarantined").select(*RAW_COLUMNS, "rules")
+
+
+def passed_plays(spark: SparkSession, out: str) -> DataFrame:
+    """Stored plays that broke no rule, unchanged."""
+    stored = spark.read.parquet(f"{out}/checked")
+    return stored.where(F.col("outcome") == "passed").select(*RAW_COLUMNS)
+
+
+def store_bad_lines(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write delivered lines that are not plays to ``<out>/bad_lines``; return them."""
+    quality.quarantined_lines(log_lines(spark, root)).write.mode("overwrite").parquet(f"{out}/bad_lines")
+    return spark.read.parquet(f"{out}/bad_lines")
+
+
 # ------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs whose result a statement can state.
 
