@@ -14,7 +14,9 @@ from tunelens.plans.tables import listens as load_listens
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def listens(spark, request):
-    return load_listens(spark, str(data_root() / request.param)).cache()
+    cached = load_listens(spark, str(data_root() / request.param)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def within(est, exact, rel=0.05, small=40, slack=2):

@@ -32,7 +32,9 @@ def listens(spark):
         row = dict.fromkeys(RAW_COLUMNS)
         row.update(userId=user, level=level, state=state, artist=artist, song=song, duration=duration, ts=ts)
         rows.append(tuple(row[c] for c in RAW_COLUMNS))
-    return clean_listens(spark.createDataFrame(rows, RAW_SCHEMA)).cache()
+    cached = clean_listens(spark.createDataFrame(rows, RAW_SCHEMA)).cache()
+    yield cached
+    cached.unpersist()
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
@@ -20,9 +21,16 @@ def scans(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M))
 
 
+def is_table_job(fn) -> bool:
+    # Jobs of (spark, root) that only read; writers take an output folder too.
+    if not callable(fn) or fn.__name__.startswith("_"):
+        return False
+    params = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "root"] and all(p.default is not p.empty for p in params[2:])
+
+
 JOBS = [getattr(m, n) for m in (panels, audits, estimates) for n in dir(m)
-        if callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
-        and not n.startswith("_")]
+        if getattr(getattr(m, n), "__module__", "") == m.__name__ and is_table_job(getattr(m, n))]
 
 
 @pytest.fixture(scope="module")
