@@ -150,3 +150,13 @@ def test_relabel_impact(listens):
     got = {r.state: (r.plays, r.recorded_paid, r.relabelled_paid, r.relabelled)
            for r in engagement.relabel_impact_by_state(listens).collect()}
     assert got == {"NY": (3, 0, 1, 1), "CA": (3, 2, 3, 1), "PR": (1, 0, 0, 0), "TX": (1, 1, 1, 0)}
+
+
+def test_built_in_state_dimension_matches_the_stored_one(spark):
+    from conftest import data_root
+    from tunelens.sources.states import state_dimension
+
+    built_in = state_dimension(spark)
+    stored = spark.read.parquet(str(data_root() / "sf0.01" / "state_codes.parquet"))
+    assert built_in.count() == 51
+    assert as_set(built_in, "state_name", "state") == as_set(stored, "state_name", "state")
