@@ -60,3 +60,21 @@ CASES = [
 def test_job_equals_reference_sql(spark, job, sql, scale):
     root = str(data_root() / scale)
     assert_same_rows(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_jobs_equal_reference_sql(spark, scale, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tunelens.plans import ingest
+
+    root = str(data_root() / scale)
+    lines = spark.read.parquet(f"{root}/listen_log_lines.parquet")
+    # Lay the delivered lines out as files, one folder per delivered file.
+    (lines.select("file_name", "line_no", F.col("line").alias("value")).repartition("file_name")
+     .sortWithinPartitions("file_name", "line_no").drop("line_no")
+     .write.partitionBy("file_name").text(f"{scratch_dir}/landing"))
+    assert_same_rows(ingest.scan_json_events(spark, f"{scratch_dir}/landing"), root,
+                     ingest.LISTEN_EVENTS_JSON_SCAN_SQL)
+    assert_same_rows(ingest.load_json_events(spark, f"{scratch_dir}/landing", f"{scratch_dir}/listens"), root,
+                     ingest.LISTEN_JSON_INGEST_SQL)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators.cleaning import clean_listens
 from tunelens.sources.curated import overwrite_months, read_listens, write_listens
+from tunelens.plans.tables import listens_cte_sql
+from tunelens.schema import RAW_SCHEMA
 from tunelens.sources.events import read_events
 
 
@@ -30,3 +32,39 @@ def merge_json_delivery(spark: SparkSession, landing: str, table: str, load_id:
     """
     overwrite_months(spark, clean_listens(read_events(spark, landing)), table, load_id, staging)
     return read_listens(spark, table)
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB): the delivered lines of ``listen_log_lines`` parsed
+# with the declared raw schema, one row per non-blank line.
+
+def _field_sql(name: str, kind: str) -> str:
+    value = f"json_extract(j, '$.\"{name}\"')"
+    if kind == "string":
+        return (f"CASE WHEN json_type({value}) IN ('NULL') OR {value} IS NULL THEN NULL "
+                f"ELSE json_extract_string(j, '$.\"{name}\"') END AS {name}")
+    if kind == "bigint":
+        return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT') THEN CAST({value} AS BIGINT) END AS {name}"
+    return (f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({value} AS DOUBLE) END "
+            f"AS {name}")
+
+
+_RAW_KINDS = [(f.name, f.dataType.simpleString()) for f in RAW_SCHEMA.fields]
+
+JSON_EVENTS_CTE_SQL = f"""
+delivered AS (
+  SELECT CASE WHEN coalesce(try(json_type(line)), '') = 'OBJECT' THEN CAST(line AS JSON) END AS j
+  FROM listen_log_lines WHERE NOT regexp_full_match(line, '\\s*')
+),
+json_events AS (
+  SELECT {', '.join(_field_sql(n, k) for n, k in _RAW_KINDS)} FROM delivered
+)"""
+
+LISTEN_EVENTS_JSON_SCAN_SQL = f"WITH {JSON_EVENTS_CTE_SQL} SELECT * FROM json_events"
+
+LISTEN_JSON_INGEST_SQL = (f"WITH {JSON_EVENTS_CTE_SQL}, {listens_cte_sql('json_events', 'delivered_listens')} "
+                          "SELECT * FROM delivered_listens")
+
+MONTH_MERGE_SQL = (f"WITH {JSON_EVENTS_CTE_SQL}, {listens_cte_sql('json_events', 'delivered_listens')}, "
+                   f"{listens_cte_sql('listen_events', 'stored_listens')} "
+                   "SELECT * FROM stored_listens UNION ALL SELECT * FROM delivered_listens")

@@ -47,13 +47,14 @@ def _repaired_sql(x: str, once: str) -> str:
     return f"(CASE WHEN {once} IS NULL THEN {x} ELSE coalesce({_peel_layer_sql(once)}, {once}) END)"
 
 
-# The cleaned listens as common table expressions ending in ``listens``.
-LISTENS_CTE_SQL = f"""
-peeled AS (
+def listens_cte_sql(source: str = "listen_events", name: str = "listens") -> str:
+    """The cleaned listens of ``source`` as common table expressions ending in ``name``."""
+    return f"""
+{name}_peeled AS (
   SELECT *, {_peel_layer_sql('artist')} AS artist_once, {_peel_layer_sql('song')} AS song_once
-  FROM listen_events
+  FROM {source}
 ),
-listens AS (
+{name} AS (
   SELECT userId, lastName, firstName, gender,
          {_repaired_sql('song', 'song_once')} AS song,
          {_repaired_sql('artist', 'artist_once')} AS artist,
@@ -63,9 +64,13 @@ listens AS (
          CAST(year(epoch_ms(ts)) AS INTEGER) AS year,
          CAST(month(epoch_ms(ts)) AS INTEGER) AS month,
          monthname(epoch_ms(ts)) AS month_name
-  FROM peeled
+  FROM {name}_peeled
 )"""
 
+
+LISTENS_CTE_SQL = listens_cte_sql()
+
+
 def repair_map_sql(column: str) -> str:
     """Repair of one text column as a distinct-value table: ``raw, repaired``."""
     once = _peel_layer_sql("raw")
