@@ -9,13 +9,14 @@ from tunelens.functions.encoding import repair
 from tunelens.functions.time import epoch_ms_to_timestamp, utc_month, utc_month_name, utc_year
 
 
-def clean_listens(raw: DataFrame, mode: str = "default") -> DataFrame:
+def clean_listens(raw: DataFrame, mode: str | None = "default") -> DataFrame:
     """The 22-column listens table, one row per raw row.
 
     ``artist`` and ``song`` get the encoding repair (``mode`` 'default' or
-    'legacy'), ``level`` is renamed ``subscription`` unchanged, ``ts`` becomes
-    an instant, and ``year``, ``month``, ``month_name`` are its UTC calendar
-    parts.  Nothing is filtered, trimmed or deduplicated: a single projection
+    'legacy'; ``None`` keeps the raw spellings for jobs that repair after
+    grouping, see ``count_names``), ``level`` is renamed ``subscription``
+    unchanged, ``ts`` becomes an instant, and ``year``, ``month``,
+    ``month_name`` are its UTC calendar parts.  Nothing is filtered, trimmed or deduplicated: a single projection
     that Catalyst can prune column by column.
     """
     return raw.select(
@@ -23,8 +24,8 @@ def clean_listens(raw: DataFrame, mode: str = "default") -> DataFrame:
         "lastName",
         "firstName",
         "gender",
-        repair("song", mode).alias("song"),
-        repair("artist", mode).alias("artist"),
+        (repair("song", mode) if mode else F.col("song")).alias("song"),
+        (repair("artist", mode) if mode else F.col("artist")).alias("artist"),
         "duration",
         "sessionId",
         "itemInSession",
@@ -44,6 +45,31 @@ def clean_listens(raw: DataFrame, mode: str = "default") -> DataFrame:
     )
 
 
+def merge_spellings(counts: DataFrame, keys: list[str], name: str, total: str, mode: str) -> DataFrame:
+    """Repair ``name`` in a table of counts and add up spellings that repair alike."""
+    return (
+        counts.withColumn(name, repair(name, mode))
+        .groupBy(*keys, name)
+        .agg(F.sum(total).cast("long").alias(total))
+    )
+
+
+def count_names(plays: DataFrame, keys: list[str], name: str, total: str,
+                repair_mode: str | None = None) -> DataFrame:
+    """Plays per (``keys``, ``name``), with NULL names a group.
+
+    With ``repair_mode``, ``name`` still holds raw spellings: plays are
+    counted per raw spelling first (map-side combined), each distinct
+    spelling is repaired once, and spellings that repair to the same name
+    are added up.  The repair then runs once per distinct value and map
+    task instead of once per play.
+    """
+    counts = plays.groupBy(*keys, name).agg(F.count(F.lit(1)).alias(total))
+    if repair_mode is None:
+        return counts
+    return merge_spellings(counts, keys, name, total, repair_mode)
+
+
 def repair_encoding(raw: DataFrame, columns: tuple[str, ...] = ("artist", "song"),
                     mode: str = "default") -> DataFrame:
     """Repair table: one row per column and distinct non-NULL raw value.

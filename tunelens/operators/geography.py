@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.operators.cleaning import count_names
 from tunelens.operators.rankings import top_per_group
 
 
@@ -52,7 +53,8 @@ def artist_state_map(listens: DataFrame, states: DataFrame, artist: str) -> Data
     )
 
 
-def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int = 1000) -> DataFrame:
+def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int = 1000,
+                         repair_mode: str | None = None) -> DataFrame:
     """The zero-filled state map for every non-NULL artist at once.
 
     ``artist, state, listens, state_name``: one row per artist and state of
@@ -70,9 +72,7 @@ def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int
                       for r in dim])
     in_map = F.when(F.col("state").isNotNull(), F.struct("state", "listens"))
     per_artist = (
-        listens.where(F.col("artist").isNotNull())
-        .groupBy("artist", "state")
-        .agg(F.count(F.lit(1)).alias("listens"))
+        count_names(listens.where(F.col("artist").isNotNull()), ["state"], "artist", "listens", repair_mode)
         .groupBy("artist")
         .agg(F.map_from_entries(F.collect_list(in_map)).alias("by_state"))
     )
@@ -88,13 +88,9 @@ def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int
     )
 
 
-def artist_top_states_all(listens: DataFrame, n: int = 5) -> DataFrame:
+def artist_top_states_all(listens: DataFrame, n: int = 5, repair_mode: str | None = None) -> DataFrame:
     """The ``n`` strongest states of every non-NULL artist: ``artist, rank, state, listens``."""
-    counts = (
-        listens.where(F.col("artist").isNotNull())
-        .groupBy("artist", "state")
-        .agg(F.count(F.lit(1)).alias("listens"))
-    )
+    counts = count_names(listens.where(F.col("artist").isNotNull()), ["state"], "artist", "listens", repair_mode)
     return top_per_group(counts, ["artist"], "listens", "state", n).select("artist", "rank", "state", "listens")
 
 
@@ -103,18 +99,14 @@ def observed_states(listens: DataFrame) -> DataFrame:
     return listens.select("state").distinct().orderBy(F.asc_nulls_first("state"))
 
 
-def artist_name_search(listens: DataFrame, text: str) -> DataFrame:
+def artist_name_search(listens: DataFrame, text: str, repair_mode: str | None = None) -> DataFrame:
     """Artists whose name contains ``text`` ignoring case: ``artist, plays``.
 
     Both sides are lower-cased with full Unicode rules; accents and spaces
     are not folded.  Plays are counted per artist before the name test, so
     the match runs once per distinct artist.
     """
-    counts = (
-        listens.where(F.col("artist").isNotNull())
-        .groupBy("artist")
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
+    counts = count_names(listens.where(F.col("artist").isNotNull()), [], "artist", "plays", repair_mode)
     return (
         counts.where(F.lower(F.col("artist")).contains(F.lower(F.lit(text))))
         .orderBy(F.desc("plays"), "artist")

@@ -25,13 +25,13 @@ STYLE_USER_SUFFIX = (
 )
 
 
-def ranked_artist_lists(listens: DataFrame, n: int) -> DataFrame:
+def ranked_artist_lists(listens: DataFrame, n: int, repair_mode: str | None = None) -> DataFrame:
     """``scope, names, artists``: each scope's top ``n`` names in rank order.
 
     NULL names are skipped.  The per-scope list holds at most ``n`` entries,
     so collecting it is bounded.
     """
-    ranked = top_artists_by_scope(listens, n)
+    ranked = top_artists_by_scope(listens, n, repair_mode)
     named = F.when(F.col("artist").isNotNull(), F.struct("rank", "artist"))
     names = F.transform(F.sort_array(F.collect_list(named)), lambda s: s["artist"])
     return (
@@ -41,18 +41,18 @@ def ranked_artist_lists(listens: DataFrame, n: int) -> DataFrame:
     )
 
 
-def genre_prompts(listens: DataFrame, n: int = 50) -> DataFrame:
+def genre_prompts(listens: DataFrame, n: int = 50, repair_mode: str | None = None) -> DataFrame:
     """``scope, artists, prompt`` asking for the three leading genres of the top ``n``."""
-    return ranked_artist_lists(listens, n).select(
+    return ranked_artist_lists(listens, n, repair_mode).select(
         "scope",
         "artists",
         F.concat(F.lit(GENRE_PROMPT_PREFIX), F.col("artists"), F.lit(GENRE_PROMPT_SUFFIX)).alias("prompt"),
     )
 
 
-def style_prompts(listens: DataFrame, n: int = 10) -> DataFrame:
+def style_prompts(listens: DataFrame, n: int = 10, repair_mode: str | None = None) -> DataFrame:
     """``scope, artists, system_message, user_message`` about the style of the top ``n``."""
-    return ranked_artist_lists(listens, n).select(
+    return ranked_artist_lists(listens, n, repair_mode).select(
         "scope",
         "artists",
         F.lit(STYLE_SYSTEM_MESSAGE).alias("system_message"),

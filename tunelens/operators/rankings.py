@@ -13,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelens.operators.cleaning import count_names, merge_spellings
 from tunelens.operators.scope import in_scope, with_scopes
 
 
-def count_by(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """Plays per value of ``key`` (NULL a group), repeated rows counted."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
+def count_by(df: DataFrame, key: str, alias: str, repair_mode: str | None = None) -> DataFrame:
+    """Plays per value of ``key`` (NULL a group), repeated rows counted.
+
+    ``repair_mode`` says ``key`` holds raw spellings to repair after counting.
+    """
+    return count_names(df, [], key, alias, repair_mode)
 
 
 def top_n(df: DataFrame, n: int, by: str, key: str) -> DataFrame:
@@ -33,9 +37,9 @@ def _ranked(top: DataFrame, by: str, key: str) -> DataFrame:
 
 
 def top_artists(listens: DataFrame, state: str | None = None, n: int = 10,
-                with_rank: bool = False) -> DataFrame:
+                with_rank: bool = False, repair_mode: str | None = None) -> DataFrame:
     """Artists by plays in scope: ``[rank,] artist, total_streams``, top ``n``."""
-    counts = count_by(in_scope(listens, state), "artist", "total_streams")
+    counts = count_by(in_scope(listens, state), "artist", "total_streams", repair_mode)
     top = top_n(counts, n, "total_streams", "artist")
     if not with_rank:
         return top
@@ -43,23 +47,24 @@ def top_artists(listens: DataFrame, state: str | None = None, n: int = 10,
         .orderBy("rank")
 
 
-def top_songs(listens: DataFrame, tier: str, state: str | None = None, n: int = 5) -> DataFrame:
+def top_songs(listens: DataFrame, tier: str, state: str | None = None, n: int = 5,
+              repair_mode: str | None = None) -> DataFrame:
     """The ``n`` most played titles among plays recorded as ``tier`` in scope.
 
     Titles group alone, so the same title by different artists is one row.
     Scoped results carry the state code in front: ``[state,] song, listens``.
     """
     plays = in_scope(listens, state).where(F.col("subscription") == F.lit(tier))
-    top = top_n(count_by(plays, "song", "listens"), n, "listens", "song")
+    top = top_n(count_by(plays, "song", "listens", repair_mode), n, "listens", "song")
     if state is None:
         return top
     return top.select(F.lit(state).alias("state"), "song", "listens")
 
 
-def artists_over(listens: DataFrame, min_listens: int = 1000) -> DataFrame:
+def artists_over(listens: DataFrame, min_listens: int = 1000, repair_mode: str | None = None) -> DataFrame:
     """Artists with at least ``min_listens`` plays, most played first."""
     return (
-        count_by(listens, "artist", "listens")
+        count_by(listens, "artist", "listens", repair_mode)
         .where(F.col("listens") >= F.lit(min_listens))
         .orderBy(F.desc("listens"), F.asc_nulls_first("artist"))
     )
@@ -71,7 +76,7 @@ def top_per_group(counts: DataFrame, group: list[str], by: str, key: str, n: int
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def top_artists_by_scope(listens: DataFrame, n: int = 10) -> DataFrame:
+def top_artists_by_scope(listens: DataFrame, n: int = 10, repair_mode: str | None = None) -> DataFrame:
     """Top ``n`` artists for the nation and for every non-NULL state in one job.
 
     ``scope, rank, artist, total_streams``.  Plays are counted per
@@ -79,16 +84,21 @@ def top_artists_by_scope(listens: DataFrame, n: int = 10) -> DataFrame:
     nation's row set is bounded by the top-k pushed below the shuffle.
     """
     counts = with_scopes(listens, ["artist"], {"total_streams": F.count(F.lit(1))})
+    if repair_mode:
+        counts = merge_spellings(counts, ["scope"], "artist", "total_streams", repair_mode)
     return (
         top_per_group(counts, ["scope"], "total_streams", "artist", n)
         .select("scope", "rank", "artist", "total_streams")
     )
 
 
-def top_songs_by_scope(listens: DataFrame, n: int = 5, tiers: tuple[str, ...] = ("free", "paid")) -> DataFrame:
+def top_songs_by_scope(listens: DataFrame, n: int = 5, tiers: tuple[str, ...] = ("free", "paid"),
+                       repair_mode: str | None = None) -> DataFrame:
     """Top ``n`` titles per scope and recorded tier: ``scope, tier, rank, song, listens``."""
     plays = listens.where(F.col("subscription").isin(*tiers)).withColumnRenamed("subscription", "tier")
     counts = with_scopes(plays, ["tier", "song"], {"listens": F.count(F.lit(1))})
+    if repair_mode:
+        counts = merge_spellings(counts, ["scope", "tier"], "song", "listens", repair_mode)
     return (
         top_per_group(counts, ["scope", "tier"], "listens", "song", n)
         .select("scope", "tier", "rank", "song", "listens")

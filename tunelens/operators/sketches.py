@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.operators.cleaning import count_names
+
 # Relative standard deviation of the HyperLogLog++ sketches; 1% keeps the
 # estimate well inside a 5% error bound.
 HLL_RSD = 0.01
@@ -63,7 +65,7 @@ def approx_duration_quantiles(listens: DataFrame, tiers: tuple[str, ...] = ("fre
 
 
 def heavy_hitters(listens: DataFrame, key: str, group: list[str] | None = None,
-                  min_share: float = 0.0075) -> DataFrame:
+                  min_share: float = 0.0075, repair_mode: str | None = None) -> DataFrame:
     """Values of ``key`` holding at least ``min_share`` of their group's plays.
 
     ``[group...,] key, est_plays``.  Counts come from one hash aggregation
@@ -74,11 +76,7 @@ def heavy_hitters(listens: DataFrame, key: str, group: list[str] | None = None,
     must-not-appear (0.5%) shares.
     """
     group = group or []
-    counts = (
-        listens.where(F.col(key).isNotNull())
-        .groupBy(*group, key)
-        .agg(F.count(F.lit(1)).alias("est_plays"))
-    )
+    counts = count_names(listens.where(F.col(key).isNotNull()), group, key, "est_plays", repair_mode)
     if group:
         totals = counts.groupBy(*group).agg(F.sum("est_plays").alias("_n"))
         counts = counts.join(totals, on=group, how="inner")
@@ -89,12 +87,13 @@ def heavy_hitters(listens: DataFrame, key: str, group: list[str] | None = None,
     return counts.where(F.col("est_plays") >= n * F.lit(min_share)).select(*group, key, "est_plays")
 
 
-def approx_top_artists(listens: DataFrame) -> DataFrame:
+def approx_top_artists(listens: DataFrame, repair_mode: str | None = None) -> DataFrame:
     """Heavily played artists: every artist with at least 1% of plays, none under 0.5%."""
-    return heavy_hitters(listens, "artist")
+    return heavy_hitters(listens, "artist", repair_mode=repair_mode)
 
 
-def approx_top_songs(listens: DataFrame, tiers: tuple[str, ...] = ("free", "paid")) -> DataFrame:
+def approx_top_songs(listens: DataFrame, tiers: tuple[str, ...] = ("free", "paid"),
+                     repair_mode: str | None = None) -> DataFrame:
     """Heavily played titles per recorded tier: ``tier, song, est_plays``."""
     plays = listens.where(F.col("subscription").isin(*tiers)).withColumnRenamed("subscription", "tier")
-    return heavy_hitters(plays, "song", ["tier"])
+    return heavy_hitters(plays, "song", ["tier"], repair_mode=repair_mode)

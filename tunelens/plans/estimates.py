@@ -15,7 +15,7 @@ def approx_total_users(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_artists(spark: SparkSession, root: str) -> DataFrame:
     """Heavily played artists with their plays."""
-    return sketches.approx_top_artists(listens(spark, root))
+    return sketches.approx_top_artists(listens(spark, root, mode=None), repair_mode="default")
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def approx_artist_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_songs(spark: SparkSession, root: str) -> DataFrame:
     """Heavily played titles per recorded tier."""
-    return sketches.approx_top_songs(listens(spark, root))
+    return sketches.approx_top_songs(listens(spark, root, mode=None), repair_mode="default")
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:

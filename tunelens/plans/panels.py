@@ -17,63 +17,72 @@ DEFAULT_ARTIST = "Zoë & the Paper Lanterns"
 DEFAULT_SEARCH = "lantern"
 DEFAULT_MIN_LISTENS = 1000
 
+# Jobs that group by artist or title read the plays with their raw spellings
+# and repair each distinct spelling after counting (see cleaning.count_names).
+REPAIR = "default"
+
+
+def named_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned plays whose artist and title still hold the raw spellings."""
+    return listens(spark, root, mode=None)
+
 
 # ----------------------------------------------------------- rankings
 
 
 def top_10_artists(spark: SparkSession, root: str) -> DataFrame:
     """Nationwide artist table: ``artist, total_streams``, top 10."""
-    return rankings.top_artists(listens(spark, root), None, 10)
+    return rankings.top_artists(named_plays(spark, root), None, 10, repair_mode=REPAIR)
 
 
 def top_10_artists_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """One state's artist table: ``artist, total_streams``, top 10."""
-    return rankings.top_artists(listens(spark, root), state, 10)
+    return rankings.top_artists(named_plays(spark, root), state, 10, repair_mode=REPAIR)
 
 
 def top_50_artists(spark: SparkSession, root: str) -> DataFrame:
     """Nationwide genre input: ``rank, artist, total_streams``, top 50."""
-    return rankings.top_artists(listens(spark, root), None, 50, with_rank=True)
+    return rankings.top_artists(named_plays(spark, root), None, 50, with_rank=True, repair_mode=REPAIR)
 
 
 def top_50_artists_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """One state's genre input: ``rank, artist, total_streams``, top 50."""
-    return rankings.top_artists(listens(spark, root), state, 50, with_rank=True)
+    return rankings.top_artists(named_plays(spark, root), state, 50, with_rank=True, repair_mode=REPAIR)
 
 
 def top_free_songs(spark: SparkSession, root: str) -> DataFrame:
     """Five most played titles among free plays nationwide."""
-    return rankings.top_songs(listens(spark, root), "free")
+    return rankings.top_songs(named_plays(spark, root), "free", repair_mode=REPAIR)
 
 
 def top_free_songs_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Five most played titles among free plays in one state."""
-    return rankings.top_songs(listens(spark, root), "free", state)
+    return rankings.top_songs(named_plays(spark, root), "free", state, repair_mode=REPAIR)
 
 
 def top_paid_songs(spark: SparkSession, root: str) -> DataFrame:
     """Five most played titles among paid plays nationwide."""
-    return rankings.top_songs(listens(spark, root), "paid")
+    return rankings.top_songs(named_plays(spark, root), "paid", repair_mode=REPAIR)
 
 
 def top_paid_songs_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Five most played titles among paid plays in one state."""
-    return rankings.top_songs(listens(spark, root), "paid", state)
+    return rankings.top_songs(named_plays(spark, root), "paid", state, repair_mode=REPAIR)
 
 
 def artists_over_threshold(spark: SparkSession, root: str, n: int = DEFAULT_MIN_LISTENS) -> DataFrame:
     """Artists with at least ``n`` plays, most played first."""
-    return rankings.artists_over(listens(spark, root), n)
+    return rankings.artists_over(named_plays(spark, root), n, repair_mode=REPAIR)
 
 
 def top_artists_all_scopes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top artists for the nation and every state: ``scope, rank, artist, total_streams``."""
-    return rankings.top_artists_by_scope(listens(spark, root), n)
+    return rankings.top_artists_by_scope(named_plays(spark, root), n, repair_mode=REPAIR)
 
 
 def top_songs_all_scopes(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Top free and paid titles per scope: ``scope, tier, rank, song, listens``."""
-    return rankings.top_songs_by_scope(listens(spark, root), n)
+    return rankings.top_songs_by_scope(named_plays(spark, root), n, repair_mode=REPAIR)
 
 
 # --------------------------------------------------------- engagement
@@ -159,17 +168,17 @@ def states_list(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_state_map_all_artists(spark: SparkSession, root: str) -> DataFrame:
     """The zero-filled state map of every artist."""
-    return geography.artist_state_map_all(listens(spark, root), state_codes(spark, root))
+    return geography.artist_state_map_all(named_plays(spark, root), state_codes(spark, root), repair_mode=REPAIR)
 
 
 def artist_top_states_all_artists(spark: SparkSession, root: str) -> DataFrame:
     """The five strongest states of every artist."""
-    return geography.artist_top_states_all(listens(spark, root))
+    return geography.artist_top_states_all(named_plays(spark, root), repair_mode=REPAIR)
 
 
 def artist_name_search(spark: SparkSession, root: str, text: str = DEFAULT_SEARCH) -> DataFrame:
     """Artists whose name contains ``text`` regardless of case."""
-    return geography.artist_name_search(listens(spark, root), text)
+    return geography.artist_name_search(named_plays(spark, root), text, repair_mode=REPAIR)
 
 
 # ------------------------------------------------------------ prompts
@@ -177,12 +186,12 @@ def artist_name_search(spark: SparkSession, root: str, text: str = DEFAULT_SEARC
 
 def genre_prompts(spark: SparkSession, root: str) -> DataFrame:
     """Per-scope genre request texts built from the top 50 artists."""
-    return prompts.genre_prompts(listens(spark, root), 50)
+    return prompts.genre_prompts(named_plays(spark, root), 50, repair_mode=REPAIR)
 
 
 def style_prompts(spark: SparkSession, root: str) -> DataFrame:
     """Per-scope system and user messages about the top 10 artists' style."""
-    return prompts.style_prompts(listens(spark, root), 10)
+    return prompts.style_prompts(named_plays(spark, root), 10, repair_mode=REPAIR)
 
 
 # ------------------------------------------------------------------------

@@ -13,8 +13,12 @@ def raw_plays(spark: SparkSession, root: str) -> DataFrame:
     return read_listen_events(spark, table_path(root, "listen_events"))
 
 
-def listens(spark: SparkSession, root: str, mode: str = "default") -> DataFrame:
-    """The cleaned listens table computed from ``listen_events``."""
+def listens(spark: SparkSession, root: str, mode: str | None = "default") -> DataFrame:
+    """The cleaned listens table computed from ``listen_events``.
+
+    ``mode=None`` leaves artist and title spellings raw, for jobs that
+    repair them after grouping.
+    """
     return clean_listens(raw_plays(spark, root), mode)
 
 
