@@ -133,17 +133,30 @@ def start_kpis(listens: DataFrame, out: str, checkpoint: str, **trigger) -> Stre
     return run_stream(totals, "complete", on_batch, checkpoint, **trigger)
 
 
-def start_hourly_plays_by_state(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+def start_hourly_plays_by_state(listens: DataFrame, out: str, checkpoint: str, late_limit: str | None = None,
+                                **trigger) -> StreamingQuery:
     """Plays and minutes per (UTC hour, state); a late play updates its own hour.
 
     Update mode emits only the (hour, state) cells a batch changed; the sink
     stores them as a new version, so the cost of a batch follows its size.
+    By default every play counts however late, and the state keeps one row
+    per (hour, state) seen.  ``late_limit`` (such as ``'30 days'``) sets an
+    event-time watermark instead: hours older than the limit behind the
+    latest play are final, their state is dropped, and plays arriving later
+    than that are not counted.
     """
+    timed = listens.where(F.col("ts").isNotNull())
+    if late_limit:
+        timed = timed.withWatermark("ts", late_limit)
     hourly = (
-        listens.where(F.col("ts").isNotNull())
-        .groupBy(utc_hour_start(timestamp_to_ms("ts")).alias("window_start"), "state")
+        timed.groupBy(F.window("ts", "1 hour").alias("w"), "state")
+        .agg(F.count(F.lit(1)).alias("plays"), sum_seconds("duration").alias("seconds"))
+        if late_limit else
+        timed.groupBy(utc_hour_start(timestamp_to_ms("ts")).alias("window_start"), "state")
         .agg(F.count(F.lit(1)).alias("plays"), sum_seconds("duration").alias("seconds"))
     )
+    if late_limit:
+        hourly = hourly.select(F.col("w.start").alias("window_start"), "state", "plays", "seconds")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_version(
