@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from tunelens.functions.encoding import repair_text, repair_text_legacy
+from tunelens.functions.encoding import repair_columns, repair_text, repair_text_legacy
 
 # (input, default mode, legacy mode); \x escapes are code points.
 VECTORS = [
@@ -62,8 +62,13 @@ def legacy_model(x):
 
 
 def repaired(spark, values):
+    """(input, default, legacy) per value, checking the staged column repair agrees."""
     df = spark.createDataFrame([(v,) for v in values], "x string")
-    rows = df.select("x", repair_text("x").alias("d"), repair_text_legacy("x").alias("l")).collect()
+    staged = repair_columns(df.select("x", F.col("x").alias("d")), ["d"], "default")
+    staged = repair_columns(staged.select("x", "d", F.col("x").alias("l")), ["l"], "legacy")
+    rows = staged.select("x", "d", "l", repair_text("x").alias("d1"), repair_text_legacy("x").alias("l1")).collect()
+    for r in rows:
+        assert (r.d, r.l) == (r.d1, r.l1), r.x
     return [(r.x, r.d, r.l) for r in rows]
 
 

@@ -137,3 +137,18 @@ def test_routing_splits_every_play_once(spark, scratch_dir):
     assert norm_rows(passed.union(quarantined.drop("rules")).collect()) == norm_rows(raw.collect())
     counts = {r.rule: r.rows for r in spark.read.parquet(f"{scratch_dir}/rule_counts").collect()}
     assert sum(counts.values()) == quarantined.selectExpr("sum(size(rules))").collect()[0][0]
+
+
+def test_dashboard_refresh_writes_every_panel(spark, scratch_dir):
+    from conftest import data_root
+    from tunelens.operators import rankings
+    from tunelens.plans import refresh
+    from tunelens.plans.tables import listens
+
+    root = str(data_root() / "sf0.001")
+    summary = {r.panel: r.rows for r in refresh.refresh_dashboard(spark, root, scratch_dir).collect()}
+    assert summary["listens"] == spark.read.parquet(f"{root}/listen_events.parquet").count()
+    assert summary["artist_state_map"] % 51 == 0 and summary["states"] > 0
+    stored = spark.read.parquet(f"{scratch_dir}/top_artists").where("scope = 'Nationwide' AND rank <= 10")
+    expected = rankings.top_artists(listens(spark, root), None, 10, with_rank=True)
+    assert norm_rows(stored.select("rank", "artist", "total_streams").collect()) == norm_rows(expected.collect())

@@ -13,7 +13,7 @@ decoding uses ``try_validate_utf8`` / ``make_valid_utf8``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Matches any character outside Latin-1 (code point above U+00FF).
@@ -95,3 +95,39 @@ def repair(c: Column | str, mode: str = "default") -> Column:
     if mode == "legacy":
         return repair_text_legacy(c)
     raise ValueError(f"unknown repair mode: {mode!r}")
+
+
+def repair_columns(df: DataFrame, columns: list[str], mode: str = "default") -> DataFrame:
+    """``df`` with the text ``columns`` repaired in place, column order kept.
+
+    The first layer is computed in its own projection and the rest of the
+    repair refers to it by name.  Catalyst keeps the two projections apart
+    rather than copy the first layer into every place that uses it, so each
+    layer is decoded once per row.
+    """
+    if mode not in ("default", "legacy"):
+        raise ValueError(f"unknown repair mode: {mode!r}")
+    first = {
+        f"_{c}_layer1": peel_layer(F.col(c)) if mode == "default"
+        else F.when(_fits_latin1(F.col(c)), _lossy_layer(F.col(c)))
+        for c in columns
+    }
+    staged = df.withColumns(first)
+    finished = {}
+    for c in columns:
+        raw, once = F.col(c), F.col(f"_{c}_layer1")
+        if mode == "default":
+            finished[c] = F.when(_is_ascii(raw), raw).when(once.isNull(), raw).otherwise(
+                F.coalesce(peel_layer(once), once))
+        else:
+            twice = _lossy_layer(once)
+            finished[c] = (
+                F.when(raw.isNull(), raw)
+                .when(_is_ascii(raw), raw)
+                .when(~_fits_latin1(raw), raw)
+                .when((once == raw) | once.contains("?"), raw)
+                .when(~_fits_latin1(once), raw)
+                .when((twice != once) & ~twice.contains("?"), twice)
+                .otherwise(once)
+            )
+    return staged.withColumns(finished).drop(*first)

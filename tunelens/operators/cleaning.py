@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.encoding import repair
+from tunelens.functions.encoding import repair, repair_columns
 from tunelens.functions.time import epoch_ms_to_timestamp, utc_month, utc_month_name, utc_year
 
 
@@ -19,13 +19,14 @@ def clean_listens(raw: DataFrame, mode: str | None = "default") -> DataFrame:
     ``month_name`` are its UTC calendar parts.  Nothing is filtered, trimmed or deduplicated: a single projection
     that Catalyst can prune column by column.
     """
-    return raw.select(
+    plays = repair_columns(raw, ["song", "artist"], mode) if mode else raw
+    return plays.select(
         "userId",
         "lastName",
         "firstName",
         "gender",
-        (repair("song", mode) if mode else F.col("song")).alias("song"),
-        (repair("artist", mode) if mode else F.col("artist")).alias("artist"),
+        "song",
+        "artist",
         "duration",
         "sessionId",
         "itemInSession",

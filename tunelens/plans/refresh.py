@@ -9,12 +9,14 @@ look up: a map click or a scope change becomes a filter on a stored table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.operators import engagement, geography, prompts, rankings
-from tunelens.plans.tables import raw_plays, state_codes
 from tunelens.operators.cleaning import clean_listens
+from tunelens.plans.tables import raw_plays, state_codes
 from tunelens.sources.curated import read_listens, write_listens
 
 
@@ -34,20 +36,26 @@ def panel_tables(listens: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh_dashboard(spark: SparkSession, root: str, out: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, root: str, out: str, parallel_writes: int = 4) -> DataFrame:
     """Write the listens table and every panel table under ``out``.
 
+    The panel tables are independent jobs over the stored listens, so up to
+    ``parallel_writes`` of them are submitted at once and share the cluster.
     Returns ``panel, path, rows`` for the tables written, read back from
     storage.
     """
     listens_path = f"{out.rstrip('/')}/listens"
     write_listens(clean_listens(raw_plays(spark, root)), listens_path)
     listens = read_listens(spark, listens_path)
-    written = {"listens": listens_path}
-    for name, table in panel_tables(listens, state_codes(spark, root)).items():
-        path = f"{out.rstrip('/')}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        written[name] = path
+    panels = panel_tables(listens, state_codes(spark, root))
+    written = {"listens": listens_path, **{name: f"{out.rstrip('/')}/{name}" for name in panels}}
+
+    def write(name: str) -> None:
+        panels[name].write.mode("overwrite").parquet(written[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for done in [pool.submit(write, name) for name in panels]:
+            done.result()
     summary = None
     for name, path in written.items():
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
