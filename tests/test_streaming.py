@@ -186,3 +186,12 @@ def test_hourly_with_a_late_limit_counts_on_time_plays(spark, scratch_dir):
     got = {(r.window_start.isoformat(), r.plays) for r in read_latest(spark, f"{scratch_dir}/out",
                                                                       ["window_start", "state"]).collect()}
     assert got == {("2024-01-01T00:00:00", 2), ("2024-01-06T00:00:00", 1)}
+
+
+@pytest.mark.parametrize("bucket_ms", [60_000, 3_600_000, 86_400_000])
+def test_batch_sessions_do_not_depend_on_the_bucket(spark, plays, bucket_ms):
+    cols = ["userId", "session_start", "session_end", "plays", "minutes"]
+    listens = batch_listens(spark, plays)
+    same(sessions.listening_sessions(listens, bucket_ms=bucket_ms), sessions.listening_sessions(listens), cols)
+    expected = brute_force_sessions(plays)
+    assert sessions.listening_sessions(listens, bucket_ms=bucket_ms).count() == len(expected)

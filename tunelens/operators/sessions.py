@@ -3,9 +3,13 @@
 Sessions are built as interval merges with window functions, in two rounds
 so that no task has to sort all plays of one heavy listener:
 
-1. plays are grouped by (listener, UTC day) and merged into intervals there;
-2. the per-day intervals (a handful per listener and day) are merged per
-   listener, which stitches sessions that cross midnight.
+1. plays are grouped by (listener, time bucket, one hour by default) and
+   merged into intervals there, so a listener's plays spread over as many
+   window partitions as hours they were active;
+2. the per-bucket intervals (at most two per listener and hour, since
+   sessions inside one hour are more than 30 minutes apart) are merged per
+   listener, which stitches sessions that cross bucket edges.  This round's
+   size per listener is bounded by time, not by plays.
 
 Both rounds use the same rule: sorted by start, an interval opens a new
 session when it starts more than ``gap`` after the latest end seen so far.
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.labels import minutes_of
-from tunelens.functions.time import MS_PER_DAY, timestamp_to_ms
+from tunelens.functions.time import MS_PER_HOUR, timestamp_to_ms
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -43,7 +47,7 @@ def merge_intervals(intervals: DataFrame, group: list[str], gap_ms: int = SESSIO
     ).drop("_session")
 
 
-def listening_sessions(listens: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def listening_sessions(listens: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """``userId, session_start, session_end, plays, minutes`` per activity session.
 
     Plays with a NULL listener or time are left out; the recorded
@@ -53,15 +57,15 @@ def listening_sessions(listens: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
     ms = timestamp_to_ms("ts")
     points = listens.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
         "userId",
-        F.floor(ms / F.lit(MS_PER_DAY)).alias("day"),
+        F.floor(ms / F.lit(bucket_ms)).alias("bucket"),
         ms.alias("start_ms"),
         ms.alias("end_ms"),
         F.lit(1).cast("long").alias("plays"),
         F.col("duration").cast("decimal(18,5)").alias("seconds"),
         F.col("duration").isNotNull().cast("long").alias("n_dur"),
     )
-    daily = merge_intervals(points, ["userId", "day"], gap_ms)
-    sessions = merge_intervals(daily.drop("day"), ["userId"], gap_ms)
+    pieces = merge_intervals(points, ["userId", "bucket"], gap_ms)
+    sessions = merge_intervals(pieces.drop("bucket"), ["userId"], gap_ms)
     return sessions.select(
         "userId",
         F.timestamp_millis("start_ms").alias("session_start"),

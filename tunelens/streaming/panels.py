@@ -12,8 +12,11 @@ after a failure rewrites the same result.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,17 +100,34 @@ def start_subscription_share(listens: DataFrame, out: str, checkpoint: str, **tr
     return run_stream(counts, "complete", on_batch, checkpoint, **trigger)
 
 
+def _distinct_users_per_task(batches):
+    # Listeners seen in this task's share of the micro-batch, each once, so a
+    # heavy listener reaches the de-duplication shuffle as a single row.
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    seen = set()
+    for batch in batches:
+        seen.update(pc.unique(batch.column(0)).to_pylist())
+    yield pa.RecordBatch.from_arrays([pa.array(list(seen), type=pa.int64())], names=["userId"])
+
+
 def start_kpis(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Headline figures over all plays so far, as one row with labels.
 
     Listeners are counted through a streaming de-duplication on ``userId``
     (a NULL id is one listener), whose state is the set of listeners seen;
-    each is counted once, in the batch that first brings it.  The duration
-    sums are plain running totals.  Both branches feed one global
-    aggregation, so each batch emits a single row.
+    each is counted once, in the batch that first brings it.  Each task
+    first reduces its plays to the distinct listeners it saw (Arrow batches,
+    no per-row Python), so the de-duplication shuffle carries one row per
+    listener and task however skewed the plays are.  The duration sums are
+    plain running totals with map-side partial sums.  Both branches feed one
+    global aggregation, so each batch emits a single row.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    task_users = listens.select("userId").mapInArrow(_distinct_users_per_task, "userId long")
     new_users = (
-        listens.select("userId").dropDuplicates(["userId"])
+        task_users.dropDuplicates(["userId"])
         .select(F.lit(1).alias("u"), F.lit(None).cast("int").alias("n_dur"),
                 F.lit(None).cast("decimal(18,5)").alias("dur"), F.lit(None).cast("decimal(18,5)").alias("paid"))
     )
