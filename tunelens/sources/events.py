@@ -40,7 +40,10 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     as a file name) carried in front of the 19 play columns.
     """
     line = F.col(line_col)
-    parsed = F.when(is_json_object(line), F.from_json(line, RAW_SCHEMA, {"mode": "PERMISSIVE"}))
+    # A permissive parse already yields all-NULL fields for anything that is
+    # not a JSON object (arrays, scalars, truncated text), so each line is
+    # parsed once.
+    parsed = F.from_json(line, RAW_SCHEMA, {"mode": "PERMISSIVE"})
     return (
         lines.where(~is_blank(line))
         .select(*keep, parsed.alias("_play"))
