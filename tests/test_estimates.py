@@ -86,3 +86,15 @@ def test_duration_quantiles(listens):
 def test_quantiles_of_an_empty_tier(spark, listens):
     r = sketches.approx_duration_quantiles(listens.where(F.lit(False))).collect()
     assert {(x.subscription, x.p50, x.p90, x.p99) for x in r} == {("free", None, None, None), ("paid", None, None, None)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reach_from_raw_spellings(spark, scale):
+    from tunelens.plans import estimates
+
+    root = str(data_root() / scale)
+    est = {r.artist: r.est_listeners for r in estimates.approx_artist_reach(spark, root).collect()}
+    exact = {r.artist: r.n for r in load_listens(spark, root).where(F.col("artist").isNotNull())
+             .groupBy("artist").agg(F.count_distinct("userId").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    assert all(within(est[k], exact[k]) for k in exact)

@@ -1,9 +1,11 @@
 """Cheap estimates: distinct listeners, heavy hitters and play-length quantiles.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna summary (``percentile_approx``); both are
-mergeable, fixed-size partial aggregates, so each job is a single pass with
-map-side combining and a constant-size shuffle per group.
+Distinct counts use HyperLogLog sketches and quantiles Spark's
+Greenwald-Khanna summary (``percentile_approx``); both are mergeable,
+fixed-size partial aggregates, so each job is a single pass with map-side
+combining and a constant-size shuffle per group.  Per-artist reach builds one
+sketch per raw spelling and unions the sketches of spellings that repair to
+the same name, so the repair runs per spelling, not per play.
 """
 
 from __future__ import annotations
@@ -11,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.encoding import repair
 from tunelens.operators.cleaning import count_names
 
 # Relative standard deviation of the HyperLogLog++ sketches; 1% keeps the
 # estimate well inside a 5% error bound.
 HLL_RSD = 0.01
+# log2 of the register count of the mergeable HLL sketches: 2^14 registers
+# give about 0.8% relative standard error.
+HLL_LG_K = 14
 # Quantile summaries of accuracy 1000 place each value within n/1000 ranks.
 QUANTILE_ACCURACY = 1000
 
@@ -34,13 +40,25 @@ def approx_users_by_state_month(listens: DataFrame) -> DataFrame:
     )
 
 
-def approx_artist_reach(listens: DataFrame) -> DataFrame:
-    """``artist, est_listeners`` for each non-NULL artist."""
-    return (
+def approx_artist_reach(listens: DataFrame, repair_mode: str | None = None) -> DataFrame:
+    """``artist, est_listeners`` for each non-NULL artist.
+
+    With ``repair_mode`` the artist column holds raw spellings: one sketch is
+    built per spelling, and spellings that repair alike have their sketches
+    unioned, which counts a listener of two spellings once.
+    """
+    per_name = (
         listens.where(F.col("artist").isNotNull())
         .groupBy("artist")
-        .agg(F.approx_count_distinct("userId", HLL_RSD).cast("long").alias("est_listeners"))
+        .agg(F.hll_sketch_agg("userId", HLL_LG_K).alias("_sketch"))
     )
+    if repair_mode:
+        per_name = (
+            per_name.withColumn("artist", repair("artist", repair_mode))
+            .groupBy("artist")
+            .agg(F.hll_union_agg("_sketch").alias("_sketch"))
+        )
+    return per_name.select("artist", F.hll_sketch_estimate("_sketch").cast("long").alias("est_listeners"))
 
 
 def approx_duration_quantiles(listens: DataFrame, tiers: tuple[str, ...] = ("free", "paid")) -> DataFrame:

@@ -30,7 +30,7 @@ def approx_users_by_state_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_artist_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct listeners per artist."""
-    return sketches.approx_artist_reach(listens(spark, root))
+    return sketches.approx_artist_reach(listens(spark, root, mode=None), repair_mode="default")
 
 
 def approx_top_songs(spark: SparkSession, root: str) -> DataFrame:
