@@ -74,7 +74,7 @@ def overwrite_months(spark: SparkSession, delivery: DataFrame, path: str, load_i
     delivered = _stored(delivery, load_id)
     months = delivered.select(*PARTITION_COLUMNS).distinct()
     stored = read_stored(spark, path)
-    kept = stored.where(F.col(LOAD_ID) != F.lit(load_id)).join(
+    kept = stored.where(~F.col(LOAD_ID).eqNullSafe(F.lit(load_id))).join(
         months, on=[stored[c].eqNullSafe(months[c]) for c in PARTITION_COLUMNS], how="left_semi"
     )
     merged = kept.unionByName(delivered)
