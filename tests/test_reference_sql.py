@@ -41,6 +41,7 @@ CASES = [
     (panels.artist_name_search, panels.ARTIST_NAME_SEARCH_SQL),
     (panels.genre_prompts, panels.GENRE_PROMPTS_SQL),
     (panels.style_prompts, panels.STYLE_PROMPTS_SQL),
+    (panels.artist_state_affinity, panels.ARTIST_STATE_AFFINITY_SQL),
     (audits.clean_listens, audits.CLEAN_LISTENS_SQL),
     (audits.repair_encoding, audits.REPAIR_ENCODING_SQL),
     (audits.artist_spelling_variants, audits.ARTIST_SPELLING_VARIANTS_SQL),

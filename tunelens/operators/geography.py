@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.operators.cleaning import count_names
@@ -111,3 +111,32 @@ def artist_name_search(listens: DataFrame, text: str, repair_mode: str | None =
         counts.where(F.lower(F.col("artist")).contains(F.lower(F.lit(text))))
         .orderBy(F.desc("plays"), "artist")
     )
+
+
+def artist_state_affinity(listens: DataFrame, states: DataFrame, repair_mode: str | None = None) -> DataFrame:
+    """How much more an artist is played in a state than the state's size explains.
+
+    ``artist, state, listens, artist_share, state_share, affinity`` for each
+    non-NULL artist and dimension state where the artist has plays:
+    ``artist_share`` is the state's part of the artist's plays in the 51
+    codes, ``state_share`` the state's part of all plays there (any artist),
+    and ``affinity`` their ratio, above 1 where the artist is a regional
+    favourite rather than merely played in a populous state.
+
+    Per-(artist, state) counts come from one aggregation; the artist totals
+    are a window over an artist's at most 51 rows, and the state totals a
+    51-row table joined by broadcast.
+    """
+    codes = states.select("state")
+    in_map = listens.join(F.broadcast(codes), on="state", how="left_semi")
+    per_state = in_map.groupBy("state").agg(F.count(F.lit(1)).alias("_state_total"))
+    state_share = F.col("_state_total").cast("double") / F.sum("_state_total").over(Window.partitionBy())
+    per_state = per_state.withColumn("state_share", state_share).select("state", "state_share")
+    counts = count_names(in_map.where(F.col("artist").isNotNull()), ["state"], "artist", "listens", repair_mode)
+    artist_total = F.sum("listens").over(Window.partitionBy("artist"))
+    return (
+        counts.withColumn("artist_share", F.col("listens").cast("double") / artist_total.cast("double"))
+        .join(F.broadcast(per_state), on="state", how="inner")
+        .select("artist", "state", "listens", "artist_share", "state_share",
+                (F.col("artist_share") / F.col("state_share")).alias("affinity"))
+    )

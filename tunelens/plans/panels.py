@@ -371,3 +371,21 @@ SELECT scope, array_to_string(names, ', ') AS artists,
        '{prompts.STYLE_USER_PREFIX}' || CAST(len(names) AS VARCHAR) || '{prompts.STYLE_USER_MIDDLE}'
          || array_to_string(names, ', ') || '{prompts.STYLE_USER_SUFFIX}' AS user_message
 FROM lists"""
+
+
+def artist_state_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's share of plays per state against the state's share of all plays."""
+    return geography.artist_state_affinity(named_plays(spark, root), state_codes(spark, root), repair_mode=REPAIR)
+
+
+ARTIST_STATE_AFFINITY_SQL = f"""{_W},
+in_map AS (SELECT * FROM listens WHERE state IN (SELECT state FROM state_codes)),
+counted AS (SELECT artist, state, count(*) AS listens FROM in_map WHERE artist IS NOT NULL GROUP BY artist, state),
+artist_totals AS (SELECT artist, sum(listens) AS artist_total FROM counted GROUP BY artist),
+state_totals AS (SELECT state, count(*) AS state_total FROM in_map GROUP BY state),
+shares AS (SELECT state, CAST(state_total AS DOUBLE) / CAST(sum(state_total) OVER () AS DOUBLE) AS state_share
+           FROM state_totals)
+SELECT c.artist, c.state, c.listens,
+       CAST(c.listens AS DOUBLE) / CAST(a.artist_total AS DOUBLE) AS artist_share, s.state_share,
+       (CAST(c.listens AS DOUBLE) / CAST(a.artist_total AS DOUBLE)) / s.state_share AS affinity
+FROM counted c JOIN artist_totals a ON c.artist = a.artist JOIN shares s ON c.state = s.state"""
