@@ -53,6 +53,7 @@ CASES = [
     (estimates.listening_heatmap, estimates.LISTENING_HEATMAP_SQL),
     (estimates.artist_monthly_trend, estimates.ARTIST_MONTHLY_TREND_SQL),
     (estimates.listening_sessions_batch, estimates.LISTENING_SESSIONS_SQL),
+    (estimates.paid_conversions_by_month, estimates.PAID_CONVERSIONS_BY_MONTH_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.labels import minutes_of, sum_seconds
-from tunelens.functions.time import timestamp_to_ms, utc_hour, utc_iso_weekday
+from tunelens.functions.time import timestamp_to_ms, utc_date, utc_hour, utc_iso_weekday
 from tunelens.operators.engagement import is_paid
 
 
@@ -71,3 +71,29 @@ def artist_monthly_trend(listens: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("year", "month").orderBy(F.desc("plays"))
     return per_artist.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def paid_conversions_by_month(listens: DataFrame) -> DataFrame:
+    """Listeners whose first paid play falls in each UTC month, and how many upgraded.
+
+    ``year, month, new_paid_listeners, upgraded_from_free``: a listener
+    (non-NULL ``userId``) counts in the month of their first play recorded
+    exactly 'paid'; they upgraded when they had a play recorded exactly
+    'free' before it.  One aggregation per listener (map-side combined, so a
+    heavy listener adds one partial row per task), then one per month.
+    """
+    timed = listens.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    per_user = timed.groupBy("userId").agg(
+        F.min(F.when(is_paid(), F.col("ts"))).alias("first_paid"),
+        F.min(F.when(F.col("subscription") == F.lit("free"), F.col("ts"))).alias("first_free"),
+    )
+    converted = per_user.where(F.col("first_paid").isNotNull())
+    ms = timestamp_to_ms("first_paid")
+    return (
+        converted.groupBy(F.year(utc_date(ms)).alias("year"), F.month(utc_date(ms)).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("new_paid_listeners"),
+            F.count(F.when(F.col("first_free") < F.col("first_paid"), 1)).alias("upgraded_from_free"),
+        )
+        .orderBy("year", "month")
+    )

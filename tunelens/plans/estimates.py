@@ -95,3 +95,18 @@ numbered AS (SELECT *, sum(opens) OVER (PARTITION BY userId ORDER BY ms ROWS UNB
 SELECT userId, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(ms) * 1000) AS session_end,
        count(*) AS plays, CAST(sum(CAST(duration AS DECIMAL(18,5))) AS DOUBLE) / 60.0 AS minutes
 FROM numbered GROUP BY userId, session"""
+
+
+def paid_conversions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners whose first paid play falls in each month, and how many came from free."""
+    return trends.paid_conversions_by_month(listens(spark, root))
+
+
+PAID_CONVERSIONS_BY_MONTH_SQL = f"""{_W},
+per_user AS (
+  SELECT userId, min(ts) FILTER (WHERE subscription = 'paid') AS first_paid,
+         min(ts) FILTER (WHERE subscription = 'free') AS first_free
+  FROM listens WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY userId)
+SELECT CAST(year(first_paid) AS INTEGER) AS year, CAST(month(first_paid) AS INTEGER) AS month,
+       count(*) AS new_paid_listeners, count(*) FILTER (WHERE first_free < first_paid) AS upgraded_from_free
+FROM per_user WHERE first_paid IS NOT NULL GROUP BY ALL ORDER BY year, month"""
