@@ -141,3 +141,20 @@ def test_damage_counts_match_models(spark, scale):
             expected["replacement_char"] += n * ("�" in legacy and "�" not in x)
         row = got[column]
         assert {k: row[k] for k in expected} == dict(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_legacy_repair_table_matches_model(spark, scale):
+    from collections import Counter
+
+    from tunelens.plans import audits
+
+    root = str(data_root() / scale)
+    raw = spark.read.parquet(f"{root}/listen_events.parquet")
+    got = {(r.column, r.raw): (r.repaired, r.plays) for r in audits.repair_encoding_legacy(spark, root).collect()}
+    expected = {}
+    for column in ("artist", "song"):
+        counts = Counter(r[0] for r in raw.select(column).collect() if r[0] is not None)
+        for x, n in counts.items():
+            expected[(column, x)] = (legacy_model(x), n)
+    assert got == expected
