@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import norm_rows
@@ -139,16 +140,30 @@ def test_routing_splits_every_play_once(spark, scratch_dir):
     assert sum(counts.values()) == quarantined.selectExpr("sum(size(rules))").collect()[0][0]
 
 
-def test_dashboard_refresh_writes_every_panel(spark, scratch_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dashboard_refresh_equals_the_single_panel_jobs(spark, scratch_dir, scale):
     from conftest import data_root
-    from tunelens.operators import rankings
-    from tunelens.plans import refresh
-    from tunelens.plans.tables import listens
+    from tunelens.operators import engagement
+    from tunelens.plans import panels, refresh
 
-    root = str(data_root() / "sf0.001")
+    root = str(data_root() / scale)
     summary = {r.panel: r.rows for r in refresh.refresh_dashboard(spark, root, scratch_dir).collect()}
     assert summary["listens"] == spark.read.parquet(f"{root}/listen_events.parquet").count()
-    assert summary["artist_state_map"] % 51 == 0 and summary["states"] > 0
-    stored = spark.read.parquet(f"{scratch_dir}/top_artists").where("scope = 'Nationwide' AND rank <= 10")
-    expected = rankings.top_artists(listens(spark, root), None, 10, with_rank=True)
-    assert norm_rows(stored.select("rank", "artist", "total_streams").collect()) == norm_rows(expected.collect())
+
+    def stored(name):
+        return spark.read.parquet(f"{scratch_dir}/{name}")
+
+    def same(a, b):
+        assert norm_rows(a.select(*b.columns).collect()) == norm_rows(b.collect())
+
+    same(stored("top_artists").where("rank <= 10"), panels.top_artists_all_scopes(spark, root))
+    same(stored("top_songs"), panels.top_songs_all_scopes(spark, root))
+    same(stored("monthly_listening"), panels.monthly_listening_all_scopes(spark, root))
+    same(stored("subscription_share"), panels.subscription_share_all_scopes(spark, root))
+    same(stored("kpis").drop("users_label", "avg_label", "paid_label"), panels.listening_kpis_by_state(spark, root))
+    same(stored("artist_state_map"), panels.artist_state_map_all_artists(spark, root))
+    same(stored("genre_prompts"), panels.genre_prompts(spark, root))
+    same(stored("style_prompts"), panels.style_prompts(spark, root))
+    same(stored("states"), panels.states_list(spark, root))
+    nation = stored("kpis").where("scope = 'Nationwide'").drop("scope")
+    same(nation, panels.listening_kpis(spark, root))

@@ -56,16 +56,18 @@ def merge_spellings(counts: DataFrame, keys: list[str], name: str, total: str, m
 
 
 def count_names(plays: DataFrame, keys: list[str], name: str, total: str,
-                repair_mode: str | None = None) -> DataFrame:
+                repair_mode: str | None = None, weight: str | None = None) -> DataFrame:
     """Plays per (``keys``, ``name``), with NULL names a group.
 
     With ``repair_mode``, ``name`` still holds raw spellings: plays are
     counted per raw spelling first (map-side combined), each distinct
     spelling is repaired once, and spellings that repair to the same name
     are added up.  The repair then runs once per distinct value and map
-    task instead of once per play.
+    task instead of once per play.  ``weight`` names a column of play
+    counts when the input is already aggregated.
     """
-    counts = plays.groupBy(*keys, name).agg(F.count(F.lit(1)).alias(total))
+    plays_in_group = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
+    counts = plays.groupBy(*keys, name).agg(plays_in_group.alias(total))
     if repair_mode is None:
         return counts
     return merge_spellings(counts, keys, name, total, repair_mode)

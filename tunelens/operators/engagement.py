@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.labels import mean_of, minutes_of, percent_label, rounded_label, sum_seconds
-from tunelens.operators.scope import in_scope, with_scopes
+from tunelens.operators.scope import in_scope, play_count, with_scopes
 from tunelens.schema import CLEAN_COLUMNS, NATIONWIDE
 
 PAID = "paid"
@@ -37,7 +37,13 @@ def kpi_labels(df: DataFrame) -> DataFrame:
     )
 
 
-def _kpi_aggs() -> dict[str, Column]:
+def _kpi_aggs(partials: bool = False) -> dict[str, Column]:
+    if partials:
+        return {
+            "n_durations": F.sum("n_dur"),
+            "sum_duration": F.sum("seconds"),
+            "paid_sum": F.sum(F.when(is_paid(), F.col("seconds"))),
+        }
     return {
         "n_durations": F.count("duration"),
         "sum_duration": sum_seconds("duration"),
@@ -45,6 +51,20 @@ def _kpi_aggs() -> dict[str, Column]:
     }
 
 
+def play_partials(listens: DataFrame) -> DataFrame:
+    """Plays combined per (userId, year, month, month_name, state, subscription).
+
+    ``plays``, ``seconds`` (exact sum of durations) and ``n_dur`` (plays with
+    a duration).  Monthly minutes, tier shares and headline figures can all
+    be computed from this table, which is far smaller than the plays.
+    """
+    return listens.groupBy("userId", "year", "month", "month_name", "state", "subscription").agg(
+        F.count(F.lit(1)).alias("plays"),
+        sum_seconds("duration").alias("seconds"),
+        F.count("duration").alias("n_dur"),
+    )
+
+
 def listening_kpis(listens: DataFrame) -> DataFrame:
     """One row over all plays: listeners, mean play length, paid seconds, labels.
 
@@ -68,14 +88,15 @@ def listening_kpis(listens: DataFrame) -> DataFrame:
     return kpi_labels(out)
 
 
-def listening_kpis_by_state(listens: DataFrame) -> DataFrame:
+def listening_kpis_by_state(listens: DataFrame, partials: bool = False) -> DataFrame:
     """The headline figures per state and for the nation, in one job.
 
     ``scope, total_users, avg_duration, paid_duration``.  A user who moved
     counts in each state.  Per-(scope, user) partial sums come from one
     grouping-sets pass; the second aggregation counts users per scope.
+    ``partials`` says the input is ``play_partials`` output.
     """
-    per_user = with_scopes(listens, ["userId"], _kpi_aggs())
+    per_user = with_scopes(listens, ["userId"], _kpi_aggs(partials))
     return per_user.groupBy("scope").agg(
         _users_with_null(F.count("userId"), F.max(F.col("userId").isNull().cast("int"))).alias("total_users"),
         mean_of(F.sum("sum_duration"), F.sum("n_durations")).alias("avg_duration"),
@@ -145,10 +166,14 @@ def monthly_listening(listens: DataFrame, state: str | None = None) -> DataFrame
     )
 
 
-def monthly_listening_by_scope(listens: DataFrame) -> DataFrame:
-    """Relabelled monthly minutes for the nation and each non-NULL state, one job."""
+def monthly_listening_by_scope(listens: DataFrame, partials: bool = False) -> DataFrame:
+    """Relabelled monthly minutes for the nation and each non-NULL state, one job.
+
+    ``partials`` says the input is ``play_partials`` output.
+    """
     keys = ["year", "month", "month_name"]
-    partial = _relabelled_partials(listens, [*keys, "state"], {"s": sum_seconds("duration")})
+    seconds = F.sum("seconds") if partials else sum_seconds("duration")
+    partial = _relabelled_partials(listens, [*keys, "state"], {"s": seconds})
     return with_scopes(
         partial, [*keys, "subscription"], {"total_duration": minutes_of(F.sum("s"))}
     ).select("scope", *keys, "subscription", "total_duration")
@@ -189,9 +214,9 @@ def subscription_share(listens: DataFrame, state: str | None = None) -> DataFram
     return with_share(counts, []).orderBy(F.desc("count"), F.asc_nulls_first("subscription"))
 
 
-def subscription_share_by_scope(listens: DataFrame) -> DataFrame:
+def subscription_share_by_scope(listens: DataFrame, weight: str | None = None) -> DataFrame:
     """Tier shares for the nation and each non-NULL state in one job."""
-    counts = with_scopes(listens, ["subscription"], {"count": F.count(F.lit(1))})
+    counts = with_scopes(listens, ["subscription"], {"count": play_count(weight)})
     return with_share(counts, ["scope"]).select("scope", "subscription", "count", "percentage", "label")
 
 

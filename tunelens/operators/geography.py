@@ -54,7 +54,7 @@ def artist_state_map(listens: DataFrame, states: DataFrame, artist: str) -> Data
 
 
 def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int = 1000,
-                         repair_mode: str | None = None) -> DataFrame:
+                         repair_mode: str | None = None, weight: str | None = None) -> DataFrame:
     """The zero-filled state map for every non-NULL artist at once.
 
     ``artist, state, listens, state_name``: one row per artist and state of
@@ -72,7 +72,7 @@ def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int
                       for r in dim])
     in_map = F.when(F.col("state").isNotNull(), F.struct("state", "listens"))
     per_artist = (
-        count_names(listens.where(F.col("artist").isNotNull()), ["state"], "artist", "listens", repair_mode)
+        count_names(listens.where(F.col("artist").isNotNull()), ["state"], "artist", "listens", repair_mode, weight)
         .groupBy("artist")
         .agg(F.map_from_entries(F.collect_list(in_map)).alias("by_state"))
     )

@@ -31,7 +31,12 @@ def ranked_artist_lists(listens: DataFrame, n: int, repair_mode: str | None = No
     NULL names are skipped.  The per-scope list holds at most ``n`` entries,
     so collecting it is bounded.
     """
-    ranked = top_artists_by_scope(listens, n, repair_mode)
+    return artist_lists(top_artists_by_scope(listens, n, repair_mode), n)
+
+
+def artist_lists(ranked: DataFrame, n: int) -> DataFrame:
+    """``scope, names, artists`` from a ``scope, rank, artist`` ranking, ranks up to ``n``."""
+    ranked = ranked.where(F.col("rank") <= n)
     named = F.when(F.col("artist").isNotNull(), F.struct("rank", "artist"))
     names = F.transform(F.sort_array(F.collect_list(named)), lambda s: s["artist"])
     return (
@@ -43,7 +48,12 @@ def ranked_artist_lists(listens: DataFrame, n: int, repair_mode: str | None = No
 
 def genre_prompts(listens: DataFrame, n: int = 50, repair_mode: str | None = None) -> DataFrame:
     """``scope, artists, prompt`` asking for the three leading genres of the top ``n``."""
-    return ranked_artist_lists(listens, n, repair_mode).select(
+    return genre_prompts_from_lists(ranked_artist_lists(listens, n, repair_mode))
+
+
+def genre_prompts_from_lists(lists: DataFrame) -> DataFrame:
+    """Genre request texts from ``artist_lists`` output."""
+    return lists.select(
         "scope",
         "artists",
         F.concat(F.lit(GENRE_PROMPT_PREFIX), F.col("artists"), F.lit(GENRE_PROMPT_SUFFIX)).alias("prompt"),
@@ -52,7 +62,12 @@ def genre_prompts(listens: DataFrame, n: int = 50, repair_mode: str | None = Non
 
 def style_prompts(listens: DataFrame, n: int = 10, repair_mode: str | None = None) -> DataFrame:
     """``scope, artists, system_message, user_message`` about the style of the top ``n``."""
-    return ranked_artist_lists(listens, n, repair_mode).select(
+    return style_prompts_from_lists(ranked_artist_lists(listens, n, repair_mode))
+
+
+def style_prompts_from_lists(lists: DataFrame) -> DataFrame:
+    """Style messages from ``artist_lists`` output."""
+    return lists.select(
         "scope",
         "artists",
         F.lit(STYLE_SYSTEM_MESSAGE).alias("system_message"),

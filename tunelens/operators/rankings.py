@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.operators.cleaning import count_names, merge_spellings
-from tunelens.operators.scope import in_scope, with_scopes
+from tunelens.operators.scope import in_scope, play_count, with_scopes
 
 
 def count_by(df: DataFrame, key: str, alias: str, repair_mode: str | None = None) -> DataFrame:
@@ -76,14 +76,16 @@ def top_per_group(counts: DataFrame, group: list[str], by: str, key: str, n: int
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def top_artists_by_scope(listens: DataFrame, n: int = 10, repair_mode: str | None = None) -> DataFrame:
+def top_artists_by_scope(listens: DataFrame, n: int = 10, repair_mode: str | None = None,
+                         weight: str | None = None) -> DataFrame:
     """Top ``n`` artists for the nation and for every non-NULL state in one job.
 
     ``scope, rank, artist, total_streams``.  Plays are counted per
     (state, artist) and per artist in one pass over grouping sets; the
     nation's row set is bounded by the top-k pushed below the shuffle.
+    ``weight`` names a column of play counts when the input is aggregated.
     """
-    counts = with_scopes(listens, ["artist"], {"total_streams": F.count(F.lit(1))})
+    counts = with_scopes(listens, ["artist"], {"total_streams": play_count(weight)})
     if repair_mode:
         counts = merge_spellings(counts, ["scope"], "artist", "total_streams", repair_mode)
     return (
@@ -93,10 +95,10 @@ def top_artists_by_scope(listens: DataFrame, n: int = 10, repair_mode: str | Non
 
 
 def top_songs_by_scope(listens: DataFrame, n: int = 5, tiers: tuple[str, ...] = ("free", "paid"),
-                       repair_mode: str | None = None) -> DataFrame:
+                       repair_mode: str | None = None, weight: str | None = None) -> DataFrame:
     """Top ``n`` titles per scope and recorded tier: ``scope, tier, rank, song, listens``."""
     plays = listens.where(F.col("subscription").isin(*tiers)).withColumnRenamed("subscription", "tier")
-    counts = with_scopes(plays, ["tier", "song"], {"listens": F.count(F.lit(1))})
+    counts = with_scopes(plays, ["tier", "song"], {"listens": play_count(weight)})
     if repair_mode:
         counts = merge_spellings(counts, ["scope", "tier"], "song", "listens", repair_mode)
     return (

@@ -19,6 +19,11 @@ def in_scope(listens: DataFrame, state: str | None) -> DataFrame:
     return listens.where(F.col("state") == F.lit(state))
 
 
+def play_count(weight: str | None = None) -> Column:
+    """Plays in a group: rows counted, or the sum of a column of counts."""
+    return F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
+
+
 def with_scopes(listens: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
     """Aggregate per (state, keys) and per keys nationwide in a single pass.
 

@@ -20,42 +20,71 @@ from tunelens.plans.tables import raw_plays, state_codes
 from tunelens.sources.curated import read_listens, write_listens
 
 
-def panel_tables(listens: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
-    """Every all-scope panel computed from one cleaned listens table."""
-    kpis = engagement.kpi_labels(engagement.listening_kpis_by_state(listens))
+def shared_aggregates(listens: DataFrame) -> dict[str, DataFrame]:
+    """The three aggregates every panel is computed from.
+
+    ``artist_state``: plays per (state, artist); ``song_state``: free and
+    paid plays per (state, tier, title); ``plays``: plays, exact seconds and
+    known durations per (listener, month, state, tier).  Each is one scan of
+    the listens table with map-side combining, and each is far smaller than
+    the plays.
+    """
+    return {
+        "artist_state": listens.groupBy("state", "artist").agg(F.count(F.lit(1)).alias("listens")),
+        "song_state": (
+            listens.where(F.col("subscription").isin("free", "paid"))
+            .groupBy("state", "subscription", "song")
+            .agg(F.count(F.lit(1)).alias("listens"))
+        ),
+        "plays": engagement.play_partials(listens),
+    }
+
+
+def panel_tables(shared: dict[str, DataFrame], states: DataFrame, top_artists: DataFrame) -> dict[str, DataFrame]:
+    """Every all-scope panel, from the shared aggregates and the stored top-artist ranking."""
+    artist_state, song_state, plays = shared["artist_state"], shared["song_state"], shared["plays"]
+    kpis = engagement.kpi_labels(engagement.listening_kpis_by_state(plays, partials=True))
     return {
-        "top_artists": rankings.top_artists_by_scope(listens, 50),
-        "top_songs": rankings.top_songs_by_scope(listens, 5),
-        "monthly_listening": engagement.monthly_listening_by_scope(listens),
-        "subscription_share": engagement.subscription_share_by_scope(listens),
+        "top_songs": rankings.top_songs_by_scope(song_state, 5, weight="listens"),
+        "monthly_listening": engagement.monthly_listening_by_scope(plays, partials=True),
+        "subscription_share": engagement.subscription_share_by_scope(plays, weight="plays"),
         "kpis": kpis,
-        "artist_state_map": geography.artist_state_map_all(listens, states),
-        "genre_prompts": prompts.genre_prompts(listens, 50),
-        "style_prompts": prompts.style_prompts(listens, 10),
-        "states": geography.observed_states(listens),
+        "artist_state_map": geography.artist_state_map_all(artist_state, states, weight="listens"),
+        "genre_prompts": prompts.genre_prompts_from_lists(prompts.artist_lists(top_artists, 50)),
+        "style_prompts": prompts.style_prompts_from_lists(prompts.artist_lists(top_artists, 10)),
+        "states": artist_state.select("state").distinct(),
     }
 
 
 def refresh_dashboard(spark: SparkSession, root: str, out: str, parallel_writes: int = 4) -> DataFrame:
     """Write the listens table and every panel table under ``out``.
 
-    The panel tables are independent jobs over the stored listens, so up to
-    ``parallel_writes`` of them are submitted at once and share the cluster.
-    Returns ``panel, path, rows`` for the tables written, read back from
-    storage.
+    Plays are cleaned once into the stored listens table.  Three shared
+    aggregates are computed from it, one scan each, and stored under
+    ``out/shared`` (which also cuts the lineage); every panel then reads
+    those small tables, never the plays.  Independent writes are submitted
+    ``parallel_writes`` at a time and share the cluster.  Returns
+    ``panel, path, rows`` for the tables written, read back from storage.
     """
-    listens_path = f"{out.rstrip('/')}/listens"
+    base = out.rstrip("/")
+    listens_path = f"{base}/listens"
     write_listens(clean_listens(raw_plays(spark, root)), listens_path)
     listens = read_listens(spark, listens_path)
-    panels = panel_tables(listens, state_codes(spark, root))
-    written = {"listens": listens_path, **{name: f"{out.rstrip('/')}/{name}" for name in panels}}
 
-    def write(name: str) -> None:
-        panels[name].write.mode("overwrite").parquet(written[name])
+    def write_all(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+        paths = {name: f"{folder}/{name}" for name in tables}
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            for done in [pool.submit(lambda n=name: tables[n].write.mode("overwrite").parquet(paths[n]))
+                         for name in tables]:
+                done.result()
+        return paths
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        for done in [pool.submit(write, name) for name in panels]:
-            done.result()
+    shared_paths = write_all(shared_aggregates(listens), f"{base}/shared")
+    shared = {name: spark.read.parquet(path) for name, path in shared_paths.items()}
+    top_path = f"{base}/top_artists"
+    rankings.top_artists_by_scope(shared["artist_state"], 50, weight="listens").write.mode("overwrite").parquet(top_path)
+    panels = panel_tables(shared, state_codes(spark, root), spark.read.parquet(top_path))
+    written = {"listens": listens_path, "top_artists": top_path, **write_all(panels, base)}
     summary = None
     for name, path in written.items():
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
