@@ -56,7 +56,7 @@ def panel_tables(shared: dict[str, DataFrame], states: DataFrame, top_artists: D
     }
 
 
-def refresh_dashboard(spark: SparkSession, root: str, out: str, parallel_writes: int = 4) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, root: str, out: str, parallel_writes: int = 8) -> DataFrame:
     """Write the listens table and every panel table under ``out``.
 
     Plays are cleaned once into the stored listens table.  Three shared
