@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -39,45 +40,46 @@ STATE_SCHEMA = "starts array<long>, ends array<long>, plays array<long>, units a
 OUTPUT_SCHEMA = "userId long, start_ms long, end_ms long, plays long, units long, n_dur long"
 
 
-def merge_sorted_intervals(iv: pd.DataFrame, gap_ms: int = SESSION_GAP_MS) -> pd.DataFrame:
-    """Merge intervals (columns start, end, plays, units, n_dur) closer than ``gap_ms``."""
-    iv = iv.sort_values(["start", "end"], kind="mergesort")
-    prev_end = iv["end"].cummax().shift(1)
-    opens = prev_end.isna() | ((iv["start"] - prev_end) > gap_ms)
-    session = opens.astype("int64").cumsum()
+def merge_sorted_intervals(starts, ends, plays, units, n_dur, gap_ms: int = SESSION_GAP_MS):
+    """Merge intervals closer than or exactly ``gap_ms`` apart; arrays in, arrays out.
+
+    Sorted by start, an interval opens a new session when it starts more than
+    ``gap_ms`` after the latest end so far; sums add within a session.
+    """
+    order = np.lexsort((ends, starts))
+    starts, ends = starts[order], ends[order]
+    plays, units, n_dur = plays[order], units[order], n_dur[order]
+    latest_end = np.maximum.accumulate(ends)
+    opens = np.ones(len(starts), dtype=bool)
+    opens[1:] = starts[1:] - latest_end[:-1] > gap_ms
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], len(starts)) - 1
     return (
-        iv.groupby(session.to_numpy(), sort=True)
-        .agg(start=("start", "min"), end=("end", "max"), plays=("plays", "sum"),
-             units=("units", "sum"), n_dur=("n_dur", "sum"))
-        .reset_index(drop=True)
+        starts[first],
+        latest_end[last],
+        np.add.reduceat(plays, first),
+        np.add.reduceat(units, first),
+        np.add.reduceat(n_dur, first),
     )
 
 
 def update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold one listener's new plays into the stored session intervals."""
     (user_id,) = key
-    parts = []
+    frames = list(batches)
+    ts = np.concatenate([b["ts_ms"].to_numpy(dtype="int64") for b in frames])
+    duration = np.concatenate([b["duration"].to_numpy(dtype="float64", na_value=np.nan) for b in frames])
+    known = ~np.isnan(duration)
+    parts = [(ts, ts, np.ones(len(ts), dtype="int64"),
+              np.where(known, np.round(np.nan_to_num(duration) * UNITS_PER_SECOND), 0).astype("int64"),
+              known.astype("int64"))]
     if state.exists:
-        starts, ends, plays, units, n_dur = state.get
-        parts.append(pd.DataFrame({"start": starts, "end": ends, "plays": plays, "units": units, "n_dur": n_dur}))
-    for b in batches:
-        known = b["duration"].notna()
-        parts.append(pd.DataFrame({
-            "start": b["ts_ms"].astype("int64"),
-            "end": b["ts_ms"].astype("int64"),
-            "plays": 1,
-            "units": (b["duration"].fillna(0) * UNITS_PER_SECOND).round().astype("int64"),
-            "n_dur": known.astype("int64"),
-        }))
-    merged = merge_sorted_intervals(pd.concat(parts, ignore_index=True))
-    state.update((
-        merged["start"].tolist(), merged["end"].tolist(), merged["plays"].tolist(),
-        merged["units"].tolist(), merged["n_dur"].tolist(),
-    ))
-    yield pd.DataFrame({
-        "userId": user_id, "start_ms": merged["start"], "end_ms": merged["end"],
-        "plays": merged["plays"], "units": merged["units"], "n_dur": merged["n_dur"],
-    })
+        parts.append(tuple(np.asarray(v, dtype="int64") for v in state.get))
+    merged = merge_sorted_intervals(*[np.concatenate(cols) for cols in zip(*parts)])
+    state.update(tuple(a.tolist() for a in merged))
+    starts, ends, plays, units, n_dur = merged
+    yield pd.DataFrame({"userId": user_id, "start_ms": starts, "end_ms": ends,
+                        "plays": plays, "units": units, "n_dur": n_dur})
 
 
 def start_listening_sessions(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
