@@ -195,3 +195,41 @@ def test_batch_sessions_do_not_depend_on_the_bucket(spark, plays, bucket_ms):
     same(sessions.listening_sessions(listens, bucket_ms=bucket_ms), sessions.listening_sessions(listens), cols)
     expected = brute_force_sessions(plays)
     assert sessions.listening_sessions(listens, bucket_ms=bucket_ms).count() == len(expected)
+
+
+def _points(times):
+    import numpy as np
+
+    t = np.asarray(times, dtype="int64")
+    one = np.ones(len(t), dtype="int64")
+    return t, t.copy(), one, one * 7, one
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_interval_merge_is_order_free(seed):
+    import numpy as np
+
+    from tunelens.streaming.sessions import merge_sorted_intervals
+
+    rng = random.Random(seed)
+    times = [rng.randint(0, 20) * 600_000 + rng.choice([0, 1]) for _ in range(rng.randint(1, 40))]
+    whole = merge_sorted_intervals(*_points(times))
+    cut = rng.randint(0, len(times))
+    first = merge_sorted_intervals(*_points(times[:cut])) if cut else None
+    rest = _points(times[cut:])
+    if first is None:
+        folded = merge_sorted_intervals(*rest)
+    elif cut == len(times):
+        folded = first
+    else:
+        folded = merge_sorted_intervals(*[np.concatenate(p) for p in zip(first, rest)])
+    assert all((a == b).all() for a, b in zip(whole, folded))
+    # Brute force: sorted times split where the gap exceeds 30 minutes.
+    ordered = sorted(times)
+    sessions = [[ordered[0]]]
+    for t in ordered[1:]:
+        if t - sessions[-1][-1] > 1_800_000:
+            sessions.append([])
+        sessions[-1].append(t)
+    assert list(whole[0]) == [s[0] for s in sessions] and list(whole[1]) == [s[-1] for s in sessions]
+    assert list(whole[2]) == [len(s) for s in sessions]
