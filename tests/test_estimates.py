@@ -98,3 +98,29 @@ def test_reach_from_raw_spellings(spark, scale):
              .groupBy("artist").agg(F.count_distinct("userId").alias("n")).collect()}
     assert est.keys() == exact.keys()
     assert all(within(est[k], exact[k]) for k in exact)
+
+
+@pytest.mark.parametrize("counters", [5, 20, 200])
+def test_frequent_summaries_stay_within_their_bound(spark, counters):
+    import random
+    from collections import Counter
+
+    from tunelens.operators.frequent import frequent_values
+
+    # Made-up skewed plays: a few heavy names over a long tail, two tiers.
+    rng = random.Random(counters)
+    rows = [(rng.choice(["free", "paid"]),
+             f"name{min(int(rng.paretovariate(1.1)), 400)}" if rng.random() < 0.97 else None)
+            for _ in range(20000)]
+    df = spark.createDataFrame(rows, "tier string, name string").repartition(7)
+    got = {(r.tier, r.name): r.est_plays
+           for r in frequent_values(df, "name", ["tier"], min_share=0.0, counters=counters).collect()}
+    for tier in ("free", "paid"):
+        true = Counter(name for t, name in rows if t == tier and name is not None)
+        n = sum(true.values())
+        for name, est in ((k[1], v) for k, v in got.items() if k[0] == tier):
+            assert est <= true[name]
+            assert true[name] - est <= n / (counters + 1)
+        for name, c in true.items():
+            if c > n / (counters + 1):
+                assert (tier, name) in got

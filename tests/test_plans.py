@@ -38,10 +38,19 @@ def root():
     return str(data_root() / "sf0.01")
 
 
+# Jobs that run Arrow-batched Python inside tasks by design (frequent-item
+# summaries); every other job runs entirely in the JVM.
+ARROW_JOBS = {"approx_top_artists", "approx_top_songs"}
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_batch_jobs_run_without_python_workers(spark, root, job):
     plan = formatted(job(spark, root))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    if job.__name__ in ARROW_JOBS:
+        assert "MapInArrow" in plan
+    else:
+        assert "MapInArrow" not in plan and "MapInPandas" not in plan and "InPandas" not in plan
 
 
 @pytest.mark.parametrize("job", [panels.top_10_artists_state, panels.top_free_songs_state,

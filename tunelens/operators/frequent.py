@@ -1,0 +1,113 @@
+"""Heavy hitters in one bounded-memory pass: mergeable frequent-item summaries.
+
+Each task keeps a Misra-Gries summary of at most ``k`` counters per group
+(for example per tier), fed with the value counts of each Arrow batch.
+Whenever a summary grows past ``k`` entries, the ``(k+1)``-th largest count is
+subtracted from every counter and counters at or below zero are dropped; a
+summary built this way under-counts any value by at most ``n / (k+1)``,
+where ``n`` is the number of rows the task saw in that group (Agarwal et al.,
+"Mergeable summaries", PODS 2012).  Adding the task summaries up keeps that
+bound over the whole input, so the shuffle carries at most ``k`` rows per
+group and task, whatever the number of distinct values.
+
+The estimates are then checked against the exact group totals: a value is
+reported when its estimate reaches ``min_share`` of its group's rows.
+"""
+
+from __future__ import annotations
+
+import heapq
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tunelens.operators.cleaning import merge_spellings
+
+# Counters per task and group.  With 5000 counters a value is under-counted
+# by at most 0.02% of the rows, so even a name merged from several raw
+# spellings stays well inside a 0.1% error.
+DEFAULT_COUNTERS = 5000
+
+
+def _summarize(keys: list[str], value: str, k: int, arrow_schema):
+    """The per-task function for ``mapInArrow``: one summary per group."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        summaries: dict[tuple, dict] = {}
+        totals: dict[tuple, int] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            table = pa.Table.from_batches([batch])
+            counted = table.group_by(keys + [value]).aggregate([([], "count_all")]).to_pydict()
+            for i, c in enumerate(counted["count_all"]):
+                group = tuple(counted[g][i] for g in keys)
+                summary = summaries.setdefault(group, {})
+                v = counted[value][i]
+                summary[v] = summary.get(v, 0) + c
+                totals[group] = totals.get(group, 0) + c
+            for group, summary in summaries.items():
+                if len(summary) > k:
+                    cut = heapq.nlargest(k + 1, summary.values())[-1]
+                    summaries[group] = {v: c - cut for v, c in summary.items() if c > cut}
+        columns = {g: [] for g in keys}
+        columns.update({value: [], "_count": [], "_total": []})
+        for group, summary in summaries.items():
+            for v, c in summary.items():
+                for g, x in zip(keys, group):
+                    columns[g].append(x)
+                columns[value].append(v)
+                columns["_count"].append(c)
+                columns["_total"].append(None)
+            for g, x in zip(keys, group):
+                columns[g].append(x)
+            columns[value].append(None)
+            columns["_count"].append(None)
+            columns["_total"].append(totals[group])
+        yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+
+    return run
+
+
+def frequent_values(plays: DataFrame, value: str, group: list[str] | None = None,
+                    min_share: float = 0.0075, counters: int = DEFAULT_COUNTERS,
+                    repair_mode: str | None = None) -> DataFrame:
+    """``[group...,] value, est_plays`` for values holding ``min_share`` of their group.
+
+    NULL values are left out.  ``est_plays`` never exceeds the true count and
+    falls short of it by at most the group's rows divided by ``counters + 1``
+    (times the number of raw spellings merged, with ``repair_mode``).
+    """
+    group = group or []
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rows = plays.where(F.col(value).isNotNull()).select(*group, value)
+    schema = T.StructType(
+        [rows.schema[g] for g in group]
+        + [rows.schema[value], T.StructField("_count", T.LongType()), T.StructField("_total", T.LongType())]
+    )
+    summaries = rows.mapInArrow(_summarize(group, value, counters, to_arrow_schema(schema)), schema)
+    # One aggregation adds up the task summaries; the rows with a NULL value
+    # carry each group's row total (NULL values were left out above).
+    added = summaries.groupBy(*group, value).agg(
+        F.sum("_count").alias("est_plays"), F.sum("_total").alias("_n")
+    )
+    estimates = added.where(F.col(value).isNotNull()).select(*group, value, "est_plays")
+    if repair_mode:
+        estimates = merge_spellings(estimates, group, value, "est_plays", repair_mode)
+    totals = added.where(F.col(value).isNull()).select(*group, "_n")
+    if group:
+        joined = estimates.join(F.broadcast(totals), on=group, how="inner")
+        n = F.col("_n")
+    else:
+        joined = estimates
+        n = totals.select(F.max("_n")).scalar()
+    return (
+        joined.where(F.col("est_plays") >= n * F.lit(min_share))
+        .select(*group, value, F.col("est_plays").cast("long").alias("est_plays"))
+    )

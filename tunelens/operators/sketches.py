@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.encoding import repair
 from tunelens.operators.cleaning import count_names
+from tunelens.operators.frequent import frequent_values
 
 # Relative standard deviation of the HyperLogLog++ sketches; 1% keeps the
 # estimate well inside a 5% error bound.
@@ -106,12 +107,16 @@ def heavy_hitters(listens: DataFrame, key: str, group: list[str] | None = None,
 
 
 def approx_top_artists(listens: DataFrame, repair_mode: str | None = None) -> DataFrame:
-    """Heavily played artists: every artist with at least 1% of plays, none under 0.5%."""
-    return heavy_hitters(listens, "artist", repair_mode=repair_mode)
+    """Heavily played artists: every artist with at least 1% of plays, none under 0.5%.
+
+    One pass of mergeable frequent-item summaries (``frequent.frequent_values``);
+    ``heavy_hitters`` gives the same rows from exact counts.
+    """
+    return frequent_values(listens, "artist", repair_mode=repair_mode)
 
 
 def approx_top_songs(listens: DataFrame, tiers: tuple[str, ...] = ("free", "paid"),
                      repair_mode: str | None = None) -> DataFrame:
     """Heavily played titles per recorded tier: ``tier, song, est_plays``."""
     plays = listens.where(F.col("subscription").isin(*tiers)).withColumnRenamed("subscription", "tier")
-    return heavy_hitters(plays, "song", ["tier"], repair_mode=repair_mode)
+    return frequent_values(plays, "song", ["tier"], repair_mode=repair_mode)
