@@ -1,0 +1 @@
+"""Structured Streaming jobs: live panels, listening sessions and incremental loading."""
