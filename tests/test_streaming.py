@@ -233,3 +233,18 @@ def test_interval_merge_is_order_free(seed):
         sessions[-1].append(t)
     assert list(whole[0]) == [s[0] for s in sessions] and list(whole[1]) == [s[-1] for s in sessions]
     assert list(whole[2]) == [len(s) for s in sessions]
+
+
+def test_versioned_sink_keeps_the_latest_row_per_key_and_compacts(spark, scratch_dir):
+    from tunelens.streaming.sinks import append_version, compact
+
+    out = f"{scratch_dir}/versions"
+    schema = "k long, v string"
+    append_version(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0, out)
+    append_version(spark.createDataFrame([(2, "c"), (3, "d")], schema), 1, out)
+    # A replayed batch overwrites its own version instead of adding to it.
+    append_version(spark.createDataFrame([(3, "e")], schema), 1, out)
+    latest = {r.k: r.v for r in read_latest(spark, out, ["k"]).collect()}
+    assert latest == {1: "a", 2: "b", 3: "e"}
+    compact(spark, out, ["k"], f"{scratch_dir}/compacted", 1)
+    assert {r.k: r.v for r in read_latest(spark, f"{scratch_dir}/compacted", ["k"]).collect()} == latest
