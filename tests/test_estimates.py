@@ -57,14 +57,16 @@ def check_heavy_hitters(rows, counts):
         assert key is not None and abs(est - counts[key]) <= 0.001 * n
 
 
-def test_top_artists(listens):
+@pytest.mark.parametrize("summaries", [False, True])
+def test_top_artists(listens, summaries):
     counts = {r.artist: r["count"] for r in listens.where(F.col("artist").isNotNull()).groupBy("artist").count().collect()}
-    rows = [(r.artist, r.est_plays) for r in sketches.approx_top_artists(listens).collect()]
+    rows = [(r.artist, r.est_plays) for r in sketches.approx_top_artists(listens, summaries=summaries).collect()]
     check_heavy_hitters(rows, counts)
 
 
-def test_top_songs(listens):
-    result = sketches.approx_top_songs(listens).collect()
+@pytest.mark.parametrize("summaries", [False, True])
+def test_top_songs(listens, summaries):
+    result = sketches.approx_top_songs(listens, summaries=summaries).collect()
     for tier in ("free", "paid"):
         counts = {r.song: r["count"] for r in listens.where((F.col("subscription") == tier) & F.col("song").isNotNull())
                   .groupBy("song").count().collect()}

@@ -38,9 +38,9 @@ def root():
     return str(data_root() / "sf0.01")
 
 
-# Jobs that run Arrow-batched Python inside tasks by design (frequent-item
-# summaries); every other job runs entirely in the JVM.
-ARROW_JOBS = {"approx_top_artists", "approx_top_songs"}
+# Jobs that run Arrow-batched Python inside tasks by design; all others run
+# entirely in the JVM.
+ARROW_JOBS: set[str] = set()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])

@@ -16,7 +16,6 @@ reported when its estimate reaches ``min_share`` of its group's rows.
 
 from __future__ import annotations
 
-import heapq
 import sys
 
 from pyspark import cloudpickle
@@ -34,43 +33,62 @@ DEFAULT_COUNTERS = 5000
 
 
 def _summarize(keys: list[str], value: str, k: int, arrow_schema):
-    """The per-task function for ``mapInArrow``: one summary per group."""
+    """The per-task function for ``mapInArrow``: one summary per group.
+
+    Counting, merging and pruning run in Arrow and numpy kernels; Python
+    only loops over batches and groups.  A summary is pruned once it holds
+    more than ``4 * k`` counters, and at the end, down to at most ``k`` per
+    group.
+    """
+    names = keys + [value]
 
     def run(batches):
+        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def add_up(table):
+            return table.group_by(names).aggregate([("_count", "sum")]).rename_columns(names + ["_count"])
+
+        def prune(table):
+            if keys:
+                groups = pc.unique(table[keys[0]]).to_pylist()
+                parts = [table.filter(pc.equal(table[keys[0]], g)) for g in groups]
+            else:
+                parts = [table]
+            kept = []
+            for part in parts:
+                if part.num_rows > k:
+                    counts = part["_count"].to_numpy()
+                    cut = int(np.partition(counts, -(k + 1))[-(k + 1)])
+                    part = part.set_column(part.schema.get_field_index("_count"), "_count",
+                                           pa.array(counts - cut, pa.int64()))
+                    part = part.filter(pc.greater(part["_count"], 0))
+                kept.append(part)
+            return pa.concat_tables(kept)
 
-        summaries: dict[tuple, dict] = {}
-        totals: dict[tuple, int] = {}
+        summary, totals = None, []
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            table = pa.Table.from_batches([batch])
-            counted = table.group_by(keys + [value]).aggregate([([], "count_all")]).to_pydict()
-            for i, c in enumerate(counted["count_all"]):
-                group = tuple(counted[g][i] for g in keys)
-                summary = summaries.setdefault(group, {})
-                v = counted[value][i]
-                summary[v] = summary.get(v, 0) + c
-                totals[group] = totals.get(group, 0) + c
-            for group, summary in summaries.items():
-                if len(summary) > k:
-                    cut = heapq.nlargest(k + 1, summary.values())[-1]
-                    summaries[group] = {v: c - cut for v, c in summary.items() if c > cut}
-        columns = {g: [] for g in keys}
-        columns.update({value: [], "_count": [], "_total": []})
-        for group, summary in summaries.items():
-            for v, c in summary.items():
-                for g, x in zip(keys, group):
-                    columns[g].append(x)
-                columns[value].append(v)
-                columns["_count"].append(c)
-                columns["_total"].append(None)
-            for g, x in zip(keys, group):
-                columns[g].append(x)
-            columns[value].append(None)
-            columns["_count"].append(None)
-            columns["_total"].append(totals[group])
-        yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+            table = pa.Table.from_batches([batch]).select(names)
+            counted = table.group_by(names).aggregate([([], "count_all")]).rename_columns(names + ["_count"])
+            totals.append(counted.group_by(keys).aggregate([("_count", "sum")]).rename_columns(keys + ["_count"]))
+            summary = counted if summary is None else add_up(pa.concat_tables([summary, counted]))
+            if summary.num_rows > 4 * k:
+                summary = prune(summary)
+        if summary is None:
+            return
+        summary = prune(summary)
+        group_totals = pa.concat_tables(totals).group_by(keys).aggregate([("_count", "sum")])
+        group_totals = group_totals.rename_columns(keys + ["_total"])
+        counters = summary.append_column("_total", pa.nulls(summary.num_rows, pa.int64()))
+        total_rows = group_totals.append_column(value, pa.nulls(group_totals.num_rows, arrow_schema.field(value).type))
+        total_rows = total_rows.append_column("_count", pa.nulls(group_totals.num_rows, pa.int64()))
+        columns = [f.name for f in arrow_schema]
+        out = pa.concat_tables([counters.select(columns).cast(arrow_schema),
+                                total_rows.select(columns).cast(arrow_schema)])
+        yield from out.to_batches()
 
     return run
 
@@ -85,6 +103,8 @@ def frequent_values(plays: DataFrame, value: str, group: list[str] | None = None
     (times the number of raw spellings merged, with ``repair_mode``).
     """
     group = group or []
+    if len(group) > 1:
+        raise ValueError("frequent_values takes at most one group column")
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = plays.where(F.col(value).isNotNull()).select(*group, value)
     schema = T.StructType(
