@@ -68,7 +68,7 @@ def _lossy_layer(c: Column) -> Column:
 
 
 def repair_text_legacy(c: Column | str) -> Column:
-    """The original dashboard's repair, faults included, for parity.
+    """The legacy repair, faults included, so figures match earlier reports.
 
     It decodes with replacement characters and only checks for ``?``, so a
     single layer such as ``CafÃ©`` becomes ``Caf`` + U+FFFD, and text that

@@ -21,7 +21,7 @@ def repair_encoding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_encoding_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """The original repair of every distinct artist and song value, faults included."""
+    """The legacy repair of every distinct artist and song value, faults included."""
     return cleaning.repair_encoding(raw_plays(spark, root), mode="legacy")
 
 
