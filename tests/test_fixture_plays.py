@@ -12,7 +12,7 @@ from tunelens.schema import RAW_COLUMNS, RAW_SCHEMA
 # The last millisecond of 2023, the first of 2024 and the last of 29 February 2024.
 END_2023, START_2024, END_FEB_2024 = 1704067199999, 1704067200000, 1709251199999
 
-# userId, level, state, artist, song, duration, ts
+# Plays made up for the test: userId, level, state, artist, song, duration, ts.
 PLAYS = [
     (1, "free", "NY", "Alpha", "Intro", 120.0, END_2023),
     (1, "paid", "CA", "Alpha", "Intro", 180.0, START_2024),
