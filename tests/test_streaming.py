@@ -248,3 +248,18 @@ def test_versioned_sink_keeps_the_latest_row_per_key_and_compacts(spark, scratch
     assert latest == {1: "a", 2: "b", 3: "e"}
     compact(spark, out, ["k"], f"{scratch_dir}/compacted", 1)
     assert {r.k: r.v for r in read_latest(spark, f"{scratch_dir}/compacted", ["k"]).collect()} == latest
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, plays, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def start(stream, out, checkpoint):
+        return live.start_top_artists(stream, out, checkpoint, state_partitions=3)
+
+    out = run_twice(spark, plays, scratch_dir, start)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    same(live.read_snapshot(spark, out), rankings.top_artists(batch_listens(spark, plays)),
+         ["artist", "total_streams"])
+    import glob
+    state_parts = glob.glob(f"{scratch_dir}/checkpoint/state/0/*")
+    assert len([p for p in state_parts if p.rsplit("/", 1)[-1].isdigit()]) == 3

@@ -31,12 +31,15 @@ from tunelens.streaming.sinks import append_version, write_snapshot
 
 def run_stream(df: DataFrame, output_mode: str, on_batch: Callable[[DataFrame, int], None],
                checkpoint: str, available_now: bool = True, processing_time: str | None = None,
-               name: str | None = None) -> StreamingQuery:
+               name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``df`` with a ``foreachBatch`` writer and a checkpoint.
 
     ``available_now`` processes everything that has landed, in as many
     micro-batches as the source's limits give, then stops; otherwise the
-    query runs continuously every ``processing_time``.
+    query runs continuously every ``processing_time``.  ``state_partitions``
+    sets how many partitions the query's state is spread over; it is fixed
+    when a checkpoint is first created, so size it for the largest state the
+    query will hold (the session's shuffle partitions when not given).
     """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if name:
@@ -45,7 +48,16 @@ def run_stream(df: DataFrame, output_mode: str, on_batch: Callable[[DataFrame, i
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        # The query copies the session's settings when it starts.
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_top_artists(listens: DataFrame, out: str, checkpoint: str, n: int = 10, **trigger) -> StreamingQuery:
