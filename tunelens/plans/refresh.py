@@ -82,7 +82,8 @@ def refresh_dashboard(spark: SparkSession, root: str, out: str, parallel_writes:
     shared_paths = write_all(shared_aggregates(listens), f"{base}/shared")
     shared = {name: spark.read.parquet(path) for name, path in shared_paths.items()}
     top_path = f"{base}/top_artists"
-    rankings.top_artists_by_scope(shared["artist_state"], 50, weight="listens").write.mode("overwrite").parquet(top_path)
+    top_artists = rankings.top_artists_by_scope(shared["artist_state"], 50, weight="listens")
+    top_artists.write.mode("overwrite").parquet(top_path)
     panels = panel_tables(shared, state_codes(spark, root), spark.read.parquet(top_path))
     written = {"listens": listens_path, "top_artists": top_path, **write_all(panels, base)}
     summary = None
