@@ -125,7 +125,7 @@ def test_incremental_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
 
 def test_routing_splits_every_play_once(spark, scratch_dir):
     from conftest import data_root
-    from tunelens.operators.quality import failing_plays
+    from tunelens.operators.quality import failing_plays, passing_plays
     from tunelens.plans import audits
     from tunelens.plans.tables import raw_plays, state_codes
 
@@ -136,6 +136,7 @@ def test_routing_splits_every_play_once(spark, scratch_dir):
     assert quarantined.count() + passed.count() == raw.count()
     assert norm_rows(quarantined.collect()) == norm_rows(failing_plays(raw, state_codes(spark, root)).collect())
     assert norm_rows(passed.union(quarantined.drop("rules")).collect()) == norm_rows(raw.collect())
+    assert norm_rows(passed.collect()) == norm_rows(passing_plays(raw, state_codes(spark, root)).collect())
     counts = {r.rule: r.rows for r in spark.read.parquet(f"{scratch_dir}/rule_counts").collect()}
     assert sum(counts.values()) == quarantined.selectExpr("sum(size(rules))").collect()[0][0]
 
