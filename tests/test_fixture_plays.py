@@ -160,3 +160,25 @@ def test_built_in_state_dimension_matches_the_stored_one(spark):
     stored = spark.read.parquet(str(data_root() / "sf0.01" / "state_codes.parquet"))
     assert built_in.count() == 51
     assert as_set(built_in, "state_name", "state") == as_set(stored, "state_name", "state")
+
+
+def test_affinity_shares(listens, states):
+    rows = geography.artist_state_affinity(listens, states).collect()
+    by_artist = {}
+    for r in rows:
+        by_artist.setdefault(r.artist, 0.0)
+        by_artist[r.artist] += r.artist_share
+        assert r.affinity == pytest.approx(r.artist_share / r.state_share)
+    assert by_artist == pytest.approx({"Alpha": 1.0, "Beta": 1.0})
+    # PR is outside the dimension: Alpha counts NY 2 and CA 1 only.
+    alpha = {r.state: (r.listens, r.artist_share) for r in rows if r.artist == "Alpha"}
+    assert alpha == {"NY": (2, pytest.approx(2 / 3)), "CA": (1, pytest.approx(1 / 3))}
+
+
+def test_paid_conversions(listens):
+    from tunelens.operators.trends import paid_conversions_by_month
+
+    got = [(r.year, r.month, r.new_paid_listeners, r.upgraded_from_free)
+           for r in paid_conversions_by_month(listens).collect()]
+    # Users 1, 3 and 4 first pay on 2024-01-01; only user 1 played free before.
+    assert got == [(2024, 1, 3, 1)]
