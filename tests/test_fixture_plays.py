@@ -182,3 +182,14 @@ def test_paid_conversions(listens):
            for r in paid_conversions_by_month(listens).collect()]
     # Users 1, 3 and 4 first pay on 2024-01-01; only user 1 played free before.
     assert got == [(2024, 1, 3, 1)]
+
+
+def test_heatmap_and_monthly_users_at_month_edges(listens):
+    from tunelens.operators.trends import listening_heatmap, monthly_active_users
+
+    cells = {(r.day_of_week, r.hour): (r.plays, r.minutes) for r in listening_heatmap(listens).collect()}
+    # 2023-12-31 is a Sunday, 2024-01-01 a Monday and 2024-02-29 a Thursday.
+    assert cells == {(7, 23): (1, 2.0), (1, 0): (4, 13.5), (4, 23): (3, 2.0)}
+    months = [(r.year, r.month, r.listeners, r.paid_listeners, r.plays)
+              for r in monthly_active_users(listens).collect()]
+    assert months == [(2023, 12, 1, 0, 1), (2024, 1, 4, 3, 4), (2024, 2, 2, 0, 3)]
