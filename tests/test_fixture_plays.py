@@ -193,3 +193,17 @@ def test_heatmap_and_monthly_users_at_month_edges(listens):
     months = [(r.year, r.month, r.listeners, r.paid_listeners, r.plays)
               for r in monthly_active_users(listens).collect()]
     assert months == [(2023, 12, 1, 0, 1), (2024, 1, 4, 3, 4), (2024, 2, 2, 0, 3)]
+
+
+def test_name_search_ignores_case_but_not_accents(spark):
+    # Artist names made up for the test.
+    names = ["The Paper Lanterns", "LANTERN", "Lantérn", "Lanterns", None, "Ölantern"]
+    rows = []
+    for i, name in enumerate(names):
+        row = dict.fromkeys(RAW_COLUMNS)
+        row.update(userId=i, artist=name, ts=START_2024)
+        rows.append(tuple(row[c] for c in RAW_COLUMNS))
+    plays = clean_listens(spark.createDataFrame(rows, RAW_SCHEMA))
+    for text in ("lantern", "LANTERN", "LaNtErN"):
+        found = {r.artist for r in geography.artist_name_search(plays, text).collect()}
+        assert found == {"The Paper Lanterns", "LANTERN", "Lanterns", "Ölantern"}
