@@ -263,3 +263,17 @@ def test_state_partitions_apply_to_the_stream_only(spark, plays, scratch_dir):
     import glob
     state_parts = glob.glob(f"{scratch_dir}/checkpoint/state/0/*")
     assert len([p for p in state_parts if p.rsplit("/", 1)[-1].isdigit()]) == 3
+
+
+def test_per_task_listener_reduction():
+    import pyarrow as pa
+
+    from tunelens.streaming.panels import _distinct_users_per_task
+
+    batches = [pa.record_batch([pa.array([1, 2, None, 1], pa.int64())], names=["userId"]),
+               pa.record_batch([pa.array([], pa.int64())], names=["userId"]),
+               pa.record_batch([pa.array([2, None, 3], pa.int64())], names=["userId"])]
+    (out,) = list(_distinct_users_per_task(iter(batches)))
+    assert sorted(out.column(0).to_pylist(), key=lambda u: (u is not None, u)) == [None, 1, 2, 3]
+    (empty,) = list(_distinct_users_per_task(iter([])))
+    assert empty.num_rows == 0
