@@ -158,3 +158,13 @@ def test_legacy_repair_table_matches_model(spark, scale):
         for x, n in counts.items():
             expected[(column, x)] = (legacy_model(x), n)
     assert got == expected
+
+
+def test_unknown_repair_mode_is_refused(spark):
+    from tunelens.functions.encoding import repair
+
+    df = spark.createDataFrame([("x",)], "artist string")
+    with pytest.raises(ValueError):
+        repair("artist", "loose")
+    with pytest.raises(ValueError):
+        repair_columns(df, ["artist"], "loose")
