@@ -58,10 +58,14 @@ SPACED = WordRule.excluding(b" \t\n\x0b\x0c\r")
 
 @dataclass(frozen=True)
 class Words:
-    """Word hashes of a column, with the first word of each document in ``first``."""
+    """Word hashes of a column, with the first word of each document in ``first``.
+
+    ``heads`` has the hashes of the words' first bytes, if asked for.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    heads: np.ndarray | None = None
 
     def of(self, row: int) -> np.ndarray:
         return self.hashes[self.first[row]:self.first[row + 1]]
@@ -105,8 +109,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(column: pa.Array, rule: WordRule) -> Words:
-    """Hash every word of every text in ``column``."""
+def hash_words(column: pa.Array, rule: WordRule, head: int = 0) -> Words:
+    """Hash every word of every text in ``column``, and the first ``head`` bytes of each if above 0."""
     data, offsets = text_bytes(column)
     size = len(data)
     inside = np.zeros(size + 2, dtype=bool)
@@ -117,6 +121,7 @@ def hash_words(column: pa.Array, rule: WordRule) -> Words:
     ends[edges - 1] = inside[1:-1][edges - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     hashes = np.empty(len(begins), dtype=np.uint64)
+    heads = np.empty_like(hashes) if head else None
     word = 0
     while word < len(begins):
         start = begins[word]
@@ -127,8 +132,10 @@ def hash_words(column: pa.Array, rule: WordRule) -> Words:
         np.cumsum(rule.codes[data[start:start + count]] * up[:count], out=sums[1:])
         left, right = begins[word:last] - start, ends[word:last] - start
         hashes[word:last] = mix((sums[right] - sums[left]) * down[left] + (right - left).astype(np.uint64))
+        if head:
+            heads[word:last] = mix((sums[np.minimum(right, left + head)] - sums[left]) * down[left])
         word = last
-    return Words(hashes, np.searchsorted(begins, offsets).astype(np.int64))
+    return Words(hashes, np.searchsorted(begins, offsets).astype(np.int64), heads)
 
 
 def hash_phrase(text: str, rule: WordRule) -> np.ndarray:
