@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,3 +30,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """``frame`` computed once and stored in the shared folder, its lineage cut."""
     shared_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def ready_to_join(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A narrow table of ids, stored, and broadcast in joins only if it has at most ``most`` rows."""
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` but those whose ``doc_id`` is in ``ids``; a null id is in none."""
+    return docs.join(ready_to_join(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
