@@ -200,14 +200,14 @@ def near_duplicates(
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketched = checkpointed(_sketched(docs, width, band_rows(percent / 100)))
     filled = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    first = checkpointed(filled.groupBy("digest").agg(F.min("doc_id").alias("first")))
     classes = checkpointed(filled.select("doc_id", "digest").join(first, "digest").select("doc_id", "first"))
     bands = (
         filled.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", F.explode("bands").alias("band"))
     )
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
-    loose = connected_components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    loose = connected_components(bands.join(checkpointed(shared), "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
     groups = loose.union(loose.select("component", "component").distinct()).toDF("doc_id", "group")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
