@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.llm.storage import checkpointed
-from tunelens.llm.words import ALPHANUMERIC, Words, hash_words
+from tunelens.llm.words import ALPHANUMERIC, Words, hash_words, sliced
 
 #: Fewest words in a row that count as a match.
 SEED_WORDS = 5
@@ -120,7 +120,7 @@ def find_overlap(
 
 def _compared(docs: DataFrame, index: TestItems, coverage: float, seed: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             words = hash_words(batch.column(1), ALPHANUMERIC)
             for row, item, pairs in index.shared(words, seed):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.words import ALPHANUMERIC, Words, hash_phrase, hash_words
+from tunelens.llm.words import ALPHANUMERIC, Words, hash_phrase, hash_words, sliced
 
 #: Short phrases that name a licence wherever they stand, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -233,7 +233,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _scanner()
-        for batch in batches:
+        for batch in sliced(batches):
             words = hash_words(batch.column(1), ALPHANUMERIC)
             phrases, spans = scanner.scan(words)
             rows = []

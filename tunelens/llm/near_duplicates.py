@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tunelens.llm.components import connected_components
 from tunelens.llm.storage import checkpointed, ready_to_join
-from tunelens.llm.words import SPACED, Words, hash_words, mix
+from tunelens.llm.words import SPACED, Words, hash_words, mix, sliced
 
 REGISTERS = 320
 #: Ratio of neighbouring register values and rate of the exponential distribution.
@@ -86,7 +86,7 @@ def _sketched(docs: DataFrame, width: int, rows: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = REGISTERS // rows
         factors = mix(np.arange(1, rows + 1, dtype=np.uint64))
-        for batch in batches:
+        for batch in sliced(batches):
             sizes, digests, keys = [], [], []
             for elements in shingle_sets(hash_words(batch.column(1), SPACED), width):
                 sizes.append(len(elements))
@@ -211,7 +211,7 @@ def near_duplicates(
     groups = loose.union(loose.select("component", "component").distinct()).toDF("doc_id", "group")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 2):
             found = list(shingle_sets(hash_words(batch.column(2), SPACED), width))
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array([len(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],

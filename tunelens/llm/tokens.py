@@ -38,7 +38,7 @@ class TokenIds:
     word's ids are kept and reused (up to ``limit`` words at a time).
     """
 
-    def __init__(self, path: str, limit: int = 400_000) -> None:
+    def __init__(self, path: str, limit: int = 250_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

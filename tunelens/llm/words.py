@@ -6,6 +6,7 @@ few array passes instead of one Python call for each word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,6 +110,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: int = 1, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts with at most ``most`` bytes of text each, or one row, so that long texts need no more memory."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        row = 0
+        while row < batch.num_rows:
+            last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
+            yield batch.slice(row, last - row)
+            row = last
+
+
 def hash_words(column: pa.Array, rule: WordRule, head: int = 0) -> Words:
     """Hash every word of every text in ``column``, and the first ``head`` bytes of each if above 0."""
     data, offsets = text_bytes(column)
