@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.storage import checkpointed
+from tunelens.llm.storage import checkpointed, map_batches
 from tunelens.llm.words import ALPHANUMERIC, Words, hash_words, sliced
 
 #: Fewest words in a row that count as a match.
@@ -136,7 +136,7 @@ def _compared(docs: DataFrame, index: TestItems, coverage: float, seed: int) ->
                 kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
                 yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds, strict=True)], ["doc_id", "item_id", "coverage", "n_tiles", "first_word"])
 
-    return docs.mapInArrow(compare, "doc_id long, item_id string, coverage double, n_tiles long, first_word long")
+    return map_batches(docs, compare, "doc_id long, item_id string, coverage double, n_tiles long, first_word long")
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelens.llm.storage import map_batches
 from tunelens.llm.words import ALPHANUMERIC, Words, hash_phrase, hash_words, sliced
 
 #: Short phrases that name a licence wherever they stand, with their labels.
@@ -248,7 +249,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             if rows:
                 yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds, strict=True)], [x.split()[0] for x in columns.split(", ")])
 
-    return docs.select(F.col(key), F.col(text)).mapInArrow(scan, columns)
+    return map_batches(docs.select(F.col(key), F.col(text)), scan, columns)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

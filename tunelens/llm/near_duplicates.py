@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import connected_components
-from tunelens.llm.storage import checkpointed, ready_to_join
+from tunelens.llm.storage import checkpointed, map_batches, ready_to_join
 from tunelens.llm.words import SPACED, Words, hash_words, mix, sliced
 
 REGISTERS = 320
@@ -102,7 +102,7 @@ def _sketched(docs: DataFrame, width: int, rows: int) -> DataFrame:
                 pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)),
             ], ["doc_id", "n_shingles", "digest", "bands"])
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return map_batches(docs, sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 class _Groups:
@@ -218,8 +218,8 @@ def near_duplicates(
                 ["doc_id", "group", "n_shingles", "shingles"],
             )
 
-    members = docs.join(ready_to_join(groups), "doc_id").select("doc_id", "group", "text").mapInArrow(
-        sets, "doc_id long, group long, n_shingles long, shingles binary",
+    members = map_batches(
+        docs.join(ready_to_join(groups), "doc_id").select("doc_id", "group", "text"), sets, "doc_id long, group long, n_shingles long, shingles binary",
     )
     links = _resolved(checkpointed(members), percent, block_shingles, block_docs)
     found = connected_components(links).select(F.col("node").alias("first"), "component")

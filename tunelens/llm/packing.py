@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.storage import checkpointed
+from tunelens.llm.storage import checkpointed, map_batches, with_package
 from tunelens.llm.tokens import default_tokenizer, token_ids
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -42,7 +42,7 @@ def token_pieces(
             if rows:
                 yield pa.record_batch(columns + [pa.array(texts, pa.binary())] * with_ids, ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
 
-    return docs.select(F.col(key), F.col(text)).mapInArrow(cut, _PIECE + ", ids binary" * with_ids)
+    return map_batches(docs.select(F.col(key), F.col(text)), cut, _PIECE + ", ids binary" * with_ids, tokenizes=True)
 
 
 class _Stock:
@@ -197,7 +197,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 50_00
         shard = table["shard"].to_numpy()
         return table.drop_columns("shard").append_column("sequence_id", pa.array(shard << 32 | bins)).append_column("offset", pa.array(offsets))
 
-    return pieces.select("*", shard).groupBy("shard").applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
+    return with_package(pieces).select("*", shard).groupBy("shard").applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:

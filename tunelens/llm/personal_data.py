@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.llm.spans import Span, overlaps, sampled, scan_spans
+from tunelens.llm.storage import map_batches
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (None, *KINDS)
@@ -215,8 +216,7 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_d
                     })
 
     rows = (
-        sampled(docs, key, sample_docs).select(key, text)
-        .mapInArrow(label, "doc long, start long, token string, before string, joined boolean, label long")
+        map_batches(sampled(docs, key, sample_docs).select(key, text), label, "doc long, start long, token string, before string, joined boolean, label long")
         .limit(sample_tokens).toPandas().sort_values(["doc", "start"], kind="stable")
     )
     documents = [

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.llm.spans import Span, overlaps, sampled, scan_spans
+from tunelens.llm.storage import map_batches
 
 PATTERN_KINDS = ("assign", "access", "hex")
 #: ``format`` marks finds of the automata.
@@ -176,7 +177,7 @@ def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
                 rows += [("", x[0][:128]) for x in _CANDIDATE.finditer(own) if not overlaps(*x.span(), base)][:20]
             yield pa.record_batch([pa.array([x[k] for x in rows], pa.string()) for k in range(2)], ["kind", "value"])
 
-    strings = sampled(docs, key, sample_docs).select(text).mapInArrow(label, "kind string, value string").distinct()
+    strings = map_batches(sampled(docs, key, sample_docs).select(text), label, "kind string, value string").distinct()
     found = [
         tuple(row) for part in (strings.filter("kind != ''"), strings.filter("kind = ''"))
         for row in part.orderBy("value", "kind").limit(sample_strings // 2).collect()

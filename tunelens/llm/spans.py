@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.llm.storage import map_batches
+
 
 class Span(NamedTuple):
     """A find of some kind in characters ``start`` to ``end`` (exclusive)."""
@@ -58,4 +60,4 @@ def scan_spans(
             yield pa.record_batch(columns, names)
 
     schema = ", ".join(["doc_id long", *(f"{x} long" for x in counts), "base_sha256 string", "spans string"])
-    return docs.select(F.col(key), F.col(text)).mapInArrow(scan, schema)
+    return map_batches(docs.select(F.col(key), F.col(text)), scan, schema)

@@ -1,11 +1,48 @@
-"""Where jobs put intermediate data that every executor must be able to read."""
+"""What jobs share with their executors: intermediate data, and this package's code."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tunelens.llm.tokens import forget_words
+
+_SHIPPED: set[str] = set()
+
+
+def with_package(frame: DataFrame) -> DataFrame:
+    """``frame``, once the session's Python workers are sure to find this package."""
+    context = frame.sparkSession.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = Path(__file__).parents[1]
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='package-')}/{package.name}", "zip", package.parent, package.name)
+        context.addPyFile(archive)
+        _SHIPPED.add(context.applicationId)
+    return frame
+
+
+def map_batches(
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType, tokenizes: bool = False,
+) -> DataFrame:
+    """``frame.mapInArrow``, with workers that give back memory they no longer need.
+
+    Words kept by a tokenizer stay from one partition to the next only where
+    ``function`` ``tokenizes``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not tokenizes:
+            forget_words()
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return with_package(frame).mapInArrow(run, schema)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelens.llm.storage import checkpointed, shared_dir
+from tunelens.llm.storage import checkpointed, map_batches, shared_dir
 from tunelens.llm.tokens import default_tokenizer, token_ids
 
 #: Sequences in a record batch.
@@ -138,7 +138,7 @@ def write_token_files(
             })
 
     ordered = docs.select(F.col(key), F.col(text)).repartitionByRange(F.col(key)).sortWithinPartitions(F.col(key))
-    return checkpointed(ordered.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"))
+    return checkpointed(map_batches(ordered, write, "part long, path string, n_docs long, n_tokens long", tokenizes=True))
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -163,8 +163,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 "n_tokens": index["n_tokens"], "ids_crc32": pa.array(sums, pa.int64()),
             }).to_batches()
 
-    return listed.repartition(max(1, files.count())).mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long",
+    return map_batches(
+        listed.repartition(max(1, files.count())), read, "doc_id long, start long, n_tokens long, ids_crc32 long",
     )
 
 

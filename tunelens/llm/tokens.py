@@ -89,6 +89,11 @@ def token_ids(path: str) -> TokenIds:
     return _LOADED[path]
 
 
+def forget_words() -> None:
+    """Free the encoders of this process and the words they keep."""
+    _LOADED.clear()
+
+
 def default_tokenizer() -> str:
     """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
