@@ -57,16 +57,14 @@ def check_heavy_hitters(rows, counts):
         assert key is not None and abs(est - counts[key]) <= 0.001 * n
 
 
-@pytest.mark.parametrize("summaries", [False, True])
-def test_top_artists(listens, summaries):
+def test_top_artists(listens):
     counts = {r.artist: r["count"] for r in listens.where(F.col("artist").isNotNull()).groupBy("artist").count().collect()}
-    rows = [(r.artist, r.est_plays) for r in sketches.approx_top_artists(listens, summaries=summaries).collect()]
+    rows = [(r.artist, r.est_plays) for r in sketches.approx_top_artists(listens).collect()]
     check_heavy_hitters(rows, counts)
 
 
-@pytest.mark.parametrize("summaries", [False, True])
-def test_top_songs(listens, summaries):
-    result = sketches.approx_top_songs(listens, summaries=summaries).collect()
+def test_top_songs(listens):
+    result = sketches.approx_top_songs(listens).collect()
     for tier in ("free", "paid"):
         counts = {r.song: r["count"] for r in listens.where((F.col("subscription") == tier) & F.col("song").isNotNull())
                   .groupBy("song").count().collect()}
@@ -102,27 +100,30 @@ def test_reach_from_raw_spellings(spark, scale):
     assert all(within(est[k], exact[k]) for k in exact)
 
 
-@pytest.mark.parametrize("counters", [5, 20, 200])
-def test_frequent_summaries_stay_within_their_bound(spark, counters):
-    import random
-    from collections import Counter
+def test_retention_and_scoped_heatmap_of_hand_written_plays(spark):
+    from tunelens.operators import trends
+    from tunelens.operators.cleaning import clean_listens
+    from tunelens.schema import RAW_COLUMNS, RAW_SCHEMA
 
-    from tunelens.operators.frequent import frequent_values
+    # Made-up plays; 2024-01-01 was a Monday.
+    january, day = 1704067200000, 86_400_000
 
-    # Made-up skewed plays: a few heavy names over a long tail, two tiers.
-    rng = random.Random(counters)
-    rows = [(rng.choice(["free", "paid"]),
-             f"name{min(int(rng.paretovariate(1.1)), 400)}" if rng.random() < 0.97 else None)
-            for _ in range(20000)]
-    df = spark.createDataFrame(rows, "tier string, name string").repartition(7)
-    got = {(r.tier, r.name): r.est_plays
-           for r in frequent_values(df, "name", ["tier"], min_share=0.0, counters=counters).collect()}
-    for tier in ("free", "paid"):
-        true = Counter(name for t, name in rows if t == tier and name is not None)
-        n = sum(true.values())
-        for name, est in ((k[1], v) for k, v in got.items() if k[0] == tier):
-            assert est <= true[name]
-            assert true[name] - est <= n / (counters + 1)
-        for name, c in true.items():
-            if c > n / (counters + 1):
-                assert (tier, name) in got
+    def play(user, ts, registered, state="CA"):
+        row = dict.fromkeys(RAW_COLUMNS) | {"userId": user, "ts": ts, "registration": registered, "state": state, "duration": 90.0, "level": "free"}
+        return tuple(row[c] for c in RAW_COLUMNS)
+
+    rows = [play(1, january + 35 * day, january), play(2, january, january), play(2, None, january + 99 * day), play(3, january + 35 * day, None),
+            play(None, january + 91 * day, january, None)]
+    listens = clean_listens(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert [tuple(r) for r in trends.listener_retention(listens).collect()] == [(2024, 1, 2, 0.5, None, 0.0)]
+    cells = {tuple(r) for r in trends.listening_heatmap_by_scope(listens).collect()}
+    assert cells == {("CA", 1, 0, 3, 4.5), ("Nationwide", 1, 0, 4, 6.0)}
+
+
+def test_state_map_takes_any_number_of_states(spark):
+    from tunelens.operators.geography import artist_state_map_all
+
+    states = spark.range(1001).selectExpr("concat('state ', id) AS state_name", "cast(id AS string) AS state")
+    plays = spark.createDataFrame([("A", "7")], "artist string, state string")
+    rows = artist_state_map_all(plays, states).collect()
+    assert len(rows) == 1001 and sum(r.listens for r in rows) == 1

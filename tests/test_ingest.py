@@ -96,15 +96,48 @@ def test_month_merge_touches_only_its_months_and_is_idempotent(spark, scratch_di
     october = {p: t for p, t in files_under(table).items() if "month=10" in p}
     delivery = [json.dumps({**PLAY, "ts": 1704067100000, "userId": 9}), json.dumps({**PLAY, "ts": None})]
     write_lines(f"{scratch_dir}/delivery", "d.json", delivery)
-    for attempt in range(2):
-        merged = ingest.merge_json_delivery(spark, f"{scratch_dir}/delivery", table, "d1",
-                                            f"{scratch_dir}/staging-{attempt}")
+    for _ in range(2):
+        merged = ingest.merge_json_delivery(spark, f"{scratch_dir}/delivery", table, "d1")
         assert merged.count() == 5
     assert {p: t for p, t in files_under(table).items() if "month=10" in p} == october
     by_month = {(r.year, r.month): r["count"] for r in merged.groupBy("year", "month").count().collect()}
     assert by_month == {(2023, 10): 1, (2023, 12): 2, (2024, 2): 1, (None, None): 1}
 
 
+def test_batch_loads_streams_and_merges_share_one_table(spark, scratch_dir):
+    table = f"{scratch_dir}/listens"
+    write_lines(f"{scratch_dir}/first", "a.json", [json.dumps({**PLAY, "userId": 1}), json.dumps({**PLAY, "userId": 2, "ts": 1709251199999})])
+    assert ingest.load_json_events(spark, f"{scratch_dir}/first", table).count() == 2
+    before = files_under(table)
+    for n in range(2):
+        write_lines(f"{scratch_dir}/stream/{n}", "b.json", [json.dumps({**PLAY, "userId": 3 + n})])
+        start_incremental_ingest(spark, f"{scratch_dir}/stream", table, f"{scratch_dir}/checkpoint").awaitTermination()
+        assert read_listens(spark, table).count() == 3 + n
+    write_lines(f"{scratch_dir}/later", "c.json", [json.dumps({**PLAY, "userId": 5})])
+    for _ in range(2):
+        ingest.merge_json_delivery(spark, f"{scratch_dir}/later", table, "later")
+        assert sorted(r.userId for r in read_listens(spark, table).collect()) == [1, 2, 3, 4, 5]
+    assert before.items() <= files_under(table).items()
+
+
+@pytest.mark.parametrize("line", [
+    '{"userId":1} trailing text', '{"userId":1}{"userId":2}', '{"userId":1},{"userId":2}', '{"userId":1}]', '[{"userId":1}]', '{"userId":1', "7",
+])
+def test_lines_that_are_not_one_object_are_listed_and_read_as_nulls(spark, line):
+    from tunelens.operators.quality import quarantined_lines
+
+    # Made-up broken lines.
+    lines = spark.createDataFrame([("f", 1, line), ("f", 2, ' {"userId":1} ')], "file_name string, line_no long, line string")
+    assert [r.line_no for r in quarantined_lines(lines).collect()] == [1]
+    assert sorted(str(r.userId) for r in parse_event_lines(lines).collect()) == ["1", "None"]
+
+
+def test_times_beyond_timestamps_are_null(spark, scratch_dir):
+    write_lines(f"{scratch_dir}/landing", "a.json", [json.dumps({**PLAY, "ts": 1700000000000000000})])
+    row = clean_listens(read_events(spark, f"{scratch_dir}/landing")).collect()[0]
+    assert row.ts is None and row.year is None and row.month is None
+
+
 def test_incremental_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
     landing, table, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/listens", f"{scratch_dir}/checkpoint"
     runs = [[ODD_LINES[:3], ODD_LINES[3:6]], [ODD_LINES[:1]], [ODD_LINES[6:]]]

@@ -11,6 +11,8 @@ from conftest import data_root
 
 CASES = [
     (panels.top_10_artists, panels.TOP_10_ARTISTS_SQL),
+    (estimates.listening_heatmap_all_scopes, estimates.LISTENING_HEATMAP_ALL_SCOPES_SQL),
+    (estimates.listener_retention, estimates.LISTENER_RETENTION_SQL),
     (panels.top_10_artists_state, panels.TOP_10_ARTISTS_STATE_SQL),
     (panels.top_50_artists, panels.TOP_50_ARTISTS_SQL),
     (panels.top_50_artists_state, panels.TOP_50_ARTISTS_STATE_SQL),

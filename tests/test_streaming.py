@@ -171,8 +171,8 @@ def test_sessions_stream_equals_batch_and_brute_force(spark, plays, scratch_dir)
         assert (g[4] is None) == (e[4] is None) and (g[4] is None or g[4] == pytest.approx(e[4], rel=1e-12))
 
 
-def test_hourly_with_a_late_limit_counts_on_time_plays(spark, scratch_dir):
-    # Made-up plays: in order, then one far too late for a one-day limit.
+def test_hourly_plays_count_however_late(spark, scratch_dir):
+    # Made-up plays: in order, then one that is five days late.
     rows = []
     for i, ts in enumerate([BASE_TS, BASE_TS + 60_000, BASE_TS + 5 * 86_400_000, BASE_TS + 120_000]):
         row = dict.fromkeys(RAW_COLUMNS)
@@ -181,11 +181,10 @@ def test_hourly_with_a_late_limit_counts_on_time_plays(spark, scratch_dir):
     for i, part in enumerate([rows[:3], rows[3:]]):
         spark.createDataFrame(part, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing/{i}")
         stream = listen_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1)
-        live.start_hourly_plays_by_state(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
-                                         late_limit="1 day").awaitTermination()
+        live.start_hourly_plays_by_state(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
     got = {(r.window_start.isoformat(), r.plays) for r in read_latest(spark, f"{scratch_dir}/out",
                                                                       ["window_start", "state"]).collect()}
-    assert got == {("2024-01-01T00:00:00", 2), ("2024-01-06T00:00:00", 1)}
+    assert got == {("2024-01-01T00:00:00", 3), ("2024-01-06T00:00:00", 1)}
 
 
 @pytest.mark.parametrize("bucket_ms", [60_000, 3_600_000, 86_400_000])

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Durations carry five decimals; summing them as decimals makes totals exact
-# and independent of partitioning and row order.
-DURATION_DECIMAL = "decimal(18,5)"
+# Summing durations as decimals makes totals exact and independent of
+# partitioning and row order.  Nine decimals hold nanoseconds.
+DURATION_DECIMAL = "decimal(28,9)"
 
 
 def _col(c: Column | str) -> Column:

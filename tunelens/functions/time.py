@@ -11,20 +11,28 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+#: Timestamps count microseconds in 64 bits.
+MAX_MS = (2**63 - 1) // 1000 - MS_PER_HOUR
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def representable(ms: Column | str) -> Column:
+    """``ms``, or NULL where Spark's timestamps do not reach it (a time in nanoseconds, say)."""
+    ms = _col(ms)
+    return F.when(ms.between(-MAX_MS, MAX_MS), ms)
+
+
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     """The instant ``ms`` milliseconds after 1970-01-01 UTC, milliseconds kept."""
-    return F.timestamp_millis(_col(ms))
+    return F.timestamp_millis(representable(ms))
 
 
 def utc_date(ms: Column | str) -> Column:
     """The UTC calendar date of an epoch-millisecond instant."""
-    ms = _col(ms)
+    ms = representable(ms)
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
 
 
@@ -59,5 +67,5 @@ def utc_iso_weekday(ms: Column | str) -> Column:
 
 def utc_hour_start(ms: Column | str) -> Column:
     """The instant at the start of the UTC hour holding ``ms``."""
-    ms = _col(ms)
+    ms = representable(ms)
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.labels import mean_of, minutes_of, percent_label, rounded_label, sum_seconds
+from tunelens.functions.labels import exact_duration, mean_of, minutes_of, percent_label, rounded_label, sum_seconds
 from tunelens.operators.scope import in_scope, play_count, with_scopes
 from tunelens.schema import NATIONWIDE
 
@@ -47,7 +47,7 @@ def _kpi_aggs(partials: bool = False) -> dict[str, Column]:
     return {
         "n_durations": F.count("duration"),
         "sum_duration": sum_seconds("duration"),
-        "paid_sum": F.sum(F.when(is_paid(), F.col("duration").cast("decimal(18,5)"))),
+        "paid_sum": F.sum(F.when(is_paid(), exact_duration())),
     }
 
 

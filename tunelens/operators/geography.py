@@ -53,7 +53,7 @@ def artist_state_map(listens: DataFrame, states: DataFrame, artist: str) -> Data
     )
 
 
-def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int = 1000,
+def artist_state_map_all(listens: DataFrame, states: DataFrame,
                          repair_mode: str | None = None, weight: str | None = None) -> DataFrame:
     """The zero-filled state map for every non-NULL artist at once.
 
@@ -61,15 +61,10 @@ def artist_state_map_all(listens: DataFrame, states: DataFrame, max_states: int
     the dimension.  Each artist's per-state counts are gathered into a small
     map (bounded by the number of distinct state values), then every artist
     row is expanded over the dimension's codes and looks its count up, so
-    there is no join at all and artists whose plays all lack a state still
-    get their 51 zeros.  The dimension itself is read to the driver,
-    guarded by ``max_states``, because it is a fixed list of states.
+    the plays are not joined and artists whose plays all lack a state still
+    get their 51 zeros.
     """
-    dim = states.select("state", "state_name").orderBy("state").take(max_states + 1)
-    if len(dim) > max_states:
-        raise ValueError(f"state dimension holds more than {max_states} rows")
-    codes = F.array(*[F.struct(F.lit(r.state).alias("state"), F.lit(r.state_name).alias("state_name"))
-                      for r in dim])
+    codes = states.agg(F.sort_array(F.collect_list(F.struct("state", "state_name")))).scalar()
     in_map = F.when(F.col("state").isNotNull(), F.struct("state", "listens"))
     per_artist = (
         count_names(listens.where(F.col("artist").isNotNull()), ["state"], "artist", "listens", repair_mode, weight)
@@ -128,7 +123,7 @@ def artist_state_affinity(listens: DataFrame, states: DataFrame, repair_mode: st
     51-row table joined by broadcast.
     """
     codes = states.select("state")
-    in_map = listens.join(F.broadcast(codes), on="state", how="left_semi")
+    in_map = listens.join(codes, on="state", how="left_semi")
     per_state = in_map.groupBy("state").agg(F.count(F.lit(1)).alias("_state_total"))
     state_share = F.col("_state_total").cast("double") / F.sum("_state_total").over(Window.partitionBy())
     per_state = per_state.withColumn("state_share", state_share).select("state", "state_share")
@@ -136,7 +131,7 @@ def artist_state_affinity(listens: DataFrame, states: DataFrame, repair_mode: st
     artist_total = F.sum("listens").over(Window.partitionBy("artist"))
     return (
         counts.withColumn("artist_share", F.col("listens").cast("double") / artist_total.cast("double"))
-        .join(F.broadcast(per_state), on="state", how="inner")
+        .join(per_state, on="state", how="inner")
         .select("artist", "state", "listens", "artist_share", "state_share",
                 (F.col("artist_share") / F.col("state_share")).alias("affinity"))
     )

@@ -11,35 +11,28 @@ from tunelens.sources.events import is_blank, is_json_object
 TIERS = ("free", "paid")
 
 
-def validation_rules(state_codes: list[str]) -> dict[str, Column]:
+def validation_rules(known_state: Column) -> dict[str, Column]:
     """Rule name -> predicate that is true when a raw play breaks the rule."""
     return {
         "duration_invalid": F.col("duration").isNull() | (F.col("duration") <= 0),
         "name_missing": F.col("artist").isNull() | F.col("song").isNull(),
-        "state_unknown": F.col("state").isNull() | ~F.col("state").isin(*state_codes),
+        "state_unknown": ~F.coalesce(known_state, F.lit(False)),
         "tier_unknown": F.col("level").isNull() | ~F.col("level").isin(*TIERS),
         "time_missing": F.col("ts").isNull(),
         "user_missing": F.col("userId").isNull(),
     }
 
 
-def _state_code_list(states: DataFrame, max_states: int = 1000) -> list[str]:
-    # The state dimension is a fixed list; reading it is bounded and checked.
-    rows = states.select("state").distinct().take(max_states + 1)
-    if len(rows) > max_states:
-        raise ValueError(f"state dimension holds more than {max_states} rows")
-    return sorted(r.state for r in rows)
-
-
 def with_broken_rules(raw: DataFrame, states: DataFrame) -> DataFrame:
     """The raw plays plus ``rules``: names of the broken rules, ascending."""
-    rules = validation_rules(_state_code_list(states))
+    known = states.select("state", F.lit(True).alias("_known_state")).distinct()
+    rules = validation_rules(F.col("_known_state"))
     names = sorted(rules)
     broken = F.filter(
         F.array(*[F.when(rules[n], F.lit(n)) for n in names]),
         lambda x: x.isNotNull(),
     )
-    return raw.select(*RAW_COLUMNS, broken.alias("rules"))
+    return raw.join(known, "state", "left").select(*RAW_COLUMNS, broken.alias("rules"))
 
 
 def failing_plays(raw: DataFrame, states: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.labels import minutes_of
+from tunelens.functions.labels import exact_duration, minutes_of
 from tunelens.functions.time import MS_PER_HOUR, timestamp_to_ms
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -61,7 +61,7 @@ def listening_sessions(listens: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_
         ms.alias("start_ms"),
         ms.alias("end_ms"),
         F.lit(1).cast("long").alias("plays"),
-        F.col("duration").cast("decimal(18,5)").alias("seconds"),
+        exact_duration().alias("seconds"),
         F.col("duration").isNotNull().cast("long").alias("n_dur"),
     )
     pieces = merge_intervals(points, ["userId", "bucket"], gap_ms)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.encoding import repair
 from tunelens.operators.cleaning import count_names
-from tunelens.operators.frequent import frequent_values
 
 # Relative standard deviation of the HyperLogLog++ sketches; 1% keeps the
 # estimate well inside a 5% error bound.
@@ -106,24 +105,16 @@ def heavy_hitters(listens: DataFrame, key: str, group: list[str] | None = None,
     return counts.where(F.col("est_plays") >= n * F.lit(min_share)).select(*group, key, "est_plays")
 
 
-def approx_top_artists(listens: DataFrame, repair_mode: str | None = None, summaries: bool = False) -> DataFrame:
+def approx_top_artists(listens: DataFrame, repair_mode: str | None = None) -> DataFrame:
     """Heavily played artists: every artist with at least 1% of plays, none under 0.5%.
 
-    By default the counts are exact (``heavy_hitters``), which stays in the
-    JVM and meets any error bound.  ``summaries=True`` uses mergeable
-    frequent-item summaries instead (``frequent.frequent_values``), whose
-    shuffle is bounded by a fixed number of counters per task when there
-    are too many distinct names per task to ship.
+    The counts are exact (``heavy_hitters``), which meets any error bound.
     """
-    if summaries:
-        return frequent_values(listens, "artist", repair_mode=repair_mode)
     return heavy_hitters(listens, "artist", repair_mode=repair_mode)
 
 
 def approx_top_songs(listens: DataFrame, tiers: tuple[str, ...] = ("free", "paid"),
-                     repair_mode: str | None = None, summaries: bool = False) -> DataFrame:
+                     repair_mode: str | None = None) -> DataFrame:
     """Heavily played titles per recorded tier: ``tier, song, est_plays``."""
     plays = listens.where(F.col("subscription").isin(*tiers)).withColumnRenamed("subscription", "tier")
-    if summaries:
-        return frequent_values(plays, "song", ["tier"], repair_mode=repair_mode)
     return heavy_hitters(plays, "song", ["tier"], repair_mode=repair_mode)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.labels import minutes_of, sum_seconds
-from tunelens.functions.time import timestamp_to_ms, utc_date, utc_hour, utc_iso_weekday
+from tunelens.functions.time import timestamp_to_ms, utc_date, utc_hour, utc_iso_weekday, utc_month, utc_year
 from tunelens.operators.engagement import is_paid
+from tunelens.operators.scope import with_scopes
 
 
 def monthly_active_users(listens: DataFrame) -> DataFrame:
@@ -47,6 +48,50 @@ def listening_heatmap(listens: DataFrame) -> DataFrame:
     )
 
 
+def listening_heatmap_by_scope(listens: DataFrame) -> DataFrame:
+    """The heatmap of the nation and of every state: ``scope, day_of_week, hour, plays, minutes``.
+
+    Plays are combined per state and cell first; the nation's cells are sums of those.
+    """
+    ms = timestamp_to_ms("ts")
+    cells = (
+        listens.where(F.col("ts").isNotNull())
+        .groupBy("state", utc_iso_weekday(ms).alias("day_of_week"), utc_hour(ms).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("plays"), sum_seconds("duration").alias("seconds"))
+    )
+    return with_scopes(cells, ["day_of_week", "hour"],
+                       {"plays": F.sum("plays").cast("long"), "minutes": minutes_of(F.sum("seconds"))})
+
+
+def listener_retention(listens: DataFrame, months: int = 3) -> DataFrame:
+    """Share of each registration month's listeners who play 1, 2, ... ``months`` months later.
+
+    ``registration_year, registration_month, listeners, share_1, ...``.  A
+    listener's earliest registration counts.  A share is NULL where no play at
+    all was recorded in that later month.  Each listener is one row holding
+    the months they played in, so heavy listeners add no more than others.
+    """
+    played = F.when(F.col("ts").isNotNull(), F.col("year") * 12 + F.col("month") - 1)
+    recorded = listens.select(F.collect_set(played)).scalar()
+    listeners = (
+        listens.where(F.col("userId").isNotNull()).groupBy("userId")
+        .agg(F.min("registration").alias("registration"), F.collect_set(played).alias("active"))
+        .withColumn("joined", utc_year("registration") * 12 + utc_month("registration") - 1)
+        .where(F.col("joined").isNotNull())
+    )
+    shares = [
+        F.when(F.array_contains(recorded, F.col("joined") + k), F.col(f"share_{k}")).alias(f"share_{k}") for k in range(1, months + 1)
+    ]
+    return (
+        listeners.groupBy("joined").agg(
+            F.count(F.lit(1)).alias("listeners"),
+            *[F.avg(F.array_contains("active", F.col("joined") + k).cast("double")).alias(f"share_{k}") for k in range(1, months + 1)],
+        )
+        .select(F.floor(F.col("joined") / 12).cast("int").alias("registration_year"),
+                (F.col("joined") % 12 + 1).cast("int").alias("registration_month"), "listeners", *shares)
+    )
+
+
 def artist_month_users(listens: DataFrame) -> DataFrame:
     """Plays per (artist, year, month, userId), for timed plays of named artists."""
     return (

@@ -110,3 +110,37 @@ per_user AS (
 SELECT CAST(year(first_paid) AS INTEGER) AS year, CAST(month(first_paid) AS INTEGER) AS month,
        count(*) AS new_paid_listeners, count(*) FILTER (WHERE first_free < first_paid) AS upgraded_from_free
 FROM per_user WHERE first_paid IS NOT NULL GROUP BY ALL ORDER BY year, month"""
+
+
+def listening_heatmap_all_scopes(spark: SparkSession, root: str) -> DataFrame:
+    """Activity heatmap of the nation and of every state, so that it follows the map."""
+    return trends.listening_heatmap_by_scope(listens(spark, root))
+
+
+LISTENING_HEATMAP_ALL_SCOPES_SQL = f"""{_W},
+cells AS (SELECT state, CAST(isodow(ts) AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour, duration
+          FROM listens WHERE ts IS NOT NULL),
+scoped AS (SELECT 'Nationwide' AS scope, * FROM cells UNION ALL SELECT state, * FROM cells WHERE state IS NOT NULL)
+SELECT scope, day_of_week, hour, count(*) AS plays, CAST(sum(CAST(duration AS DECIMAL(18,5))) AS DOUBLE) / 60.0 AS minutes
+FROM scoped GROUP BY scope, day_of_week, hour"""
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many new listeners still play one, two and three months after they registered."""
+    return trends.listener_retention(listens(spark, root))
+
+
+LISTENER_RETENTION_SQL = f"""{_W},
+recorded AS (SELECT DISTINCT year * 12 + month AS m FROM listens WHERE ts IS NOT NULL),
+users AS (SELECT userId, make_timestamp(min(registration) * 1000) AS r FROM listens WHERE userId IS NOT NULL
+          GROUP BY userId HAVING min(registration) IS NOT NULL),
+joined AS (SELECT userId, CAST(year(r) * 12 + month(r) AS INTEGER) AS m FROM users),
+active AS (SELECT DISTINCT userId, year * 12 + month AS m FROM listens WHERE ts IS NOT NULL AND userId IS NOT NULL),
+later AS (SELECT j.userId, j.m, k, max(CASE WHEN a.m = j.m + k THEN 1 ELSE 0 END) AS came
+          FROM joined j CROSS JOIN range(1, 4) s(k) LEFT JOIN active a USING (userId) GROUP BY ALL),
+shares AS (SELECT m, k, CASE WHEN m + k IN (SELECT m FROM recorded) THEN avg(came) END AS share, count(*) AS listeners
+           FROM later GROUP BY m, k)
+SELECT CAST((m - 1) // 12 AS INTEGER) AS registration_year, CAST((m - 1) % 12 + 1 AS INTEGER) AS registration_month,
+       max(listeners) AS listeners, max(share) FILTER (WHERE k = 1) AS share_1, max(share) FILTER (WHERE k = 2) AS share_2,
+       max(share) FILTER (WHERE k = 3) AS share_3
+FROM shares GROUP BY m"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators.cleaning import clean_listens
-from tunelens.sources.curated import overwrite_months, read_listens, write_listens
+from tunelens.sources.curated import merge_load, read_listens, write_listens
 from tunelens.plans.tables import listens_cte_sql
 from tunelens.schema import RAW_SCHEMA
 from tunelens.sources.events import read_events
@@ -22,15 +22,12 @@ def load_json_events(spark: SparkSession, landing: str, table: str, load_id: str
     return read_listens(spark, table)
 
 
-def merge_json_delivery(spark: SparkSession, landing: str, table: str, load_id: str,
-                        staging: str) -> DataFrame:
-    """Merge one delivery into the stored table month by month; return the stored table.
+def merge_json_delivery(spark: SparkSession, landing: str, table: str, load_id: str) -> DataFrame:
+    """Merge one delivery into the months it touches; return the stored table.
 
-    Only the months the delivery holds are rewritten; a rerun of the same
-    ``load_id`` replaces its earlier rows.  ``staging`` is a fresh folder on
-    shared storage for the merged months.
+    A rerun of the same ``load_id`` replaces its earlier rows.
     """
-    overwrite_months(spark, clean_listens(read_events(spark, landing)), table, load_id, staging)
+    merge_load(clean_listens(read_events(spark, landing)), table, load_id)
     return read_listens(spark, table)
 
 

@@ -1,12 +1,13 @@
-"""The stored listens table: Parquet, partitioned by UTC year and month.
+"""The stored listens table: Parquet, partitioned by UTC year and month, then by load.
 
 Cleaning runs once at load; every panel then reads the stored table, whose
 month partitions let Spark prune whole folders for time-bounded questions and
 whose columnar files give vectorised, column-pruned scans.
 
-Each stored row also carries ``load_id``, naming the load that wrote it.  It
-lets a delivery be merged again without duplicating its rows: a rerun
-replaces the rows of its own earlier run.  Readers see the 22 listens
+``load_id`` names the load that wrote a row.  As the last partition level it
+gives each load folders of its own, so batch loads, merged deliveries and
+streams share one table: a load that runs again replaces its own folders and
+nothing else, and no load has to read the table.  Readers see the 22 listens
 columns only.
 """
 
@@ -23,14 +24,14 @@ LOAD_ID = "load_id"
 
 STORED_SCHEMA = T.StructType(
     [f for f in CLEAN_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
-    + [T.StructField(LOAD_ID, T.StringType())]
     + [f for f in CLEAN_SCHEMA.fields if f.name in PARTITION_COLUMNS]
+    + [T.StructField(LOAD_ID, T.StringType())]
 )
 
 
 def _stored(listens: DataFrame, load_id: str) -> DataFrame:
     data = [c for c in CLEAN_COLUMNS if c not in PARTITION_COLUMNS]
-    return listens.select(*data, F.lit(load_id).alias(LOAD_ID), *PARTITION_COLUMNS)
+    return listens.select(*data, *PARTITION_COLUMNS, F.lit(load_id).alias(LOAD_ID))
 
 
 def write_listens(listens: DataFrame, path: str, load_id: str = "initial", mode: str = "overwrite") -> None:
@@ -43,7 +44,7 @@ def write_listens(listens: DataFrame, path: str, load_id: str = "initial", mode:
     (
         _stored(listens, load_id)
         .write.mode(mode)
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*PARTITION_COLUMNS, LOAD_ID)
         .parquet(path)
     )
 
@@ -58,35 +59,17 @@ def read_listens(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path).select(*CLEAN_COLUMNS)
 
 
-def overwrite_months(spark: SparkSession, delivery: DataFrame, path: str, load_id: str,
-                     staging_path: str) -> None:
-    """Merge a delivery into the stored table, rewriting only the months it touches.
-
-    Each touched (year, month) partition becomes its stored rows from other
-    loads plus the delivery's rows of that month; untouched partitions and
-    their files stay as they are.  Running the same ``load_id`` again
-    replaces its earlier rows instead of adding to them.
+def merge_load(delivery: DataFrame, path: str, load_id: str) -> None:
+    """Add a delivery to the stored table, or replace what ``load_id`` stored in its months before.
 
-    The merged partitions are first written to ``staging_path`` (a folder the
-    caller owns on shared storage), which cuts the lineage to the table being
-    replaced; they are then swapped in with a dynamic partition overwrite.
+    Only the delivery's own folders in the (year, month) partitions it touches
+    are written; every other file stays as it is.  Running the same
+    ``load_id`` again therefore never duplicates a row.
     """
-    delivered = _stored(delivery, load_id)
-    months = delivered.select(*PARTITION_COLUMNS).distinct()
-    stored = read_stored(spark, path)
-    kept = stored.where(~F.col(LOAD_ID).eqNullSafe(F.lit(load_id))).join(
-        months, on=[stored[c].eqNullSafe(months[c]) for c in PARTITION_COLUMNS], how="left_semi"
-    )
-    merged = kept.unionByName(delivered)
-    (
-        merged.write.mode("overwrite")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(staging_path)
-    )
     (
-        spark.read.schema(STORED_SCHEMA).parquet(staging_path)
+        _stored(delivery, load_id)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*PARTITION_COLUMNS, LOAD_ID)
         .parquet(path)
     )

@@ -27,8 +27,17 @@ def is_blank(line: Column | str) -> Column:
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the line parses as a JSON object, whatever its fields hold."""
-    return F.json_object_keys(_col(line)).isNotNull()
+    """True when the whole line is one JSON object, whatever its fields hold.
+
+    Spark's parser stops after the first value, so the line is also read as an
+    array's only item and as a field's value: text after the object fails one.
+    """
+    line = _col(line)
+    return (
+        F.json_object_keys(line).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    )
 
 
 def parse_event_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -40,10 +49,7 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     as a file name) carried in front of the 19 play columns.
     """
     line = F.col(line_col)
-    # A permissive parse already yields all-NULL fields for anything that is
-    # not a JSON object (arrays, scalars, truncated text), so each line is
-    # parsed once.
-    parsed = F.from_json(line, RAW_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.when(is_json_object(line), F.from_json(line, RAW_SCHEMA, {"mode": "PERMISSIVE"}))
     return (
         lines.where(~is_blank(line))
         .select(*keep, parsed.alias("_play"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelens.functions.labels import minutes_of, sum_seconds
+from tunelens.functions.labels import DURATION_DECIMAL, exact_duration, minutes_of, sum_seconds
 from tunelens.functions.time import timestamp_to_ms, utc_hour_start
 from tunelens.operators.engagement import is_paid, kpi_labels, with_share
 from tunelens.operators.rankings import top_n
@@ -141,13 +141,13 @@ def start_kpis(listens: DataFrame, out: str, checkpoint: str, **trigger) -> Stre
     new_users = (
         task_users.dropDuplicates(["userId"])
         .select(F.lit(1).alias("u"), F.lit(None).cast("int").alias("n_dur"),
-                F.lit(None).cast("decimal(18,5)").alias("dur"), F.lit(None).cast("decimal(18,5)").alias("paid"))
+                F.lit(None).cast(DURATION_DECIMAL).alias("dur"), F.lit(None).cast(DURATION_DECIMAL).alias("paid"))
     )
     plays = listens.select(
         F.lit(0).alias("u"),
         F.col("duration").isNotNull().cast("int").alias("n_dur"),
-        F.col("duration").cast("decimal(18,5)").alias("dur"),
-        F.when(is_paid(), F.col("duration").cast("decimal(18,5)")).alias("paid"),
+        exact_duration().alias("dur"),
+        F.when(is_paid(), exact_duration()).alias("paid"),
     )
     totals = new_users.unionByName(plays).groupBy().agg(
         F.sum("u").alias("users"), F.sum("n_dur").alias("n_dur"),
@@ -165,30 +165,19 @@ def start_kpis(listens: DataFrame, out: str, checkpoint: str, **trigger) -> Stre
     return run_stream(totals, "complete", on_batch, checkpoint, **trigger)
 
 
-def start_hourly_plays_by_state(listens: DataFrame, out: str, checkpoint: str, late_limit: str | None = None,
-                                **trigger) -> StreamingQuery:
+def start_hourly_plays_by_state(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Plays and minutes per (UTC hour, state); a late play updates its own hour.
 
     Update mode emits only the (hour, state) cells a batch changed; the sink
     stores them as a new version, so the cost of a batch follows its size.
-    By default every play counts however late, and the state keeps one row
-    per (hour, state) seen.  ``late_limit`` (such as ``'30 days'``) sets an
-    event-time watermark instead: hours older than the limit behind the
-    latest play are final, their state is dropped, and plays arriving later
-    than that are not counted.
+    Every play counts however late, and the state keeps one row per (hour,
+    state) seen.
     """
-    timed = listens.where(F.col("ts").isNotNull())
-    if late_limit:
-        timed = timed.withWatermark("ts", late_limit)
     hourly = (
-        timed.groupBy(F.window("ts", "1 hour").alias("w"), "state")
-        .agg(F.count(F.lit(1)).alias("plays"), sum_seconds("duration").alias("seconds"))
-        if late_limit else
-        timed.groupBy(utc_hour_start(timestamp_to_ms("ts")).alias("window_start"), "state")
+        listens.where(F.col("ts").isNotNull())
+        .groupBy(utc_hour_start(timestamp_to_ms("ts")).alias("window_start"), "state")
         .agg(F.count(F.lit(1)).alias("plays"), sum_seconds("duration").alias("seconds"))
     )
-    if late_limit:
-        hourly = hourly.select(F.col("w.start").alias("window_start"), "state", "plays", "seconds")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_version(
