@@ -112,7 +112,7 @@ def write_token_files(
     Other columns are ignored. ``folder`` must be shared by all executors.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = token_ids(tokenizer), TaskContext.get().partitionId()
+        encoder, part = token_ids(tokenizer, 400_000), TaskContext.get().partitionId()
         kind = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         system, base = _located(folder)
         system.create_dir(base, recursive=True)

@@ -82,10 +82,10 @@ class TokenIds:
 _LOADED: dict[str, TokenIds] = {}
 
 
-def token_ids(path: str) -> TokenIds:
-    """The encoder for ``path``, loaded once in each worker process."""
+def token_ids(path: str, limit: int = 250_000) -> TokenIds:
+    """The encoder for ``path``, loaded once in each worker process; the first caller sets its ``limit`` of kept words."""
     if path not in _LOADED:
-        _LOADED[path] = TokenIds(path)
+        _LOADED[path] = TokenIds(path, limit)
     return _LOADED[path]
 
 
