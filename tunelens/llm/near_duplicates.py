@@ -153,17 +153,19 @@ def _resolved(members: DataFrame, percent: int, block_shingles: int, block_docs:
 
     ``members`` has ``doc_id``, ``group`` and ``shingles`` (a set's bytes).
     A group beyond the block size is dealt into blocks, and each pair of
-    blocks meets in one task; small groups share tasks.
+    blocks meets in one task; small groups share tasks, whose number grows
+    with the input.
     """
-    sizes = members.groupBy("group").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / block_docs)).alias("blocks"),
-    )
+    sizes = checkpointed(members.groupBy("group").agg(
+        F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / block_docs).alias("load"),
+    ).withColumn("blocks", F.ceil("load")))
+    shared_tasks = max(512, 4 * math.ceil(sizes.agg(F.sum("load")).first()[0] or 0))
     dealt = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     meeting = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(
         F.least(x, F.col("block")).alias("low"), F.greatest(x, F.col("block")).alias("high"),
     )))
     tasks = dealt.withColumn("meeting", meeting).withColumn(
-        "task", F.when(F.col("blocks") > 1, F.xxhash64("group", "meeting")).otherwise(F.pmod(F.xxhash64("group"), F.lit(512))),
+        "task", F.when(F.col("blocks") > 1, F.xxhash64("group", "meeting")).otherwise(F.pmod(F.xxhash64("group"), F.lit(shared_tasks))),
     )
 
     def resolve(table: pa.Table) -> pa.Table:
