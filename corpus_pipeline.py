@@ -44,7 +44,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of the documents left in sequences of at most 2048 tokens."""
-    return pack_documents(docs, default_tokenizer())
+    return pack_documents(docs, default_tokenizer(), kept_words=50_000)
 
 
 STAGES = [

@@ -18,6 +18,7 @@ _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False,
+    kept_words: int = 250_000,
 ) -> DataFrame:
     """Tokenize documents and cut those longer than ``capacity``.
 
@@ -26,9 +27,12 @@ def token_pieces(
     ids before it), ``length`` and ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit integers); ``with_ids`` adds those bytes as ``ids``.
     Repeated rows are separate documents. Other columns are ignored.
+
+    ``kept_words`` is how many words' ids a worker remembers, to trade memory
+    for speed; the result is the same.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, step = token_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+        encoder, end, step = token_ids(tokenizer, kept_words), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows, texts = [], []
             for doc_id, document in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -200,13 +204,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 50_00
     return with_package(pieces).select("*", shard).groupBy("shard").applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id", text: str = "text", kept_words: int = 250_000,
+) -> DataFrame:
     """Tokenize documents and pack them into sequences of at most ``capacity`` tokens.
 
     See ``token_pieces`` for how documents are cut and ``pack_pieces`` for the
     columns. No token is dropped. An empty table gives no rows.
     """
-    return pack_pieces(checkpointed(token_pieces(docs, tokenizer, capacity=capacity, key=key, text=text)), capacity)
+    return pack_pieces(checkpointed(token_pieces(docs, tokenizer, capacity=capacity, key=key, text=text, kept_words=kept_words)), capacity)
 
 
 def packed_sequences(docs: DataFrame, placed: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
