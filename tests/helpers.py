@@ -29,7 +29,7 @@ def norm_rows(rows):
     return Counter(tuple(norm_value(v) for v in r) for r in rows)
 
 
-def duckdb_rows(root: str, sql: str, tables=("listen_events", "state_codes", "listen_log_lines")):
+def duckdb_rows(root: str, sql: str, tables=("listen_events", "state_codes", "listen_log_lines", "artist_genres")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tunelens.operators import engagement, geography, rankings
+from tunelens.operators import engagement, genres, geography, overview, rankings, trends
 from tunelens.operators.cleaning import clean_listens
 from tunelens.schema import RAW_COLUMNS, RAW_SCHEMA
 
@@ -207,3 +207,36 @@ def test_name_search_ignores_case_but_not_accents(spark):
     for text in ("lantern", "LANTERN", "LaNtErN"):
         found = {r.artist for r in geography.artist_name_search(plays, text).collect()}
         assert found == {"The Paper Lanterns", "LANTERN", "Lanterns", "Ölantern"}
+
+
+def test_year_review(listens):
+    rows = {(r.userId, r.year): tuple(r)[2:] for r in trends.listener_year_review(listens).collect()}
+    assert rows == {
+        (1, 2023): (1, 2.0, 1, 1, "Alpha", 1, "Intro"), (1, 2024): (1, 3.0, 1, 1, "Alpha", 1, "Intro"),
+        (2, 2024): (2, 5.0, 2, 2, "Alpha", 1, "Intro"), (3, 2024): (2, 5.0, 2, 1, "Beta", 2, "Dusk"),
+        (4, 2024): (1, 1.5, 1, 1, "Beta", 1, "Dusk"),
+    }
+
+
+def test_monthly_charts_follow_artists(listens):
+    charts = rankings.monthly_artist_charts(listens).where("scope = 'Nationwide'").drop("scope")
+    assert as_set(charts, *charts.columns) == {
+        (2023, 12, 1, "Alpha", 1, None, 1, 1), (2024, 1, 1, "Beta", 3, None, 1, 1), (2024, 1, 2, "Alpha", 1, 1, 1, 2),
+        (2024, 2, 1, "Alpha", 2, 2, 1, 3), (2024, 2, 2, "Beta", 1, 1, 1, 2),
+    }
+
+
+def test_genres_of_plays(spark, listens):
+    labels = spark.createDataFrame([("Alpha", ["pop", None, "pop", "folk"]), ("Gamma", ["pop"])], "artist string, genres array<string>")
+    found = genres.genre_popularity_by_scope(listens, labels).where("scope = 'Nationwide'").drop("scope")
+    assert as_set(found, *found.columns) == {
+        ("pop", 1, 4, 2, 0.5, "Alpha"), ("folk", 1, 4, 2, 0.5, "Alpha"), (None, None, 4, 3, 0.5, "Beta"),
+    }
+
+
+def test_overview_counts_its_months_only(listens):
+    found = overview.month_range_overview(listens, "2023-12", "2023-12").where("scope = 'Nationwide'").drop("scope")
+    assert as_set(found, *found.columns) == {
+        ("artists", 1, "Alpha", 1.0), ("free_songs", 1, "Intro", 1.0), ("tiers", 1, "free", 1.0),
+        ("kpis", 1, "total_users", 1.0), ("kpis", 2, "avg_duration", 120.0), ("kpis", 3, "paid_duration", None),
+    }

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from conftest import data_root
-from tunelens.plans import audits, estimates, panels
+from tunelens.plans import audits, estimates, history, panels
 
 
 
@@ -29,7 +29,7 @@ def is_table_job(fn) -> bool:
     return [p.name for p in params[:2]] == ["spark", "root"] and all(p.default is not p.empty for p in params[2:])
 
 
-JOBS = [getattr(m, n) for m in (panels, audits, estimates) for n in dir(m)
+JOBS = [getattr(m, n) for m in (panels, audits, estimates, history) for n in dir(m)
         if getattr(getattr(m, n), "__module__", "") == m.__name__ and is_table_job(getattr(m, n))]
 
 
@@ -59,6 +59,12 @@ def test_state_filter_reaches_the_scan(spark, root, job):
     assert "EqualTo(state,CA)" in formatted(job(spark, root))
 
 
+@pytest.mark.parametrize("job", [panels.artist_state_listens, panels.artist_state_map, panels.artist_top_states])
+def test_artist_filter_reaches_the_scan(spark, root, job):
+    pushed = re.findall(r"PushedFilters: .*", formatted(job(spark, root, artist="Café")))
+    assert any("In(artist, [" in x for x in pushed)
+
+
 def test_ranking_reads_only_needed_columns_and_uses_top_k(spark, root):
     plan = formatted(panels.top_10_artists(spark, root))
     assert "ReadSchema: struct<artist:string>" in plan

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from helpers import assert_same_rows
-from tunelens.plans import audits, estimates, panels
+from tunelens.plans import audits, estimates, history, ingest, panels
+from tunelens.plans.tables import listens
+from tunelens.sources.curated import write_listens
 
 from conftest import data_root
 
@@ -56,6 +60,9 @@ CASES = [
     (estimates.artist_monthly_trend, estimates.ARTIST_MONTHLY_TREND_SQL),
     (estimates.listening_sessions_batch, estimates.LISTENING_SESSIONS_SQL),
     (estimates.paid_conversions_by_month, estimates.PAID_CONVERSIONS_BY_MONTH_SQL),
+    (history.monthly_artist_charts, history.MONTHLY_ARTIST_CHARTS_SQL),
+    (history.listener_year_review, history.LISTENER_YEAR_REVIEW_SQL),
+    (history.genre_popularity_all_scopes, history.GENRE_POPULARITY_ALL_SCOPES_SQL),
 ]
 
 
@@ -82,3 +89,15 @@ def test_load_jobs_equal_reference_sql(spark, scale, scratch_dir):
                      ingest.LISTEN_EVENTS_JSON_SCAN_SQL)
     assert_same_rows(ingest.load_json_events(spark, f"{scratch_dir}/landing", f"{scratch_dir}/listens"), root,
                      ingest.LISTEN_JSON_INGEST_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_table_jobs_equal_reference_sql(spark, scale, scratch_dir):
+    root = str(data_root() / scale)
+    for _ in range(2):
+        assert_same_rows(ingest.merge_distinct_plays(spark, root, f"{scratch_dir}/distinct"), root, ingest.DISTINCT_PLAYS_SQL)
+    write_listens(listens(spark, root), f"{scratch_dir}/listens")
+    overview = history.month_range_overview(spark, f"{scratch_dir}/listens")
+    assert_same_rows(overview, root, history.MONTH_RANGE_OVERVIEW_SQL)
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", overview._jdf.queryExecution().toString())
+    assert filters and all("year" in x and "month" in x for x in filters)

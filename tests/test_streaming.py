@@ -14,7 +14,7 @@ from tunelens.operators.geography import artist_by_state
 from tunelens.schema import RAW_COLUMNS, RAW_SCHEMA
 from tunelens.streaming import panels as live
 from tunelens.streaming.sessions import read_sessions, start_listening_sessions
-from tunelens.streaming.sinks import read_latest
+from tunelens.streaming.sinks import append_version, publish, read_latest, read_published, upsert
 from tunelens.streaming.sources import listen_stream
 
 BASE_TS = 1704067200000  # 2024-01-01 00:00 UTC
@@ -117,7 +117,7 @@ def test_hourly_plays_by_state(spark, plays, scratch_dir):
         F.count(F.lit(1)).alias("plays"),
         (F.sum(F.col("duration").cast("decimal(18,5)")).cast("double") / 60.0).alias("minutes"),
     )
-    same(read_latest(spark, out, ["window_start", "state"]), expected, ["window_start", "state", "plays", "minutes"])
+    same(live.read_snapshot(spark, out), expected, ["window_start", "state", "plays", "minutes"])
 
 
 def test_paid_users_upsert(spark, plays, scratch_dir):
@@ -129,10 +129,10 @@ def test_paid_users_upsert(spark, plays, scratch_dir):
         F.coalesce(F.max(paid), F.lit(False)).alias("ever_paid"), F.min(F.when(paid, F.col("ts"))).alias("first_paid"),
     )
     cols = ["userId", "first_seen", "last_seen", "plays", "ever_paid", "first_paid"]
-    same(read_latest(spark, out, ["userId"]), expected, cols)
+    same(live.read_snapshot(spark, out), expected, cols)
 
 
-def brute_force_sessions(rows):
+def brute_force_sessions(rows, gap_ms=1_800_000):
     """Sessions by sorting each listener's plays in plain Python."""
     by_user = {}
     for r in rows:
@@ -144,7 +144,7 @@ def brute_force_sessions(rows):
         events.sort(key=lambda e: e[0])
         current = None
         for ts, dur in events:
-            if current is None or ts - current[1] > 1_800_000:
+            if current is None or ts - current[1] > gap_ms:
                 if current:
                     out.append((user, *current))
                 current = [ts, ts, 0, 0, 0]
@@ -182,71 +182,71 @@ def test_hourly_plays_count_however_late(spark, scratch_dir):
         spark.createDataFrame(part, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing/{i}")
         stream = listen_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1)
         live.start_hourly_plays_by_state(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
-    got = {(r.window_start.isoformat(), r.plays) for r in read_latest(spark, f"{scratch_dir}/out",
-                                                                      ["window_start", "state"]).collect()}
+    got = {(r.window_start.isoformat(), r.plays) for r in live.read_snapshot(spark, f"{scratch_dir}/out").collect()}
     assert got == {("2024-01-01T00:00:00", 3), ("2024-01-06T00:00:00", 1)}
 
 
-@pytest.mark.parametrize("bucket_ms", [60_000, 3_600_000, 86_400_000])
-def test_batch_sessions_do_not_depend_on_the_bucket(spark, plays, bucket_ms):
-    cols = ["userId", "session_start", "session_end", "plays", "minutes"]
-    listens = batch_listens(spark, plays)
-    same(sessions.listening_sessions(listens, bucket_ms=bucket_ms), sessions.listening_sessions(listens), cols)
-    expected = brute_force_sessions(plays)
-    assert sessions.listening_sessions(listens, bucket_ms=bucket_ms).count() == len(expected)
-
-
-def _points(times):
-    import numpy as np
+@pytest.mark.parametrize("gap_ms", [60_000, 600_000, 1_800_000, 86_400_000])
+def test_sessions_split_at_any_gap(spark, plays, gap_ms):
+    found = sessions.listening_sessions(batch_listens(spark, plays), gap_ms).selectExpr(
+        "userId", "unix_millis(session_start)", "unix_millis(session_end)", "plays").collect()
+    assert sorted(map(tuple, found)) == [x[:4] for x in brute_force_sessions(plays, gap_ms)]
 
-    t = np.asarray(times, dtype="int64")
-    one = np.ones(len(t), dtype="int64")
-    return t, t.copy(), one, one * 7, one
 
+def test_plays_exactly_one_gap_apart_share_a_session(spark):
+    # Made-up times: a gap of exactly 30 minutes joins, one millisecond more splits.
+    times = [BASE_TS + 5, BASE_TS + 1_800_005, BASE_TS + 3_600_006]
+    rows = [tuple({"userId": 1, "ts": t}.get(c) for c in RAW_COLUMNS) for t in times]
+    assert sorted(r.plays for r in sessions.listening_sessions(batch_listens(spark, rows)).collect()) == [1, 2]
 
-@pytest.mark.parametrize("seed", range(20))
-def test_interval_merge_is_order_free(seed):
-    import numpy as np
-
-    from tunelens.streaming.sessions import merge_sorted_intervals
-
-    rng = random.Random(seed)
-    times = [rng.randint(0, 20) * 600_000 + rng.choice([0, 1]) for _ in range(rng.randint(1, 40))]
-    whole = merge_sorted_intervals(*_points(times))
-    cut = rng.randint(0, len(times))
-    first = merge_sorted_intervals(*_points(times[:cut])) if cut else None
-    rest = _points(times[cut:])
-    if first is None:
-        folded = merge_sorted_intervals(*rest)
-    elif cut == len(times):
-        folded = first
-    else:
-        folded = merge_sorted_intervals(*[np.concatenate(p) for p in zip(first, rest)])
-    assert all((a == b).all() for a, b in zip(whole, folded))
-    # Brute force: sorted times split where the gap exceeds 30 minutes.
-    ordered = sorted(times)
-    sessions = [[ordered[0]]]
-    for t in ordered[1:]:
-        if t - sessions[-1][-1] > 1_800_000:
-            sessions.append([])
-        sessions[-1].append(t)
-    assert list(whole[0]) == [s[0] for s in sessions] and list(whole[1]) == [s[-1] for s in sessions]
-    assert list(whole[2]) == [len(s) for s in sessions]
-
-
-def test_versioned_sink_keeps_the_latest_row_per_key_and_compacts(spark, scratch_dir):
-    from tunelens.streaming.sinks import append_version, compact
 
+def test_session_lengths_by_tier(spark, plays):
+    listens = batch_listens(spark, plays)
+    found = {r.subscription: r for r in sessions.session_length_distribution(listens).collect()}
+    tiers = {}
+    for user, start, end, n, minutes in brute_force_sessions(plays):
+        levels = {r["level"] for r in (dict(zip(RAW_COLUMNS, x)) for x in plays)
+                  if r["userId"] == user and r["ts"] is not None and start <= r["ts"] <= end}
+        tier = "paid" if "paid" in levels else "free" if "free" in levels else None
+        tiers.setdefault(tier, []).append((n, minutes))
+    assert set(found) == {"free", "paid"}
+    for tier, row in found.items():
+        counts = sorted(n for n, _ in tiers[tier])
+        assert row.sessions == len(counts)
+        for q, value in ((0.5, row.plays_p50), (0.9, row.plays_p90), (0.99, row.plays_p99)):
+            near = [counts[k - 1] for k in range(1, len(counts) + 1) if abs(k - q * len(counts)) <= 1 + 0.001 * len(counts)]
+            assert value in near
+    empty = sessions.session_length_distribution(listens.limit(0)).collect()
+    assert [(r.subscription, r.sessions, r.minutes_p50, r.plays_p99) for r in empty] == [("free", 0, None, None), ("paid", 0, None, None)]
+
+
+def test_changes_keep_the_latest_row_per_key(spark, scratch_dir):
     out = f"{scratch_dir}/versions"
     schema = "k long, v string"
     append_version(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0, out)
     append_version(spark.createDataFrame([(2, "c"), (3, "d")], schema), 1, out)
     # A replayed batch overwrites its own version instead of adding to it.
     append_version(spark.createDataFrame([(3, "e")], schema), 1, out)
-    latest = {r.k: r.v for r in read_latest(spark, out, ["k"]).collect()}
-    assert latest == {1: "a", 2: "b", 3: "e"}
-    compact(spark, out, ["k"], f"{scratch_dir}/compacted", 1)
-    assert {r.k: r.v for r in read_latest(spark, f"{scratch_dir}/compacted", ["k"]).collect()} == latest
+    assert {r.k: r.v for r in read_latest(spark, out, ["k"]).collect()} == {1: "a", 2: "b", 3: "e"}
+
+
+def test_upsert_stores_one_row_per_key(spark, scratch_dir):
+    schema, expected = "k long, v string", {}
+    for changed in ([(1, "a"), (None, "b")], [(None, "c"), (3, None)], [(None, "c"), (3, None)], [(1, "x")], [(4, "y")], [(3, "z")]):
+        upsert(spark.createDataFrame(changed, schema), scratch_dir, ["k"])
+        expected.update(changed)
+        stored = read_published(spark, scratch_dir).collect()
+        assert len(stored) == len(expected) and {r.k: r.v for r in stored} == expected
+
+
+def test_readers_see_whole_results_while_the_next_one_is_written(spark, scratch_dir):
+    publish(spark.range(5), scratch_dir)
+    before = read_published(spark, scratch_dir)
+    # A version whose writing has begun but is not named current.
+    spark.range(2).write.parquet(f"{scratch_dir}/versions/2")
+    assert read_published(spark, scratch_dir).count() == 5
+    publish(spark.range(9), scratch_dir)
+    assert before.count() == 5 and read_published(spark, scratch_dir).count() == 9
 
 
 def test_state_partitions_apply_to_the_stream_only(spark, plays, scratch_dir):
@@ -262,17 +262,3 @@ def test_state_partitions_apply_to_the_stream_only(spark, plays, scratch_dir):
     import glob
     state_parts = glob.glob(f"{scratch_dir}/checkpoint/state/0/*")
     assert len([p for p in state_parts if p.rsplit("/", 1)[-1].isdigit()]) == 3
-
-
-def test_per_task_listener_reduction():
-    import pyarrow as pa
-
-    from tunelens.streaming.panels import _distinct_users_per_task
-
-    batches = [pa.record_batch([pa.array([1, 2, None, 1], pa.int64())], names=["userId"]),
-               pa.record_batch([pa.array([], pa.int64())], names=["userId"]),
-               pa.record_batch([pa.array([2, None, 3], pa.int64())], names=["userId"])]
-    (out,) = list(_distinct_users_per_task(iter(batches)))
-    assert sorted(out.column(0).to_pylist(), key=lambda u: (u is not None, u)) == [None, 1, 2, 3]
-    (empty,) = list(_distinct_users_per_task(iter([])))
-    assert empty.num_rows == 0

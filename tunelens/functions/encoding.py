@@ -61,6 +61,12 @@ def repair_text(c: Column | str) -> Column:
     )
 
 
+def spellings_of(text: str) -> list[str]:
+    """Every raw text that ``repair_text`` can turn into ``text``: itself, or itself misread once or twice."""
+    once = text.encode().decode("latin-1")
+    return list(dict.fromkeys([text, once, once.encode().decode("latin-1")]))
+
+
 def _lossy_layer(c: Column) -> Column:
     # Decode with each invalid byte run replaced by U+FFFD, as a permissive
     # single-machine decoder does.

@@ -96,7 +96,10 @@ def listening_kpis_by_state(listens: DataFrame, partials: bool = False) -> DataF
     grouping-sets pass; the second aggregation counts users per scope.
     ``partials`` says the input is ``play_partials`` output.
     """
-    per_user = with_scopes(listens, ["userId"], _kpi_aggs(partials))
+    if not partials:
+        listens = listens.groupBy("state", "userId", "subscription").agg(
+            sum_seconds("duration").alias("seconds"), F.count("duration").alias("n_dur"))
+    per_user = with_scopes(listens, ["userId"], _kpi_aggs(partials=True))
     return per_user.groupBy("scope").agg(
         _users_with_null(F.count("userId"), F.max(F.col("userId").isNull().cast("int"))).alias("total_users"),
         mean_of(F.sum("sum_duration"), F.sum("n_durations")).alias("avg_duration"),
@@ -216,5 +219,6 @@ def subscription_share(listens: DataFrame, state: str | None = None) -> DataFram
 
 def subscription_share_by_scope(listens: DataFrame, weight: str | None = None) -> DataFrame:
     """Tier shares for the nation and each non-NULL state in one job."""
-    counts = with_scopes(listens, ["subscription"], {"count": play_count(weight)})
+    per_state = listens.groupBy("state", "subscription").agg(play_count(weight).alias("count"))
+    counts = with_scopes(per_state, ["subscription"], {"count": play_count("count")})
     return with_share(counts, ["scope"]).select("scope", "subscription", "count", "percentage", "label")

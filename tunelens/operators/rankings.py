@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.operators.cleaning import count_names, merge_spellings
+from tunelens.operators.cleaning import count_names
 from tunelens.operators.scope import in_scope, play_count, with_scopes
 from tunelens.schema import NATIONWIDE
 
@@ -82,13 +82,12 @@ def top_artists_by_scope(listens: DataFrame, n: int = 10, repair_mode: str | Non
     """Top ``n`` artists for the nation and for every non-NULL state in one job.
 
     ``scope, rank, artist, total_streams``.  Plays are counted per
-    (state, artist) and per artist in one pass over grouping sets; the
-    nation's row set is bounded by the top-k pushed below the shuffle.
+    (state, artist) first and those counts added up for the nation; its row
+    set is bounded by the top-k pushed below the shuffle.
     ``weight`` names a column of play counts when the input is aggregated.
     """
-    counts = with_scopes(listens, ["artist"], {"total_streams": play_count(weight)})
-    if repair_mode:
-        counts = merge_spellings(counts, ["scope"], "artist", "total_streams", repair_mode)
+    per_state = count_names(listens, ["state"], "artist", "total_streams", repair_mode, weight)
+    counts = with_scopes(per_state, ["artist"], {"total_streams": play_count("total_streams")})
     return (
         top_per_group(counts, ["scope"], "total_streams", "artist", n)
         .select("scope", "rank", "artist", "total_streams")
@@ -99,10 +98,32 @@ def top_songs_by_scope(listens: DataFrame, n: int = 5, tiers: tuple[str, ...] =
                        repair_mode: str | None = None, weight: str | None = None) -> DataFrame:
     """Top ``n`` titles per scope and recorded tier: ``scope, tier, rank, song, listens``."""
     plays = listens.where(F.col("subscription").isin(*tiers)).withColumnRenamed("subscription", "tier")
-    counts = with_scopes(plays, ["tier", "song"], {"listens": play_count(weight)})
-    if repair_mode:
-        counts = merge_spellings(counts, ["scope", "tier"], "song", "listens", repair_mode)
+    per_state = count_names(plays, ["state", "tier"], "song", "listens", repair_mode, weight)
+    counts = with_scopes(per_state, ["tier", "song"], {"listens": play_count("listens")})
     return (
         top_per_group(counts, ["scope", "tier"], "listens", "song", n)
         .select("scope", "tier", "rank", "song", "listens")
     )
+
+
+def monthly_artist_charts(listens: DataFrame, n: int = 10, repair_mode: str | None = None) -> DataFrame:
+    """Top ``n`` artists of each month, for the nation and every state, with their way up and down.
+
+    ``scope, year, month, rank, artist, plays, previous_rank, peak_rank,
+    months_on_chart``. ``previous_rank`` is the place in the calendar month
+    before; the peak and the months count this chart and all earlier ones. The
+    history is computed from the charts, which hold ``n`` rows a month.
+    """
+    per_state = count_names(listens.where(F.col("ts").isNotNull()), ["state", "year", "month"], "artist", "plays", repair_mode)
+    counts = with_scopes(per_state, ["year", "month", "artist"], {"plays": play_count("plays")})
+    charts = top_per_group(counts, ["scope", "year", "month"], "plays", "artist", n)
+    number = F.col("year") * 12 + F.col("month")
+    history = Window.partitionBy("scope", "artist").orderBy("year", "month")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows = F.lag(number).over(history) == number - 1
+    return charts.select(
+        "scope", "year", "month", "rank", "artist", "plays",
+        F.when(follows, F.lag("rank").over(history)).alias("previous_rank"),
+        F.min("rank").over(so_far).alias("peak_rank"),
+        F.count(F.lit(1)).over(so_far).cast("int").alias("months_on_chart"),
+    )

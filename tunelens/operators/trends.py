@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.labels import minutes_of, sum_seconds
+from tunelens.functions.labels import exact_duration, minutes_of, sum_seconds
 from tunelens.functions.time import timestamp_to_ms, utc_date, utc_hour, utc_iso_weekday, utc_month, utc_year
 from tunelens.operators.engagement import is_paid
 from tunelens.operators.scope import with_scopes
@@ -142,3 +142,38 @@ def paid_conversions_by_month(listens: DataFrame) -> DataFrame:
         )
         .orderBy("year", "month")
     )
+
+
+def listener_year_review(listens: DataFrame) -> DataFrame:
+    """Each listener's year: plays, minutes, active days, favourite artist and favourite song.
+
+    ``userId, year, plays, minutes, active_days, artists, top_artist,
+    top_artist_plays, top_song`` per listener and UTC year with plays. Ties go
+    to the name that comes first by code point; equal titles of different
+    artists count together. Plays are counted per artist, per title and per
+    day in one pass, so no task gathers a listener's plays.
+    """
+    played = listens.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
+        "userId", "year", "artist", "song", utc_date(timestamp_to_ms("ts")).alias("day"), exact_duration().alias("seconds"),
+    )
+    kinds = ("artist", "song", "day")
+    counted = played.groupingSets([["userId", "year", c] for c in kinds], "userId", "year", *kinds).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("total"), *[F.grouping(c).alias(f"not_by_{c}") for c in kinds],
+    )
+
+    def by(kind: str, value: Column) -> Column:
+        return F.when(F.col(f"not_by_{kind}") == 0, value)
+
+    def favourite(kind: str) -> Column:
+        return F.min(F.when(F.col(kind).isNotNull(), by(kind, F.struct((-F.col("n")).alias("less"), F.col(kind).alias("name")))))
+
+    return counted.groupBy("userId", "year").agg(
+        F.sum(by("day", F.col("n"))).alias("plays"),
+        minutes_of(F.sum(by("day", F.col("total")))).alias("minutes"),
+        F.count(by("day", F.lit(1))).alias("active_days"),
+        F.count(by("artist", F.col("artist"))).alias("artists"),
+        favourite("artist").alias("top"), favourite("song").alias("top_title"),
+    ).select(
+        "userId", "year", "plays", "minutes", "active_days", "artists", F.col("top.name").alias("top_artist"),
+        F.coalesce(-F.col("top.less"), F.lit(0)).cast("long").alias("top_artist_plays"), F.col("top_title.name").alias("top_song"),
+    )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators.cleaning import clean_listens
 from tunelens.sources.curated import merge_load, read_listens, write_listens
-from tunelens.plans.tables import listens_cte_sql
-from tunelens.schema import RAW_SCHEMA
-from tunelens.sources.events import read_events
+from tunelens.plans.tables import listens, listens_cte_sql, log_lines
+from tunelens.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from tunelens.sources.events import parse_event_lines, read_events
 
 
 def scan_json_events(spark: SparkSession, landing: str) -> DataFrame:
@@ -31,6 +31,18 @@ def merge_json_delivery(spark: SparkSession, landing: str, table: str, load_id:
     return read_listens(spark, table)
 
 
+def merge_distinct_plays(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Store every play of ``listen_events`` and ``listen_log_lines`` once at ``table``; return the stored table.
+
+    Plays are the same when all 22 cleaned columns are equal, NULLs included.
+    Rows without any value, such as unreadable lines, are left out. A rerun
+    stores the same rows.
+    """
+    delivered = clean_listens(parse_event_lines(log_lines(spark, root)))
+    write_listens(listens(spark, root).unionByName(delivered).dropna("all").distinct(), table)
+    return read_listens(spark, table)
+
+
 # ------------------------------------------------------------------------
 # Reference SQL (DuckDB): the delivered lines of ``listen_log_lines`` parsed
 # with the declared raw schema, one row per non-blank line.
@@ -65,3 +77,6 @@ LISTEN_JSON_INGEST_SQL = (f"WITH {JSON_EVENTS_CTE_SQL}, {listens_cte_sql('json_e
 MONTH_MERGE_SQL = (f"WITH {JSON_EVENTS_CTE_SQL}, {listens_cte_sql('json_events', 'delivered_listens')}, "
                    f"{listens_cte_sql('listen_events', 'stored_listens')} "
                    "SELECT * FROM stored_listens UNION ALL SELECT * FROM delivered_listens")
+
+DISTINCT_PLAYS_SQL = f"""SELECT DISTINCT * FROM ({MONTH_MERGE_SQL})
+WHERE {' OR '.join(f'{c} IS NOT NULL' for c in CLEAN_COLUMNS)}"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import engagement, geography, prompts, rankings
-from tunelens.plans.tables import LISTENS_CTE_SQL, listens, state_codes
+from tunelens.plans.tables import LISTENS_CTE_SQL, listens, listens_of, state_codes
 
 DEFAULT_STATE = "CA"
 DEFAULT_ARTIST = "Zoë & the Paper Lanterns"
@@ -148,17 +148,17 @@ def relabel_impact_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_state_listens(spark: SparkSession, root: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """One artist's plays per state, most first."""
-    return geography.artist_by_state(listens(spark, root), artist)
+    return geography.artist_by_state(listens_of(spark, root, artist), artist)
 
 
 def artist_state_map(spark: SparkSession, root: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """One artist's zero-filled 51-state map with state names."""
-    return geography.artist_state_map(listens(spark, root), state_codes(spark, root), artist)
+    return geography.artist_state_map(listens_of(spark, root, artist), state_codes(spark, root), artist)
 
 
 def artist_top_states(spark: SparkSession, root: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """The five states where one artist is played most."""
-    return geography.artist_top_states(listens(spark, root), artist)
+    return geography.artist_top_states(listens_of(spark, root, artist), artist)
 
 
 def states_list(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tunelens.functions.encoding import spellings_of
 from tunelens.operators.cleaning import clean_listens
 from tunelens.sources.events import read_listen_events, read_state_codes, table_path
 
@@ -22,6 +24,11 @@ def listens(spark: SparkSession, root: str, mode: str | None = "default") -> Dat
     return clean_listens(raw_plays(spark, root), mode)
 
 
+def listens_of(spark: SparkSession, root: str, artist: str) -> DataFrame:
+    """Cleaned plays that may be of ``artist``: the scan reads only raw names that repair to it."""
+    return clean_listens(raw_plays(spark, root).where(F.col("artist").isin(spellings_of(artist))))
+
+
 def state_codes(spark: SparkSession, root: str) -> DataFrame:
     """``state_codes``: the 50 states and DC."""
     return read_state_codes(spark, table_path(root, "state_codes"))

@@ -12,21 +12,18 @@ after a failure rewrites the same result.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 
-from pyspark import cloudpickle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelens.functions.labels import DURATION_DECIMAL, exact_duration, minutes_of, sum_seconds
+from tunelens.functions.labels import exact_duration, mean_of, minutes_of, sum_seconds
 from tunelens.functions.time import timestamp_to_ms, utc_hour_start
 from tunelens.operators.engagement import is_paid, kpi_labels, with_share
 from tunelens.operators.rankings import top_n
 from tunelens.plans.tables import LISTENS_CTE_SQL
-from tunelens.streaming.sinks import append_version, write_snapshot
+from tunelens.streaming.sinks import publish, read_published, upsert
 
 
 def run_stream(df: DataFrame, output_mode: str, on_batch: Callable[[DataFrame, int], None],
@@ -65,7 +62,7 @@ def start_top_artists(listens: DataFrame, out: str, checkpoint: str, n: int = 10
     counts = listens.groupBy("artist").agg(F.count(F.lit(1)).alias("total_streams"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(top_n(batch, n, "total_streams", "artist"), out)
+        publish(top_n(batch, n, "total_streams", "artist"), out)
 
     return run_stream(counts, "complete", on_batch, checkpoint, **trigger)
 
@@ -80,7 +77,7 @@ def start_artist_state_listens(listens: DataFrame, artist: str, out: str, checkp
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch.select(F.lit(artist).alias("artist"), "state", "listens"), out)
+        publish(batch.select(F.lit(artist).alias("artist"), "state", "listens"), out)
 
     return run_stream(counts, "complete", on_batch, checkpoint, **trigger)
 
@@ -93,7 +90,7 @@ def start_monthly_listening(listens: DataFrame, out: str, checkpoint: str, **tri
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(
+        publish(
             batch.select("year", "month", "subscription", "plays",
                          minutes_of(F.col("seconds")).alias("total_duration")),
             out,
@@ -107,69 +104,41 @@ def start_subscription_share(listens: DataFrame, out: str, checkpoint: str, **tr
     counts = listens.groupBy("subscription").agg(F.count(F.lit(1)).alias("count"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(with_share(batch, []).select("subscription", "count", "percentage", "label"), out)
+        publish(with_share(batch, []).select("subscription", "count", "percentage", "label"), out)
 
     return run_stream(counts, "complete", on_batch, checkpoint, **trigger)
 
 
-def _distinct_users_per_task(batches):
-    # Listeners seen in this task's share of the micro-batch, each once, so a
-    # heavy listener reaches the de-duplication shuffle as a single row.
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    seen = set()
-    for batch in batches:
-        seen.update(pc.unique(batch.column(0)).to_pylist())
-    yield pa.RecordBatch.from_arrays([pa.array(list(seen), type=pa.int64())], names=["userId"])
-
-
 def start_kpis(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Headline figures over all plays so far, as one row with labels.
 
-    Listeners are counted through a streaming de-duplication on ``userId``
-    (a NULL id is one listener), whose state is the set of listeners seen;
-    each is counted once, in the batch that first brings it.  Each task
-    first reduces its plays to the distinct listeners it saw (Arrow batches,
-    no per-row Python), so the de-duplication shuffle carries one row per
-    listener and task however skewed the plays are.  The duration sums are
-    plain running totals with map-side partial sums.  Both branches feed one
-    global aggregation, so each batch emits a single row.
+    The state holds each listener's sums (a NULL id is one listener), combined
+    before the shuffle however skewed the plays are. Changed listeners are
+    merged into the table at ``<out>/listeners``, which gives the figures.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    task_users = listens.select("userId").mapInArrow(_distinct_users_per_task, "userId long")
-    new_users = (
-        task_users.dropDuplicates(["userId"])
-        .select(F.lit(1).alias("u"), F.lit(None).cast("int").alias("n_dur"),
-                F.lit(None).cast(DURATION_DECIMAL).alias("dur"), F.lit(None).cast(DURATION_DECIMAL).alias("paid"))
-    )
-    plays = listens.select(
-        F.lit(0).alias("u"),
-        F.col("duration").isNotNull().cast("int").alias("n_dur"),
-        exact_duration().alias("dur"),
-        F.when(is_paid(), exact_duration()).alias("paid"),
-    )
-    totals = new_users.unionByName(plays).groupBy().agg(
-        F.sum("u").alias("users"), F.sum("n_dur").alias("n_dur"),
-        F.sum("dur").alias("dur"), F.sum("paid").alias("paid"),
+    per_user = listens.groupBy("userId").agg(
+        F.count("duration").alias("n_dur"),
+        sum_seconds("duration").alias("dur"),
+        F.sum(F.when(is_paid(), exact_duration())).alias("paid"),
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        row = batch.select(
-            F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("total_users"),
-            (F.col("dur").cast("double") / F.col("n_dur").cast("double")).alias("avg_duration"),
-            F.col("paid").cast("double").alias("paid_duration"),
+        upsert(batch, f"{out}/listeners", ["userId"])
+        row = read_published(batch.sparkSession, f"{out}/listeners").agg(
+            F.count(F.lit(1)).alias("total_users"),
+            mean_of(F.sum("dur"), F.sum("n_dur")).alias("avg_duration"),
+            F.sum("paid").cast("double").alias("paid_duration"),
         )
-        write_snapshot(kpi_labels(row), out)
+        publish(kpi_labels(row), out)
 
-    return run_stream(totals, "complete", on_batch, checkpoint, **trigger)
+    return run_stream(per_user, "update", on_batch, checkpoint, **trigger)
 
 
 def start_hourly_plays_by_state(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Plays and minutes per (UTC hour, state); a late play updates its own hour.
 
-    Update mode emits only the (hour, state) cells a batch changed; the sink
-    stores them as a new version, so the cost of a batch follows its size.
+    Update mode emits only the (hour, state) cells a batch changed, which are
+    merged into the stored table.
     Every play counts however late, and the state keeps one row per (hour,
     state) seen.
     """
@@ -180,9 +149,9 @@ def start_hourly_plays_by_state(listens: DataFrame, out: str, checkpoint: str, *
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_version(
+        upsert(
             batch.select("window_start", "state", "plays", minutes_of(F.col("seconds")).alias("minutes")),
-            batch_id, out,
+            out, ["window_start", "state"],
         )
 
     return run_stream(hourly, "update", on_batch, checkpoint, **trigger)
@@ -192,8 +161,8 @@ def start_paid_users_upsert(listens: DataFrame, out: str, checkpoint: str, **tri
     """Per listener: first and last play, plays, whether and since when they paid.
 
     The per-listener aggregate is streaming state; each batch emits the
-    listeners it changed, merged into the stored table by ``userId`` as a
-    new version.  NULL listeners are left out.
+    listeners it changed, merged by ``userId`` into the stored table, which
+    holds one row per listener.  NULL listeners are left out.
     """
     per_user = (
         listens.where(F.col("userId").isNotNull())
@@ -208,18 +177,18 @@ def start_paid_users_upsert(listens: DataFrame, out: str, checkpoint: str, **tri
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_version(
+        upsert(
             batch.select("userId", "first_seen", "last_seen", "plays",
                          F.coalesce(F.col("ever_paid"), F.lit(False)).alias("ever_paid"), "first_paid"),
-            batch_id, out,
+            out, ["userId"],
         )
 
     return run_stream(per_user, "update", on_batch, checkpoint, **trigger)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The current result of a snapshot-style stream."""
-    return spark.read.parquet(path)
+    """The current result of a live panel; complete at any time."""
+    return read_published(spark, path)
 
 
 # ------------------------------------------------------------------------

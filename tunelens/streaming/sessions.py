@@ -1,115 +1,29 @@
 """Listening sessions kept current as plays arrive, late plays included.
 
-Per listener, the streaming state holds the listener's sessions as intervals
-(start, end, plays, duration sums), not the plays themselves.  A new play
-that lands within 30 minutes of a session's span joins it, and a late play
-can bridge two sessions into one; because sessions are maximal runs of plays
-with gaps of at most 30 minutes, merging intervals whose gap is at most 30
-minutes gives exactly the sessions of all plays seen so far.
-
-``applyInPandasWithState`` groups each micro-batch's plays by listener and
-hands them, with the stored intervals, to ``update_sessions``; the per-row
-work happens in Arrow batches, and the state is checkpointed with the query.
-Each batch emits the complete session list of the listeners it touched, and
-the sink stores it as a new version of those listeners' rows.
+The stream keeps one row per listener and half hour with plays (see
+``operators.sessions``), not the plays themselves. A late play changes its own
+half hour only; whether it joins or merges sessions follows when the half
+hours are read.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tunelens.functions.time import timestamp_to_ms
-from tunelens.operators.sessions import SESSION_GAP_MS
+from tunelens.operators.sessions import activity_slots, merge_slots, session_table
 from tunelens.streaming.panels import run_stream
-from tunelens.streaming.sinks import append_version, read_latest_groups
-
-# Durations are kept as integer units of 10 microseconds (five decimals), so
-# sums are exact in the state and independent of arrival order.
-UNITS_PER_SECOND = 100_000
-
-STATE_SCHEMA = "starts array<long>, ends array<long>, plays array<long>, units array<long>, n_dur array<long>"
-OUTPUT_SCHEMA = "userId long, start_ms long, end_ms long, plays long, units long, n_dur long"
-
-
-def merge_sorted_intervals(starts, ends, plays, units, n_dur, gap_ms: int = SESSION_GAP_MS):
-    """Merge intervals closer than or exactly ``gap_ms`` apart; arrays in, arrays out.
-
-    Sorted by start, an interval opens a new session when it starts more than
-    ``gap_ms`` after the latest end so far; sums add within a session.
-    """
-    order = np.lexsort((ends, starts))
-    starts, ends = starts[order], ends[order]
-    plays, units, n_dur = plays[order], units[order], n_dur[order]
-    latest_end = np.maximum.accumulate(ends)
-    opens = np.ones(len(starts), dtype=bool)
-    opens[1:] = starts[1:] - latest_end[:-1] > gap_ms
-    first = np.flatnonzero(opens)
-    last = np.append(first[1:], len(starts)) - 1
-    return (
-        starts[first],
-        latest_end[last],
-        np.add.reduceat(plays, first),
-        np.add.reduceat(units, first),
-        np.add.reduceat(n_dur, first),
-    )
-
-
-def update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one listener's new plays into the stored session intervals."""
-    (user_id,) = key
-    frames = list(batches)
-    ts = np.concatenate([b["ts_ms"].to_numpy(dtype="int64") for b in frames])
-    duration = np.concatenate([b["duration"].to_numpy(dtype="float64", na_value=np.nan) for b in frames])
-    known = ~np.isnan(duration)
-    parts = [(ts, ts, np.ones(len(ts), dtype="int64"),
-              np.where(known, np.round(np.nan_to_num(duration) * UNITS_PER_SECOND), 0).astype("int64"),
-              known.astype("int64"))]
-    if state.exists:
-        parts.append(tuple(np.asarray(v, dtype="int64") for v in state.get))
-    merged = merge_sorted_intervals(*[np.concatenate(cols) for cols in zip(*parts)])
-    state.update(tuple(a.tolist() for a in merged))
-    starts, ends, plays, units, n_dur = merged
-    yield pd.DataFrame({"userId": user_id, "start_ms": starts, "end_ms": ends,
-                        "plays": plays, "units": units, "n_dur": n_dur})
+from tunelens.streaming.sinks import append_version, read_latest
 
 
 def start_listening_sessions(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep every listener's sessions current in the versioned table at ``out``.
-
-    The state function travels to the executors by value, so they need only
-    pandas, not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    plays = listens.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
-        "userId", timestamp_to_ms("ts").alias("ts_ms"), "duration"
-    )
-    sessions = plays.groupBy("userId").applyInPandasWithState(
-        update_sessions, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
+    """Keep every listener's active half hours current in the table at ``out``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_version(batch, batch_id, out)
 
-    return run_stream(sessions, "update", on_batch, checkpoint, **trigger)
+    return run_stream(activity_slots(listens), "update", on_batch, checkpoint, **trigger)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The current sessions: ``userId, session_start, session_end, plays, minutes``."""
-    latest = read_latest_groups(spark, path, ["userId"])
-    seconds = F.col("units").cast("double") / F.lit(float(UNITS_PER_SECOND))
-    return latest.select(
-        "userId",
-        F.timestamp_millis("start_ms").alias("session_start"),
-        F.timestamp_millis("end_ms").alias("session_end"),
-        "plays",
-        F.when(F.col("n_dur") > 0, seconds / F.lit(60.0)).alias("minutes"),
-    )
+    return session_table(merge_slots(read_latest(spark, path, ["userId", "slot"])))

@@ -2,29 +2,70 @@
 
 Two layouts:
 
-- *Snapshot*: a small result (a top-10, a share table) recomputed from the
-  query's full state each micro-batch and written whole.  A replayed batch
-  writes the same snapshot again.
-- *Versioned upsert*: large keyed results (per listener, per hour and
-  state).  Each micro-batch appends the new values of the keys it changed
-  into its own ``batch_id`` partition, overwriting that partition if the
-  batch is replayed after a failure.  Readers take, per key, the row of the
-  latest batch: a merge by key that needs no rewrite of earlier files, so a
-  batch costs in proportion to what it changed.  ``compact`` folds the
-  history into one partition when it grows long.
+- *Published table*: each micro-batch stores the whole result as a new
+  version and names it current only once all its files are there, so a reader
+  always sees a complete result. ``publish`` stores a result that the query
+  recomputes; ``upsert`` merges changed rows into the stored ones by key.
+- *Changes*: for keyed results that grow with history. Each micro-batch
+  stores the keys it changed in its own ``batch_id`` partition, which a
+  replayed batch overwrites; ``read_latest`` takes, per key, the last of them.
+  Use it where a key changes in few batches only.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
+#: Versions of a published table that stay readable; the next one takes the oldest one's folder.
+KEPT_VERSIONS = 4
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the result table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def _current_version(spark: SparkSession, path: str) -> int:
+    """Number of the last complete version; 0 before the first."""
+    marks = spark.read.schema("version long").option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true")
+    try:
+        return marks.parquet(f"{path}/published").agg(F.max("version")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Store ``df`` as the next version of the table at ``path``, then make it the current one."""
+    version = _current_version(df.sparkSession, path) + 1
+    place = version % KEPT_VERSIONS
+    df.write.mode("overwrite").parquet(f"{path}/versions/{place}")
+    mark = df.sparkSession.range(1).coalesce(1).select(F.lit(version).cast("long").alias("version"))
+    mark.write.mode("overwrite").parquet(f"{path}/published/{place}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table; it stays readable for the next few versions."""
+    return spark.read.parquet(f"{path}/versions/{_current_version(spark, path) % KEPT_VERSIONS}")
+
+
+def _last_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    # One aggregation with map-side combining; NULL is a key like any other.
+    values = [c for c in rows.columns if c not in keys and c != BATCH_ID]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_last"))
+    return last.select(*keys, *[F.col("_last")[c].alias(c) for c in values])
+
+
+def upsert(changed: DataFrame, path: str, keys: list[str]) -> None:
+    """Merge ``changed`` rows into the published table, which holds one row per key.
+
+    Merging the same rows again changes nothing. Each batch rewrites the
+    table, so choose the trigger by the table's size.
+    """
+    spark = changed.sparkSession
+    if _current_version(spark, path):
+        stored = read_published(spark, path).withColumn(BATCH_ID, F.lit(0))
+        changed = _last_by_key(stored.unionByName(changed.withColumn(BATCH_ID, F.lit(1))), keys)
+    publish(changed, path)
 
 
 def append_version(df: DataFrame, batch_id: int, path: str) -> None:
@@ -38,32 +79,6 @@ def append_version(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Per key, the values written by the latest batch that changed it.
-
-    One aggregation with map-side combining: ``max_by`` keeps, per key, the
-    row of the greatest ``batch_id``.
-    """
-    versions = spark.read.parquet(path)
-    values = [c for c in versions.columns if c not in keys and c != BATCH_ID]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_latest")
-    )
-    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
-
-
-def read_latest_groups(spark: SparkSession, path: str, group: list[str]) -> DataFrame:
-    """Rows of the latest batch per ``group``, when a batch rewrites whole groups.
-
-    Used where one key owns a varying set of rows, such as a listener's
-    sessions: the latest batch that touched the listener holds all of them.
-    """
-    versions = spark.read.parquet(path)
-    last = versions.groupBy(*group).agg(F.max(BATCH_ID).alias("_last"))
-    joined = versions.join(last, on=group, how="inner")
-    return joined.where(F.col(BATCH_ID) == F.col("_last")).drop(BATCH_ID, "_last")
-
-
-def compact(spark: SparkSession, path: str, keys: list[str], target: str, batch_id: int) -> None:
-    """Write the latest rows per key as a single version into ``target``."""
-    append_version(read_latest(spark, path, keys), batch_id, target)
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Per key, the values written by the latest batch that changed it."""
+    return _last_by_key(spark.read.parquet(path), keys)
