@@ -91,6 +91,18 @@ def test_wordings_are_found_despite_changes():
     assert [x.label for x in spans[0]] == ["mit"] and 1 not in spans
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Released under the MIT License.", "mit"), ("Licensed under the Apache License, Version 2.0.", "apache-2.0"),
+    ("Licensed under the Apache License, Version 1.1.", "apache-1.1"), ("Distributed under the 3-Clause BSD licence", "bsd"),
+    ("Available under the terms of the Mozilla Public License 2.0", "mpl-2.0"), ("SPDX-License-Identifier: ISC", "isc"),
+    ("licensed under CC BY-NC-SA 4.0", "cc-by-nc-sa"), ("Released under the GNU Lesser General Public License", "lgpl"),
+    ("published under CC0", "cc0"), ("Released under the Unlicense", "unlicense"),
+])
+def test_one_sentence_notices_are_found(text, label):
+    _, spans = licenses._scanner().scan(hash_words(pa.array([f"Some words. {text} More words.", "released under the bridge"]), ALPHANUMERIC))
+    assert [(x.label, x.share) for x in spans[0]] == [(label, 1.0)] and 1 not in spans
+
+
 def test_slices_hold_every_row_once():
     batch = pa.record_batch({"id": [1, 2, 3, 4], "text": ["a" * 10, None, "b" * 50, "c"]})
     parts = list(sliced(iter([batch]), 1, 12))

@@ -60,6 +60,38 @@ TEMPLATES = {
     ),
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
+#: What stands before a licence's name in a one-sentence notice, such as "Released under the MIT License".
+OPENINGS = ("under", "under the", "under a", "under an", "under terms of the", "under the terms of", "under the terms of the", "SPDX-License-Identifier:")
+#: Names of licences in such notices.
+NAMES = {
+    "agpl": ("GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"),
+    "apache-1.1": ("Apache License, Version 1.1", "Apache License 1.1", "Apache Software License, Version 1.1", "Apache-1.1"),
+    "apache-2.0": ("Apache License", "Apache Software License", "Apache 2.0", "Apache 2", "Apache v2", "Apache Public License", "ASL 2.0"),
+    "bsd": (
+        "BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "two-clause BSD", "three-clause BSD",
+        "BSD-style license", "new BSD license", "modified BSD license", "revised BSD license", "simplified BSD license",
+    ),
+    "cc-by": ("CC BY", "Creative Commons Attribution"),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-Non-Commercial"),
+    "cc-by-nc-nd": ("CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives", "Creative Commons Attribution-NonCommercial-NoDerivs"),
+    "cc-by-nc-sa": ("CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike"),
+    "cc0": ("CC0", "CC-0", "Creative Commons Zero", "Creative Commons CC0"),
+    "gpl": ("GNU General Public License", "General Public License", "GNU GPL", "GNU Public License", "GPL", "GPLv2", "GPLv3"),
+    "isc": ("ISC License", "ISC"),
+    "lgpl": ("GNU Lesser General Public License", "Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv2", "LGPLv3"),
+    "mit": ("MIT License", "MIT", "Expat License", "MIT/Expat License", "MIT-style license", "MIT Open Source License"),
+    "mpl-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    "mpl-2.0": ("Mozilla Public License", "MPL", "MPLv2"),
+    "unlicense": ("Unlicense",),
+}
+
+
+def one_sentence_notices() -> dict[str, str]:
+    """Every opening with every name, in both spellings of "license", and the licence's label."""
+    named = {spelling: label for label, names in NAMES.items() for x in names for spelling in (x, x.replace("icense", "icence"))}
+    return {f"{opening} {name}": label for name, label in named.items() for opening in OPENINGS}
 
 
 @dataclass
@@ -143,23 +175,28 @@ class Span:
 
 
 class LicenseScanner:
-    """Finds phrases exactly and wordings in spans of long shared passages.
+    """Finds phrases and short notices exactly, and wordings in spans of long shared passages.
 
     A wording's span joins passages of ``passage`` words or more that are at
     most ``gap`` words apart. It counts once they cover ``share`` of the wording.
+    A notice counts only as a whole, since its last words tell the licence.
     """
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str], passage: int = 5, gap: int = 12, share: float = 0.5) -> None:
+    def __init__(
+        self, phrases: dict[str, str], templates: dict[str, str], notices: dict[str, str] | None = None,
+        passage: int = 5, gap: int = 12, share: float = 0.5,
+    ) -> None:
+        notices = notices or {}
         self.passage, self.gap, self.share = passage, gap, share
-        self.labels = [*phrases.values(), *templates]
-        texts = [hash_phrase(x, ALPHANUMERIC) for x in [*phrases, *templates.values()]]
+        self.labels = [*phrases.values(), *notices.values(), *templates]
+        texts = [hash_phrase(x, ALPHANUMERIC) for x in [*phrases, *notices, *templates.values()]]
         self.sizes = [len(x) for x in texts]
         self.vocabulary = np.unique(np.concatenate(texts))
         coded = [np.searchsorted(self.vocabulary, x).tolist() for x in texts]
         self.automaton = SuffixAutomaton(coded)
         self.pairs = np.unique([a * len(self.vocabulary) + b for x in coded for a, b in zip(x, x[1:], strict=False)])
-        self.n_phrases = len(phrases)
-        for number, words in enumerate(coded[:self.n_phrases]):
+        self.n_phrases, self.n_exact = len(phrases), len(phrases) + len(notices)
+        for number, words in enumerate(coded[:self.n_exact]):
             for state, _ in self.automaton.statistics(words):
                 pass
             self.automaton.states[state].phrases.add(number)
@@ -178,22 +215,40 @@ class LicenseScanner:
             yield row, start - int(words.first[row]), code[start:end].tolist()
 
     def scan(self, words: Words) -> tuple[dict[int, list[tuple[int, str]]], dict[int, list[Span]]]:
-        """Places of phrases (first word, label) and spans of wordings, by document."""
-        phrases, matches = defaultdict(list), defaultdict(lambda: defaultdict(list))
+        """Places of phrases (first word, label) and spans of notices and wordings, by document."""
+        phrases, notices, matches = defaultdict(list), defaultdict(list), defaultdict(lambda: defaultdict(list))
         states = self.automaton.states
         for row, start, codes in self.passages(words):
             found = list(self.automaton.statistics(codes))
             for place, (state, length) in enumerate(found):
                 for suffix in self.automaton.suffixes(state):
-                    phrases[row] += [
-                        (start + place + 1 - self.sizes[x], self.labels[x]) for x in states[suffix].phrases if self.sizes[x] <= length
-                    ]
+                    for x in states[suffix].phrases:
+                        begin = start + place + 1 - self.sizes[x]
+                        if self.sizes[x] <= length and x < self.n_phrases:
+                            phrases[row].append((begin, self.labels[x]))
+                        elif self.sizes[x] <= length:
+                            notices[row].append(Span(self.labels[x], begin, start + place + 1, 1.0))
                 if length >= self.passage and (place + 1 == len(found) or found[place + 1][1] <= length):
                     end = start + place + 1
                     for text in states[state].texts:
-                        if text >= self.n_phrases:
+                        if text >= self.n_exact:
                             matches[row][text].append((end - length, end))
-        return phrases, {row: list(self._spans(by_text)) for row, by_text in matches.items()}
+        spans = {row: list(self._spans(by_text)) for row, by_text in matches.items()}
+        for row, found in notices.items():
+            spans[row] = [*self._apart(found, spans.get(row, [])), *spans.get(row, [])]
+        return phrases, spans
+
+    @staticmethod
+    def _apart(notices: list[Span], wordings: list[Span]) -> Iterator[Span]:
+        """Notices that are not part of a longer one, nor of the same licence's wording."""
+        last, covered = 0, defaultdict(list)
+        for x in wordings:
+            covered[x.label].append(x)
+        for own in sorted(set(notices), key=lambda x: (x.start, -x.end)):
+            if own.end > last:
+                last = own.end
+                if not any(x.start <= own.start and own.end <= x.end for x in covered[own.label]):
+                    yield own
 
     def _spans(self, by_text: dict[int, list[tuple[int, int]]]) -> Iterator[Span]:
         for text, found in by_text.items():
@@ -209,17 +264,18 @@ class LicenseScanner:
 
 @cache
 def _scanner() -> LicenseScanner:
-    return LicenseScanner(PHRASES, TEMPLATES)
+    return LicenseScanner(PHRASES, TEMPLATES, one_sentence_notices())
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with the licence phrases and wordings in it.
+    """One row per document with the licence phrases, one-sentence notices and wordings in it.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (the first words of the first and last of
-    them, from 0, else null), ``base_labels``, ``labels`` (of phrases and
-    wordings; distinct, sorted, joined by commas), ``score`` (the largest share
-    of a wording that is present; 1 for a phrase) and ``spans`` of wordings.
+    them, from 0, else null), ``base_labels``, ``labels`` (of phrases, notices
+    and wordings; distinct, sorted, joined by commas), ``score`` (the largest
+    share of a wording that is present; 1 for a phrase or notice) and ``spans``
+    of notices and wordings.
     Words are runs of letters, digits and non-ASCII characters, compared
     without the case of A-Z. Null and empty texts have no words; repeated rows
     are scanned each. Other columns are ignored.
