@@ -68,6 +68,15 @@ def test_formats_separate_held_out_credentials_from_words():
     assert sum(model.score(x) > 0.5 for x in words[200:]) == 0
 
 
+def test_formats_are_learned_from_every_kind(spark):
+    """Many strings of one kind leave room for the others, and ordinary words are taken from the whole alphabet."""
+    texts = [f"{n:04d}{n * 7919:012x}" for n in range(5000)] + [f"AKIA{n:016d}" for n in range(20)]
+    texts += [f"{x}{'ordinary' * 2}{y}{z}" for x in "abcdefghijklmnopqrstuvwxyz" for y in "abcdefghij" for z in "abcdefghij"]
+    formats = secrets.learn_formats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), sample_docs=10_000)
+    assert {"hex", "access"} <= formats.credentials.keys()
+    assert formats.ordinary.nodes[0].uses["z"] > formats.ordinary.nodes[0].uses["f"]
+
+
 def test_words_and_phrases_equal_plain_search():
     rng = random.Random(4)
     parts = ["CC", "by", "all", "Rights", "reserved", "general", "public", "license", "é", "x1", "-", " ", "\n", "_"]

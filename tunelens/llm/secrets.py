@@ -16,9 +16,10 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelens.llm.spans import Span, overlaps, sampled, scan_spans
-from tunelens.llm.storage import map_batches
+from tunelens.llm.storage import checkpointed, map_batches
 
 PATTERN_KINDS = ("assign", "access", "hex")
 #: ``format`` marks finds of the automata.
@@ -87,7 +88,7 @@ class FormatAutomaton:
         while True:
             edge = next(((a, s, b) for a in settled for s, b in sorted(self.nodes[a].next.items()) if b not in seen), None)
             if edge is None:
-                return
+                break
             source, symbol, node = edge
             for known in settled:
                 if self._alike(known, node):
@@ -97,6 +98,10 @@ class FormatAutomaton:
             else:
                 settled.append(node)
                 seen.add(node)
+        number = {node: n for n, node in enumerate(settled)}
+        self.nodes = [self.nodes[x] for x in settled]
+        for node in self.nodes:
+            node.next = {symbol: number[x] for symbol, x in node.next.items()}
 
     def _differ(self, hits: int, total: int, other_hits: int, other_total: int) -> bool:
         bound = math.sqrt(math.log(2 / self.alpha) / 2) * (1 / math.sqrt(total) + 1 / math.sqrt(other_total))
@@ -162,9 +167,11 @@ def _candidates(text: str, base: list[Span]) -> Iterator[Span]:
             yield Span("format", *found.span())
 
 
-def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 5000, sample_strings: int = 4000) -> SecretFormats:
-    """Infer the automata from at most ``sample_strings`` strings of at most ``sample_docs`` documents.
+def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 5000, sample_strings: int = 2000) -> SecretFormats:
+    """Infer the automata from at most ``sample_docs`` documents.
 
+    Of each kind of credential, of ordinary strings with digits and of those
+    without, at most ``sample_strings`` are taken, chosen by a hash.
     Finds of the patterns are the labelled credentials; long words outside
     them are ordinary. The threshold lies above every ordinary string's score.
     """
@@ -174,13 +181,14 @@ def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
             for own in (x or "" for x in batch.column(0).to_pylist()):
                 base = find_secrets(own)
                 rows += [(x.kind, re.split("""[:=]\\s*["']?""", own[x.start:x.end], maxsplit=1)[-1][:128]) for x in base]
-                rows += [("", x[0][:128]) for x in _CANDIDATE.finditer(own) if not overlaps(*x.span(), base)][:20]
+                rows += [("", x[0][:128]) for x in _CANDIDATE.finditer(own) if not overlaps(*x.span(), base)]
             yield pa.record_batch([pa.array([x[k] for x in rows], pa.string()) for k in range(2)], ["kind", "value"])
 
-    strings = map_batches(sampled(docs, key, sample_docs).select(text), label, "kind string, value string").distinct()
+    strings = checkpointed(map_batches(sampled(docs, key, sample_docs).select(text), label, "kind string, value string").distinct())
+    groups = [*(F.col("kind") == x for x in PATTERN_KINDS), *((F.col("kind") == "") & (F.col("value").rlike("[0-9]") == x) for x in (True, False))]
     found = [
-        tuple(row) for part in (strings.filter("kind != ''"), strings.filter("kind = ''"))
-        for row in part.orderBy("value", "kind").limit(sample_strings // 2).collect()
+        tuple(row) for group in groups
+        for row in strings.filter(group).orderBy(F.xxhash64("value"), "value").limit(sample_strings).collect()
     ]
     by_kind = {kind: [value for own, value in found if own == kind] for kind in PATTERN_KINDS}
     ordinary = [value for kind, value in found if not kind]
