@@ -68,6 +68,22 @@ def test_formats_separate_held_out_credentials_from_words():
     assert sum(model.score(x) > 0.5 for x in words[200:]) == 0
 
 
+def test_credentials_that_no_pattern_covers_are_found(spark):
+    """Unlabelled keys are reported although the formats are learned from the texts that hold them."""
+    rng = random.Random(5)
+
+    def drawn(alphabet, *sizes):
+        return "-".join("".join(rng.choice(alphabet) for _ in range(n)) for n in sizes)
+
+    mixed = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"
+    keys = [drawn("0123456789abcdef", 8, 4, 4, 4, 12) for _ in range(60)] + [f"Kx7{drawn(mixed, 32)}" for _ in range(60)]
+    texts = [f"the {drawn('aeioustrn', 14)} at {drawn('aeioustrn', 12)}{n % 10}.example.com on 2024-0{n % 9 + 1}-1{n % 7}T0{n % 8}" for n in range(600)]
+    texts += [f'{drawn("aeioustrn", 13)} token = "{drawn("0123456789abcdef", 40)}"' for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate(texts), *((1000 + n, f"use {x} here") for n, x in enumerate(keys))], "doc_id long, text string")
+    found = {x.doc_id: x.spans for x in secrets.scan_secrets(docs, secrets.learn_formats(docs)).collect() if "format" in x.spans}
+    assert len([x for x in found if x >= 1000]) >= 118 and not [x for x in found if x < 1000]
+
+
 def test_formats_are_learned_from_every_kind(spark):
     """Many strings of one kind leave room for the others, and ordinary words are taken from the whole alphabet."""
     texts = [f"{n:04d}{n * 7919:012x}" for n in range(5000)] + [f"AKIA{n:016d}" for n in range(20)]

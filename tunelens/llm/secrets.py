@@ -2,15 +2,17 @@
 
 Labelled credentials are merged, state by state, into probabilistic automata
 (the ALERGIA method). Another automaton learns ordinary long words the same
-way. A candidate is a secret if the credentials' automaton explains it far
-better.
+way, without those that look like credentials no pattern covers. A candidate
+is a secret if the credentials' automaton explains it far better.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
-from collections import Counter
+import string
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,6 +32,7 @@ _ACCESS = re.compile("AKIA[A-Z0-9]++")
 _HEX = re.compile("[0-9a-f]{16,}+")
 _CANDIDATE = re.compile("[A-Za-z0-9+/_.=-]{12,}+")
 _DIGIT = re.compile("[0-9]")
+_LETTER_OR_DIGIT = re.compile("[A-Za-z0-9]")
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -167,13 +170,52 @@ def _candidates(text: str, base: list[Span]) -> Iterator[Span]:
             yield Span("format", *found.span())
 
 
+def _random_keys(count: int = 400, length: int = 32) -> list[str]:
+    """Keys of random letters and digits, the format of credentials that no labelled one resembles; the same ones each time."""
+    rng = random.Random(0)
+    return ["".join(rng.choices(string.ascii_letters + string.digits, k=length)) for _ in range(count)]
+
+
+def _agreement(strings: list[str]) -> float:
+    """How often two of these equally long strings have the same letter or digit at a place."""
+    places = [Counter(x) for x in zip(*strings) if _LETTER_OR_DIGIT.match(x[0])]
+    pairs = len(strings) * (len(strings) - 1) * len(places)
+    return sum(n * (n - 1) for x in places for n in x.values()) / pairs if pairs else 0.0
+
+
+def _ordinary(strings: list[str], credentials: dict[str, FormatAutomaton], agreement: float = 0.35) -> list[str]:
+    """Ordinary strings: the unlabelled ones without those that may be credentials.
+
+    Strings with digits are left out if credentials explain them better than
+    words without digits do, unless strings of their layout agree in many
+    places, as dates do and keys do not. Every fifth word is also given with a
+    number after it, so that digits alone do not make a word look like a key.
+    """
+    found, layouts = [x for x in strings if not _DIGIT.search(x)], defaultdict(list)
+    found += [f"{x}{('', '.', '-', '/')[n % 4]}{n * 7919 % 10 ** (n // 4 % 4 + 1)}" for n, x in enumerate(found[::5])]
+    model = SecretFormats(credentials, FormatAutomaton(found), 0.0)
+    for text in strings:
+        if _DIGIT.search(text):
+            layouts[_LETTER_OR_DIGIT.sub("x", text)].append(text)
+    for group in layouts.values():
+        alike = _agreement(group) >= agreement
+        found += [x for x in group if alike or model.score(x) <= 0]
+    return found
+
+
+def _quantile(values: list[float], share: float, default: float) -> float:
+    return sorted(values)[round(share * (len(values) - 1))] if values else default
+
+
 def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 5000, sample_strings: int = 2000) -> SecretFormats:
     """Infer the automata from at most ``sample_docs`` documents.
 
     Of each kind of credential, of ordinary strings with digits and of those
     without, at most ``sample_strings`` are taken, chosen by a hash.
-    Finds of the patterns are the labelled credentials; long words outside
-    them are ordinary. The threshold lies above every ordinary string's score.
+    Finds of the patterns are the labelled credentials. Long strings outside
+    them are ordinary, but for those that may be credentials themselves. One
+    in five strings is not learned from: the threshold lies above the scores of
+    99% of such ordinary strings, and below those of 95% of such credentials.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,9 +233,16 @@ def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
         for row in strings.filter(group).orderBy(F.xxhash64("value"), "value").limit(sample_strings).collect()
     ]
     by_kind = {kind: [value for own, value in found if own == kind] for kind in PATTERN_KINDS}
-    ordinary = [value for kind, value in found if not kind]
-    model = SecretFormats({k: FormatAutomaton(v) for k, v in by_kind.items() if v}, FormatAutomaton(ordinary), 0.0)
-    model.threshold = max([0.5, *(model.score(x) + 0.25 for x in ordinary)])
+
+    def taught(values: list[str]) -> list[str]:
+        return [x for n, x in enumerate(values) if n % 5 != 4]
+
+    credentials = {k: FormatAutomaton(taught(v)) for k, v in by_kind.items() if v} | {"random": FormatAutomaton(_random_keys())}
+    ordinary = _ordinary([value for kind, value in found if not kind], credentials)
+    model = SecretFormats(credentials, FormatAutomaton(taught(ordinary)), 0.0)
+    highest = _quantile([model.score(x) for x in ordinary[4::5]], 0.99, -math.inf) + 0.25
+    lowest = _quantile([model.score(x) for v in by_kind.values() for x in v[4::5]], 0.05, math.inf)
+    model.threshold = max(0.5, min(highest, lowest))
     return model
 
 
