@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
 stage before it kept. All but the last return documents with their columns.
-Rows without an id are never taken for copies of others.
+Rows are judged and removed one by one, also if their ids are null or repeated.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tunelens.llm.decontamination import find_overlap
 from tunelens.llm.exact_duplicates import exact_duplicates
 from tunelens.llm.near_duplicates import near_duplicates
 from tunelens.llm.packing import pack_documents
-from tunelens.llm.storage import shared_dir, without
+from tunelens.llm.storage import shared_dir, with_row_keys, without
 from tunelens.llm.tokens import default_tokenizer
 from tunelens.llm.toxicity import DECISION, fitted_on, score_toxicity
 
@@ -29,17 +29,20 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents whose texts are equal but for white space."""
-    return without(docs, exact_duplicates(docs).filter("NOT kept"))
+    rows = with_row_keys(docs)
+    return without(rows, exact_duplicates(rows, key="row_key").filter("NOT kept"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    return without(docs, near_duplicates(docs).filter("NOT kept"))
+    rows = with_row_keys(docs)
+    return without(rows, near_duplicates(rows, key="row_key").filter("NOT kept"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold at least half of a benchmark item."""
-    return without(docs, find_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = with_row_keys(docs)
+    return without(rows, find_overlap(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="row_key"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -188,3 +188,24 @@ def test_pipeline_removes_what_it_should(spark):
         assert kept.columns == docs.columns and kept.join(docs, "doc_id", "left_anti").count() == 0
     assert 0 < corpus_pipeline.run(spark, root).select("doc_id").distinct().count() < docs.count()
     assert pa.types.is_int64(docs.select("doc_id").toArrow().schema.field(0).type)
+
+
+def test_rows_are_removed_whatever_their_ids_are(spark, scratch_dir):
+    import corpus_pipeline
+
+    rng = random.Random(10)
+    one, two, three, item = (" ".join(_words(rng, 60)) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+
+    def kept(stage, *rows):
+        docs = spark.createDataFrame([(n, x, "en", "s", len(x), "k", "l") for n, x in rows], SCHEMA)
+        return sorted(stage(spark, docs, scratch_dir).select("doc_id", "text").toArrow().to_pylist(), key=str)
+
+    def expected(*rows):
+        return sorted(({"doc_id": n, "text": x} for n, x in rows), key=str)
+
+    for stage, copy in ((corpus_pipeline.remove_copies, one), (corpus_pipeline.remove_near_copies, f"{one} end")):
+        rows = [(1, one), (1, one), (None, copy), (2, copy), (2, two), (None, three)]
+        assert kept(stage, *rows) == expected((1, one), (2, two), (None, three))
+    rows = [(1, f"{one} {item}"), (1, two), (None, item), (None, three)]
+    assert kept(corpus_pipeline.remove_benchmark, *rows) == expected((1, two), (None, three))

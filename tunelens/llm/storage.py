@@ -75,6 +75,19 @@ def ready_to_join(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but those whose ``doc_id`` is in ``ids``; a null id is in none."""
-    return docs.join(ready_to_join(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that is different in every row and in the order of ``doc_id``, nulls last.
+
+    It is the id itself where no id is null or repeated. Otherwise the rows are
+    sorted, numbered and stored, so that a row has the same key in every read.
+    """
+    odd = docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1")
+    if odd.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return checkpointed(docs.orderBy(F.col("doc_id").asc_nulls_last()).withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` but those whose ``row_key`` is a ``doc_id`` in ``found``; the key is dropped."""
+    keys = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(ready_to_join(keys), "row_key", "left_anti").select([x for x in rows.columns if x != "row_key"])
