@@ -96,7 +96,7 @@ def test_reordered_benchmark_passages_are_found(spark):
     ]
     for block_bytes in (1 << 20, 300):
         found = decontamination.find_overlap(_docs(spark, texts), benchmark, block_bytes=block_bytes).collect()
-        assert {(x.doc_id, x.item_id, x.coverage) for x in found} == {(1, 0, 1.0), (2, 1, 1.0), (4, 5, 1.0)}
+        assert {(x.doc_id, x.item_id, x.coverage) for x in found} == {(1, 0, 1.0), (2, 1, 1.0), (4, 5, 1.0), (7, 5, 1.0)}
 
 
 def test_tiles_do_not_overlap():

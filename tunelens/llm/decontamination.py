@@ -51,7 +51,10 @@ def tile(pairs: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
 
 @dataclass(frozen=True)
 class TestItems:
-    """Every seed of a block of test items, sorted by hash, with its item and place."""
+    """Every seed of a block of test items, sorted by hash, with its item and place.
+
+    An item with fewer words than a seed is one seed of its own length.
+    """
 
     ids: list
     sizes: np.ndarray
@@ -70,7 +73,10 @@ class TestItems:
 
     def shared(self, words: Words, seed: int) -> Iterator[tuple[int, int, np.ndarray]]:
         """Document, item and their shared seeds' places, for all that share any."""
-        seeds = words.shingles(seed)
+        for width in np.unique(np.minimum(self.sizes[self.sizes > 0], seed)).tolist():
+            yield from self._shared(words.shingles(width, short=False))
+
+    def _shared(self, seeds: Words) -> Iterator[tuple[int, int, np.ndarray]]:
         left = np.searchsorted(self.seeds, seeds.hashes, side="left")
         hits = np.flatnonzero(self.seeds[np.minimum(left, len(self.seeds) - 1)] == seeds.hashes) if len(self.seeds) else left[:0]
         if not len(hits):
@@ -96,7 +102,7 @@ def find_overlap(
     Returns one row per such document and item: ``doc_id``, ``item_id``,
     ``coverage``, ``n_tiles`` and ``first_word`` (of the first passage in the
     document, from 0). Only passages of ``seed`` words or more count; a shorter
-    item is found only where it is the whole document. Words are runs of
+    item is found where all its words stand in a row. Words are runs of
     letters, digits and non-ASCII characters without the case of A-Z, so
     punctuation and layout make no difference. Null and empty texts hold and
     match nothing; repeated documents give rows each, and so do repeated items.
