@@ -153,6 +153,36 @@ def test_bins_are_few():
     assert sum(n for _, n in bins) <= min(sum(n for _, n in best_fit), 1.02 * max(-(-lengths.sum() // 2048), (lengths > 1024).sum()))
 
 
+def _fewest_bins(lengths, capacity):
+    """By trying every bin for every piece."""
+    best = len(lengths)
+
+    def place(at, spaces):
+        nonlocal best
+        if len(spaces) >= best:
+            return
+        if at == len(lengths):
+            best = len(spaces)
+            return
+        for space in {x for x in spaces if x >= lengths[at]}:
+            rest = list(spaces)
+            rest.remove(space)
+            place(at + 1, [*rest, space - lengths[at]])
+        place(at + 1, [*spaces, capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_small_packings_need_the_fewest_bins():
+    rng = random.Random(11)
+    for _ in range(300):
+        lengths = sorted((rng.randint(3, 16) for _ in range(rng.randint(6, 11))), reverse=True)
+        bins = packing.complete_bins(np.bincount(lengths, minlength=31), 30)
+        assert sorted((x for filling, n in bins for x in filling * n), reverse=True) == lengths
+        assert sum(n for _, n in bins) == _fewest_bins(lengths, 30), lengths
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     texts = [None, "", *("word " * n for n in (1, 5000, 70_000, 3))]
     files = token_files.write_token_files(_docs(spark, texts).repartition(3), scratch_dir, default_tokenizer(), end_id=1, width=64)

@@ -70,39 +70,62 @@ class _Stock:
             self.lengths = np.flatnonzero(self.counts)
             self._refit()
 
-    def fillings(self, capacity: int, most: int = 4) -> list[tuple[int, ...]]:
-        """Undominated fillings around the longest piece, those with least waste first.
+    def fillings(self, capacity: int) -> Iterator[tuple[int, ...] | None]:
+        """Every undominated filling around the longest piece, one at a time; None where a step finds none.
 
-        The space beside it takes the longest pieces that fit until two more
-        can close it; every closing pair is compared. A pair is dominated, and
-        left out, if another leaves less space with as long a first piece.
+        The first ones take the longest pieces that fit until two more can
+        close the space, those with least waste first. All others follow. A
+        filling is dominated, and left out, if its pieces fit into those of
+        another one. The stock must be the same whenever the next is taken.
         """
-        filling = [int(self.lengths[-1])]
-        self.counts[filling[0]] -= 1
-        space = capacity - filling[0]
+        start = (int(self.lengths[-1]),)
+        filling, space = start, capacity - start[0]
+        self._take(start, -1)
         while (next_ := self._left(space)) and space - next_ >= 2 * next_:
-            filling.append(next_)
+            filling += (next_,)
             self.counts[next_] -= 1
             space -= next_
-        first = self.lengths[(self.lengths <= space) & (self.counts[self.lengths] > 0)]
-        second = self.fits[space - first]
-        alone = (self.counts[second] < 1 + (first == second)) & (second > 0)
-        second = np.where(alone, 0, second)
+        pairs = self._pairs(space, space)
+        self._take(filling, 1)
+        known = {(*filling, *x) for x in pairs}
+        yield from ((*filling, *x) for x in pairs)
+        open_ = [(start, capacity - start[0], start[0])]
+        while open_:
+            filling, space, longest = open_.pop()
+            self._take(filling, -1)
+            next_ = self._left(min(space, longest))
+            pairs = self._pairs(space, longest, whole=True) if longest == filling[-1] else []
+            self._take(filling, 1)
+            if next_ and space > next_:
+                open_ += [(filling, space, next_ - 1), ((*filling, next_), space - next_, next_)]
+            yield None
+            yield from ((*filling, *x) for x in pairs if (*filling, *x) not in known and (len(x) == 2 or filling == start))
+
+    def _take(self, filling: tuple[int, ...], times: int) -> None:
         for length in filling:
-            self.counts[length] += 1
+            self.counts[length] += times
+
+    def _pairs(self, space: int, longest: int, whole: bool = False) -> list[tuple[int, ...]]:
+        """Undominated ways to fill ``space`` with at most two pieces up to ``longest``, the fullest first.
+
+        With ``whole``, only those that leave no space for another piece.
+        """
+        left = self.lengths[self.counts[self.lengths] > 0]
+        first = left[left <= min(space, longest)]
         if not len(first):
-            return [tuple(filling)]
-        total = first + second
-        order = np.lexsort((-np.maximum(first, second), -total))
-        found, longest = [], 0
-        for k in order[:64]:
-            pair = sorted((int(first[k]), int(second[k])), reverse=True)
-            if pair[0] > longest:
-                longest = pair[0]
-                found.append((*filling, *(x for x in pair if x)))
-            if len(found) == most:
-                break
-        return found
+            return [] if whole and len(left) and left[0] <= space else [()]
+        place = np.searchsorted(first, space - first, side="right") - 1
+        place -= (place >= 0) & (first[place] == first) & (self.counts[first] < 2)
+        second = np.where(place >= 0, first[place], 0)
+        high, low = np.maximum(first, second), np.minimum(first, second)
+        order = np.lexsort((-low, -high))
+        high, low = high[order], low[order]
+        best = np.concatenate([[True], low[1:] > np.maximum.accumulate(low)[:-1]])
+        if whole:
+            best &= (space - high - low < left[0]) | (low == 0)
+        high, low = high[best], low[best]
+        order = np.lexsort((-high, -high - low))
+        return [(a, b) if b else (a,) for a, b in zip(high[order].tolist(), low[order].tolist(), strict=True)]
 
     def _left(self, space: int) -> int:
         length = int(self.fits[space]) if space > 0 else 0
@@ -136,7 +159,8 @@ def complete_bins(counts: np.ndarray, capacity: int, effort: int = 20_000) -> li
     Branch and bound over bins: each step fills bins around the longest piece
     left and repeats that filling as often as pieces allow. The best solution
     so far, at first the best-fit one, bounds the waste that a branch may
-    gather. The search ends at the lower bound or after ``effort`` steps.
+    gather. The search ends at the lower bound, after ``effort`` steps, or when
+    every undominated filling has been tried.
     Returns fillings with how often each is used.
     """
     total = int(np.dot(counts, np.arange(len(counts))))
@@ -146,14 +170,16 @@ def complete_bins(counts: np.ndarray, capacity: int, effort: int = 20_000) -> li
     open_ = [stock.fillings(capacity)] if total else []
     while open_ and used > least and effort:
         effort -= 1
-        if not open_[-1]:
+        filling = next(open_[-1], ())
+        if filling is None:
+            continue
+        if not filling:
             open_.pop()
             if path:
                 filling, times = path.pop()
                 stock.change(filling, times)
                 waste -= times * (capacity - sum(filling))
             continue
-        filling = open_[-1].pop(0)
         times = stock.times(filling)
         lost = times * (capacity - sum(filling))
         if waste + lost > (used - 1) * capacity - total:
@@ -165,7 +191,7 @@ def complete_bins(counts: np.ndarray, capacity: int, effort: int = 20_000) -> li
             open_.append(stock.fillings(capacity))
         else:
             best, used = list(path), sum(n for _, n in path)
-            open_.append([])
+            open_.append(iter(()))
     return best
 
 
