@@ -42,10 +42,10 @@ class WordRule:
     codes: np.ndarray
 
     @classmethod
-    def excluding(cls, separators: bytes) -> WordRule:
-        """Words are runs of anything but ``separators`` (ASCII) after A-Z became a-z."""
+    def excluding(cls, separators: bytes, folded: bool = True) -> WordRule:
+        """Words are runs of anything but ``separators`` (ASCII), if ``folded`` after A-Z became a-z."""
         fold = np.arange(256)
-        fold[65:91] += 32
+        fold[65:91] += 32 * folded
         member = np.ones(256, dtype=bool)
         member[list(separators)] = False
         return cls(member[fold], _BYTE_CODES[fold])
@@ -55,6 +55,8 @@ class WordRule:
 ALPHANUMERIC = WordRule.excluding(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 #: Runs of anything but ASCII white space.
 SPACED = WordRule.excluding(b" \t\n\x0b\x0c\r")
+#: The same with capital letters as they are.
+WRITTEN = WordRule.excluding(b" \t\n\x0b\x0c\r", folded=False)
 
 
 @dataclass(frozen=True)
