@@ -38,7 +38,7 @@ def _texts(rng):
 @pytest.mark.parametrize("width, crowded", [(20, 1000), (20, 3), (3, 1000), (6, 2), (1, 10)])
 def test_equals_search_over_all_windows(spark, width, crowded):
     texts = _texts(random.Random(width))
-    docs = spark.createDataFrame(list(enumerate(texts)), "row_key long, text string").repartition(5)
+    docs = spark.createDataFrame(list(enumerate(texts)), "row_key long, text string").selectExpr("*", "row_key doc_id").repartition(5)
     hidden = [set() for _ in texts]
     for row, start, stop in repeated_passages(docs, width, crowded, stretches_per_task=500).collect():
         hidden[row] |= set(range(start, stop))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.storage import checkpointed, map_batches, ready_to_join, with_row_keys
+from tunelens.llm.storage import map_batches, ready_to_join, stored, with_row_keys
 from tunelens.llm.words import WRITTEN, Words, hash_words, mix, sliced, text_bytes
 
 #: Words in the prefixes that suffixes are first split by.
@@ -107,36 +107,54 @@ def _found(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(docs, split, "row_key long, start int, windows int, prefix long, digest long")
 
 
-def _opened(docs: DataFrame, width: int) -> DataFrame:
-    """The words of the stretches listed in ``places``; of crowded ones, each window as one hash instead."""
+def _words_at(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """The words of the stretches listed in ``places`` by ``row_key``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = hash_words(batch.column(1), WRITTEN)
             found = _Stretches(words, width)
-            places = batch.column(2)
-            wanted, row = places.flatten(), np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
-            start, windows, crowded = (wanted.field(x).to_numpy(zero_copy_only=False) for x in ("start", "windows", "crowded"))
-            begin, keys = words.first[row] + start, batch.column(0).to_numpy()
-            lead = found.prefix[np.searchsorted(found.begin, begin)]
-            single = np.repeat(begin[crowded], windows[crowded])
-            single += np.arange(len(single)) - np.repeat(np.cumsum(windows[crowded]) - windows[crowded], windows[crowded])
-            owner = np.searchsorted(words.first, single, side="right") - 1
-            plain = ~crowded
-            texts = [words.hashes[a:a + n + width - 1].tobytes() for a, n in zip(begin[plain], windows[plain])]
-            yield pa.record_batch([
-                pa.array(np.concatenate([keys[row[plain]], keys[owner]])),
-                pa.array(np.concatenate([start[plain], single - words.first[owner]]).astype(np.int32)),
-                pa.array(np.concatenate([lead[plain], found.window(single)]).view(np.int64)),
-                pa.array(texts + [None] * len(single), pa.binary()),
-            ], ["row_key", "start", "prefix", "words"])
+            row, start = _listed(batch.column(2))
+            which = np.searchsorted(found.begin, words.first[row] + start)
+            texts = [words.hashes[a:a + n + width - 1].tobytes() for a, n in zip(found.begin[which], found.windows[which])]
+            yield pa.record_batch(
+                [batch.column(0).take(pa.array(row)), pa.array(start), pa.array(found.prefix[which].view(np.int64)), pa.array(texts, pa.binary())],
+                ["row_key", "start", "prefix", "words"],
+            )
+
+    return map_batches(_joined(docs, places), read, "row_key long, start int, prefix long, words binary")
+
+
+def _windows_at(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """A hash of each window of the stretches listed in ``places`` by ``row_key``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words = hash_words(batch.column(1), WRITTEN)
+            found = _Stretches(words, width)
+            row, start = _listed(batch.column(2))
+            which = np.searchsorted(found.begin, words.first[row] + start)
+            windows = found.windows[which]
+            at = np.repeat(found.begin[which] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+            row = np.repeat(row, windows)
+            yield pa.record_batch(
+                [batch.column(0).take(pa.array(row)), pa.array((at - words.first[row]).astype(np.int32)), pa.array(found.window(at).view(np.int64))],
+                ["row_key", "start", "window"],
+            )
+
+    return map_batches(_joined(docs, places), read, "row_key long, start int, window long")
+
+
+def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
 
-    return map_batches(docs, read, "row_key long, start int, prefix long, words binary")
+
+def _joined(docs: DataFrame, places: DataFrame) -> DataFrame:
+    return docs.join(places.groupBy("row_key").agg(F.collect_list("start").alias("starts")), "row_key").select("row_key", "text", "starts", "doc_id")
 
 
 def repeated_passages(docs: DataFrame, width: int = 20, crowded: int = 1000, stretches_per_task: int = 100_000) -> DataFrame:
     """The parts of each text that occurred before: ``row_key, start, stop`` in words, ``stop`` exclusive.
 
-    ``docs`` has ``row_key``, which no two rows share, and ``text``. A part is
+    ``docs`` has ``doc_id``, ``text`` and ``row_key``, which no two rows share. A part is
     reported if it is covered by windows of ``width`` words that also start
     earlier: in a row with a smaller key, or further ahead in the same text.
     Parts may overlap. Texts with fewer words, null ones too, have none. Words
@@ -148,17 +166,17 @@ def repeated_passages(docs: DataFrame, width: int = 20, crowded: int = 1000, str
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    docs = docs.select("row_key", "text")
     place = F.struct("row_key", "start")
-    found = _found(docs, width)
-    kinds = checkpointed(found.groupBy("prefix", "digest").agg(F.min(F.struct("row_key", "start", "windows")).alias("first"), F.count("*").alias("copies")))
-    first = kinds.filter("copies > 1").select("prefix", "digest", F.struct("first.row_key", "first.start").alias("first"))
-    copied = found.join(ready_to_join(first), ["prefix", "digest"]).filter(place != F.col("first")).select("row_key", "start", "windows")
-
+    found = _found(docs.select("row_key", "text"), width)
+    again = found.groupBy("prefix").count().filter("count > 1").select("prefix")
+    found = stored(found.join(ready_to_join(again, 100_000), "prefix"))
+    kinds = stored(found.groupBy("prefix", "digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+    copied = (
+        found.join(kinds.filter("copies > 1"), ["prefix", "digest"])
+        .filter(place != F.col("first")).select("row_key", "start", "windows")
+    )
     shared = kinds.groupBy("prefix").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    wanted = kinds.join(ready_to_join(shared), "prefix").select("first.*", (F.col("kinds") > crowded).alias("crowded"))
-    places = wanted.groupBy("row_key").agg(F.collect_list(F.struct("start", "windows", "crowded")).alias("places"))
-    opened = checkpointed(_opened(docs.join(ready_to_join(places, 100_000), "row_key"), width))
+    wanted = stored(kinds.join(shared, "prefix").select("first.*", "kinds"))
 
     def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [x for x in batches if x.num_rows]
@@ -173,12 +191,12 @@ def repeated_passages(docs: DataFrame, width: int = 20, crowded: int = 1000, str
             pa.array(row[stretch]), pa.array((start[stretch] + again - (np.cumsum(size) - size)[stretch]).astype(np.int32)), pa.array(np.ones(len(again), np.int32)),
         ], ["row_key", "start", "windows"])
 
-    trees = opened.filter("words IS NOT NULL")
-    tasks = max(trees.sparkSession.sparkContext.defaultParallelism, -(-trees.count() // stretches_per_task))
-    in_trees = map_batches(trees.repartition(tasks, "prefix"), climb, "row_key long, start int, windows int")
-    long_prefixes = opened.filter("words IS NULL").select("row_key", "start", "prefix")
-    least = long_prefixes.groupBy("prefix").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
-    alone = long_prefixes.join(least, "prefix").filter(place != F.col("first")).select("row_key", "start", F.lit(1).alias("windows"))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-wanted.count() // stretches_per_task))
+    trees = _words_at(docs, wanted.filter(F.col("kinds") <= crowded), width).repartition(tasks, "prefix")
+    in_trees = map_batches(trees, climb, "row_key long, start int, windows int")
+    long_prefixes = stored(_windows_at(docs, wanted.filter(F.col("kinds") > crowded), width))
+    least = long_prefixes.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    alone = long_prefixes.join(least, "window").filter(place != F.col("first")).select("row_key", "start", F.lit(1).alias("windows"))
     return (
         copied.unionByName(in_trees).unionByName(alone)
         .select("row_key", "start", (F.col("start") + F.col("windows") + (width - 1)).alias("stop"))
@@ -215,7 +233,8 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
                                   ["doc_id", "text", "n_words", "n_removed"])
 
-    marked = rows.join(ready_to_join(parts, 100_000), "row_key", "left").select("doc_id", "text", "parts")
+    # Filtered as inner joins are, so that this join reads the shuffled texts that the search has read.
+    marked = rows.filter("row_key IS NOT NULL").join(parts, "row_key", "left").select("doc_id", "text", "parts")
     return map_batches(marked, cut, "doc_id long, text string, n_words long, n_removed long")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -69,6 +70,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept as a Parquet table in the shared folder: smaller than a checkpoint."""
+    spark = frame.sparkSession
+    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def ready_to_join(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     """A narrow table of ids, stored, and broadcast in joins only if it has at most ``most`` rows."""
     rows = checkpointed(rows)

@@ -10,7 +10,6 @@ its vector to full precision, and the counts on both sides prove its number.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.storage import map_batches, shared_dir
+from tunelens.llm.storage import map_batches, stored
 
 #: Entries are compared and summed as whole numbers: steps of 1 / SCALE, moved by OFFSET.
 SCALE, OFFSET = 64, 1_000_000
@@ -139,11 +138,8 @@ def whitened_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "emb
     components: fewer than two distinct vectors give no rows. Entries must be
     below 2**50. Other columns are ignored.
     """
-    spark = rows.sparkSession
     usable = _whole_numbers(rows.select(F.col(key).alias("vec_id"), F.col(vector).alias("v")), "v").select("vec_id", "x")
-    stored = f"{shared_dir(spark)}/vectors-{uuid.uuid4().hex}"
-    usable.select("x").distinct().withColumn("size", F.size("x")).write.parquet(stored)
-    distinct = spark.read.parquet(stored)
+    distinct = stored(usable.select("x").distinct().withColumn("size", F.size("x")))
     common = distinct.groupBy("size").count().orderBy(F.desc("count"), F.desc("size")).first()
     size, n = common or (1, 0)
     distinct = distinct.filter(F.col("size") == size).select("x")
