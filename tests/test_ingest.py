@@ -12,7 +12,7 @@ from helpers import norm_rows
 from tunelens.operators.cleaning import clean_listens
 from tunelens.plans import ingest
 from tunelens.schema import CLEAN_COLUMNS, RAW_COLUMNS
-from tunelens.sources.curated import read_listens, write_listens
+from tunelens.sources.curated import read_listens, read_stored, write_listens, write_new_listens
 from tunelens.sources.events import parse_event_lines, read_events
 from tunelens.streaming.ingest import start_incremental_ingest
 
@@ -74,7 +74,8 @@ def test_stored_table_round_trip(spark, scratch_dir):
     assert stored.columns == CLEAN_COLUMNS
     expected = clean_listens(read_events(spark, f"{scratch_dir}/landing"))
     assert norm_rows(stored.collect()) == norm_rows(expected.collect())
-    folders = sorted(d for d in os.listdir(f"{scratch_dir}/listens") if d.startswith("year="))
+    load = next(d for d in os.listdir(f"{scratch_dir}/listens") if d.startswith("load="))
+    folders = sorted(d for d in os.listdir(f"{scratch_dir}/listens/{load}") if d.startswith("year="))
     assert folders == ["year=2023", "year=2024", "year=__HIVE_DEFAULT_PARTITION__"]
 
 
@@ -97,7 +98,7 @@ def test_month_merge_touches_only_its_months_and_is_idempotent(spark, scratch_di
     delivery = [json.dumps({**PLAY, "ts": 1704067100000, "userId": 9}), json.dumps({**PLAY, "ts": None})]
     write_lines(f"{scratch_dir}/delivery", "d.json", delivery)
     for _ in range(2):
-        merged = ingest.merge_json_delivery(spark, f"{scratch_dir}/delivery", table, "d1")
+        merged = ingest.load_json_events(spark, f"{scratch_dir}/delivery", table, "d1")
         assert merged.count() == 5
     assert {p: t for p, t in files_under(table).items() if "month=10" in p} == october
     by_month = {(r.year, r.month): r["count"] for r in merged.groupBy("year", "month").count().collect()}
@@ -115,11 +116,47 @@ def test_batch_loads_streams_and_merges_share_one_table(spark, scratch_dir):
         assert read_listens(spark, table).count() == 3 + n
     write_lines(f"{scratch_dir}/later", "c.json", [json.dumps({**PLAY, "userId": 5})])
     for _ in range(2):
-        ingest.merge_json_delivery(spark, f"{scratch_dir}/later", table, "later")
+        ingest.load_json_events(spark, f"{scratch_dir}/later", table, "later")
         assert sorted(r.userId for r in read_listens(spark, table).collect()) == [1, 2, 3, 4, 5]
     assert before.items() <= files_under(table).items()
 
 
+def test_each_load_owns_its_rows(spark, scratch_dir):
+    """Loads with odd ids, a correction that lacks a month, and one that is empty."""
+    table, march = f"{scratch_dir}/listens", 1709251200000
+    sent = {"2024/01": [(1, None), (2, march)], "": [(3, march)], "a b%2F=": [(4, march)], "2024": [(5, march), (5, march)]}
+
+    def load(load_id, plays):
+        folder = f"{scratch_dir}/{len(os.listdir(scratch_dir))}"
+        write_lines(folder, "a.json", [json.dumps({**PLAY, "userId": user, "ts": ts}) for user, ts in plays])
+        write_listens(clean_listens(read_events(spark, folder)), table, load_id)
+
+    def stored():
+        return sorted((r.load_id, r.userId) for r in read_stored(spark, table).collect())
+
+    for load_id, plays in sent.items():
+        load(load_id, plays)
+    files = files_under(table)
+    assert stored() == sorted((x, user) for x, plays in sent.items() for user, _ in plays)
+    load("2024/01", [(6, march)])
+    load("a b%2F=", [])
+    assert stored() == [("", 3), ("2024", 5), ("2024", 5), ("2024/01", 6)]
+    assert len(files.items() & files_under(table).items()) >= 2
+    plan = read_listens(spark, table).where("year = 2024 AND month = 3")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_new_plays_are_compared_with_their_own_months(spark, scratch_dir):
+    table = f"{scratch_dir}/listens"
+    write_lines(f"{scratch_dir}/a", "a.json", [json.dumps({**PLAY, "userId": n, "ts": None if n == 3 else PLAY["ts"]}) for n in (1, 2, 3)])
+    write_lines(f"{scratch_dir}/b", "a.json", [json.dumps({**PLAY, "userId": n, "ts": None if n == 3 else PLAY["ts"]}) for n in (2, 3, 4, 4)])
+    first, second = (clean_listens(read_events(spark, f"{scratch_dir}/{x}")) for x in "ab")
+    write_listens(first, table, "a")
+    for _ in range(2):
+        write_new_listens(second, table, "b")
+        assert sorted((r.load_id, r.userId) for r in read_stored(spark, table).collect()) == [("a", 1), ("a", 2), ("a", 3), ("b", 4)]
+
+
 @pytest.mark.parametrize("line", [
     '{"userId":1} trailing text', '{"userId":1}{"userId":2}', '{"userId":1},{"userId":2}', '{"userId":1}]', '[{"userId":1}]', '{"userId":1', "7",
 ])

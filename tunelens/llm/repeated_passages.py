@@ -195,7 +195,8 @@ def repeated_passages(docs: DataFrame, width: int = 20, crowded: int = 1000, str
     trees = _words_at(docs, wanted.filter(F.col("kinds") <= crowded), width).repartition(tasks, "prefix")
     in_trees = map_batches(trees, climb, "row_key long, start int, windows int")
     long_prefixes = stored(_windows_at(docs, wanted.filter(F.col("kinds") > crowded), width))
-    least = long_prefixes.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    # Stored, since only joins of shuffled tables as they are split a frequent window's rows.
+    least = stored(long_prefixes.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1"))
     alone = long_prefixes.join(least, "window").filter(place != F.col("first")).select("row_key", "start", F.lit(1).alias("windows"))
     return (
         copied.unionByName(in_trees).unionByName(alone)

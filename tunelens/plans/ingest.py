@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators.cleaning import clean_listens
-from tunelens.sources.curated import merge_load, read_listens, write_listens
+from tunelens.sources.curated import read_listens, write_listens, write_new_listens
 from tunelens.plans.tables import listens, listens_cte_sql, log_lines
 from tunelens.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from tunelens.sources.events import parse_event_lines, read_events
@@ -16,30 +16,26 @@ def scan_json_events(spark: SparkSession, landing: str) -> DataFrame:
     return read_events(spark, landing)
 
 
-def load_json_events(spark: SparkSession, landing: str, table: str, load_id: str = "initial") -> DataFrame:
-    """Read, clean and store delivered files as the listens table; return the stored table."""
-    write_listens(clean_listens(read_events(spark, landing)), table, load_id)
-    return read_listens(spark, table)
-
-
-def merge_json_delivery(spark: SparkSession, landing: str, table: str, load_id: str) -> DataFrame:
-    """Merge one delivery into the months it touches; return the stored table.
+def load_json_events(spark: SparkSession, landing: str, table: str, load_id: str | None = None) -> DataFrame:
+    """Read, clean and store delivered files as one load of the listens table; return the stored table.
 
-    A rerun of the same ``load_id`` replaces its earlier rows.
+    Rows of other loads stay. The same ``load_id``, by default ``landing``,
+    replaces exactly what it stored before: a delivery can be corrected by
+    loading it again.
     """
-    merge_load(clean_listens(read_events(spark, landing)), table, load_id)
+    write_listens(clean_listens(read_events(spark, landing)), table, load_id or landing)
     return read_listens(spark, table)
 
 
 def merge_distinct_plays(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Store every play of ``listen_events`` and ``listen_log_lines`` once at ``table``; return the stored table.
 
-    Plays are the same when all 22 cleaned columns are equal, NULLs included.
     Rows without any value, such as unreadable lines, are left out. A rerun
     stores the same rows.
     """
     delivered = clean_listens(parse_event_lines(log_lines(spark, root)))
-    write_listens(listens(spark, root).unionByName(delivered).dropna("all").distinct(), table)
+    write_listens(listens(spark, root).dropna("all").distinct(), table, "history")
+    write_new_listens(delivered.dropna("all"), table, "delivered")
     return read_listens(spark, table)
 
 

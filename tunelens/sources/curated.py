@@ -1,57 +1,41 @@
-"""The stored listens table: Parquet, partitioned by UTC year and month, then by load.
+"""The stored listens table: Parquet, split by load, then by UTC year and month.
 
 Cleaning runs once at load; every panel then reads the stored table, whose
 month partitions let Spark prune whole folders for time-bounded questions and
 whose columnar files give vectorised, column-pruned scans.
 
-``load_id`` names the load that wrote a row.  As the last partition level it
-gives each load folders of its own, so batch loads, merged deliveries and
-streams share one table: a load that runs again replaces its own folders and
-nothing else, and no load has to read the table.  Readers see the 22 listens
-columns only.
+Batch loads, corrected deliveries and streams share one table. Each load owns
+its rows (see ``sources.loads``), so it can be sent again at any time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tunelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from tunelens.sources.loads import read_loads, write_load
 
 PARTITION_COLUMNS = ["year", "month"]
-LOAD_ID = "load_id"
-
-STORED_SCHEMA = T.StructType(
-    [f for f in CLEAN_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
-    + [f for f in CLEAN_SCHEMA.fields if f.name in PARTITION_COLUMNS]
-    + [T.StructField(LOAD_ID, T.StringType())]
-)
-
-
-def _stored(listens: DataFrame, load_id: str) -> DataFrame:
-    data = [c for c in CLEAN_COLUMNS if c not in PARTITION_COLUMNS]
-    return listens.select(*data, *PARTITION_COLUMNS, F.lit(load_id).alias(LOAD_ID))
 
 
-def write_listens(listens: DataFrame, path: str, load_id: str = "initial", mode: str = "overwrite") -> None:
-    """Store cleaned listens under ``path``, one folder per (year, month).
+def write_listens(listens: DataFrame, path: str, load_id: str = "initial") -> None:
+    """Store cleaned listens as the load ``load_id`` of the table at ``path``, one folder per (year, month).
 
-    Rows with a NULL ``ts`` go to the NULL partition.  There is no shuffle by
-    month before the write: a busy month would then land in one task.  Each
-    task sorts its rows by month and writes one file per month it holds.
+    What the same load stored before is replaced, also in months that it no
+    longer has. Rows with a NULL ``ts`` go to the NULL partition. There is no
+    shuffle by month before the write: a busy month would then land in one
+    task. Each task sorts its rows by month and writes one file per month it
+    holds.
     """
-    (
-        _stored(listens, load_id)
-        .write.mode(mode)
-        .partitionBy(*PARTITION_COLUMNS, LOAD_ID)
-        .parquet(path)
-    )
+    write_load(listens.select(*CLEAN_COLUMNS), path, load_id, PARTITION_COLUMNS)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows including ``load_id``."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    """The stored rows, with the ``load_id`` that each belongs to in front."""
+    return read_loads(spark, path, CLEAN_SCHEMA)
 
 
 def read_listens(spark: SparkSession, path: str) -> DataFrame:
@@ -59,17 +43,14 @@ def read_listens(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path).select(*CLEAN_COLUMNS)
 
 
-def merge_load(delivery: DataFrame, path: str, load_id: str) -> None:
-    """Add a delivery to the stored table, or replace what ``load_id`` stored in its months before.
+def write_new_listens(listens: DataFrame, path: str, load_id: str) -> None:
+    """Store only the plays that no other load has, each once, as the load ``load_id``.
 
-    Only the delivery's own folders in the (year, month) partitions it touches
-    are written; every other file stays as it is.  Running the same
-    ``load_id`` again therefore never duplicates a row.
+    Plays are the same when all 22 columns are equal, NULLs included. Of the
+    stored table only the months that the delivery has are read.
     """
-    (
-        _stored(delivery, load_id)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS, LOAD_ID)
-        .parquet(path)
-    )
+    delivered = listens.distinct()
+    months = [F.col("year").eqNullSafe(m.year) & F.col("month").eqNullSafe(m.month) for m in listens.select("year", "month").distinct().collect()]
+    stored = read_loads(listens.sparkSession, path, CLEAN_SCHEMA, without=load_id)
+    known = stored.where(reduce(lambda a, b: a | b, months, F.lit(False))).select(*CLEAN_COLUMNS)
+    write_listens(delivered.select(*CLEAN_COLUMNS).subtract(known), path, load_id)
