@@ -14,7 +14,7 @@ from tunelens.operators.geography import artist_by_state
 from tunelens.schema import RAW_COLUMNS, RAW_SCHEMA
 from tunelens.streaming import panels as live
 from tunelens.streaming.sessions import read_sessions, start_listening_sessions
-from tunelens.streaming.sinks import append_version, publish, read_latest, read_published, upsert
+from tunelens.streaming.sinks import publish, read_merged, read_published, upsert
 from tunelens.streaming.sources import listen_stream
 
 BASE_TS = 1704067200000  # 2024-01-01 00:00 UTC
@@ -117,7 +117,7 @@ def test_hourly_plays_by_state(spark, plays, scratch_dir):
         F.count(F.lit(1)).alias("plays"),
         (F.sum(F.col("duration").cast("decimal(18,5)")).cast("double") / 60.0).alias("minutes"),
     )
-    same(live.read_snapshot(spark, out), expected, ["window_start", "state", "plays", "minutes"])
+    same(live.read_rows(spark, out), expected, ["window_start", "state", "plays", "minutes"])
 
 
 def test_paid_users_upsert(spark, plays, scratch_dir):
@@ -129,7 +129,7 @@ def test_paid_users_upsert(spark, plays, scratch_dir):
         F.coalesce(F.max(paid), F.lit(False)).alias("ever_paid"), F.min(F.when(paid, F.col("ts"))).alias("first_paid"),
     )
     cols = ["userId", "first_seen", "last_seen", "plays", "ever_paid", "first_paid"]
-    same(live.read_snapshot(spark, out), expected, cols)
+    same(live.read_rows(spark, out), expected, cols)
 
 
 def brute_force_sessions(rows, gap_ms=1_800_000):
@@ -182,7 +182,7 @@ def test_hourly_plays_count_however_late(spark, scratch_dir):
         spark.createDataFrame(part, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing/{i}")
         stream = listen_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1)
         live.start_hourly_plays_by_state(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
-    got = {(r.window_start.isoformat(), r.plays) for r in live.read_snapshot(spark, f"{scratch_dir}/out").collect()}
+    got = {(r.window_start.isoformat(), r.plays) for r in live.read_rows(spark, f"{scratch_dir}/out").collect()}
     assert got == {("2024-01-01T00:00:00", 3), ("2024-01-06T00:00:00", 1)}
 
 
@@ -220,25 +220,54 @@ def test_session_lengths_by_tier(spark, plays):
     assert [(r.subscription, r.sessions, r.minutes_p50, r.plays_p99) for r in empty] == [("free", 0, None, None), ("paid", 0, None, None)]
 
 
-def test_changes_keep_the_latest_row_per_key(spark, scratch_dir):
-    out = f"{scratch_dir}/versions"
-    schema = "k long, v string"
-    append_version(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0, out)
-    append_version(spark.createDataFrame([(2, "c"), (3, "d")], schema), 1, out)
-    # A replayed batch overwrites its own version instead of adding to it.
-    append_version(spark.createDataFrame([(3, "e")], schema), 1, out)
-    assert {r.k: r.v for r in read_latest(spark, out, ["k"]).collect()} == {1: "a", 2: "b", 3: "e"}
-
-
 def test_upsert_stores_one_row_per_key(spark, scratch_dir):
     schema, expected = "k long, v string", {}
-    for changed in ([(1, "a"), (None, "b")], [(None, "c"), (3, None)], [(None, "c"), (3, None)], [(1, "x")], [(4, "y")], [(3, "z")]):
+    for changed in ([], [(1, "a"), (None, "b")], [(None, "c"), (3, None)], [(None, "c"), (3, None)], [(1, "x")], [(4, "y")], [(3, "z")], []):
         upsert(spark.createDataFrame(changed, schema), scratch_dir, ["k"])
         expected.update(changed)
-        stored = read_published(spark, scratch_dir).collect()
+        stored = read_merged(spark, scratch_dir).collect()
         assert len(stored) == len(expected) and {r.k: r.v for r in stored} == expected
 
 
+def test_upsert_leaves_other_parts_alone(spark, scratch_dir):
+    import glob
+    import os
+
+    def files():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch_dir}/parts/**/*.parquet", recursive=True)}
+
+    rows = spark.range(1000).selectExpr("id k", "'a' v")
+    upsert(rows, scratch_dir, ["k"])
+    before, reader = files(), read_merged(spark, scratch_dir)
+    for value in "bcd":
+        upsert(spark.createDataFrame([(7, value)], "k long, v string"), scratch_dir, ["k"])
+        assert before.items() <= files().items() and len(files()) < len(before) + 4
+    assert reader.where("v = 'a'").count() == 1000
+    assert sorted(r.v for r in read_merged(spark, scratch_dir).where("v != 'a'").collect()) == ["d"]
+
+
+def test_monthly_listening_relabelled_after_every_batch(spark, plays, scratch_dir):
+    cols = ["year", "month", "month_name", "subscription", "total_duration"]
+    for last in range(1, CHUNKS + 1):
+        land(spark, plays, f"{scratch_dir}/landing", last - 1, last)
+        stream = listen_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1)
+        live.start_monthly_listening_relabelled(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+        size = -(-len(plays) // CHUNKS)
+        same(live.read_snapshot(spark, f"{scratch_dir}/out"), engagement.monthly_listening(batch_listens(spark, plays[:last * size])), cols)
+
+
+def test_first_payment_moves_all_earlier_minutes(spark, scratch_dir):
+    """Made-up plays: listener 1 pays in the second batch; plays without a listener keep their tier."""
+    day = 86_400_000
+    batches = [[(1, "free", 60.0, 0), (2, "free", 120.0, 0), (None, "free", 180.0, 0), (1, None, None, 40 * day)], [(1, "paid", 60.0, 70 * day), (None, "paid", 60.0, 0)]]
+    for number, batch in enumerate(batches):
+        rows = [tuple({"userId": u, "level": x, "duration": d, "ts": BASE_TS + t}.get(c) for c in RAW_COLUMNS) for u, x, d, t in batch]
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing/{number}")
+        live.start_monthly_listening_relabelled(listen_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    got = {tuple(r) for r in live.read_snapshot(spark, f"{scratch_dir}/out").collect()}
+    assert got == {(2024, 1, "January", "free", 5.0), (2024, 1, "January", "paid", 2.0), (2024, 2, "February", "paid", None), (2024, 3, "March", "paid", 1.0)}
+
+
 def test_readers_see_whole_results_while_the_next_one_is_written(spark, scratch_dir):
     publish(spark.range(5), scratch_dir)
     before = read_published(spark, scratch_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Summing durations as decimals makes totals exact and independent of
 # partitioning and row order.  Nine decimals hold nanoseconds.
-DURATION_DECIMAL = "decimal(28,9)"
+DURATION_SCALE = 9
+DURATION_DECIMAL = f"decimal(28,{DURATION_SCALE})"
 
 
 def _col(c: Column | str) -> Column:

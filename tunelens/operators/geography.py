@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.operators.cleaning import count_names
@@ -135,3 +135,39 @@ def artist_state_affinity(listens: DataFrame, states: DataFrame, repair_mode: st
         .select("artist", "state", "listens", "artist_share", "state_share",
                 (F.col("artist_share") / F.col("state_share")).alias("affinity"))
     )
+
+
+#: Finest zoom level of the map grid, and the side of its cells in degrees; each level above doubles it.
+FINEST_ZOOM, FINEST_SIDE = 5, 0.5
+
+
+def map_grid(listens: DataFrame, repair_mode: str | None = None) -> DataFrame:
+    """Plays, listeners and leading artist of every map cell, at zoom levels 0 (16 degrees a side) to 5 (half a degree).
+
+    ``zoom, lat_cell, lon_cell, plays, listeners, top_artist``; a cell is its
+    corner divided by its side. Plays without valid coordinates are left out. The
+    plays are read once and counted in the finest cells, from which every
+    other level is added up: four cells make one of the level above.
+    ``repair_mode`` says ``artist`` holds raw spellings to repair after counting.
+    """
+    def cell(c: str) -> Column:
+        return F.floor(F.col(c) / FINEST_SIDE)
+
+    placed = listens.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    counted = placed.groupBy(cell("lat").alias("lat"), cell("lon").alias("lon"), "artist", "userId").agg(F.count(F.lit(1)).alias("plays"))
+
+    def every_zoom(cells: DataFrame) -> DataFrame:
+        zoom = F.explode(F.sequence(F.lit(0), F.lit(FINEST_ZOOM)))
+        side = F.pow(F.lit(2), F.lit(FINEST_ZOOM) - F.col("zoom"))
+        return cells.withColumn("zoom", zoom).withColumns({f"{c}_cell": F.floor(F.col(c) / side) for c in ("lat", "lon")})
+
+    keys = ["zoom", "lat_cell", "lon_cell"]
+    artists = every_zoom(count_names(counted, ["lat", "lon"], "artist", "plays", repair_mode, weight="plays"))
+    artists = artists.groupBy(*keys, "artist").agg(F.sum("plays").alias("plays")).select(
+        *keys, "plays", F.struct((-F.col("plays")).alias("less"), "artist").alias("top"), F.lit(0).alias("listener"),
+    )
+    listeners = every_zoom(counted.where(F.col("userId").isNotNull()).select("lat", "lon", "userId").distinct())
+    listeners = listeners.select(*keys, "userId").distinct().select(*keys, F.lit(1).alias("listener"))
+    return artists.unionByName(listeners, allowMissingColumns=True).groupBy(*keys).agg(
+        F.sum("plays").alias("plays"), F.sum("listener").alias("listeners"), F.min("top")["artist"].alias("top_artist"),
+    )

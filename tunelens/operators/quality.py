@@ -109,3 +109,20 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
              F.sort_array(F.collect_set("file_name")).alias("file_names"))
         .where(F.col("copies") >= 2)
     )
+
+
+def undeclared_fields(plays: DataFrame) -> DataFrame:
+    """Which undeclared fields occur: ``field, type, lines, first_file, last_file``.
+
+    ``plays`` has ``file_name`` and ``undeclared`` (see ``parse_event_fields``).
+    ``type`` is the JSON type; a field that came with several has a row for each.
+    """
+    kind = F.schema_of_variant("value")
+    json_type = (
+        F.when(F.col("value").isNull() | F.is_variant_null("value"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    )
+    found = plays.select("file_name", F.explode("undeclared").alias("field", "value")).select("file_name", "field", json_type.alias("type"))
+    return found.groupBy("field", "type").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"),
+    )

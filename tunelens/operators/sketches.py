@@ -5,7 +5,8 @@ Greenwald-Khanna summary (``percentile_approx``); both are mergeable,
 fixed-size partial aggregates, so each job is a single pass with map-side
 combining and a constant-size shuffle per group.  Per-artist reach builds one
 sketch per raw spelling and unions the sketches of spellings that repair to
-the same name, so the repair runs per spelling, not per play.
+the same name, so the repair runs per spelling, not per play.  Heavy hitters come
+from frequent-items sketches, whose size does not grow with the names.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.encoding import repair
-from tunelens.operators.cleaning import count_names
+from tunelens.operators.cleaning import merge_spellings
 
 # Relative standard deviation of the HyperLogLog++ sketches; 1% keeps the
 # estimate well inside a 5% error bound.
@@ -24,6 +25,9 @@ HLL_RSD = 0.01
 HLL_LG_K = 14
 # Quantile summaries of accuracy 1000 place each value within n/1000 ranks.
 QUANTILE_ACCURACY = 1000
+# Most names a heavy-hitter sketch holds: each count is then off by under
+# 0.015% of the plays, and by under 0.1% over all spellings of a name.
+TRACKED_NAMES = 24_000
 
 
 def approx_total_users(listens: DataFrame) -> DataFrame:
@@ -83,33 +87,28 @@ def approx_duration_quantiles(listens: DataFrame, tiers: tuple[str, ...] = ("fre
 
 
 def heavy_hitters(listens: DataFrame, key: str, group: list[str] | None = None,
-                  min_share: float = 0.0075, repair_mode: str | None = None) -> DataFrame:
-    """Values of ``key`` holding at least ``min_share`` of their group's plays.
-
-    ``[group...,] key, est_plays``.  Counts come from one hash aggregation
-    with map-side combining, whose shuffle carries one partial count per
-    distinct value and map task; the share threshold is then applied against
-    the group's total.  The counts are exact, which is within any error bound.
-    The default threshold sits between the must-appear (1%) and the
-    must-not-appear (0.5%) shares.
+                  min_share: float = 0.0075, repair_mode: str | None = None, tracked: int = TRACKED_NAMES) -> DataFrame:
+    """Values of ``key`` holding about ``min_share`` or more of their group's plays.
+
+    ``[group...,] key, est_plays``. One pass keeps a frequent-items sketch per
+    group that never holds more than ``tracked`` values, however many
+    there are; counts are off by at most ``3.5 / tracked`` of the plays for each
+    raw spelling. With ``repair_mode`` the tracked spellings are repaired
+    and added up. The default threshold sits between the must-appear (1%) and
+    the must-not-appear (0.5%) shares.
     """
     group = group or []
-    counts = count_names(listens.where(F.col(key).isNotNull()), group, key, "est_plays", repair_mode)
-    if group:
-        totals = counts.groupBy(*group).agg(F.sum("est_plays").alias("_n"))
-        counts = counts.join(totals, on=group, how="inner")
-        n = F.col("_n")
-    else:
-        # The grand total as a scalar subquery, evaluated once.
-        n = counts.agg(F.sum("est_plays")).scalar()
-    return counts.where(F.col("est_plays") >= n * F.lit(min_share)).select(*group, key, "est_plays")
+    sketches = listens.where(F.col(key).isNotNull()).groupBy(*group).agg(
+        F.expr(f"approx_top_k({key}, {tracked}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_n"),
+    )
+    items = sketches.select(*group, "_n", F.inline("_top")).withColumnsRenamed({"item": key, "count": "est_plays"})
+    if repair_mode:
+        items = merge_spellings(items, [*group, "_n"], key, "est_plays", repair_mode)
+    return items.where(F.col("est_plays") >= F.col("_n") * F.lit(min_share)).select(*group, key, "est_plays")
 
 
 def approx_top_artists(listens: DataFrame, repair_mode: str | None = None) -> DataFrame:
-    """Heavily played artists: every artist with at least 1% of plays, none under 0.5%.
-
-    The counts are exact (``heavy_hitters``), which meets any error bound.
-    """
+    """Heavily played artists: every artist with at least 1% of plays, none under 0.5%."""
     return heavy_hitters(listens, "artist", repair_mode=repair_mode)
 
 

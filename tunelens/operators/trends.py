@@ -105,17 +105,19 @@ def artist_monthly_trend(listens: DataFrame) -> DataFrame:
     """Each artist's plays, listeners and rank per month, tied artists sharing a rank.
 
     ``artist, year, month, plays, listeners, rank`` where rank is one plus the
-    number of artists with more plays that month.  The per-(artist, month,
-    user) partial aggregate keeps the listener count exact without a
-    distinct-aggregate expansion; the rank window runs per month over one row
-    per artist.
+    number of artists with more plays that month.  Artists are not sorted:
+    a first pass counts them per number of plays, and only those counts, far
+    fewer than the artists, are added up in order and joined back.
     """
     per_artist = artist_month_users(listens).groupBy("artist", "year", "month").agg(
         F.sum("plays").cast("long").alias("plays"),
         F.count("userId").alias("listeners"),
     )
-    w = Window.partitionBy("year", "month").orderBy(F.desc("plays"))
-    return per_artist.withColumn("rank", F.rank().over(w).cast("int"))
+    ahead = Window.partitionBy("year", "month").orderBy(F.desc("plays")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_artist.groupBy("year", "month", "plays").agg(F.count(F.lit(1)).alias("artists")).select(
+        "year", "month", "plays", (F.coalesce(F.sum("artists").over(ahead), F.lit(0)) + 1).cast("int").alias("rank"),
+    )
+    return per_artist.join(ranks, ["year", "month", "plays"]).select("artist", "year", "month", "plays", "listeners", "rank")
 
 
 def paid_conversions_by_month(listens: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Refresh every dashboard panel table for the nation and each state in one run.
 
-The reference dashboard answered each click with fresh Spark actions over the
-raw file.  Here one run cleans the plays once into the month-partitioned
+One run cleans the plays once into the month-partitioned
 listens table, reads that stored table back (which also cuts the lineage),
 and writes each panel for every scope as a small table the dashboard can
 look up: a map click or a scope change becomes a filter on a stored table.
@@ -16,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tunelens.operators import engagement, geography, prompts, rankings
 from tunelens.operators.cleaning import clean_listens
+from tunelens.operators.overview import overview
 from tunelens.plans.tables import raw_plays, state_codes
+from tunelens.sources.loads import read_loads, write_load
 from tunelens.sources.curated import read_listens, write_listens
 
 
@@ -56,6 +57,22 @@ def panel_tables(shared: dict[str, DataFrame], states: DataFrame, top_artists: D
     }
 
 
+def fold_in(listens: DataFrame, store: str, load_id: str) -> None:
+    """Add the plays of one delivery to the dashboard data at ``store``.
+
+    Only these plays are read. Their aggregates are stored as a load of their
+    own, so folding in a delivery again, corrected or not, replaces what it
+    added before.
+    """
+    for name, table in shared_aggregates(listens).items():
+        write_load(table, f"{store.rstrip('/')}/{name}", load_id)
+
+
+def stored_overview(spark: SparkSession, store: str) -> DataFrame:
+    """Every panel of every scope over all deliveries folded in at ``store``, as a full rebuild would give it."""
+    return overview({name: read_loads(spark, f"{store.rstrip('/')}/{name}") for name in ("artist_state", "song_state", "plays")})
+
+
 def refresh_dashboard(spark: SparkSession, root: str, out: str, parallel_writes: int = 8) -> DataFrame:
     """Write the listens table and every panel table under ``out``.
 

@@ -21,7 +21,7 @@ from tunelens.sources.loads import read_loads, write_load
 PARTITION_COLUMNS = ["year", "month"]
 
 
-def write_listens(listens: DataFrame, path: str, load_id: str = "initial") -> None:
+def write_listens(listens: DataFrame, path: str, load_id: str = "initial", by_artist: bool = False) -> None:
     """Store cleaned listens as the load ``load_id`` of the table at ``path``, one folder per (year, month).
 
     What the same load stored before is replaced, also in months that it no
@@ -29,8 +29,16 @@ def write_listens(listens: DataFrame, path: str, load_id: str = "initial") -> No
     shuffle by month before the write: a busy month would then land in one
     task. Each task sorts its rows by month and writes one file per month it
     holds.
+
+    ``by_artist`` sorts each month by artist over all tasks instead, which costs
+    a shuffle: questions about one artist then read few files. The time of the play is part
+    of the order, so that a busy artist's month is split like any other.
     """
-    write_load(listens.select(*CLEAN_COLUMNS), path, load_id, PARTITION_COLUMNS)
+    rows = listens.select(*CLEAN_COLUMNS)
+    if by_artist:
+        order = [*PARTITION_COLUMNS, "artist", "ts"]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_load(rows, path, load_id, PARTITION_COLUMNS, bloom_filter="artist")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tunelens.schema import RAW_COLUMNS, RAW_SCHEMA
 
 _BLANK = r"^\s*$"
+#: The column of fields that delivered plays carry beyond the declared ones.
+UNDECLARED = "undeclared"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,6 +59,21 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     )
 
 
+def parse_event_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like ``parse_event_lines``, with the fields that the schema doesn't declare in ``undeclared``.
+
+    That column maps each such field's name, as spelled, to its value as a
+    ``VARIANT``, which keeps numbers, texts, lists and nested objects as they
+    came: ``undeclared['client_version']::string``. Lines that are not one JSON
+    object have NULL there.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    line = F.col(line_col)
+    fields = F.when(is_json_object(line), F.from_json(line, "map<string,variant>", options))
+    undeclared = F.map_filter(fields, lambda name, _: ~name.isin(*RAW_COLUMNS))
+    return parse_event_lines(lines.withColumn(UNDECLARED, undeclared), line_col, (*keep, UNDECLARED))
+
+
 def read_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw plays from JSON-lines files under ``path`` (any Spark-readable URI).
 

@@ -26,16 +26,26 @@ def load_key(load_id: str) -> str:
     return hashlib.sha256(load_id.encode()).hexdigest()[:24]
 
 
-def write_load(rows: DataFrame, path: str, load_id: str, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` the load ``load_id`` of the table at ``path``, in place of what it stored before."""
-    owned = rows.withColumn(LOAD_ID, F.lit(load_id))
-    owned.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{LOAD_KEY}={load_key(load_id)}")
-
-
-def read_loads(spark: SparkSession, path: str, schema: T.StructType, without: str | None = None) -> DataFrame:
-    """The rows of all loads, with ``load_id``; ``without`` names one whose files are not touched."""
-    fields = [*schema.fields, T.StructField(LOAD_ID, T.StringType()), T.StructField(LOAD_KEY, T.StringType())]
-    rows = spark.read.schema(T.StructType(fields)).parquet(path)
+def write_load(rows: DataFrame, path: str, load_id: str, partition_by: Sequence[str] = (), bloom_filter: str | None = None) -> None:
+    """Make ``rows`` the load ``load_id`` of the table at ``path``, in place of what it stored before.
+
+    ``bloom_filter`` names a column by whose values readers can skip files.
+    """
+    writer = rows.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite")
+    if bloom_filter:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{bloom_filter}", "true")
+    writer.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{LOAD_KEY}={load_key(load_id)}")
+
+
+def read_loads(spark: SparkSession, path: str, schema: T.StructType | None = None, without: str | None = None) -> DataFrame:
+    """The rows of all loads, with ``load_id`` in front; ``without`` names one whose files are not touched.
+
+    Without ``schema`` it is taken from the files.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType()), T.StructField(LOAD_KEY, T.StringType())]))
+    rows = reader.parquet(path)
     if without is not None:
         rows = rows.where(F.col(LOAD_KEY) != load_key(without))
-    return rows.select(LOAD_ID, *schema.names)
+    return rows.select(LOAD_ID, *[c for c in rows.columns if c not in (LOAD_ID, LOAD_KEY)] if schema is None else schema.names)
