@@ -7,9 +7,11 @@ import re
 import pytest
 
 from helpers import assert_same_rows
-from tunelens.plans import audits, estimates, history, ingest, panels
-from tunelens.plans.tables import listens
+from tunelens.operators.cleaning import clean_listens
+from tunelens.plans import audits, estimates, history, ingest, panels, refresh, stored
+from tunelens.plans.tables import listens, log_lines
 from tunelens.sources.curated import write_listens
+from tunelens.sources.events import parse_event_lines
 
 from conftest import data_root
 
@@ -47,6 +49,7 @@ CASES = [
     (panels.artist_name_search, panels.ARTIST_NAME_SEARCH_SQL),
     (panels.genre_prompts, panels.GENRE_PROMPTS_SQL),
     (panels.style_prompts, panels.STYLE_PROMPTS_SQL),
+    (panels.map_grid_drilldown, panels.MAP_GRID_SQL),
     (panels.artist_state_affinity, panels.ARTIST_STATE_AFFINITY_SQL),
     (audits.clean_listens, audits.CLEAN_LISTENS_SQL),
     (audits.repair_encoding, audits.REPAIR_ENCODING_SQL),
@@ -96,8 +99,20 @@ def test_stored_table_jobs_equal_reference_sql(spark, scale, scratch_dir):
     root = str(data_root() / scale)
     for _ in range(2):
         assert_same_rows(ingest.merge_distinct_plays(spark, root, f"{scratch_dir}/distinct"), root, ingest.DISTINCT_PLAYS_SQL)
-    write_listens(listens(spark, root), f"{scratch_dir}/listens")
+    write_listens(listens(spark, root), f"{scratch_dir}/listens", by_artist=True)
+    assert_same_rows(stored.artist_deep_dive(spark, f"{scratch_dir}/listens"), root, stored.ARTIST_DEEP_DIVE_SQL)
     overview = history.month_range_overview(spark, f"{scratch_dir}/listens")
     assert_same_rows(overview, root, history.MONTH_RANGE_OVERVIEW_SQL)
     filters = re.findall(r"PartitionFilters: \[(.*?)\]", overview._jdf.queryExecution().toString())
     assert filters and all("year" in x and "month" in x for x in filters)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_folded_in_deliveries_equal_a_full_rebuild(spark, scale, scratch_dir):
+    root = str(data_root() / scale)
+    refresh.fold_in(listens(spark, root), scratch_dir, "history")
+    delivered = clean_listens(parse_event_lines(log_lines(spark, root)))
+    refresh.fold_in(delivered.limit(9), scratch_dir, "delivery")
+    for _ in range(2):
+        refresh.fold_in(delivered, scratch_dir, "delivery")
+    assert_same_rows(refresh.stored_overview(spark, scratch_dir), root, history.DELIVERY_OVERVIEW_SQL)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.operators import cleaning, quality
+from tunelens.operators import catalogue, cleaning, quality
 from tunelens.plans.tables import LISTENS_CTE_SQL, listens, log_lines, raw_plays, repair_map_sql, state_codes
 from tunelens.schema import RAW_COLUMNS
+from tunelens.sources.events import parse_event_fields, table_path
 
 
 def clean_listens(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +36,11 @@ def artist_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.artist_spelling_variants(raw_plays(spark, root))
 
 
+def artist_catalogue_match(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue's correct name for each raw artist spelling, also where the encoding repair falls short."""
+    return catalogue.match_catalogue(raw_plays(spark, root), spark.read.parquet(table_path(root, "artist_genres")))
+
+
 def listen_events_validation(spark: SparkSession, root: str) -> DataFrame:
     """Raw plays breaking at least one rule, with the names of the rules."""
     return quality.failing_plays(raw_plays(spark, root), state_codes(spark, root))
@@ -83,6 +89,21 @@ def passed_plays(spark: SparkSession, out: str) -> DataFrame:
     return stored.where(F.col("outcome") == "passed").select(*RAW_COLUMNS)
 
 
+def store_play_fields(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write delivered plays with their undeclared fields to ``<out>/plays``; return which of those occur.
+
+    Of a key that an object holds twice, the last value is kept.
+    """
+    allowed = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(allowed)
+    spark.conf.set(allowed, "true")
+    try:
+        parse_event_fields(log_lines(spark, root), keep=("file_name", "line_no")).write.mode("overwrite").parquet(f"{out}/plays")
+    finally:
+        spark.conf.set(allowed, before)
+    return quality.undeclared_fields(spark.read.parquet(f"{out}/plays"))
+
+
 def store_bad_lines(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write delivered lines that are not plays to ``<out>/bad_lines``; return them."""
     quality.quarantined_lines(log_lines(spark, root)).write.mode("overwrite").parquet(f"{out}/bad_lines")

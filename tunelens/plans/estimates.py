@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import sessions, sketches, trends
-from tunelens.plans.tables import LISTENS_CTE_SQL, listens
+from tunelens.plans.tables import LISTENS_CTE_SQL, listens, repair_mode
 
 
 def approx_total_users(spark: SparkSession, root: str) -> DataFrame:
@@ -15,7 +15,7 @@ def approx_total_users(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_artists(spark: SparkSession, root: str) -> DataFrame:
     """Heavily played artists with their plays."""
-    return sketches.approx_top_artists(listens(spark, root, mode=None), repair_mode="default")
+    return sketches.approx_top_artists(listens(spark, root, mode=None), repair_mode=repair_mode(spark))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -30,12 +30,12 @@ def approx_users_by_state_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_artist_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct listeners per artist."""
-    return sketches.approx_artist_reach(listens(spark, root, mode=None), repair_mode="default")
+    return sketches.approx_artist_reach(listens(spark, root, mode=None), repair_mode=repair_mode(spark))
 
 
 def approx_top_songs(spark: SparkSession, root: str) -> DataFrame:
     """Heavily played titles per recorded tier."""
-    return sketches.approx_top_songs(listens(spark, root, mode=None), repair_mode="default")
+    return sketches.approx_top_songs(listens(spark, root, mode=None), repair_mode=repair_mode(spark))
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:

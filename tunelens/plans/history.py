@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import genres, overview, rankings, sessions, trends
-from tunelens.plans.tables import LISTENS_CTE_SQL, listens
+from tunelens.plans.ingest import JSON_EVENTS_CTE_SQL
+from tunelens.plans.tables import LISTENS_CTE_SQL, listens, listens_cte_sql, repair_mode
 from tunelens.sources.curated import read_listens
 from tunelens.sources.events import table_path
 
@@ -14,7 +15,7 @@ FIRST_MONTH, LAST_MONTH = "2023-12", "2024-02"
 
 def monthly_artist_charts(spark: SparkSession, root: str) -> DataFrame:
     """Each month's top 10 artists per scope, with last month's place, best place and months on the chart."""
-    return rankings.monthly_artist_charts(listens(spark, root, mode=None), repair_mode="default")
+    return rankings.monthly_artist_charts(listens(spark, root, mode=None), repair_mode=repair_mode(spark))
 
 
 def listener_year_review(spark: SparkSession, root: str) -> DataFrame:
@@ -87,11 +88,7 @@ SELECT f.scope, f.genre,
 FROM found f JOIN totals t ON t.scope = f.scope
 JOIN best b ON b.scope = f.scope AND b.genre IS NOT DISTINCT FROM f.genre"""
 
-MONTH_RANGE_OVERVIEW_SQL = f"""{_W},
-ranged AS (
-  SELECT * FROM listens
-  WHERE year * 100 + month BETWEEN {FIRST_MONTH.replace('-', '')} AND {LAST_MONTH.replace('-', '')}),
-scoped AS ({_SCOPED.format('ranged')}),
+_PANELS_SQL = f"""scoped AS ({_SCOPED.format('ranged')}),
 items AS (
   SELECT scope, 'artists' AS panel, artist AS item, count(*) AS n FROM scoped GROUP BY scope, artist
   UNION ALL SELECT scope, subscription || '_songs', song, count(*) FROM scoped WHERE subscription IN ('free', 'paid')
@@ -108,3 +105,22 @@ SELECT * FROM ranked WHERE panel = 'tiers' OR rank <= CASE panel WHEN 'artists'
 UNION ALL SELECT scope, 'kpis', 1, 'total_users', users FROM kpis
 UNION ALL SELECT scope, 'kpis', 2, 'avg_duration', mean FROM kpis
 UNION ALL SELECT scope, 'kpis', 3, 'paid_duration', paid FROM kpis"""
+
+MONTH_RANGE_OVERVIEW_SQL = f"""{_W},
+ranged AS (
+  SELECT * FROM listens
+  WHERE year * 100 + month BETWEEN {FIRST_MONTH.replace('-', '')} AND {LAST_MONTH.replace('-', '')}),
+{_PANELS_SQL}"""
+
+DELIVERY_OVERVIEW_SQL = f"""WITH {JSON_EVENTS_CTE_SQL}, {listens_cte_sql('json_events', 'delivered_listens')}, {listens_cte_sql('listen_events', 'stored_listens')},
+ranged AS (SELECT * FROM stored_listens UNION ALL SELECT * FROM delivered_listens),
+relabelled AS (
+  SELECT * REPLACE (CASE WHEN userId IN (SELECT userId FROM ranged WHERE subscription = 'paid' AND userId IS NOT NULL)
+                    THEN 'paid' ELSE subscription END AS subscription) FROM ranged),
+months AS (SELECT scope, year, month, subscription, CAST({_SECONDS} AS DOUBLE) / 60.0 AS value
+           FROM ({_SCOPED.format('relabelled')}) GROUP BY ALL),
+panels AS (WITH {_PANELS_SQL})
+SELECT scope, 'months' AS panel,
+       CAST(row_number() OVER (PARTITION BY scope ORDER BY year NULLS FIRST, month NULLS FIRST, subscription NULLS FIRST) AS INTEGER) AS rank,
+       year, month, subscription AS item, value FROM months
+UNION ALL SELECT scope, panel, rank, NULL, NULL, item, value FROM panels"""

@@ -10,20 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import engagement, geography, prompts, rankings
-from tunelens.plans.tables import LISTENS_CTE_SQL, listens, listens_of, state_codes
+from tunelens.plans.tables import LISTENS_CTE_SQL, listens, listens_of, repair_mode, state_codes
 
 DEFAULT_STATE = "CA"
 DEFAULT_ARTIST = "Zoë & the Paper Lanterns"
 DEFAULT_SEARCH = "lantern"
 DEFAULT_MIN_LISTENS = 1000
 
-# Jobs that group by artist or title read the plays with their raw spellings
-# and repair each distinct spelling after counting (see cleaning.count_names).
-REPAIR = "default"
-
 
 def named_plays(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned plays whose artist and title still hold the raw spellings."""
+    """Cleaned plays whose names ``repair_mode`` still has to repair.
+
+    Jobs that group by artist or title repair each distinct spelling once,
+    after counting (see ``cleaning.count_names``).
+    """
     return listens(spark, root, mode=None)
 
 
@@ -32,57 +32,57 @@ def named_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def top_10_artists(spark: SparkSession, root: str) -> DataFrame:
     """Nationwide artist table: ``artist, total_streams``, top 10."""
-    return rankings.top_artists(named_plays(spark, root), None, 10, repair_mode=REPAIR)
+    return rankings.top_artists(named_plays(spark, root), None, 10, repair_mode=repair_mode(spark))
 
 
 def top_10_artists_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """One state's artist table: ``artist, total_streams``, top 10."""
-    return rankings.top_artists(named_plays(spark, root), state, 10, repair_mode=REPAIR)
+    return rankings.top_artists(named_plays(spark, root), state, 10, repair_mode=repair_mode(spark))
 
 
 def top_50_artists(spark: SparkSession, root: str) -> DataFrame:
     """Nationwide genre input: ``rank, artist, total_streams``, top 50."""
-    return rankings.top_artists(named_plays(spark, root), None, 50, with_rank=True, repair_mode=REPAIR)
+    return rankings.top_artists(named_plays(spark, root), None, 50, with_rank=True, repair_mode=repair_mode(spark))
 
 
 def top_50_artists_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """One state's genre input: ``rank, artist, total_streams``, top 50."""
-    return rankings.top_artists(named_plays(spark, root), state, 50, with_rank=True, repair_mode=REPAIR)
+    return rankings.top_artists(named_plays(spark, root), state, 50, with_rank=True, repair_mode=repair_mode(spark))
 
 
 def top_free_songs(spark: SparkSession, root: str) -> DataFrame:
     """Five most played titles among free plays nationwide."""
-    return rankings.top_songs(named_plays(spark, root), "free", repair_mode=REPAIR)
+    return rankings.top_songs(named_plays(spark, root), "free", repair_mode=repair_mode(spark))
 
 
 def top_free_songs_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Five most played titles among free plays in one state."""
-    return rankings.top_songs(named_plays(spark, root), "free", state, repair_mode=REPAIR)
+    return rankings.top_songs(named_plays(spark, root), "free", state, repair_mode=repair_mode(spark))
 
 
 def top_paid_songs(spark: SparkSession, root: str) -> DataFrame:
     """Five most played titles among paid plays nationwide."""
-    return rankings.top_songs(named_plays(spark, root), "paid", repair_mode=REPAIR)
+    return rankings.top_songs(named_plays(spark, root), "paid", repair_mode=repair_mode(spark))
 
 
 def top_paid_songs_state(spark: SparkSession, root: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Five most played titles among paid plays in one state."""
-    return rankings.top_songs(named_plays(spark, root), "paid", state, repair_mode=REPAIR)
+    return rankings.top_songs(named_plays(spark, root), "paid", state, repair_mode=repair_mode(spark))
 
 
 def artists_over_threshold(spark: SparkSession, root: str, n: int = DEFAULT_MIN_LISTENS) -> DataFrame:
     """Artists with at least ``n`` plays, most played first."""
-    return rankings.artists_over(named_plays(spark, root), n, repair_mode=REPAIR)
+    return rankings.artists_over(named_plays(spark, root), n, repair_mode=repair_mode(spark))
 
 
 def top_artists_all_scopes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top artists for the nation and every state: ``scope, rank, artist, total_streams``."""
-    return rankings.top_artists_by_scope(named_plays(spark, root), n, repair_mode=REPAIR)
+    return rankings.top_artists_by_scope(named_plays(spark, root), n, repair_mode=repair_mode(spark))
 
 
 def top_songs_all_scopes(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Top free and paid titles per scope: ``scope, tier, rank, song, listens``."""
-    return rankings.top_songs_by_scope(named_plays(spark, root), n, repair_mode=REPAIR)
+    return rankings.top_songs_by_scope(named_plays(spark, root), n, repair_mode=repair_mode(spark))
 
 
 # --------------------------------------------------------- engagement
@@ -168,17 +168,17 @@ def states_list(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_state_map_all_artists(spark: SparkSession, root: str) -> DataFrame:
     """The zero-filled state map of every artist."""
-    return geography.artist_state_map_all(named_plays(spark, root), state_codes(spark, root), repair_mode=REPAIR)
+    return geography.artist_state_map_all(named_plays(spark, root), state_codes(spark, root), repair_mode=repair_mode(spark))
 
 
 def artist_top_states_all_artists(spark: SparkSession, root: str) -> DataFrame:
     """The five strongest states of every artist."""
-    return geography.artist_top_states_all(named_plays(spark, root), repair_mode=REPAIR)
+    return geography.artist_top_states_all(named_plays(spark, root), repair_mode=repair_mode(spark))
 
 
 def artist_name_search(spark: SparkSession, root: str, text: str = DEFAULT_SEARCH) -> DataFrame:
     """Artists whose name contains ``text`` regardless of case."""
-    return geography.artist_name_search(named_plays(spark, root), text, repair_mode=REPAIR)
+    return geography.artist_name_search(named_plays(spark, root), text, repair_mode=repair_mode(spark))
 
 
 # ------------------------------------------------------------ prompts
@@ -186,12 +186,17 @@ def artist_name_search(spark: SparkSession, root: str, text: str = DEFAULT_SEARC
 
 def genre_prompts(spark: SparkSession, root: str) -> DataFrame:
     """Per-scope genre request texts built from the top 50 artists."""
-    return prompts.genre_prompts(named_plays(spark, root), 50, repair_mode=REPAIR)
+    return prompts.genre_prompts(named_plays(spark, root), 50, repair_mode=repair_mode(spark))
 
 
 def style_prompts(spark: SparkSession, root: str) -> DataFrame:
     """Per-scope system and user messages about the top 10 artists' style."""
-    return prompts.style_prompts(named_plays(spark, root), 10, repair_mode=REPAIR)
+    return prompts.style_prompts(named_plays(spark, root), 10, repair_mode=repair_mode(spark))
+
+
+def map_grid_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and leading artist of every map cell at six zoom levels."""
+    return geography.map_grid(named_plays(spark, root), repair_mode=repair_mode(spark))
 
 
 # ------------------------------------------------------------------------
@@ -375,7 +380,7 @@ FROM lists"""
 
 def artist_state_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Each artist's share of plays per state against the state's share of all plays."""
-    return geography.artist_state_affinity(named_plays(spark, root), state_codes(spark, root), repair_mode=REPAIR)
+    return geography.artist_state_affinity(named_plays(spark, root), state_codes(spark, root), repair_mode=repair_mode(spark))
 
 
 ARTIST_STATE_AFFINITY_SQL = f"""{_W},
@@ -389,3 +394,13 @@ SELECT c.artist, c.state, c.listens,
        CAST(c.listens AS DOUBLE) / CAST(a.artist_total AS DOUBLE) AS artist_share, s.state_share,
        (CAST(c.listens AS DOUBLE) / CAST(a.artist_total AS DOUBLE)) / s.state_share AS affinity
 FROM counted c JOIN artist_totals a ON c.artist = a.artist JOIN shares s ON c.state = s.state"""
+
+MAP_GRID_SQL = f"""{_W},
+placed AS (
+  SELECT zoom, CAST(floor(lat / (16.0 / 2 ** zoom)) AS BIGINT) AS lat_cell, CAST(floor(lon / (16.0 / 2 ** zoom)) AS BIGINT) AS lon_cell, artist, userId
+  FROM listens, range(6) AS z(zoom) WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+best AS (
+  SELECT zoom, lat_cell, lon_cell, artist FROM placed GROUP BY zoom, lat_cell, lon_cell, artist
+  QUALIFY row_number() OVER (PARTITION BY zoom, lat_cell, lon_cell ORDER BY count(*) DESC, artist NULLS FIRST) = 1)
+SELECT CAST(p.zoom AS INTEGER) AS zoom, p.lat_cell, p.lon_cell, count(*) AS plays, count(DISTINCT userId) AS listeners, any_value(b.artist) AS top_artist
+FROM placed p JOIN best b USING (zoom, lat_cell, lon_cell) GROUP BY p.zoom, p.lat_cell, p.lon_cell"""

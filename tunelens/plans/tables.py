@@ -7,25 +7,42 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.encoding import spellings_of
 from tunelens.operators.cleaning import clean_listens
+from tunelens.sources.curated import read_listens
 from tunelens.sources.events import read_listen_events, read_state_codes, table_path
 
+#: Session setting with the path of a stored listens table. Jobs then read it instead of cleaning plays again.
+LISTENS_TABLE = "spark.tunelens.listens"
+
 
 def raw_plays(spark: SparkSession, root: str) -> DataFrame:
     """``listen_events``: typed raw plays, 19 columns."""
     return read_listen_events(spark, table_path(root, "listen_events"))
 
 
+def stored_table(spark: SparkSession) -> str | None:
+    """The stored listens table that the session's jobs read, if it names one."""
+    return spark.conf.get(LISTENS_TABLE, None)
+
+
+def repair_mode(spark: SparkSession) -> str | None:
+    """How jobs that take names raw (``mode=None``) repair them after counting; stored names are repaired already."""
+    return None if stored_table(spark) else "default"
+
+
 def listens(spark: SparkSession, root: str, mode: str | None = "default") -> DataFrame:
-    """The cleaned listens table computed from ``listen_events``.
+    """The cleaned listens: those of ``stored_table``, or else computed from ``listen_events``.
 
-    ``mode=None`` leaves artist and title spellings raw, for jobs that
-    repair them after grouping.
+    ``mode=None`` leaves artist and title spellings raw, for jobs that repair
+    them after grouping by ``repair_mode``.
     """
-    return clean_listens(raw_plays(spark, root), mode)
+    table = stored_table(spark)
+    return read_listens(spark, table) if table else clean_listens(raw_plays(spark, root), mode)
 
 
 def listens_of(spark: SparkSession, root: str, artist: str) -> DataFrame:
     """Cleaned plays that may be of ``artist``: the scan reads only raw names that repair to it."""
+    if stored_table(spark):
+        return listens(spark, root).where(F.col("artist") == F.lit(artist))
     return clean_listens(raw_plays(spark, root).where(F.col("artist").isin(spellings_of(artist))))
 
 

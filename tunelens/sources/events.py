@@ -70,7 +70,8 @@ def parse_event_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     line = F.col(line_col)
     fields = F.when(is_json_object(line), F.from_json(line, "map<string,variant>", options))
-    undeclared = F.map_filter(fields, lambda name, _: ~name.isin(*RAW_COLUMNS))
+    names = F.array_except(F.map_keys(fields), F.array(*[F.lit(c) for c in RAW_COLUMNS]))
+    undeclared = F.map_from_arrays(names, F.transform(names, lambda name: F.element_at(fields, name)))
     return parse_event_lines(lines.withColumn(UNDECLARED, undeclared), line_col, (*keep, UNDECLARED))
 
 
