@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -51,7 +52,7 @@ def test_repeated_mentions_agree():
     """A number that its neighbours make doubtful takes the kind of its equal mention."""
     texts = [f"call me +1415555{n:04d} now, or her on +1415555{n:04d}" for n in range(200)] + [f"code {n} of {n + 1}" for n in range(200)]
     tokens = [personal_data.tokens_of(x) for x in texts]
-    labels = [personal_data._label(t, personal_data.find_personal_data(x)) for x, own in zip(texts, tokens) for t in own]
+    labels = [label for x, own in zip(texts, tokens) for label in personal_data._labels(own, personal_data.find_personal_data(x))]
     field = personal_data.SkipChainField.fit(tokens, personal_data.np.array(labels))
     odds = field.marginals([personal_data.tokens_of("call me +14155559999 now. later call 14155559999 or code 7")])
     phone = personal_data.LABELS.index("phone")
@@ -128,6 +129,31 @@ def test_one_sentence_notices_are_found(text, label):
     assert [(x.label, x.share) for x in spans[0]] == [(label, 1.0)] and 1 not in spans
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("MIT License", "mit"), ("License: MIT", "mit"), ("License: Apache-2.0", "apache-2.0"), ("GPL-3.0-or-later", "gpl"),
+    ("licensed under MIT or Apache-2.0", "apache-2.0,mit"), ("She worked under MIT professor Smith", ""), ("driving under ISC conditions", ""),
+    (" ".join([licenses.TEMPLATES["mit"].split(", subject")[0][-120:]] * 8), ""), (licenses.TEMPLATES["mit"], "mit"), (licenses.TEMPLATES["bsd"], "bsd"),
+])
+def test_licence_labels(text, labels):
+    _, spans = licenses._scanner().scan(hash_words(pa.array([f"Some words. {text}. More."]), ALPHANUMERIC))
+    assert ",".join(sorted({x.label for x in spans.get(0, [])})) == labels
+
+
+def test_texts_full_of_finds_take_linear_work():
+    """Made-up texts: 200,000 numbers, and 20,000 keys between as many patterns' finds."""
+    numbers = " ".join(str(n * 7919 % 10 ** 9) for n in range(200_000))
+    tokens = personal_data.tokens_of(numbers)
+    weights = [np.zeros((personal_data._FEATURES, 5)), np.eye(5), np.eye(5)]
+    assert len(tokens) == 200_000 and personal_data.SkipChainField(*weights).marginals([tokens]).shape == (200_000, 5)
+    text = " ".join(f"{n:032x} Kx7-{n}-abcdefghijklmnop" for n in range(20_000))
+    assert len(list(secrets._candidates(text, secrets.find_secrets(text)))) == 20_000
+
+
+def test_words_before_a_token_are_whole():
+    long = "x" * 300
+    assert [x.before for x in personal_data.tokens_of(f"a {long} 12345 b 6")] == [long, "b"]
+
+
 def test_slices_hold_every_row_once():
     batch = pa.record_batch({"id": [1, 2, 3, 4], "text": ["a" * 10, None, "b" * 50, "c"]})
     parts = list(sliced(iter([batch]), 1, 12))
@@ -141,7 +167,7 @@ def test_slices_hold_every_row_once():
     (secrets, lambda docs: secrets.scan_secrets(docs, secrets.learn_formats(docs))),
 ])
 def test_scans_take_odd_tables(spark, module, scan):
-    schema = "doc_id long, text string, spans string, labels string"
+    schema = "doc_id long, text string, spans string, chosen string"
     rows = [(n, text, "x", "y") for n, text in enumerate([None, *ODD_TEXTS])] + [(None, "cc by", None, None), (1, "", "x", "y")]
     assert scan(spark.createDataFrame(rows, schema)).count() == len(rows)
     assert scan(spark.createDataFrame([], schema)).count() == 0

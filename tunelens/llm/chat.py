@@ -10,17 +10,22 @@ _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>\n"
 _STAGE = ("system",)
 
 
+def _plain(text: Column) -> Column:
+    """``text`` in which no mark of the chat format is left, so that a message cannot open or close turns."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1>")
+
+
 def _rendered(message: Column, speaker: Column) -> Column:
     """The message's header and body as ``speaker`` sees it, and whether it is to be learned."""
     own = message["role"].eqNullSafe(speaker)
     role = (
         F.when(own, F.lit("assistant"))
         .when(message["role"].isin(*_STAGE), message["role"])
-        .otherwise(F.concat(F.lit("user name="), F.coalesce(message["role"], F.lit("unknown"))))
+        .otherwise(F.concat(F.lit("user name="), F.coalesce(F.regexp_replace(_plain(message["role"]), r"\s+", " "), F.lit("unknown"))))
     )
     return F.struct(
         F.concat(F.lit(_OPEN), role, F.lit("\n")).alias("header"),
-        F.concat(F.coalesce(message["text"], F.lit("")), F.lit(_CLOSE)).alias("body"),
+        F.concat(F.coalesce(_plain(message["text"]), F.lit("")), F.lit(_CLOSE)).alias("body"),
         own.alias("own"),
     )
 
@@ -50,8 +55,10 @@ def speaker_views(turns: DataFrame, part_turns: int = 128) -> DataFrame:
     messages with their end marks, the only ones a model should learn.
 
     A dialogue is cut after every ``part_turns`` turn numbers, so its length
-    does not bound what fits in memory; the texts of its parts, joined in
-    order, are the whole dialogue. Every participant sees every part.
+    does not bound what fits in memory. Every participant sees every part.
+    Parts after the one with the first system message begin with that message
+    again, so that each part has its instructions; it isn't counted there.
+    Marks of the chat format inside messages and names lose their bars.
 
     Repeated rows count once. Equal turns are ordered by speaker and text.
     A null speaker is a user named unknown and has no view; a null text is
@@ -66,13 +73,18 @@ def speaker_views(turns: DataFrame, part_turns: int = 128) -> DataFrame:
     parts = messages.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("messages"),
     )
+    opening = messages.filter(F.col("role").isin(*_STAGE) & F.col("turn").isNotNull()).groupBy(F.col("conv_id").alias("opened")).agg(
+        F.min(F.struct(F.col("turn"), F.lit(_STAGE[0]).alias("role"), "text", "part")).alias("opening"),
+    )
     speakers = (
         messages.filter(F.col("role").isNotNull() & ~F.col("role").isin(*_STAGE))
         .select(F.col("conv_id").alias("of_conv"), F.col("role").alias("speaker")).distinct()
     )
-    lines = F.transform("messages", lambda m: _rendered(m, F.col("speaker")))
+    said_before = F.col("opening.part") < F.col("part")
+    again = F.when(said_before, F.array(F.struct("opening.turn", "opening.role", "opening.text"))).otherwise(F.slice("messages", 1, 0))
+    lines = F.transform(F.concat(again, "messages"), lambda m: _rendered(m, F.col("speaker")))
     return (
-        parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of_conv")))
+        parts.join(opening, F.col("conv_id").eqNullSafe(F.col("opened")), "left").join(speakers, F.col("conv_id").eqNullSafe(F.col("of_conv")))
         .withColumn("lines", lines)
         .select(
             "conv_id", "speaker", "part", F.size("messages").alias("n_messages"),

@@ -61,7 +61,24 @@ TEMPLATES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 #: What stands before a licence's name in a one-sentence notice, such as "Released under the MIT License".
-OPENINGS = ("under", "under the", "under a", "under an", "under terms of the", "under the terms of", "under the terms of the", "SPDX-License-Identifier:")
+OPENINGS = (
+    "under", "under the", "under a", "under an", "under terms of the", "under the terms of", "under the terms of the", "or", "or the",
+    "SPDX-License-Identifier:", "License:",
+)
+#: Names that mean something else too count only after these.
+UNCLEAR = ("MIT", "ISC")
+CLEAR_OPENINGS = (
+    "licensed under", "released under", "distributed under", "available under", "provided under", "published under", "licensed under the",
+    "released under the", "distributed under the", "available under the", "provided under the", "published under the",
+    "SPDX-License-Identifier:", "License:",
+)
+#: Names that tell the licence wherever they stand, such as in a heading.
+ALONE = {
+    "agpl": ("AGPL-3.0-only", "AGPL-3.0-or-later"), "apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0"),
+    "bsd": ("BSD License", "BSD-2-Clause", "BSD-3-Clause"), "gpl": ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "isc": ("ISC License",), "lgpl": ("LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"), "mit": ("MIT License",),
+    "mpl-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+}
 #: Names of licences in such notices.
 NAMES = {
     "agpl": ("GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"),
@@ -89,9 +106,12 @@ NAMES = {
 
 
 def one_sentence_notices() -> dict[str, str]:
-    """Every opening with every name, in both spellings of "license", and the licence's label."""
-    named = {spelling: label for label, names in NAMES.items() for x in names for spelling in (x, x.replace("icense", "icence"))}
-    return {f"{opening} {name}": label for name, label in named.items() for opening in OPENINGS}
+    """Every opening with every name, and names that stand alone, in both spellings of "license", with the licence's label."""
+    notices = {x: label for label, names in ALONE.items() for x in names}
+    for label, names in NAMES.items():
+        for name in names:
+            notices |= {f"{opening} {name}": label for opening in (CLEAR_OPENINGS if name in UNCLEAR else OPENINGS)}
+    return notices | {x.replace("icense", "icence"): label for x, label in notices.items()}
 
 
 @dataclass
@@ -99,12 +119,12 @@ class _State:
     length: int = 0
     link: int = -1
     next: dict[int, int] = field(default_factory=dict)
-    texts: set[int] = field(default_factory=set)
+    texts: dict[int, list[int]] = field(default_factory=dict)
     phrases: set[int] = field(default_factory=set)
 
 
 class SuffixAutomaton:
-    """All factors of several word sequences; each state knows which texts hold its factors."""
+    """All factors of several word sequences; each state knows in which texts its factors end, and where."""
 
     def __init__(self, texts: list[list[int]]) -> None:
         self.states = [_State()]
@@ -112,7 +132,10 @@ class SuffixAutomaton:
             last = 0
             for word in text:
                 last = self._extend(last, word)
-                self._mark(last, number)
+        for number, text in enumerate(texts):
+            for place, (state, _) in enumerate(self.statistics(text)):
+                for suffix in self.suffixes(state):
+                    self.states[suffix].texts.setdefault(number, []).append(place + 1)
 
     def _extend(self, last: int, word: int) -> int:
         states = self.states
@@ -135,18 +158,13 @@ class SuffixAutomaton:
         """Give the factors of ``found`` that are reached from ``from_`` a state of their own."""
         states, old = self.states, self.states[found]
         own = len(states)
-        states.append(_State(states[from_].length + 1, old.link, dict(old.next), set(old.texts)))
+        states.append(_State(states[from_].length + 1, old.link, dict(old.next)))
         old.link = own
         while from_ >= 0 and states[from_].next.get(word) == found:
             states[from_].next[word] = own
             from_ = states[from_].link
         return own
 
-    def _mark(self, state: int, text: int) -> None:
-        while state > 0 and text not in self.states[state].texts:
-            self.states[state].texts.add(text)
-            state = self.states[state].link
-
     def statistics(self, words: list[int]) -> Iterator[tuple[int, int]]:
         """For each word, the longest factor that ends there: its state and its length."""
         at, length = 0, 0
@@ -178,7 +196,9 @@ class LicenseScanner:
     """Finds phrases and short notices exactly, and wordings in spans of long shared passages.
 
     A wording's span joins passages of ``passage`` words or more that are at
-    most ``gap`` words apart. It counts once they cover ``share`` of the wording.
+    most ``gap`` words apart. Each has its place in the wording, after that of
+    the passage before if it occurs there. The span counts once ``share`` of
+    the wording's words are covered; a word that is repeated counts once.
     A notice counts only as a whole, since its last words tell the licence.
     """
 
@@ -230,9 +250,9 @@ class LicenseScanner:
                             notices[row].append(Span(self.labels[x], begin, start + place + 1, 1.0))
                 if length >= self.passage and (place + 1 == len(found) or found[place + 1][1] <= length):
                     end = start + place + 1
-                    for text in states[state].texts:
+                    for text, places in states[state].texts.items():
                         if text >= self.n_exact:
-                            matches[row][text].append((end - length, end))
+                            matches[row][text].append((end - length, end, places))
         spans = {row: list(self._spans(by_text)) for row, by_text in matches.items()}
         for row, found in notices.items():
             spans[row] = [*self._apart(found, spans.get(row, [])), *spans.get(row, [])]
@@ -240,25 +260,32 @@ class LicenseScanner:
 
     @staticmethod
     def _apart(notices: list[Span], wordings: list[Span]) -> Iterator[Span]:
-        """Notices that are not part of a longer one, nor of the same licence's wording."""
-        last, covered = 0, defaultdict(list)
+        """Notices that are not part of a longer one, nor of the same licence's wording; overlapping ones of a licence are joined."""
+        covered: dict[str, list[Span]] = defaultdict(list)
         for x in wordings:
             covered[x.label].append(x)
+        joined: list[Span] = []
         for own in sorted(set(notices), key=lambda x: (x.start, -x.end)):
-            if own.end > last:
-                last = own.end
-                if not any(x.start <= own.start and own.end <= x.end for x in covered[own.label]):
-                    yield own
-
-    def _spans(self, by_text: dict[int, list[tuple[int, int]]]) -> Iterator[Span]:
+            if joined and own.start < joined[-1].end and own.label == joined[-1].label:
+                joined[-1] = Span(own.label, joined[-1].start, max(own.end, joined[-1].end), 1.0)
+            elif not joined or own.end > joined[-1].end:
+                joined.append(own)
+        for own in joined:
+            if not any(x.start <= own.start and own.end <= x.end for x in covered[own.label]):
+                yield own
+
+    def _spans(self, by_text: dict[int, list[tuple[int, int, list[int]]]]) -> Iterator[Span]:
         for text, found in by_text.items():
-            begin, end, covered = found[0][0], found[0][0], 0
-            for start, stop in [*found, (float("inf"), 0)]:
+            begin, end, reached, covered = found[0][0], found[0][0], 0, np.zeros(self.sizes[text], dtype=bool)
+            for start, stop, places in [*found, (float("inf"), 0, [])]:
                 if start > end + self.gap:
-                    if covered >= self.share * self.sizes[text]:
-                        yield Span(self.labels[text], begin, end, min(1.0, covered / self.sizes[text]))
-                    begin, end, covered = start, start, 0
-                covered += max(0, stop - max(start, end))
+                    if covered.mean() >= self.share:
+                        yield Span(self.labels[text], begin, end, float(covered.mean()))
+                    begin, end, reached = start, start, 0
+                    covered[:] = False
+                if places:
+                    reached = next((x for x in places if x > reached), places[0])
+                    covered[reached - (stop - start):reached] = True
                 end = max(end, stop)
 
 

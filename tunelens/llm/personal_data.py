@@ -15,8 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunelens.llm.spans import Span, overlaps, sampled, scan_spans
+from tunelens.llm.spans import Cover, Span, sampled, scan_spans
 from tunelens.llm.storage import map_batches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -65,7 +66,7 @@ def find_personal_data(text: str) -> list[Span]:
     return found
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Token:
     """A word with a digit or @ in it, and the word before it."""
 
@@ -88,7 +89,7 @@ def tokens_of(text: str) -> list[Token]:
         before = text[free:hint.start()]
         start = free + max(before.rfind(" "), before.rfind("\n"), before.rfind("\t")) + 1
         end = _TOKEN_END.match(text, hint.start()).end()
-        words = text[max(free, start - 40):start].split()
+        words = text[free:start].rsplit(None, 1)[-1:]
         found.append(Token(text[start:end], start, words[-1].lower() if words else "", bool(found) and not words))
         free = end
         hint = _HINT.search(text, end)
@@ -140,7 +141,9 @@ class SkipChainField:
     def fit(cls, tokens: list[list[Token]], labels: np.ndarray, steps: int = 300, decay: float = 1e-4) -> SkipChainField:
         """Maximise the pseudo-likelihood of labelled tokens: each label given its token and linked labels."""
         kinds, count = len(LABELS), len(labels)
-        rows = _matrix([x for own in tokens for x in own])
+        rows = np.zeros((count, _FEATURES))
+        for row, token in enumerate(x for own in tokens for x in own):
+            rows[row, features(token)] = 1
         near, far = _links(tokens)
         truth = np.eye(kinds)[labels]
         model = cls(np.zeros((_FEATURES, kinds)), np.zeros((kinds, kinds)), np.zeros((kinds, kinds)))
@@ -166,44 +169,46 @@ class SkipChainField:
 
     def marginals(self, tokens: list[list[Token]], rounds: int = 8) -> np.ndarray:
         """Each token's label probabilities by loopy message passing over all links at once."""
-        scores = _matrix([x for own in tokens for x in own]) @ self.own
+        held = [features(x) for own in tokens for x in own]
+        scores = np.add.reduceat(self.own[np.concatenate(held)], np.cumsum([0, *map(len, held[:-1])]))
         near, far = _links(tokens)
         source = np.concatenate([near[:, 0], near[:, 1], far[:, 0], far[:, 1]])
         target = np.concatenate([near[:, 1], near[:, 0], far[:, 1], far[:, 0]])
-        tables = np.concatenate([
-            np.broadcast_to(x, (n, *x.shape)) for x, n in ((self.near, len(near)), (self.near.T, len(near)), (self.far, len(far)), (self.far.T, len(far)))
-        ])
+        ends = np.cumsum([0, len(near), len(near), len(far), len(far)])
+        tables = [(slice(a, b), np.exp(x)) for a, b, x in zip(ends[:-1], ends[1:], (self.near, self.near.T, self.far, self.far.T))]
         back = np.arange(len(source))
         back = np.concatenate([back[len(near):2 * len(near)], back[:len(near)], back[2 * len(near) + len(far):], back[2 * len(near):2 * len(near) + len(far)]])
         messages, beliefs = np.zeros((len(source), scores.shape[1])), scores
         for _ in range(rounds if len(source) else 0):
-            inner = (beliefs[source] - messages[back])[:, :, None] + tables
-            top = inner.max(axis=1)
-            new = top + np.log(np.exp(inner - top[:, None]).sum(axis=1))
+            inner = beliefs[source] - messages[back]
+            top = inner.max(axis=1, keepdims=True)
+            new = np.exp(inner - top)
+            for links, table in tables:
+                new[links] = np.log(new[links] @ table)
+            new += top
             messages = (messages + new - new.max(axis=1, keepdims=True)) / 2
             beliefs = scores.copy()
             np.add.at(beliefs, target, messages)
         return _softmax(beliefs)
 
 
-def _matrix(tokens: list[Token]) -> np.ndarray:
-    out = np.zeros((len(tokens), _FEATURES))
-    for row, token in enumerate(tokens):
-        out[row, features(token)] = 1
-    return out
-
-
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _label(token: Token, spans: list[Span]) -> int:
-    return next((LABELS.index(x.kind) for x in spans if x.start < token.start + len(token.text) and token.start < x.end), 0)
+def _labels(tokens: list[Token], spans: list[Span]) -> list[int]:
+    """Each token's kind, by the first pattern in order of ``KINDS`` that finds something in it; else 0."""
+    covers = [(LABELS.index(kind), Cover([x for x in spans if x.kind == kind])) for kind in KINDS]
+    return [next((label for label, cover in covers if cover.overlaps(x.start, x.start + len(x.text))), 0) for x in tokens]
 
 
-def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 2000, sample_tokens: int = 50_000) -> SkipChainField:
-    """Learn from a bounded sample: tokens labelled by the patterns, in at most ``sample_docs`` documents."""
+def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 2000, sample_tokens: int = 50_000,
+              sample_length: int = 200) -> SkipChainField:
+    """Learn from a bounded sample: at most ``sample_tokens`` tokens labelled by the patterns, in ``sample_docs`` documents.
+
+    Of longer tokens the first ``sample_length`` characters teach. Whole tokens are scored.
+    """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, own in enumerate(x or "" for x in batch.column(1).to_pylist()):
@@ -211,13 +216,13 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_d
                 if tokens:
                     yield pa.record_batch({
                         "doc": pa.array([batch.column(0)[number].as_py()] * len(tokens), pa.int64()), "start": pa.array([x.start for x in tokens], pa.int64()),
-                        "token": [x.text[:200] for x in tokens], "before": [x.before for x in tokens],
-                        "joined": [x.joined for x in tokens], "label": pa.array([_label(x, spans) for x in tokens], pa.int64()),
+                        "token": [x.text[:sample_length] for x in tokens], "before": [x.before[:sample_length] for x in tokens],
+                        "joined": [x.joined for x in tokens], "label": pa.array(_labels(tokens, spans), pa.int64()),
                     })
 
     rows = (
-        map_batches(sampled(docs, key, sample_docs).select(key, text), label, "doc long, start long, token string, before string, joined boolean, label long")
-        .limit(sample_tokens).toPandas().sort_values(["doc", "start"], kind="stable")
+        map_batches(sampled(docs, key, text, sample_docs), label, "doc long, start long, token string, before string, joined boolean, label long")
+        .orderBy(F.xxhash64("doc"), "doc", "start").limit(sample_tokens).toPandas()
     )
     documents = [
         [Token(x.token, x.start, x.before, x.joined and place > 0) for place, x in enumerate(own.itertuples())]
@@ -242,10 +247,11 @@ def scan_personal_data(docs: DataFrame, field: SkipChainField, key: str = "doc_i
         if any(tokens):
             sure = iter(field.marginals(tokens))
             for own, base, out in zip(tokens, found, more, strict=True):
+                cover = Cover(base)
                 for token, odds in zip(own, sure):
                     best = int(odds.argmax())
                     end = token.start + len(token.text)
-                    if best and odds[best] >= certainty and not overlaps(token.start, end, base):
+                    if best and odds[best] >= certainty and not cover.overlaps(token.start, end):
                         out.append(Span(LABELS[best], token.start, end))
         return more
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.spans import Span, overlaps, sampled, scan_spans
+from tunelens.llm.spans import Cover, Span, sampled, scan_spans
 from tunelens.llm.storage import checkpointed, map_batches
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -165,8 +165,9 @@ class SecretFormats:
 
 def _candidates(text: str, base: list[Span]) -> Iterator[Span]:
     """Long unbroken strings with letters and digits that no pattern covers."""
+    cover = Cover(base)
     for found in _CANDIDATE.finditer(text) if _DIGIT.search(text) else ():
-        if _DIGIT.search(found[0]) and any(map(str.isalpha, found[0])) and not overlaps(*found.span(), base):
+        if _DIGIT.search(found[0]) and any(map(str.isalpha, found[0])) and not cover.overlaps(*found.span()):
             yield Span("format", *found.span())
 
 
@@ -207,11 +208,13 @@ def _quantile(values: list[float], share: float, default: float) -> float:
     return sorted(values)[round(share * (len(values) - 1))] if values else default
 
 
-def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 5000, sample_strings: int = 2000) -> SecretFormats:
+def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 5000, sample_strings: int = 2000,
+                  sample_length: int = 128) -> SecretFormats:
     """Infer the automata from at most ``sample_docs`` documents.
 
     Of each kind of credential, of ordinary strings with digits and of those
-    without, at most ``sample_strings`` are taken, chosen by a hash.
+    without, at most ``sample_strings`` are taken, chosen by a hash; of longer
+    ones the first ``sample_length`` characters teach. Whole strings are scored.
     Finds of the patterns are the labelled credentials. Long strings outside
     them are ordinary, but for those that may be credentials themselves. One
     in five strings is not learned from: the threshold lies above the scores of
@@ -222,11 +225,12 @@ def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
             rows = []
             for own in (x or "" for x in batch.column(0).to_pylist()):
                 base = find_secrets(own)
-                rows += [(x.kind, re.split("""[:=]\\s*["']?""", own[x.start:x.end], maxsplit=1)[-1][:128]) for x in base]
-                rows += [("", x[0][:128]) for x in _CANDIDATE.finditer(own) if not overlaps(*x.span(), base)]
+                cover = Cover(base)
+                rows += [(x.kind, re.split("""[:=]\\s*["']?""", own[x.start:x.end], maxsplit=1)[-1][:sample_length]) for x in base]
+                rows += [("", x[0][:sample_length]) for x in _CANDIDATE.finditer(own) if not cover.overlaps(*x.span())]
             yield pa.record_batch([pa.array([x[k] for x in rows], pa.string()) for k in range(2)], ["kind", "value"])
 
-    strings = checkpointed(map_batches(sampled(docs, key, sample_docs).select(text), label, "kind string, value string").distinct())
+    strings = checkpointed(map_batches(sampled(docs, key, text, sample_docs).select("text"), label, "kind string, value string").distinct())
     groups = [*(F.col("kind") == x for x in PATTERN_KINDS), *((F.col("kind") == "") & (F.col("value").rlike("[0-9]") == x) for x in (True, False))]
     found = [
         tuple(row) for group in groups

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.storage import map_batches
+from tunelens.llm.words import sliced
 
 
 class Span(NamedTuple):
@@ -26,14 +28,29 @@ def listed(spans: Sequence[Span], kinds: Sequence[str]) -> str:
     return ",".join(f"{x.kind}:{x.start}:{x.end}" for x in sorted(spans, key=lambda x: (x.start, kinds.index(x.kind))))
 
 
-def overlaps(start: int, end: int, spans: Sequence[Span]) -> bool:
-    return any(x.start < end and start < x.end for x in spans)
+class Cover:
+    """The characters that some spans cover, for looking up overlaps."""
 
+    def __init__(self, spans: Sequence[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for x in sorted(spans, key=lambda x: x.start):
+            if self.ends and x.start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], x.end)
+            else:
+                self.starts.append(x.start)
+                self.ends.append(x.end)
 
-def sampled(docs: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most about ``rows`` documents, chosen by a hash of their ids; the same ones each time."""
-    chosen = docs.select(F.col(key).alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(rows)
-    return docs.join(F.broadcast(chosen), F.col(key) == F.col("chosen"), "left_semi")
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
+def sampled(docs: DataFrame, key: str, text: str, rows: int) -> DataFrame:
+    """``doc_id`` and ``text`` of at most about ``rows`` documents, chosen by a hash of their ids; the same ones each time."""
+    docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def scan_spans(
@@ -49,7 +66,7 @@ def scan_spans(
     names = ["doc_id", *counts, "base_sha256", "spans"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, most=1 << 20):
             texts = [x or "" for x in batch.column(1).to_pylist()]
             found = [base(x) for x in texts]
             more = added(texts, found)
