@@ -30,15 +30,19 @@ Client = Callable[[list[tuple[str | None, str]]], list[str]]
 
 
 def chat_completions_client(url: str, model: str, api_key: str | None = None, timeout: float = 60.0,
-                            max_tokens: int = 300) -> Client:
-    """A client for an HTTP chat-completions endpoint (one request per message pair)."""
+                            max_tokens: int | None = None) -> Client:
+    """A client for an HTTP chat-completions endpoint (one request per message pair).
+
+    Replies are whole unless ``max_tokens`` cuts them.
+    """
 
     def send(requests: list[tuple[str | None, str]]) -> list[str]:
         replies = []
         for system, user in requests:
             messages = ([{"role": "system", "content": system}] if system else []) + \
                 [{"role": "user", "content": user}]
-            body = json.dumps({"model": model, "messages": messages, "max_tokens": max_tokens}).encode()
+            limit = {} if max_tokens is None else {"max_tokens": max_tokens}
+            body = json.dumps({"model": model, "messages": messages, **limit}).encode()
             headers = {"Content-Type": "application/json"}
             if api_key:
                 headers["Authorization"] = f"Bearer {api_key}"
