@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from helpers import norm_rows
-from tunelens.operators import catalogue, deep_dive, geography, sketches
+from tunelens.operators import catalogue, deep_dive, genres, geography, sketches
 from tunelens.operators.quality import undeclared_fields
 from tunelens.plans import audits, estimates, history, panels, stored, tables
 from tunelens.schema import CLEAN_SCHEMA, RAW_COLUMNS
@@ -206,3 +206,44 @@ def test_undeclared_fields_keep_their_values(spark):
         ("ab", "string", 1, "f0", "f0"), ("ab", "number", 1, "f5", "f5"), ("UserId", "number", 1, "f0", "f0"), ("n", "null", 1, "f0", "f0"),
         ("l", "array", 1, "f0", "f0"), ("o", "object", 1, "f0", "f0"), ("b", "boolean", 1, "f0", "f0"),
     }
+
+
+def _named(reply, labels):
+    """Labels in a reply by plain search, without those inside a longer one's place."""
+    text, places = reply.lower().replace("-", " "), []
+    for label in labels:
+        phrase = label.lower().replace("-", " ")
+        for at in range(len(text)):
+            end = at + len(phrase)
+            if text.startswith(phrase, at) and not text[at - 1:at].isalnum() and not text[end:end + 1].isalnum():
+                places.append((at, end, label))
+    return {x[2] for x in places if not any(y[0] <= x[0] and x[1] <= y[1] and y[1] - y[0] > x[1] - x[0] for y in places)}
+
+
+def _check_agreement(spark, catalogue_rows, replies):
+    labels = {g for _, own in catalogue_rows for g in own or () if g}
+    expected = {g: [0, 0, 0] for g in labels}
+    for artist, own in catalogue_rows:
+        known = {g for g in own or () if g}
+        if known and replies.get(artist) is not None:
+            named = _named(replies[artist], labels)
+            for g in known | named:
+                expected[g] = [a + b for a, b in zip(expected[g], (g in known, g in named, g in known & named))]
+    found = genres.reply_agreement(
+        spark.createDataFrame(catalogue_rows, "artist string, genres array<string>"), spark.createDataFrame(list(replies.items()), "artist string, reply string"),
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        (g, k, m, both, both / m if m else None, both / k if k else None) for g, (k, m, both) in expected.items()}
+
+
+def test_agreement_of_hand_written_replies(spark):
+    catalogue_rows = [("A", ["rock", "indie rock", None, "", "rock"]), ("B", ["hip-hop", "rock pop"]), ("C", None), ("D", ["drum & bass", "é-pop"]), ("E", ["soul"])]
+    replies = {"A": "Indie-Rock, mostly.", "B": "1. HIP HOP\n2. indie rock pop; rocks", "C": "rock", "D": "Drum & Bass and É pop! rock", "E": None, "F": "soul"}
+    _check_agreement(spark, catalogue_rows, replies)
+
+
+def test_agreement_of_recorded_replies(spark, root):
+    catalogue_rows = [(r.artist, r.genres) for r in spark.read.parquet(f"{root}/artist_genres.parquet").collect()]
+    replies = {r.artist: r.reply for r in history._replies(spark, root).collect()}
+    assert len(replies) > 10
+    _check_agreement(spark, catalogue_rows, replies)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.operators.scope import with_scopes
@@ -35,3 +35,74 @@ def genre_popularity_by_scope(listens: DataFrame, genres: DataFrame) -> DataFram
         "scope", "genre", F.when(F.col("genre").isNotNull(), F.col("place")).alias("rank"), "plays", "listeners",
         (F.col("plays") / F.col("all_plays")).alias("share"), F.col("top.artist").alias("top_artist"),
     )
+
+
+def catalogue_labels(genres: DataFrame) -> DataFrame:
+    """``artist, genre`` for each distinct label in the catalogue that is neither NULL nor empty."""
+    return genres.select("artist", F.explode(F.array_distinct("genres")).alias("genre")).where(F.col("genre") != "")
+
+
+def _comparable(text: Column | str) -> Column:
+    return F.translate(F.lower(text), "-", " ")
+
+
+#: Where a run of letters and digits begins or ends.
+_EDGES = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}])(?![\p{L}\p{N}])"
+
+
+def _runs(text: Column | str) -> Column:
+    """The words of a text and what stands between them, in order."""
+    return F.array_remove(F.split(text, _EDGES), "")
+
+
+def genres_in_replies(replies: DataFrame, labels: DataFrame) -> DataFrame:
+    """``artist, genre`` for each of the ``labels`` (``genre``) that a language model's free-text ``reply`` names.
+
+    Case doesn't matter, and a hyphen equals a space. A label counts only as
+    whole words, and not inside a longer label: "Indie-Rock" names "indie rock",
+    not "rock". Every phrase of a reply that is as short as labels are is looked
+    up by equality, so replies and labels are never paired.
+    """
+    wanted = labels.select("genre", _comparable("genre").alias("phrase")).distinct()
+    longest = wanted.agg(F.max(F.size(_runs("phrase")))).first()[0] or 0
+    parts = replies.select("artist", _runs(_comparable("reply")).alias("parts")).distinct()
+    phrases = (
+        parts.select("artist", F.posexplode(F.sequence(F.lit(1), F.size("parts"))).alias("begin", "_"), "parts")
+        .select("artist", "begin", "parts", F.explode(F.sequence(F.lit(1), F.lit(max(longest, 1)))).alias("size"))
+        .where(F.col("begin") + F.col("size") <= F.size("parts"))
+        .select("artist", "begin", (F.col("begin") + F.col("size")).alias("end"), F.array_join(F.slice("parts", F.col("begin") + 1, F.col("size")), "").alias("phrase"))
+    )
+    found = phrases.join(wanted, "phrase").groupBy("artist").agg(F.collect_set(F.struct("begin", "end", "genre")).alias("places"))
+    whole = F.filter("places", lambda x: ~F.exists("places", lambda y: (
+        (y["begin"] <= x["begin"]) & (x["end"] <= y["end"]) & (y["end"] - y["begin"] > x["end"] - x["begin"])
+    )))
+    return found.select("artist", F.inline(whole)).select("artist", "genre").distinct()
+
+
+def reply_agreement(genres: DataFrame, replies: DataFrame) -> DataFrame:
+    """How well replies agree with the catalogue: ``genre, catalogue_artists, model_artists, both, precision, recall``.
+
+    Only artists with labels and a reply count. Every label of the catalogue has a row.
+    """
+    labels = catalogue_labels(genres)
+    replies = replies.where(F.col("reply").isNotNull()).join(labels.select("artist").distinct(), "artist", "left_semi")
+    known = labels.join(replies.select("artist").distinct(), "artist", "left_semi").select("artist", "genre", F.lit(1).alias("known"), F.lit(0).alias("named"))
+    named = genres_in_replies(replies, labels.select("genre")).select("artist", "genre", F.lit(0).alias("known"), F.lit(1).alias("named"))
+    every = labels.select(F.lit(None).cast("string").alias("artist"), "genre", F.lit(0).alias("known"), F.lit(0).alias("named")).distinct()
+    per_artist = known.unionByName(named).unionByName(every).groupBy("artist", "genre").agg(F.max("known").alias("known"), F.max("named").alias("named"))
+    counts = per_artist.groupBy("genre").agg(
+        F.sum("known").alias("catalogue_artists"), F.sum("named").alias("model_artists"), F.sum(F.col("known") * F.col("named")).alias("both"),
+    )
+    return counts.withColumns({
+        "precision": F.try_divide(F.col("both"), F.col("model_artists")), "recall": F.try_divide(F.col("both"), F.col("catalogue_artists")),
+    })
+
+
+def genre_monthly_trend(listens: DataFrame, labels: DataFrame) -> DataFrame:
+    """``year, month, genre, plays, listeners`` of timed plays, by ``labels`` (``artist, genre``); NULL for artists without any.
+
+    A play counts once under each of its artist's genres.
+    """
+    plays = listens.where(F.col("ts").isNotNull()).groupBy("year", "month", "artist", "userId").agg(F.count(F.lit(1)).alias("plays"))
+    per_listener = plays.join(labels, "artist", "left").groupBy("year", "month", "genre", "userId").agg(F.sum("plays").alias("plays"))
+    return per_listener.groupBy("year", "month", "genre").agg(F.sum("plays").alias("plays"), F.count("userId").alias("listeners"))

@@ -179,3 +179,55 @@ def listener_year_review(listens: DataFrame) -> DataFrame:
         "userId", "year", "plays", "minutes", "active_days", "artists", F.col("top.name").alias("top_artist"),
         F.coalesce(-F.col("top.less"), F.lit(0)).cast("long").alias("top_artist_plays"), F.col("top_title.name").alias("top_song"),
     )
+
+
+def listener_history(listens: DataFrame) -> DataFrame:
+    """Each listener's home state and tier as dated periods, to join any date to what held then.
+
+    ``userId, period, state, subscription, valid_from, valid_to, plays``: a
+    period starts with each play whose state or tier differs from the one
+    before, and ends where the next begins. Plays without a listener, time or
+    state, or of an odd tier, are left out. Plays are put together per listener and day
+    first, so that no task sorts all plays of a busy account.
+    """
+    plays = listens.where(F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("state").isNotNull() & F.col("subscription").isin("free", "paid"))
+    home = ["state", "subscription"]
+
+    def runs(rows: DataFrame, within: list[str], order: list[str], start: str) -> DataFrame:
+        """Neighbouring rows with the same home, put together."""
+        w = Window.partitionBy(*within).orderBy(*order)
+        same = F.lag(F.struct(*home)).over(w).eqNullSafe(F.struct(*home))
+        return (
+            rows.withColumn("_new", (~same).cast("int")).withColumn("run", F.sum("_new").over(w))
+            .groupBy(*within, "run", *home).agg(F.min(start).alias("valid_from"), F.sum("plays").alias("plays"))
+        )
+
+    counted = plays.groupBy("userId", utc_date(timestamp_to_ms("ts")).alias("day"), "ts", *home).agg(F.count(F.lit(1)).alias("plays"))
+    days = runs(counted, ["userId", "day"], ["ts", *home], "ts").withColumnRenamed("run", "part")
+    periods = runs(days, ["userId"], ["day", "part"], "valid_from")
+    after = F.lead("valid_from").over(Window.partitionBy("userId").orderBy("run"))
+    return periods.select("userId", F.col("run").cast("int").alias("period"), *home, "valid_from", after.alias("valid_to"), "plays")
+
+
+def peak_concurrent_plays(listens: DataFrame) -> DataFrame:
+    """Per scope and UTC day, the most plays running at one instant, and the first such instant: ``scope, day, peak, peak_at``.
+
+    Identical rows are one play. Starts and ends are added up in order within
+    each hour, and hours within each scope, so that no task sorts all plays.
+    """
+    timed = listens.where(F.col("ts").isNotNull() & (F.col("duration") > 0) & (F.col("duration") <= 86_400)).distinct()
+    begin, day = F.unix_micros("ts"), 86_400 * 10**6
+    end = begin + F.round(F.col("duration") * 10**6).cast("long")
+    midnight = (F.floor((end - 1) / day) * day).cast("long")
+    # A play that runs past midnight is looked at then too, without changing the count.
+    marks = F.array(F.struct(begin.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change")),
+                    F.struct(F.greatest(midnight, begin).alias("at"), F.lit(0).alias("change")))
+    changes = timed.select("state", F.inline(marks)).groupBy("state", "at").agg(F.sum("change").alias("change"))
+    changes = with_scopes(changes, ["at"], {"change": F.sum("change")}).withColumn("hour", F.floor(F.col("at") / (3600 * 10**6)))
+    hours = changes.groupBy("scope", "hour").agg(F.sum("change").alias("total")).select(
+        "scope", "hour", F.coalesce(F.sum("total").over(Window.partitionBy("scope").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+    )
+    running = F.sum("change").over(Window.partitionBy("scope", "hour").orderBy("at")) + F.col("before")
+    levels = changes.join(hours, ["scope", "hour"]).select("scope", "at", running.alias("level"))
+    best = levels.groupBy("scope", F.date_from_unix_date(F.floor(F.col("at") / day).cast("int")).alias("day")).agg(F.max(F.struct("level", -F.col("at"))).alias("best"))
+    return best.where(F.col("best.level") > 0).select("scope", "day", F.col("best.level").alias("peak"), F.timestamp_micros(-F.col("best.col2")).alias("peak_at"))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunelens.operators import genres, overview, rankings, sessions, trends
+from tunelens.operators import cleaning, genres, overview, rankings, sessions, trends
 from tunelens.plans.ingest import JSON_EVENTS_CTE_SQL
 from tunelens.plans.tables import LISTENS_CTE_SQL, listens, listens_cte_sql, repair_mode
 from tunelens.sources.curated import read_listens
 from tunelens.sources.events import table_path
 
+#: What stands before the artist's name in recorded requests for genres.
+GENRE_REQUEST = "Which music genres does this artist play? "
 FIRST_MONTH, LAST_MONTH = "2023-12", "2024-02"
 
 
@@ -33,6 +36,44 @@ def genre_popularity_all_scopes(spark: SparkSession, root: str) -> DataFrame:
     return genres.genre_popularity_by_scope(listens(spark, root), spark.read.parquet(table_path(root, "artist_genres")))
 
 
+def model_genre_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, how well a language model's recorded replies agree with the catalogue."""
+    return genres.reply_agreement(_catalogue(spark, root), _replies(spark, root))
+
+
+def artist_genre_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The genres that a language model's recorded replies name for each artist with plays: ``artist, genres``."""
+    labels = genres.genres_in_replies(_replies(spark, root), genres.catalogue_labels(_catalogue(spark, root)))
+    artists = cleaning.count_names(listens(spark, root, mode=None), [], "artist", "plays", repair_mode(spark)).where("artist IS NOT NULL")
+    return artists.join(labels, "artist", "left").groupBy("artist").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
+
+
+def genre_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per month and genre, by the genres that a language model named for each artist."""
+    labels = genres.genres_in_replies(_replies(spark, root), genres.catalogue_labels(_catalogue(spark, root)))
+    return genres.genre_monthly_trend(listens(spark, root), labels)
+
+
+def _catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "artist_genres"))
+
+
+def _replies(spark: SparkSession, root: str) -> DataFrame:
+    """``artist, reply`` of the requests that ask for one artist's genres."""
+    requests = spark.read.parquet(table_path(root, "model_replies")).where(F.col("request").startswith(GENRE_REQUEST))
+    return requests.select(F.substring("request", F.lit(len(GENRE_REQUEST) + 1), F.length("request")).alias("artist"), "reply")
+
+
+def listener_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's home state and tier as dated periods."""
+    return trends.listener_history(listens(spark, root))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The most plays running at the same time, per day, for the nation and every state."""
+    return trends.peak_concurrent_plays(listens(spark, root))
+
+
 def month_range_overview(spark: SparkSession, table: str, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
     """The dashboard's panels for a range of months, from the listens table stored at ``table``."""
     return overview.month_range_overview(read_listens(spark, table), first, last)
@@ -124,3 +165,23 @@ SELECT scope, 'months' AS panel,
        CAST(row_number() OVER (PARTITION BY scope ORDER BY year NULLS FIRST, month NULLS FIRST, subscription NULLS FIRST) AS INTEGER) AS rank,
        year, month, subscription AS item, value FROM months
 UNION ALL SELECT scope, panel, rank, NULL, NULL, item, value FROM panels"""
+
+LISTENER_HISTORY_SQL = f"""{_W},
+played AS (SELECT userId, ts, state, subscription FROM listens
+           WHERE userId IS NOT NULL AND ts IS NOT NULL AND state IS NOT NULL AND subscription IN ('free', 'paid')),
+marked AS (SELECT *, CASE WHEN (state, subscription) IS NOT DISTINCT FROM lag((state, subscription)) OVER w THEN 0 ELSE 1 END AS fresh
+           FROM played WINDOW w AS (PARTITION BY userId ORDER BY ts, state, subscription)),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY userId ORDER BY ts, state, subscription ROWS UNBOUNDED PRECEDING) AS period FROM marked),
+periods AS (SELECT userId, CAST(period AS INTEGER) AS period, state, subscription, min(ts) AS valid_from, count(*) AS plays
+            FROM numbered GROUP BY userId, numbered.period, state, subscription)
+SELECT userId, period, state, subscription, valid_from, lead(valid_from) OVER (PARTITION BY userId ORDER BY period) AS valid_to, plays FROM periods"""
+
+PEAK_CONCURRENT_PLAYS_SQL = f"""{_W},
+played AS (SELECT DISTINCT * FROM listens WHERE ts IS NOT NULL AND duration > 0 AND duration <= 86400),
+timed AS (SELECT scope, epoch_us(ts) AS b, epoch_us(ts) + CAST(round(duration * 1000000) AS BIGINT) AS e FROM ({_SCOPED.format('played')})),
+marks AS (SELECT scope, b AS t, 1 AS d FROM timed UNION ALL SELECT scope, e, -1 FROM timed
+          UNION ALL SELECT scope, greatest(b, (e - 1) // 86400000000 * 86400000000), 0 FROM timed),
+summed AS (SELECT scope, t, sum(d) AS d FROM marks GROUP BY scope, t),
+levels AS (SELECT scope, t, sum(d) OVER (PARTITION BY scope ORDER BY t) AS n FROM summed)
+SELECT scope, CAST(make_timestamp(t // 86400000000 * 86400000000) AS DATE) AS day, CAST(max(n) AS BIGINT) AS peak, make_timestamp(arg_min(t, (-n, t))) AS peak_at
+FROM levels GROUP BY scope, day HAVING max(n) > 0"""
