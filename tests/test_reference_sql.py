@@ -65,6 +65,7 @@ CASES = [
     (estimates.paid_conversions_by_month, estimates.PAID_CONVERSIONS_BY_MONTH_SQL),
     (history.monthly_artist_charts, history.MONTHLY_ARTIST_CHARTS_SQL),
     (history.listener_year_review, history.LISTENER_YEAR_REVIEW_SQL),
+    (history.genre_filter_panels, history.GENRE_FILTER_PANELS_SQL),
     (history.listener_history, history.LISTENER_HISTORY_SQL),
     (history.peak_concurrent_plays, history.PEAK_CONCURRENT_PLAYS_SQL),
     (history.genre_popularity_all_scopes, history.GENRE_POPULARITY_ALL_SCOPES_SQL),

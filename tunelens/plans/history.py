@@ -36,6 +36,11 @@ def genre_popularity_all_scopes(spark: SparkSession, root: str) -> DataFrame:
     return genres.genre_popularity_by_scope(listens(spark, root), spark.read.parquet(table_path(root, "artist_genres")))
 
 
+def genre_filter_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Every genre's leading artists and songs, its states and tiers, and its popularity over time."""
+    return genres.genre_filter_panels(listens(spark, root), _catalogue(spark, root))
+
+
 def model_genre_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per genre, how well a language model's recorded replies agree with the catalogue."""
     return genres.reply_agreement(_catalogue(spark, root), _replies(spark, root))
@@ -185,3 +190,18 @@ summed AS (SELECT scope, t, sum(d) AS d FROM marks GROUP BY scope, t),
 levels AS (SELECT scope, t, sum(d) OVER (PARTITION BY scope ORDER BY t) AS n FROM summed)
 SELECT scope, CAST(make_timestamp(t // 86400000000 * 86400000000) AS DATE) AS day, CAST(max(n) AS BIGINT) AS peak, make_timestamp(arg_min(t, (-n, t))) AS peak_at
 FROM levels GROUP BY scope, day HAVING max(n) > 0"""
+
+GENRE_FILTER_PANELS_SQL = f"""{_W},
+labels AS (SELECT artist, unnest(list_distinct(genres)) AS genre FROM artist_genres),
+items AS (
+  SELECT unnest([{{'panel': 'artists', 'item': artist}}, {{'panel': 'songs', 'item': song}}, {{'panel': 'states', 'item': state}},
+                 {{'panel': 'tiers', 'item': subscription}}, {{'panel': 'months', 'item': strftime(ts, '%Y-%m')}}]) AS i, artist, userId FROM listens),
+totals AS (SELECT i.panel AS panel, i.item AS item, count(*) AS n FROM items GROUP BY ALL),
+found AS (SELECT g.genre, i.panel AS panel, i.item AS item, count(*) AS plays, count(DISTINCT userId) AS listeners
+          FROM items LEFT JOIN labels g ON g.artist = items.artist GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY genre, panel ORDER BY CASE WHEN panel <> 'months' THEN -plays END, item NULLS FIRST) AS INTEGER) AS rank
+  FROM found)
+SELECT genre, r.panel, rank, r.item, plays, listeners, CASE WHEN r.panel NOT IN ('artists', 'songs') THEN plays / n END AS share
+FROM ranked r JOIN totals t ON t.panel = r.panel AND t.item IS NOT DISTINCT FROM r.item
+WHERE rank <= CASE r.panel WHEN 'artists' THEN 10 WHEN 'songs' THEN 5 ELSE 1000000 END"""
