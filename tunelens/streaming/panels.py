@@ -218,7 +218,7 @@ def start_hourly_plays_by_state(listens: DataFrame, out: str, checkpoint: str, *
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         upsert(
             batch.select("window_start", "state", "plays", minutes_of(F.col("seconds")).alias("minutes")),
-            out, ["window_start", "state"], utc_date(timestamp_to_ms("window_start")),
+            out, ["window_start", "state"], F.trunc(utc_date(timestamp_to_ms("window_start")), "month"),
         )
 
     return run_stream(hourly, "update", on_batch, checkpoint, **trigger)

@@ -9,6 +9,7 @@ hours are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.time import utc_date
@@ -20,7 +21,7 @@ from tunelens.streaming.sinks import read_merged, upsert
 def start_listening_sessions(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep every listener's active half hours current in the table at ``out``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, out, ["userId", "slot"], utc_date("slot"))
+        upsert(batch, out, ["userId", "slot"], F.trunc(utc_date("slot"), "week"))
 
     return run_stream(activity_slots(listens), "update", on_batch, checkpoint, **trigger)
 

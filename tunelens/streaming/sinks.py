@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 #: Versions of a published table, or of a part, that stay readable; the next one takes the oldest one's folder.
 KEPT_VERSIONS = 4
 #: Parts of a table that is split by its keys.
-KEY_RANGES = 64
+KEY_RANGES = 16
 _PART, _PLACE, _NEW = "part", "place", "_new"
 
 
@@ -64,8 +64,8 @@ def upsert(changed: DataFrame, path: str, keys: list[str], part: Column | None =
     """Merge ``changed`` rows into the table at ``path``, which holds one row per key.
 
     ``part`` is a function of the keys, by default their hash: only parts in
-    which rows changed are read and written. Use the day of keys that hold a time, so that
-    plays of today leave the past alone.
+    which rows changed are read and written. Use the week or month of keys that
+    hold a time, so that new plays leave the past alone.
     """
     spark = changed.sparkSession
     part = F.pmod(F.hash(*keys), F.lit(KEY_RANGES)) if part is None else part
