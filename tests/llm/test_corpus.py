@@ -55,7 +55,7 @@ def _components(texts, width, percent):
     return least
 
 
-@pytest.mark.parametrize("block_docs", [2000, 20])
+@pytest.mark.parametrize("block_docs", [2000, 5])
 def test_near_duplicates_equal_all_pairs(spark, block_docs):
     rng = random.Random(5)
     texts = [None, "", "one", "ONE", "one two", "one two"]
@@ -71,6 +71,23 @@ def test_near_duplicates_equal_all_pairs(spark, block_docs):
     assert all(x.kept == (x.doc_id == x.component_id) for x in rows)
 
 
+def test_large_groups_of_near_copies_are_compared_in_proportion_to_their_size(spark, monkeypatch):
+    rng, compared = random.Random(12), []
+    base = _words(rng, 200)
+    texts = [" ".join([*base[:at], "changed", *base[at + 1:]]) for at in (rng.randrange(200) for _ in range(1200))]
+    texts += [" ".join([*base[:130], *_words(rng, 70)]) for _ in range(15)]
+    whole = near_duplicates._compared
+
+    def counting(rows, percent):
+        compared.append(rows.count())
+        return whole(rows, percent)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counting)
+    rows = sorted(near_duplicates.near_duplicates(_docs(spark, texts), block_docs=50).collect())
+    assert [x.component_id for x in rows] == [0] * 1200 + list(range(1200, 1215))
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_sketches_merge_and_estimate_similarity():
     rng = np.random.default_rng(6)
     both, left, right = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (800, 100, 100))

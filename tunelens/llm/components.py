@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.llm.storage import checkpointed
+from tunelens.llm.storage import join_counted, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("degree")))
+    return join_counted(both.filter("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -27,12 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two rewritings of the links until all of them are stars. A
     node's neighbours are never gathered in one place, and the number of
-    rounds grows with the logarithm of a component's size.
+    rounds grows with the logarithm of a component's size. Links are stored as
+    tables: checkpoints would carry what Spark infers about their columns from
+    one round to the next, until planning takes longer than the work.
     """
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = checkpointed(links), None
+    links, before = stored(links), None
     while True:
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before or not now[0]:
             return links.toDF("node", "component")
-        links, before = checkpointed(_small_star(_large_star(links))), now
+        links, before = stored(_small_star(_large_star(links))), now

@@ -8,7 +8,8 @@ similarity, and the full sets decide.
 No step makes pairs of all documents that share a band. A band links its
 documents to one of them. The groups that these links connect are small
 multiples of real groups of copies; each is compared within tasks of bounded
-size, which give back only the links that connect it.
+size, which give back only the links that connect it. Documents of a large group
+that are connected by then are not compared again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import connected_components
-from tunelens.llm.storage import checkpointed, map_batches, ready_to_join
+from tunelens.llm.storage import checkpointed, join_counted, map_batches, ready_to_join
 from tunelens.llm.words import SPACED, Words, hash_words, mix, sliced
 
 REGISTERS = 320
@@ -121,11 +122,12 @@ class _Groups:
         self.parent[self.root(a)] = self.root(b)
 
 
-def confirmed_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def confirmed_links(sets: list[np.ndarray], sides: np.ndarray, known: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all sets that are ``percent`` alike, directly or through others.
 
     Sets of different ``sides`` are compared; if all are on one side, all are.
-    Likely pairs come first, and pairs that are connected already are passed over.
+    Sets with equal ``known`` numbers are connected already. Likely pairs come
+    first, and pairs that are connected by then are passed over.
     """
     sketches, sizes = np.stack([set_sketch(x) for x in sets]), np.array([len(x) for x in sets])
     one_side = (sides == sides[0]).all()
@@ -133,12 +135,15 @@ def confirmed_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) ->
     for row in range(len(sets) - 1):
         other = np.arange(row + 1, len(sets))
         least, most = np.minimum(sizes[row], sizes[other]), np.maximum(sizes[row], sizes[other])
-        other = other[(100 * least >= percent * most) & (one_side | (sides[other] != sides[row]))]
+        other = other[(100 * least >= percent * most) & (one_side | (sides[other] != sides[row])) & (known[other] != known[row])]
         if len(other):
             other = other[may_reach(percent / 100, sketches[row], sizes[row], sketches[other], sizes[other])]
             equal = (sketches[row] == sketches[other]).sum(axis=1)
             found.append(np.stack([np.full(len(other), row), other, equal], axis=1))
     groups = _Groups(len(sets))
+    seen: dict[int, int] = {}
+    for row, number in enumerate(known.tolist()):
+        groups.join(row, seen.setdefault(number, row))
     pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
     for a, b in pairs[np.argsort(-pairs[:, 2], kind="stable"), :2].tolist():
         if groups.root(a) != groups.root(b):
@@ -148,35 +153,85 @@ def confirmed_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) ->
                 yield a, b
 
 
-def _resolved(members: DataFrame, percent: int, block_shingles: int, block_docs: int) -> DataFrame:
-    """Confirmed links (a, b) within each loose group.
+def _compared(rows: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between documents of one ``group`` that meet in one ``task``."""
+    def compare(table: pa.Table) -> pa.Table:
+        group, ids, sides, known = (table[x].to_numpy() for x in ("group", "doc_id", "side", "known"))
+        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["shingles"]]
+        order, links = np.argsort(group, kind="stable"), []
+        for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            links += [(ids[at[a]], ids[at[b]]) for a, b in confirmed_links([sets[x] for x in at], sides[at], known[at], percent)]
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
-    ``members`` has ``doc_id``, ``group`` and ``shingles`` (a set's bytes).
-    A group beyond the block size is dealt into blocks, and each pair of
-    blocks meets in one task; small groups share tasks, whose number grows
-    with the input.
-    """
-    sizes = checkpointed(members.groupBy("group").agg(
+    return rows.select("task", "group", "doc_id", "side", "known", "shingles").groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def _blocks(rows: DataFrame, by: list[str], block_shingles: int, block_docs: int) -> DataFrame:
+    """For each ``by``, its ``load`` in blocks of bounded size and the number of ``blocks`` it needs."""
+    return ready_to_join(rows.groupBy(by).agg(
         F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / block_docs).alias("load"),
     ).withColumn("blocks", F.ceil("load")))
-    shared_tasks = max(512, 4 * math.ceil(sizes.agg(F.sum("load")).first()[0] or 0))
-    dealt = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    meeting = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(
-        F.least(x, F.col("block")).alias("low"), F.greatest(x, F.col("block")).alias("high"),
-    )))
-    tasks = dealt.withColumn("meeting", meeting).withColumn(
-        "task", F.when(F.col("blocks") > 1, F.xxhash64("group", "meeting")).otherwise(F.pmod(F.xxhash64("group"), F.lit(shared_tasks))),
-    )
 
-    def resolve(table: pa.Table) -> pa.Table:
-        group, ids, sides = (table[x].to_numpy() for x in ("group", "doc_id", "block"))
-        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["shingles"]]
-        order, links = np.argsort(group, kind="stable"), []
-        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            links += [(ids[rows[a]], ids[rows[b]]) for a, b in confirmed_links([sets[x] for x in rows], sides[rows], percent)]
-        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
-    return tasks.select("task", "group", "doc_id", "block", "shingles").groupBy("task").applyInArrow(resolve, "a long, b long")
+def _resolved(members: DataFrame, percent: int, block_shingles: int, block_docs: int) -> DataFrame:
+    """Confirmed links (a, b) that connect the near duplicates within each loose group.
+
+    ``members`` has ``doc_id``, ``group``, ``n_shingles`` and ``shingles`` (a
+    set's bytes). Each document is first compared within one block of its
+    group; small groups are one block and share tasks, whose number grows with
+    the input. In larger groups, one document of each set of connected ones then
+    meets the others' in the same way. What is connected by then is not compared
+    again: only documents outside a group's largest connected set travel to all
+    of its blocks, so that a group of copies costs work in proportion to its size.
+    """
+    sizes = _blocks(members, ["group"], block_shingles, block_docs)
+    total, most = sizes.agg(F.sum("load"), F.max("blocks")).first()
+    shared_tasks = max(512, 4 * math.ceil(total or 0))
+
+    def dealt(rows: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks"))
+        task = F.when(F.col("blocks") > 1, F.xxhash64("group", block)).otherwise(F.pmod(F.xxhash64("group"), F.lit(shared_tasks)))
+        return rows.join(sizes, "group").withColumn("task", task).withColumn("side", F.lit(0)).withColumn("known", F.col("doc_id"))
+
+    links = checkpointed(_compared(dealt(members, sizes, 0), percent))
+    if (most or 0) <= 1:
+        return links
+
+    large = members.join(ready_to_join(sizes.filter("blocks > 1").select("group")), "group", "left_semi")
+    ids = checkpointed(large.groupBy("doc_id", "group").agg(F.sum("n_shingles").alias("n_shingles")))
+
+    def connected(links: DataFrame) -> DataFrame:
+        found = connected_components(links.join(ids.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+        return checkpointed(ids.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "doc_id", "group", "n_shingles", F.coalesce("component", "doc_id").alias("known"),
+        ))
+
+    first = connected(links).filter("doc_id = known").select("doc_id", "group", "n_shingles")
+    speakers = large.join(first.select("doc_id"), "doc_id", "left_semi")
+    links = checkpointed(links.union(_compared(dealt(speakers, _blocks(first, ["group"], block_shingles, block_docs), 1), percent)))
+
+    parts = connected(links)
+    largest = parts.groupBy("group", "known").count().groupBy("group").agg(
+        F.max_by("known", F.struct("count", "known")).alias("largest"), F.count("*").alias("parts"),
+    ).filter("parts > 1")
+    parts = checkpointed(parts.join(checkpointed(largest), "group").withColumn("rest", F.col("known") != F.col("largest")))
+    if parts.isEmpty():
+        return links
+    sides = _blocks(parts, ["group", "rest"], block_shingles, block_docs).groupBy("group").agg(
+        F.max(F.when(~F.col("rest"), F.col("blocks"))).alias("main_blocks"),
+        F.max(F.when(F.col("rest"), F.col("blocks"))).alias("rest_blocks"),
+    )
+    # The rest's blocks have the first numbers and meet all blocks; the others meet only those.
+    own = F.when(F.col("rest"), F.pmod(F.xxhash64("doc_id"), "rest_blocks")).otherwise(F.col("rest_blocks") + F.pmod(F.xxhash64("doc_id"), "main_blocks"))
+    last = F.when(F.col("rest"), F.col("rest_blocks") + F.col("main_blocks") - 1).otherwise(F.col("rest_blocks") - 1)
+    meeting = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), last), lambda x: F.struct(
+        F.least(x, F.col("side")).alias("low"), F.greatest(x, F.col("side")).alias("high"),
+    )))
+    meetings = (
+        parts.join(ready_to_join(sides), "group").withColumn("side", own).withColumn("meeting", meeting)
+        .select("doc_id", "side", "known", F.xxhash64("group", "meeting").alias("task"))
+    )
+    return links.union(_compared(large.join(meetings, "doc_id"), percent))
 
 
 def near_duplicates(
@@ -208,8 +263,9 @@ def near_duplicates(
         filled.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", F.explode("bands").alias("band"))
     )
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
-    loose = connected_components(bands.join(checkpointed(shared), "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    shared = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("degree"))
+    shared = checkpointed(shared.filter("least < most").drop("most"))
+    loose = connected_components(join_counted(bands, shared, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
     groups = loose.union(loose.select("component", "component").distinct()).toDF("doc_id", "group")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
