@@ -10,7 +10,7 @@ from tunelens.llm.storage import join_counted, stored
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
-    both = links.union(links.select("b", "a"))
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("degree")))
     return join_counted(both.filter("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
@@ -18,8 +18,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    joined = links.join(least, "a")
-    return joined.select("b", "least").union(joined.select("a", "least")).toDF("a", "b").filter("a != b").distinct()
+    return links.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).filter("a != b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,4 +36,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before or not now[0]:
             return links.toDF("node", "component")
-        links, before = stored(_small_star(_large_star(links))), now
+        links, before = stored(_small_star(stored(_large_star(links)))), now
