@@ -84,19 +84,6 @@ def ready_to_join(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
-    """``rows`` joined with ``counted``, a stored table with one row per ``key`` and the number of rows that have it, ``degree``.
-
-    Keys with over a thousandth of that number's sum are broadcast, at most
-    1000, so that their rows do not meet in one task.
-    """
-    most = max(100, (counted.agg(F.sum("degree")).first()[0] or 0) // 1000)
-    frequent, others = F.broadcast(counted.filter(F.col("degree") > most)), counted.filter(F.col("degree") <= most)
-    if frequent.isEmpty():
-        return rows.join(others, key)
-    return rows.join(frequent, key).union(rows.join(frequent, key, "left_anti").join(others, key))
-
-
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``row_key`` that is different in every row and in the order of ``doc_id``, nulls last.
 
