@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.operators.repeats import maybe_repeated
 from tunelens.schema import RAW_COLUMNS
 from tunelens.sources.events import is_blank, is_json_object
 
@@ -55,33 +56,14 @@ def rule_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def repeated_by_hash(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of ``df`` whose values in ``columns`` hash like at least one other row.
-
-    A first aggregation shuffles only a 64-bit hash and a count per row (with
-    map-side combining), which is far smaller than the rows themselves when
-    repeats are rare.  The rows are then kept by a semi-join on the repeated
-    hashes: adaptive execution broadcasts that set when its measured size is
-    small and otherwise joins by shuffle.  Hash collisions only add
-    candidates, so callers group the survivors by the real values.
-    """
-    key = F.xxhash64(*[F.col(c) for c in columns])
-    hashed = df.withColumn("_hash", key)
-    repeated = (
-        hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2).select("_hash")
-    )
-    return hashed.join(repeated, on="_hash", how="left_semi").drop("_hash")
-
-
 def exact_duplicate_plays(raw: DataFrame) -> DataFrame:
     """Groups of identical raw rows (NULL equal to NULL) seen at least twice.
 
     The 19 columns plus ``copies``.  Candidate rows are found by hash first
-    (see ``repeated_by_hash``), so only rows that may repeat are shuffled in
+    (see ``maybe_repeated``), so only rows that may repeat are shuffled in
     full; grouping then treats NULLs as equal and compares values exactly.
     """
-    candidates = repeated_by_hash(raw.select(*RAW_COLUMNS), RAW_COLUMNS)
+    candidates = maybe_repeated(raw.select(*RAW_COLUMNS), RAW_COLUMNS)
     return (
         candidates.groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -102,7 +84,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     ``file_names`` is a set of the files holding the text, bounded by the
     number of files, never by the number of copies.
     """
-    candidates = repeated_by_hash(lines.where(~is_blank("line")).select("line", "file_name"), ["line"])
+    candidates = maybe_repeated(lines.where(~is_blank("line")).select("line", "file_name"), ["line"])
     return (
         candidates.groupBy("line")
         .agg(F.count(F.lit(1)).alias("copies"),
