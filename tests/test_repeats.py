@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import norm_rows
-from tunelens.operators import quality
+from tunelens.operators import quality, trends
+from tunelens.operators.cleaning import clean_listens
 from tunelens.operators.repeats import distinct_rows, maybe_among
 from tunelens.schema import RAW_SCHEMA
 
@@ -48,3 +49,10 @@ def test_distinct_rows_compare_real_values(spark):
     assert norm_rows(distinct_rows(rows, ["x", "y"]).collect()) == expected
     assert sorted(str(r.z) for r in distinct_rows(rows, ["x", "y"], keep=["z"]).collect()) == ["None", "a", "b", "c"]
     assert {r.z for r in maybe_among(rows, rows.where("x = 1"), ["x", "y"]).collect()} >= {"a", "b"}
+
+
+def test_peaks_do_not_group_plays_that_came_once_by_all_columns(spark):
+    plays = clean_listens(made_up_plays(spark))
+    peaks = trends.peak_concurrent_plays(plays)
+    assert {r.peak for r in peaks.collect()} == {1}
+    assert "_marked" in peaks._jdf.queryExecution().analyzed().toString()

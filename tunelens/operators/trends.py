@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tunelens.functions.labels import exact_duration, minutes_of, sum_seconds
 from tunelens.functions.time import timestamp_to_ms, utc_date, utc_hour, utc_iso_weekday, utc_month, utc_year
 from tunelens.operators.engagement import is_paid
+from tunelens.operators.repeats import distinct_rows
 from tunelens.operators.scope import with_scopes
+from tunelens.schema import PLAY_MARKS
 
 
 def monthly_active_users(listens: DataFrame) -> DataFrame:
@@ -215,7 +217,8 @@ def peak_concurrent_plays(listens: DataFrame) -> DataFrame:
     Identical rows are one play. Starts and ends are added up in order within
     each hour, and hours within each scope, so that no task sorts all plays.
     """
-    timed = listens.where(F.col("ts").isNotNull() & (F.col("duration") > 0) & (F.col("duration") <= 86_400)).distinct()
+    timed = listens.where(F.col("ts").isNotNull() & (F.col("duration") > 0) & (F.col("duration") <= 86_400))
+    timed = distinct_rows(timed, PLAY_MARKS, keep=["state", "ts", "duration"])
     begin, day = F.unix_micros("ts"), 86_400 * 10**6
     end = begin + F.round(F.col("duration") * 10**6).cast("long")
     midnight = (F.floor((end - 1) / day) * day).cast("long")

@@ -47,6 +47,8 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 CLEAN_COLUMNS = [f.name for f in CLEAN_SCHEMA.fields]
+#: What tells most plays apart, without the names that cleaning repairs and what follows from ``ts``.
+PLAY_MARKS = [c for c in CLEAN_COLUMNS if c not in ("song", "artist", "year", "month", "month_name")]
 
 # Scope label for "no state filter" in all-scope jobs and scope arguments.
 NATIONWIDE = "Nationwide"
