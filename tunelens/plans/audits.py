@@ -9,6 +9,7 @@ from tunelens.operators import catalogue, cleaning, quality
 from tunelens.plans.tables import LISTENS_CTE_SQL, listens, log_lines, raw_plays, repair_map_sql, state_codes
 from tunelens.schema import RAW_COLUMNS
 from tunelens.sources.events import parse_event_fields, table_path
+from tunelens.sources.loads import files_side_by_side
 
 
 def clean_listens(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +72,8 @@ def route_plays(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     checked = quality.with_broken_rules(raw_plays(spark, root), state_codes(spark, root))
     outcome = F.when(F.size("rules") > 0, F.lit("quarantined")).otherwise(F.lit("passed"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
+    with files_side_by_side(spark):
+        checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
     quarantined = quarantined_plays(spark, out)
     quality.rule_counts(quarantined).write.mode("overwrite").parquet(f"{out}/rule_counts")
     return quarantined

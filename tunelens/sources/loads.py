@@ -10,7 +10,8 @@ column, so it may hold any text.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 LOAD_ID = "load_id"
 #: The partition column that names a load's folder.
 LOAD_KEY = "load"
+#: Partitions that one task writes at a time, such as months.
+OPEN_FILES = 64
 
 
 def load_key(load_id: str) -> str:
@@ -26,15 +29,35 @@ def load_key(load_id: str) -> str:
     return hashlib.sha256(load_id.encode()).hexdigest()[:24]
 
 
-def write_load(rows: DataFrame, path: str, load_id: str, partition_by: Sequence[str] = (), bloom_filter: str | None = None) -> None:
+@contextmanager
+def files_side_by_side(spark: SparkSession, most: int = OPEN_FILES) -> Iterator[None]:
+    """Within this block, tasks write up to ``most`` partitions of a table at a time.
+
+    Spark otherwise sorts all rows of a task by partition first, in memory and
+    then on disk. Rows of further partitions are still sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def write_load(
+    rows: DataFrame, path: str, load_id: str, partition_by: Sequence[str] = (), bloom_filter: str | None = None, in_order: bool = False,
+) -> None:
     """Make ``rows`` the load ``load_id`` of the table at ``path``, in place of what it stored before.
 
     ``bloom_filter`` names a column by whose values readers can skip files.
+    ``in_order`` says that each task's rows are sorted by partition already.
     """
     writer = rows.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite")
     if bloom_filter:
         writer = writer.option(f"parquet.bloom.filter.enabled#{bloom_filter}", "true")
-    writer.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{LOAD_KEY}={load_key(load_id)}")
+    with nullcontext() if in_order else files_side_by_side(rows.sparkSession):
+        writer.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{LOAD_KEY}={load_key(load_id)}")
 
 
 def read_loads(spark: SparkSession, path: str, schema: T.StructType | None = None, without: str | None = None) -> DataFrame:
