@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from helpers import norm_rows
 from tunelens.operators import quality, trends
 from tunelens.operators.cleaning import clean_listens
 from tunelens.operators.repeats import distinct_rows, maybe_among
-from tunelens.schema import RAW_SCHEMA
+from tunelens.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from tunelens.sources.curated import read_listens, write_listens
 
 
 def made_up_plays(spark, count=40):
@@ -56,3 +58,20 @@ def test_peaks_do_not_group_plays_that_came_once_by_all_columns(spark):
     peaks = trends.peak_concurrent_plays(plays)
     assert {r.peak for r in peaks.collect()} == {1}
     assert "_marked" in peaks._jdf.queryExecution().analyzed().toString()
+
+
+def test_months_are_written_side_by_side_instead_of_sorted(spark, scratch_dir, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(setting)
+    # 70 months and more, so that some are written after the others.
+    plays = made_up_plays(spark, 2400).coalesce(1)
+    write_listens(clean_listens(plays), f"{scratch_dir}/listens")
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert norm_rows(read_listens(spark, f"{scratch_dir}/listens").collect()) == norm_rows(clean_listens(plays).select(*CLEAN_COLUMNS).collect())
+    assert plays.columns == RAW_COLUMNS

@@ -27,8 +27,7 @@ def write_listens(listens: DataFrame, path: str, load_id: str = "initial", by_ar
     What the same load stored before is replaced, also in months that it no
     longer has. Rows with a NULL ``ts`` go to the NULL partition. There is no
     shuffle by month before the write: a busy month would then land in one
-    task. Each task sorts its rows by month and writes one file per month it
-    holds.
+    task. Each task writes one file per month it holds.
 
     ``by_artist`` sorts each month by artist over all tasks instead, which costs
     a shuffle: questions about one artist then read few files. The time of the play is part
@@ -38,7 +37,7 @@ def write_listens(listens: DataFrame, path: str, load_id: str = "initial", by_ar
     if by_artist:
         order = [*PARTITION_COLUMNS, "artist", "ts"]
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    write_load(rows, path, load_id, PARTITION_COLUMNS, bloom_filter="artist")
+    write_load(rows, path, load_id, PARTITION_COLUMNS, bloom_filter="artist", in_order=by_artist)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
