@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators.cleaning import clean_listens
+from tunelens.operators.repeats import distinct_rows
 from tunelens.sources.curated import read_listens, write_listens, write_new_listens
 from tunelens.plans.tables import listens_cte_sql, log_lines, raw_plays
-from tunelens.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from tunelens.schema import CLEAN_COLUMNS, PLAY_MARKS, RAW_SCHEMA
 from tunelens.sources.events import parse_event_lines, read_events
 
 
@@ -34,7 +35,7 @@ def merge_distinct_plays(spark: SparkSession, root: str, table: str) -> DataFram
     stores the same rows.
     """
     delivered = clean_listens(parse_event_lines(log_lines(spark, root)))
-    write_listens(clean_listens(raw_plays(spark, root)).dropna("all").distinct(), table, "history")
+    write_listens(distinct_rows(clean_listens(raw_plays(spark, root)).dropna("all"), PLAY_MARKS), table, "history")
     write_new_listens(delivered.dropna("all"), table, "delivered")
     return read_listens(spark, table)
 

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from tunelens.operators.repeats import maybe_among
+from tunelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, PLAY_MARKS
 from tunelens.sources.loads import read_loads, write_load
 
 PARTITION_COLUMNS = ["year", "month"]
@@ -54,10 +55,11 @@ def write_new_listens(listens: DataFrame, path: str, load_id: str) -> None:
     """Store only the plays that no other load has, each once, as the load ``load_id``.
 
     Plays are the same when all 22 columns are equal, NULLs included. Of the
-    stored table only the months that the delivery has are read.
+    stored table only the months that the delivery has are read, and only plays
+    that may be in it are compared.
     """
-    delivered = listens.distinct()
+    delivered = listens.select(*CLEAN_COLUMNS)
     months = [F.col("year").eqNullSafe(m.year) & F.col("month").eqNullSafe(m.month) for m in listens.select("year", "month").distinct().collect()]
     stored = read_loads(listens.sparkSession, path, CLEAN_SCHEMA, without=load_id)
     known = stored.where(reduce(lambda a, b: a | b, months, F.lit(False))).select(*CLEAN_COLUMNS)
-    write_listens(delivered.select(*CLEAN_COLUMNS).subtract(known), path, load_id)
+    write_listens(delivered.subtract(maybe_among(known, delivered, PLAY_MARKS)), path, load_id)
