@@ -86,3 +86,13 @@ def test_one_scan_per_job(spark, root, job):
 def test_relabel_never_collects_the_paid_users(spark, root):
     plan = formatted(panels.ever_paid_relabel(spark, root))
     assert "Join" in plan and "InSet" not in plan
+
+
+def shuffles_by_listener(df) -> list[str]:
+    return [keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", formatted(df)) if "userId" in keys]
+
+
+def test_genre_filter_combines_plays_by_genre(spark, root):
+    # A listener has far fewer genres than artists.
+    found = shuffles_by_listener(history.genre_filter_panels(spark, root))
+    assert found and all("genre" in keys for keys in found)

@@ -119,25 +119,29 @@ def genre_filter_panels(listens: DataFrame, genres: DataFrame) -> DataFrame:
     A play counts once under each of its artist's genres, and under NULL if
     there is none. ``share``, of states, tiers and months, is the genre's part
     of all plays with that item. Items rank by plays, months by the calendar.
-    Plays are combined per artist, listener and item before genres multiply them.
+    Plays get their genres first and are then combined per listener and item in
+    one step, since a listener has far fewer genres than artists.
     """
-    items = [column for column, _ in FILTER_PANELS.values() if column != "artist"]
-    sets = [["artist", "userId", *([c] if c else [])] for c in (None, *items)]
-    counted = listens.withColumn("month_label", month_label()).groupingSets(sets, "artist", "userId", *items).agg(
-        F.count(F.lit(1)).alias("plays"), *[F.grouping(c).alias(f"not_{c}") for c in items],
-    )
-    panel = F.coalesce(*[F.when(F.col(f"not_{c}") == 0, F.lit(name)) for name, (c, _) in FILTER_PANELS.items() if c != "artist"], F.lit("artists"))
-    item = F.when(F.col("panel") == "artists", F.col("artist")).otherwise(F.coalesce(*items))
-    counted = counted.withColumn("panel", panel).select("panel", item.alias("item"), "artist", "userId", "plays")
+    items = [column for column, _ in FILTER_PANELS.values()]
+    panel = F.coalesce(*[F.when(F.col(f"not_{c}") == 0, F.lit(name)) for name, (c, _) in FILTER_PANELS.items()])
+
+    def counted(plays: DataFrame, columns: list[str], *by: str) -> DataFrame:
+        found = plays.groupingSets([[*by, c] for c in columns], *by, *columns).agg(
+            F.count(F.lit(1)).alias("plays"), *[F.grouping(c).alias(f"not_{c}") for c in columns],
+        )
+        return found.withColumns({f"not_{c}": F.lit(1) for c in items if c not in columns}).select(
+            *by, panel.alias("panel"), F.coalesce(*columns).alias("item"), "plays",
+        )
+
+    plays = listens.withColumn("month_label", month_label())
     labels = genres.select("artist", F.array_compact(F.array_distinct("genres")).alias("labels"))
-    found = (
-        counted.join(labels, "artist", "left").select("panel", "item", "userId", "plays", F.explode_outer("labels").alias("genre"))
-        .groupBy("genre", "panel", "item", "userId").agg(F.sum("plays").alias("plays"))
-        .groupBy("genre", "panel", "item").agg(F.sum("plays").alias("plays"), F.count("userId").alias("listeners"))
+    labelled = plays.join(labels, "artist", "left").select(*items, "userId", F.explode_outer("labels").alias("genre"))
+    found = counted(labelled, items, "genre", "userId").groupBy("genre", "panel", "item").agg(
+        F.sum("plays").alias("plays"), F.count("userId").alias("listeners"),
     )
     order = Window.partitionBy("genre", "panel").orderBy(F.when(F.col("panel") != "months", -F.col("plays")), F.asc_nulls_first("item"))
     limits = F.coalesce(*[F.when(F.col("panel") == name, F.lit(n)) for name, (_, n) in FILTER_PANELS.items() if n], F.lit(2**31 - 1))
-    totals = counted.where(~F.col("panel").isin("artists", "songs")).groupBy("panel", F.col("item").alias("of")).agg(F.sum("plays").alias("all_plays"))
+    totals = counted(plays, ["state", "subscription", "month_label"]).select("panel", F.col("item").alias("of"), F.col("plays").alias("all_plays"))
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limits)
     return ranked.join(totals.withColumnRenamed("panel", "in"), (F.col("panel") == F.col("in")) & F.col("item").eqNullSafe(F.col("of")), "left").select(
         "genre", "panel", "rank", "item", "plays", "listeners", (F.col("plays") / F.col("all_plays")).alias("share"),
