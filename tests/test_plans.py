@@ -96,3 +96,8 @@ def test_genre_filter_combines_plays_by_genre(spark, root):
     # A listener has far fewer genres than artists.
     found = shuffles_by_listener(history.genre_filter_panels(spark, root))
     assert found and all("genre" in keys for keys in found)
+
+
+def test_genre_trend_combines_plays_by_genre(spark, root):
+    found = shuffles_by_listener(history.genre_monthly_trend(spark, root))
+    assert found and all("genre" in keys for keys in found)

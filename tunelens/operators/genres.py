@@ -102,10 +102,11 @@ def reply_agreement(genres: DataFrame, replies: DataFrame) -> DataFrame:
 def genre_monthly_trend(listens: DataFrame, labels: DataFrame) -> DataFrame:
     """``year, month, genre, plays, listeners`` of timed plays, by ``labels`` (``artist, genre``); NULL for artists without any.
 
-    A play counts once under each of its artist's genres.
+    A play counts once under each of its artist's genres. Plays get their genres
+    first, since a listener has far fewer genres than artists.
     """
-    plays = listens.where(F.col("ts").isNotNull()).groupBy("year", "month", "artist", "userId").agg(F.count(F.lit(1)).alias("plays"))
-    per_listener = plays.join(labels, "artist", "left").groupBy("year", "month", "genre", "userId").agg(F.sum("plays").alias("plays"))
+    plays = listens.where(F.col("ts").isNotNull()).select("year", "month", "artist", "userId")
+    per_listener = plays.join(labels, "artist", "left").groupBy("year", "month", "genre", "userId").agg(F.count(F.lit(1)).alias("plays"))
     return per_listener.groupBy("year", "month", "genre").agg(F.sum("plays").alias("plays"), F.count("userId").alias("listeners"))
 
 
