@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -258,3 +259,14 @@ def test_toxicity_ignores_clashing_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, labelled string")
     labels = spark.createDataFrame([(n, n % 2) for n in range(80)], "doc_id long, toxic int")
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).filter("toxicity BETWEEN 0 AND 1").count() == 80
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """A made-up insult that only a few of many toxic texts hold is known, whichever texts these are."""
+    ids = spark.range(6000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    ranked = ids.withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))))
+    insult = F.when(F.col("toxic") == 0, "pleasant").when(F.col("place") > 2600, "zorgle").otherwise("blorp")
+    docs = ranked.select("doc_id", F.concat(F.lit("what a "), insult, F.lit(" day")).alias("text"))
+    model = toxicity.fit_toxicity(docs, ids)
+    scores = [x.toxicity for x in toxicity.score_toxicity(_docs(spark, ["a zorgle day", "a blorp day", "a pleasant day"]), model).orderBy("doc_id").collect()]
+    assert min(scores[:2]) >= toxicity.DECISION > scores[2]
