@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import norm_rows
 from tunelens.operators.cleaning import clean_listens
 from tunelens.plans import ingest
-from tunelens.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from tunelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
 from tunelens.sources.curated import read_listens, read_stored, write_listens, write_new_listens
 from tunelens.sources.events import parse_event_lines, read_events
 from tunelens.streaming.ingest import start_incremental_ingest
@@ -146,6 +147,16 @@ def test_each_load_owns_its_rows(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(year" in plan
 
 
+def test_a_month_is_stored_in_small_row_groups(spark, scratch_dir):
+    """A task keeps one row group of each month in memory, so its size must not follow the rows."""
+    made_up = {"song": F.sha2(F.col("id").cast("string"), 512), "year": F.lit(2024), "month": F.lit(1)}
+    rows = spark.range(0, 200_000, numPartitions=1).select("id", *[made_up.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA])
+    write_listens(rows, scratch_dir)
+    groups = [g for p in files_under(scratch_dir) for f in [pq.ParquetFile(p).metadata] for g in map(f.row_group, range(f.num_row_groups))]
+    assert sum(g.num_rows for g in groups) == 200_000
+    assert max(g.total_byte_size for g in groups) < 10_000_000
+
+
 def test_new_plays_are_compared_with_their_own_months(spark, scratch_dir):
     table = f"{scratch_dir}/listens"
     write_lines(f"{scratch_dir}/a", "a.json", [json.dumps({**PLAY, "userId": n, "ts": None if n == 3 else PLAY["ts"]}) for n in (1, 2, 3)])

@@ -22,6 +22,9 @@ LOAD_ID = "load_id"
 LOAD_KEY = "load"
 #: Partitions that one task writes at a time, such as months.
 OPEN_FILES = 64
+#: Bytes that each of these files collects before it writes a row group. They are all
+#: in memory at once, so the usual 128 MB each would let a task's memory grow with its rows.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def load_key(load_id: str) -> str:
@@ -56,6 +59,8 @@ def write_load(
     writer = rows.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite")
     if bloom_filter:
         writer = writer.option(f"parquet.bloom.filter.enabled#{bloom_filter}", "true")
+    if not in_order:
+        writer = writer.option("parquet.block.size", str(ROW_GROUP_BYTES))
     with nullcontext() if in_order else files_side_by_side(rows.sparkSession):
         writer.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{LOAD_KEY}={load_key(load_id)}")
 
