@@ -13,7 +13,7 @@ from helpers import norm_rows
 from tunelens.operators.cleaning import clean_listens
 from tunelens.plans import ingest
 from tunelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
-from tunelens.sources.curated import read_listens, read_stored, write_listens, write_new_listens
+from tunelens.sources.curated import read_listens, read_stored, write_listens, write_loads, write_new_listens
 from tunelens.sources.events import parse_event_lines, read_events
 from tunelens.streaming.ingest import start_incremental_ingest
 
@@ -157,6 +157,19 @@ def test_a_month_is_stored_in_small_row_groups(spark, scratch_dir):
     assert max(g.total_byte_size for g in groups) < 10_000_000
 
 
+def test_loads_written_together_each_own_their_rows(spark, scratch_dir):
+    table, setting = f"{scratch_dir}/listens", "spark.sql.maxConcurrentOutputFileWriters"
+    before, loads = spark.conf.get(setting), {}
+    for n in range(12):
+        write_lines(f"{scratch_dir}/{n}", "a.json", [json.dumps({**PLAY, "userId": n}), "not a play"])
+        loads[f"load {n}"] = clean_listens(read_events(spark, f"{scratch_dir}/{n}"))
+    write_loads(loads, table)
+    write_loads({x: plays.dropna("all") for x, plays in loads.items() if x != "load 3"}, table)
+    stored = [(r.load_id, r.userId) for r in read_stored(spark, table).collect()]
+    assert sorted(stored, key=str) == sorted([(f"load {n}", n) for n in range(12)] + [("load 3", None)], key=str)
+    assert spark.conf.get(setting) == before
+
+
 def test_new_plays_are_compared_with_their_own_months(spark, scratch_dir):
     table = f"{scratch_dir}/listens"
     write_lines(f"{scratch_dir}/a", "a.json", [json.dumps({**PLAY, "userId": n, "ts": None if n == 3 else PLAY["ts"]}) for n in (1, 2, 3)])

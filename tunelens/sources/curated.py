@@ -10,6 +10,7 @@ its rows (see ``sources.loads``), so it can be sent again at any time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tunelens.operators.repeats import maybe_among
 from tunelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, PLAY_MARKS
-from tunelens.sources.loads import read_loads, write_load
+from tunelens.sources.loads import files_side_by_side, read_loads, write_load
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -41,6 +42,20 @@ def write_listens(listens: DataFrame, path: str, load_id: str = "initial", by_ar
     write_load(rows, path, load_id, PARTITION_COLUMNS, bloom_filter="artist", in_order=by_artist)
 
 
+def write_loads(loads: dict[str, DataFrame], path: str, at_once: int = 8) -> None:
+    """Store several loads, by ``load_id``, as ``write_listens`` does each.
+
+    No load touches another's rows, so up to ``at_once`` are written at a time:
+    a small load has too few tasks to keep a cluster busy.
+    """
+    if not loads:
+        return
+    # Held over all writes, as the setting belongs to the session that they share.
+    with files_side_by_side(next(iter(loads.values())).sparkSession), ThreadPoolExecutor(max_workers=at_once) as pool:
+        for done in [pool.submit(write_listens, listens, path, load_id) for load_id, listens in loads.items()]:
+            done.result()
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows, with the ``load_id`` that each belongs to in front."""
     return read_loads(spark, path, CLEAN_SCHEMA)
