@@ -268,6 +268,18 @@ def test_first_payment_moves_all_earlier_minutes(spark, scratch_dir):
     assert got == {(2024, 1, "January", "free", 5.0), (2024, 1, "January", "paid", 2.0), (2024, 2, "February", "paid", None), (2024, 3, "March", "paid", 1.0)}
 
 
+def test_relabelled_minutes_need_no_work_per_listener(spark, scratch_dir):
+    """Made-up plays, one of them longer than 64-bit nanoseconds can tell: only sums, no state for each listener."""
+    plays = [(1, "free", 1e10), (1, "paid", 60.0), (2, "free", 60.0), (2, "free", None)]
+    rows = [tuple({"userId": u, "level": x, "duration": d, "ts": BASE_TS}.get(c) for c in RAW_COLUMNS) for u, x, d in plays]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{scratch_dir}/landing")
+    query = live.start_monthly_listening_relabelled(listen_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    got = {(r.subscription, r.total_duration) for r in live.read_snapshot(spark, f"{scratch_dir}/out").collect()}
+    assert got == {("paid", (1e10 + 60) / 60), ("free", 1.0)}
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_readers_see_whole_results_while_the_next_one_is_written(spark, scratch_dir):
     publish(spark.range(5), scratch_dir)
     before = read_published(spark, scratch_dir)

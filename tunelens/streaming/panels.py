@@ -12,16 +12,13 @@ after a failure rewrites the same result.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
-from tunelens.functions.labels import DURATION_SCALE, exact_duration, mean_of, minutes_of, sum_seconds
+from tunelens.functions.labels import exact_duration, mean_of, minutes_of, sum_seconds
 from tunelens.functions.time import timestamp_to_ms, utc_date, utc_hour_start
 from tunelens.operators.engagement import PAID, is_paid, kpi_labels, with_share
 from tunelens.operators.rankings import top_n
@@ -102,68 +99,32 @@ def start_monthly_listening(listens: DataFrame, out: str, checkpoint: str, **tri
     return run_stream(monthly, "complete", on_batch, checkpoint, **trigger)
 
 
-def _moved_minutes(key: tuple, plays: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a listener's new plays change in the monthly totals, earlier months included.
-
-    The state holds the listener's sums per month and recorded tier until they
-    first pay; from then on it only says so.
-    """
-    paid, kept = state.get if state.exists else (False, "[]")
-    known = {(month, tier): sums for month, tier, *sums in json.loads(kept)}
-    fresh: dict[tuple, list[int]] = {}
-    for part in plays:
-        part = part.astype(object).where(part.notna(), None)
-        for month, tier, units in zip(part["month"], part["subscription"], part["units"]):
-            sums = fresh.setdefault((month, tier), [0, 0, 0])
-            sums[0] += 1
-            sums[1] += units is not None
-            sums[2] += int(units or 0)
-    pays = key[0] is not None and not pd.isna(key[0]) and (paid or any(tier == PAID for _, tier in fresh))
-    moves = [(month, PAID if pays else tier, *sums) for (month, tier), sums in fresh.items()]
-    if pays:
-        moves += [(month, tier, *(-x for x in sums)) for (month, tier), sums in known.items()]
-        moves += [(month, PAID, *sums) for (month, _), sums in known.items()]
-        known = {}
-    else:
-        for cell, sums in fresh.items():
-            known[cell] = [a + b for a, b in zip(known.get(cell, (0, 0, 0)), sums)]
-    state.update((pays, json.dumps([[month, tier, *sums] for (month, tier), sums in known.items()])))
-    yield pd.DataFrame(moves, columns=["month", "subscription", "plays", "known", "units"])
-
-
 def start_monthly_listening_relabelled(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Monthly minutes by tier, where a listener who ever paid counts as paid in every month.
 
     Once a listener first pays, the minutes of all their earlier months move to
-    'paid'. The state has one row per listener; each batch gives only what it
-    changes in the totals, which are added to those of the batch before. A
-    batch that runs again adds to the same earlier totals.
+    'paid'. ``<out>/listeners`` keeps each listener's seconds per month and
+    tier, never their plays. Each batch adds its own to those of the batch
+    before, so a batch that runs again adds to the same earlier ones.
     """
-    month = F.to_json(F.struct("year", "month", "month_name"))
-    units = (exact_duration() * F.lit(10**DURATION_SCALE)).cast("long")
-    moves = (
-        listens.select("userId", month.alias("month"), "subscription", units.alias("units")).groupBy("userId")
-        .applyInPandasWithState(_moved_minutes, "month string, subscription string, plays long, known long, units long",
-                                "paid boolean, months string", "update", "NoTimeout")
-    )
-    sums = ["plays", "known", "units"]
+    months = ["year", "month", "month_name", "subscription"]
+
+    def add_up(rows: DataFrame, keys: list[str], seconds: Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(seconds.cast("decimal(38,9)").alias("seconds"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("month", "subscription").agg(*[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in sums])
+        spark, version = batch.sparkSession, batch_id + 1
+        played = add_up(batch, ["userId", *months], sum_seconds("duration"))
         if batch_id:
-            totals = totals.unionByName(read_published(batch.sparkSession, f"{out}/totals", batch_id))
-            totals = totals.groupBy("month", "subscription").agg(*[F.sum(c).cast("decimal(38,0)").alias(c) for c in sums])
-        publish(totals.where(F.col("plays") > 0).coalesce(1), f"{out}/totals", batch_id + 1)
-        seconds = F.when(F.col("known") > 0, F.col("units").cast("decimal(38,9)") / F.lit(10**DURATION_SCALE))
-        calendar = F.from_json("month", "year int, month int, month_name string")
-        publish(
-            read_published(batch.sparkSession, f"{out}/totals", batch_id + 1)
-            .select(calendar.alias("m"), "subscription", minutes_of(seconds).alias("total_duration"))
-            .select("m.*", "subscription", "total_duration"),
-            out, batch_id + 1,
-        )
-
-    return run_stream(moves, "update", on_batch, checkpoint, **trigger)
+            earlier = read_published(spark, f"{out}/listeners", batch_id)
+            played = add_up(played.unionByName(earlier), ["userId", *months], F.sum("seconds"))
+        ever_paid = F.col("userId").isNotNull() & F.max(is_paid()).over(Window.partitionBy("userId"))
+        tier = F.when(ever_paid, F.lit(PAID)).otherwise(F.col("subscription"))
+        publish(played.withColumn("subscription", tier), f"{out}/listeners", version)
+        monthly = add_up(read_published(spark, f"{out}/listeners", version), months, F.sum("seconds"))
+        publish(monthly.select(*months, minutes_of(F.col("seconds")).alias("total_duration")), out, version)
+
+    return run_stream(listens, "append", on_batch, checkpoint, **trigger)
 
 
 def start_subscription_share(listens: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
