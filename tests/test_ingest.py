@@ -15,7 +15,7 @@ from tunelens.plans import ingest
 from tunelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
 from tunelens.sources.curated import read_listens, read_stored, write_listens, write_loads, write_new_listens
 from tunelens.sources.events import parse_event_lines, read_events
-from tunelens.streaming.ingest import start_incremental_ingest
+from tunelens.streaming.ingest import start_folder_ingests, start_incremental_ingest
 
 # A delivered play, made up for the test.
 PLAY = {"userId": 1, "lastName": "Doe", "firstName": "Sam", "gender": "X", "song": "CafÃ\u0083Â©",
@@ -217,6 +217,25 @@ def test_incremental_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert stored.where(F.col("month") == 12).count() == 3
 
 
+def test_folders_load_side_by_side_without_loss_or_repeats(spark, scratch_dir):
+    table, folders = f"{scratch_dir}/listens", [f"{scratch_dir}/landing/{name}" for name in "abc"]
+    for run in range(2):
+        # The second run finds new files in known folders, and a new folder.
+        known = folders[:2 + run]
+        for folder in known:
+            for n in range(2):
+                write_lines(f"{folder}/{run}-{n}", "part.json", ODD_LINES[n:n + 4])
+        streams = start_folder_ingests(spark, known, table, f"{scratch_dir}/checkpoint", max_files_per_trigger=1)
+        assert len({stream.id for stream in streams}) == len(known)
+        for stream in streams:
+            stream.awaitTermination()
+    stored = read_listens(spark, table)
+    assert stored.count() == 10 * 4
+    assert norm_rows(stored.collect()) == norm_rows(clean_listens(read_events(spark, f"{scratch_dir}/landing")).collect())
+    # Each micro-batch holds one file, as asked.
+    assert read_stored(spark, table).select("load_id").distinct().count() == 10
+
+
 def test_routing_splits_every_play_once(spark, scratch_dir):
     from conftest import data_root
     from tunelens.operators.quality import failing_plays, passing_plays
